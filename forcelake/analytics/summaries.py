@@ -95,7 +95,8 @@ def heavy_devices(measurements: DataFrame, min_share: float = 0.0075) -> DataFra
         .groupBy("merger")
         .agg(F.call_function("approx_top_k_accumulate", F.col("serial"), tracked).alias("sketch"), F.count("*").alias("n"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where combining no sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("n_total")
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)

@@ -34,7 +34,8 @@ def cluster_curves(measurements: DataFrame, n_clusters: int = len(KNOWN_LABELS),
     if shapes.isEmpty():
         clustered = shapes.withColumn("cluster", F.lit(0))
     else:
-        means = KMeans(k=n_clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster")
+        # Unlike the block solver, the row solver copes with fewer distinct shapes than clusters.
+        means = KMeans(k=n_clusters, seed=seed, maxIter=200, tol=1e-3, solver="row", predictionCol="cluster")
         clustered = means.fit(shapes).transform(shapes)
     return clustered.drop("shape", "features")
 

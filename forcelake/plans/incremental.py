@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forcelake import storage
 from forcelake.plans.dataset import SOURCE_FILE, transform_for
+from forcelake.plans.transform import transform_measurements
 from forcelake.schemas import UPLOAD_SCHEMA, common_schema, conform
 from forcelake.sinks.table import PartitionedTable
 from forcelake.sources.json_folder import list_input_files, read_inferred
@@ -22,6 +23,13 @@ def append_delivery(dataset: PartitionedTable, records: DataFrame, load_id: str,
     dataset.append(transform_for([dataset], records, keep_key=keep_key), load_id)
 
 
+def declare_columns(dataset: PartitionedTable) -> None:
+    """Give a dataset that has never been written the known columns, so that it can be read before its first load."""
+    if dataset.schema() is None:
+        no_records = storage.local_frame(dataset.spark, [], UPLOAD_SCHEMA).withColumn(SOURCE_FILE, F.lit(""))
+        dataset.fit(transform_measurements(no_records))
+
+
 def append_uploads(
     dataset: PartitionedTable, input_folder: str, load_id: str, files: Sequence[str] | None = None
 ) -> None:
@@ -44,6 +52,7 @@ def load_new_files(dataset: PartitionedTable, input_folder: str) -> int:
     """
     spark = dataset.spark
     dataset.recover()
+    declare_columns(dataset)
     run_no = _last_finished_run(dataset) + 1
     try:
         present = list_input_files(spark, input_folder).select("file_path")

@@ -112,6 +112,7 @@ def append_with_schema_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = lines.withColumn("quarter", F.format_string("%04d-Q%d", F.year(day), F.quarter(day)))
     folder = unpack_uploads(lines.withColumn("file_path", F.concat_ws("/", "quarter", "file_path")))
     dataset = open_dataset(spark, scratch_folder(spark, "growing"))
+    incremental.declare_columns(dataset)
     for quarter in sorted(row.quarter for row in lines.select("quarter").distinct().collect()):
         incremental.append_uploads(dataset, join_path(folder, quarter), quarter)
 

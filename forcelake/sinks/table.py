@@ -126,7 +126,8 @@ class PartitionedTable:
 
         Pass ``gather=False`` if the rows of each partition are together already.
         """
-        self._write(rows, "overwrite", gather, partitionOverwriteMode="static")
+        write = self._write if gather else self._save
+        write(rows, "overwrite", partitionOverwriteMode="static")
         self._save_schema(rows.schema)
 
     def overwrite_limited(self, rows: DataFrame, row_limit: int, row_id: str) -> None:
@@ -138,7 +139,7 @@ class PartitionedTable:
         dealt = with_piece_numbers(rows, self.partition_by, row_limit, row_id)
         with gathered_for_writing(dealt, [*self.partition_by, "_piece"], NEVER_SPLIT) as gathered:
             options = {"partitionOverwriteMode": "static", "maxRecordsPerFile": str(row_limit)}
-            self._write(gathered.drop("_piece"), "overwrite", gather=False, **options)
+            self._save(gathered.drop("_piece"), "overwrite", **options)
         self._save_schema(rows.schema)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -212,7 +213,7 @@ class PartitionedTable:
             self._finish(None)
             return
         # Tasks of a killed job leave finished files that the next append would publish. Publish them now.
-        self._write(self.read([]), "append", gather=False)
+        self._save(self.read([]), "append")
         is_unfinished = F.col(LOAD_COLUMN).eqNullSafe(load_id)
         folders = self.folders_of(self.read().where(is_unfinished))
         self.rewrite(self.read(folders).where(~is_unfinished), folders)
@@ -229,13 +230,12 @@ class PartitionedTable:
         self._finish(plan["load_id"])
         self.clear_saved_rows()
 
-    def _write(self, rows: DataFrame, mode: str, gather: bool = True, **options: str) -> None:
-        if gather:
-            with gathered_for_writing(rows, self.partition_by, self.split_above) as gathered:
-                self._write(gathered, mode, gather=False, **options)
-        else:
-            writer = rows.write.mode(mode).options(**{"maxRecordsPerFile": "0", **options})
-            writer.partitionBy(*self.partition_by).parquet(self.path)
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        with gathered_for_writing(rows, self.partition_by, self.split_above) as gathered:
+            self._save(gathered, mode, **options)
+
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
 
     def _finish(self, load_id: str | None) -> None:
         if load_id is not None:

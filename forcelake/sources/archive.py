@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.operators.spread import spread
-from forcelake.storage import qualified, scratch_folder
+from forcelake.storage import make_folder, qualified, scratch_folder
 
 LINES_PER_PIECE = 200_000
 
@@ -53,6 +53,7 @@ def unpack_logs(logs: DataFrame, store: str | None = None) -> str:
 
 def _write_files(parts: DataFrame, folder: str) -> None:
     """Write each run of rows with the same ``path`` as one file, compressed as its name says."""
+    make_folder(parts.sparkSession, folder)
     root_uri = qualified(parts.sparkSession, folder)
 
     def write_partition(batches):

@@ -41,6 +41,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _resolve(spark, pattern)
     matches = file_system.globStatus(location)
