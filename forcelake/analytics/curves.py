@@ -11,19 +11,25 @@ from forcelake.sinks.layout import DAY_KEYS, gathered_for_writing
 from forcelake.sinks.table import PartitionedTable
 
 
+def with_valid_samples(measurements: DataFrame) -> DataFrame:
+    """Add each curve's ``peak``, the curve without gaps as ``valid``, and that one's length as ``n_valid``."""
+    samples = F.col("samples")
+    closed = measurements.withColumns({"valid": curves.valid_samples(samples), "peak": curves.peak(samples)})
+    return closed.withColumn("n_valid", F.coalesce(F.array_size("valid"), F.lit(0)))
+
+
 def curve_features(measurements: DataFrame) -> DataFrame:
     """Peak, mean, time to peak, impulse and steepest rise per second of every curve."""
-    samples, rate = F.col("samples"), curves.usable_rate(F.col("sample_rate_hz"))
-    measured = measurements.withColumns({"n_valid": curves.valid_count(samples), "total": curves.total(samples)})
-    total = F.when(F.col("n_valid") > 0, F.col("total"))
+    samples, rate, total = F.col("samples"), curves.usable_rate(F.col("sample_rate_hz")), F.col("total")
+    measured = with_valid_samples(measurements).withColumn("total", F.when(F.col("n_valid") > 0, curves.total(F.col("valid"))))
     return measured.select(
         "measurement_id",
         "n_valid",
-        curves.peak(samples).alias("peak"),
+        "peak",
         F.try_divide(total, "n_valid").alias("mean_force"),
         (curves.peak_position(samples) / rate).alias("time_to_peak_s"),
         (total / rate).alias("impulse_ns"),
-        F.try_multiply(F.array_max(curves.steps(samples)), rate).alias("max_rise"),
+        F.try_multiply(curves.steepest_rise(samples), rate).alias("max_rise"),
     )
 
 
@@ -32,15 +38,16 @@ def fatigue(measurements: DataFrame) -> DataFrame:
 
     It needs raw labels, since the transform files these tests under the plain force test.
     """
-    samples, peak = F.col("samples"), F.col("peak")
     tests = measurements.where(F.col("exercise_type") == METER_ENDURANCE)
-    return tests.withColumns({"peak": curves.peak(samples), "tail": curves.tail_trend(samples)}).select(
+    tails = with_valid_samples(tests.withColumn("samples", curves.tail(F.col("samples"))))
+    peak, last = F.col("peak"), F.try_element_at("valid", F.lit(-1))
+    return tails.select(
         "measurement_id",
         "user_id",
         peak,
-        F.coalesce("tail.n", F.lit(0)).alias("n_tail"),
-        (F.col("tail.slope") * curves.usable_rate(F.col("sample_rate_hz"))).alias("slope_n_per_s"),
-        F.when(peak > 0, (peak.cast("double") - F.col("tail.last")) / peak).alias("fade"),
+        F.col("n_valid").alias("n_tail"),
+        (curves.slope(F.col("samples")) * curves.usable_rate(F.col("sample_rate_hz"))).alias("slope_n_per_s"),
+        F.when(peak > 0, (peak.cast("double") - last) / peak).alias("fade"),
     )
 
 
@@ -74,9 +81,9 @@ def write_sample_rows(rows: DataFrame, table: PartitionedTable) -> None:
 
 def mean_profiles(measurements: DataFrame) -> DataFrame:
     """The typical shape of each raw label: mean and spread of the scaled curves at every point."""
-    samples = F.col("samples")
-    points = measurements.where(curves.valid_count(samples) >= 2).select(
-        "exercise_type", F.posexplode(curves.shape(samples)).alias("point", "level")
+    usable = with_valid_samples(measurements).where((F.col("n_valid") >= 2) & (F.col("peak") > 0))
+    points = usable.withColumn("point", F.explode(F.lit(list(range(curves.SHAPE_POINTS))))).withColumn(
+        "level", curves.level(F.col("valid"), F.col("peak"), F.col("point"))
     )
     return points.groupBy("exercise_type", "point").agg(
         F.count("*").alias("n_curves"), F.avg("level").alias("mean_level"), F.stddev_pop("level").alias("sd_level")

@@ -2,41 +2,76 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from forcelake.functions.curves import peak
 from forcelake.operators.joins import attach
 from forcelake.storage import materialize
 
+MAX_LOCAL_PEAKS = 100_000
+
 _EXACT = "decimal(38, 0)"
+_RESULT = (
+    "exercise_type string, n_rows long, n_kept long, n_rounds int, mean_peak double, sd_peak double, "
+    "min_peak long, max_peak long"
+)
 
 
-def clipped_peak_ranges(measurements: DataFrame, sigmas: int = 3) -> DataFrame:
+def clipped_peak_ranges(measurements: DataFrame, sigmas: int = 3, max_local_peaks: int = MAX_LOCAL_PEAKS) -> DataFrame:
     """Per raw label, drop the peaks over ``sigmas`` standard deviations from the mean until none is left.
 
-    The measurements are read once, into a count per label and peak. Every pass works on those
-    counts and carries only one row of figures per unsettled label to the next.
+    The measurements are read once, into a count per label and peak. Sensors report 16 bits, so
+    those counts are normally few enough for one task to finish a label. A label with more than
+    ``max_local_peaks`` different peaks is clipped by one distributed pass after another instead.
     """
     counts = measurements.groupBy("exercise_type", peak(F.col("samples")).alias("peak")).count()
     histogram = materialize(counts.where(F.col("peak").isNotNull()), "peaks")
+    wide = histogram.groupBy("exercise_type").count().where(F.col("count") > max_local_peaks).drop("count")
+    if wide.isEmpty():
+        return _clip_per_task(histogram, sigmas)
+    narrow_part, wide_part = (attach(histogram, wide, ["exercise_type"], how) for how in ("left_anti", "left_semi"))
+    return _clip_per_task(narrow_part, sigmas).unionByName(_clip_in_passes(materialize(wide_part, "peaks"), sigmas))
+
+
+def _clip_per_task(histogram: DataFrame, sigmas: int) -> DataFrame:
+    def clip(label: tuple, counts: pa.Table) -> pa.Table:
+        kept = sorted(zip(counts["peak"].to_pylist(), counts["count"].to_pylist()))
+        n_rows = sum(weight for _, weight in kept)
+        for n_passes in count():
+            n, total, squares = (sum(weight * value**power for value, weight in kept) for power in range(3))
+            scatter = n * squares - total**2
+            plausible = [(value, weight) for value, weight in kept if (n * value - total) ** 2 <= sigmas**2 * scatter]
+            if len(plausible) == len(kept):
+                figures = [n_rows, n, n_passes, total / n, math.sqrt(scatter) / n, kept[0][0], kept[-1][0]]
+                return pa.table([[label[0].as_py()], *[[figure] for figure in figures]], schema=arrow_schema)
+            kept = plausible
+
+    result = StructType.fromDDL(_RESULT)
+    arrow_schema = to_arrow_schema(result)
+    return histogram.groupBy("exercise_type").applyInArrow(clip, result)
+
+
+def _clip_in_passes(histogram: DataFrame, sigmas: int) -> DataFrame:
+    """Each pass carries only one row of figures per unsettled label to the next."""
     remaining = histogram.withColumn("n_rows", F.lit(None).cast("long"))
+    is_settled = _is_plausible(F.col("min_peak"), sigmas) & _is_plausible(F.col("max_peak"), sigmas)
+    stays = F.col("peak").between(F.col("min_peak"), F.col("max_peak")) & _is_plausible(F.col("peak"), sigmas)
     results = []
     for n_passes in count():
         figures = materialize(_figures(remaining), "figures")
-        is_settled = _is_plausible(F.col("min_peak"), sigmas) & _is_plausible(F.col("max_peak"), sigmas)
         results.append(figures.where(is_settled).withColumn("n_rounds", F.lit(n_passes)))
         unsettled = figures.where(~is_settled)
         if unsettled.isEmpty():
-            break
-        stays = F.col("peak").between(F.col("min_peak"), F.col("max_peak")) & _is_plausible(F.col("peak"), sigmas)
+            return reduce(DataFrame.union, results).select(StructType.fromDDL(_RESULT).names)
         remaining = attach(histogram, unsettled, ["exercise_type"], "inner").where(stays)
-    return reduce(DataFrame.union, results).select(
-        "exercise_type", "n_rows", "n_kept", "n_rounds", "mean_peak", "sd_peak", "min_peak", "max_peak"
-    )
 
 
 def _figures(histogram: DataFrame) -> DataFrame:

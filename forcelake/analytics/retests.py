@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.operators.chains import resolve_roots
-from forcelake.operators.joins import attach
+from forcelake.operators.joins import look_up
+from forcelake.storage import materialize
 
 
 def retest_chains(measurements: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def retest_chains(measurements: DataFrame) -> DataFrame:
     # Most measurements are never repeated, so only real families are counted.
     retests = resolved.where(F.col("depth") > 0).groupBy("root").agg(F.count("*").alias("n_retests"))
     looped = F.col("root").isNull()
-    return attach(resolved, retests, ["root"]).select(
+    return look_up(resolved, materialize(retests, "families"), "root", "left").select(
         F.col("node").alias("measurement_id"),
         F.col("root").alias("baseline_id"),
         "depth",

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from forcelake.functions.curves import peak
 from forcelake.functions.dates import month_text
+from forcelake.operators.frequent import frequent_values
 from forcelake.storage import local_frame
 
 # A sketch of 2^14 registers takes 8 KiB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
-# With 2,000 counters, a count is off by less than 0.1% of all rows.
-_TRACKED_DEVICES = 2000
-_SKETCH_MERGERS = 256
 
 
 def exercise_rollup(rows: DataFrame) -> DataFrame:
@@ -52,10 +50,9 @@ def exercise_rollup(rows: DataFrame) -> DataFrame:
 
 def daily_user_sketches(rows: DataFrame) -> DataFrame:
     """Per date, ``n_rows`` and a HyperLogLog sketch of its ``users``, to be stored and combined later."""
-    # The distinct step keeps the scan in generated code; sketch aggregates sort once there are many groups.
-    per_user = rows.where(F.col("date").isNotNull()).groupBy("date", "user_id").count()
-    return per_user.groupBy("date").agg(
-        F.sum("count").alias("n_rows"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users")
+    dated = rows.where(F.col("date").isNotNull())
+    return dated.groupBy("date").agg(
+        F.count("*").alias("n_rows"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users")
     )
 
 
@@ -88,19 +85,4 @@ def heavy_devices(measurements: DataFrame, min_share: float = 0.0075) -> DataFra
     The estimates are within 0.1% of the total, so the default finds all above 1% and none below 0.5%.
     """
     serials = measurements.select(F.col("device.serial").alias("serial")).dropna()
-    tracked = F.lit(_TRACKED_DEVICES)
-    # Merging in two steps keeps the sketches of a million tasks from meeting in one.
-    partial = (
-        serials.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
-        .groupBy("merger")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("serial"), tracked).alias("sketch"), F.count("*").alias("n"))
-    )
-    # Grouping by a constant gives no row for no input, where combining no sketches would fail.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("n_total")
-    )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
-    return (
-        merged.select(F.inline(leaders).alias("serial", "approx_rows"), "n_total")
-        .where(F.col("approx_rows") >= min_share * F.col("n_total"))
-    )
+    return frequent_values(serials, "serial", min_share)

@@ -1,6 +1,8 @@
 """Measures of one force curve, an array of newtons in which null marks a lost sample.
 
 Each takes time in proportion to the curve's length and needs no shuffle. Positions count from 0.
+Spark interprets the lambdas of array functions element by element, which is many times slower than
+its generated code, so they are few and small here.
 """
 
 from __future__ import annotations
@@ -17,9 +19,14 @@ def peak(samples: Column) -> Column:
     return F.array_max(samples)
 
 
+def is_complete(samples: Column) -> Column:
+    """True only if no sample is lost: looking for an absent value gives false then, and null otherwise."""
+    return F.array_contains(samples, F.lit(-(2**63))).eqNullSafe(False)
+
+
 def valid_samples(samples: Column) -> Column:
     """The curve with its gaps closed."""
-    return F.array_compact(samples)
+    return F.when(is_complete(samples), samples).otherwise(F.array_compact(samples))
 
 
 def valid_count(samples: Column) -> Column:
@@ -27,8 +34,8 @@ def valid_count(samples: Column) -> Column:
 
 
 def total(values: Column) -> Column:
-    """The sum of the non-null elements, as a double so that it can't overflow."""
-    return F.aggregate(values, F.lit(0.0), lambda running, value: running + F.coalesce(value, F.lit(0)))
+    """The sum of an array without nulls, as a double so that it can't overflow."""
+    return F.aggregate(values.cast("array<double>"), F.lit(0.0), lambda running, value: running + value)
 
 
 def peak_position(samples: Column) -> Column:
@@ -36,9 +43,20 @@ def peak_position(samples: Column) -> Column:
     return (F.array_position(samples, peak(samples)) - 1).cast("int")
 
 
-def steps(samples: Column) -> Column:
-    """Each sample minus the one before it; null where either is lost."""
-    return F.zip_with(F.slice(samples, 2, F.greatest(F.array_size(samples), F.lit(0))), samples, F.try_subtract)
+def _neighbours(samples: Column) -> tuple[Column, Column]:
+    """The curve without its first sample, and without its last."""
+    length = F.greatest(F.array_size(samples) - 1, F.lit(0))
+    return F.slice(samples, 2, length), F.slice(samples, 1, length)
+
+
+def steepest_rise(samples: Column) -> Column:
+    """The greatest step from one position to the next, where neither sample is lost."""
+    return F.array_max(F.zip_with(*_neighbours(samples), F.try_subtract))
+
+
+def travel(valid: Column) -> Column:
+    """How far a curve without gaps moves up and down in all."""
+    return total(F.zip_with(*_neighbours(valid.cast("array<double>")), lambda after, before: F.abs(after - before)))
 
 
 def usable_rate(rate: Column) -> Column:
@@ -46,53 +64,45 @@ def usable_rate(rate: Column) -> Column:
     return F.when(rate > 0, rate)
 
 
-def shape(samples: Column, points: int = SHAPE_POINTS) -> Column:
-    """The curve divided by its peak and resampled linearly to ``points`` values.
+def level(valid: Column, top: Column, point: Column) -> Column:
+    """A curve without gaps at one of ``SHAPE_POINTS`` evenly spaced points, relative to its peak ``top``.
 
-    Curves of any length and strength become comparable. Null unless the peak is positive.
+    Pass columns that are computed already, not expressions, which would be evaluated at every use.
     """
+    position = point.cast("double") * (F.array_size(valid) - 1) / (SHAPE_POINTS - 1)
+    below = position.cast("int")
+    # Dividing first gives a curve and its multiples exactly the same shape.
+    start = F.get(valid, below) / top
+    end = F.coalesce(F.get(valid, below + 1) / top, start)
+    return start + (end - start) * (position - below)
 
-    def resample(curve: Column) -> Column:
-        values, last = curve["values"], F.array_size(curve["values"]) - 1
-
-        def level(position: Column) -> Column:
-            below = position.cast("int")
-            start = F.get(values, below).cast("double")
-            end = F.coalesce(F.get(values, below + 1), start)
-            return (start + (end - start) * (position - below)) / curve["peak"]
 
-        positions = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda p: p.cast("double") * last / (points - 1))
-        return F.when(curve["peak"] > 0, F.transform(positions, level))
+def shape(valid: Column, top: Column) -> Column:
+    """All points of :func:`level`, which make curves of any length and strength comparable."""
+    return F.array(*[level(valid, top, F.lit(point)) for point in range(SHAPE_POINTS)])
 
-    return bind(F.struct(valid_samples(samples).alias("values"), peak(samples).alias("peak")), resample)
 
+def tail(samples: Column) -> Column:
+    """The curve from its peak on."""
+    return F.slice(samples, peak_position(samples) + 1, F.array_size(samples))
 
-def tail_trend(samples: Column) -> Column:
-    """What follows the peak: ``n`` samples, their least-squares ``slope`` per position and the ``last`` one."""
 
-    def fit(tail: Column) -> Column:
-        # Measuring force from the peak keeps the sums small and a flat tail's slope exactly zero.
-        points = F.transform(
-            tail, lambda force, at: F.struct(at.cast("double").alias("x"), (force.cast("double") - tail[0]).alias("y"))
-        )
-        sums = ("n", "x", "y", "xx", "xy")
+def slope(samples: Column) -> Column:
+    """The least-squares change of force per position; null with fewer than two valid samples."""
 
-        def add(running: Column, point: Column) -> Column:
-            x, y = point["x"], point["y"]
-            terms = zip(sums, (F.lit(1.0), x, y, x * x, x * y), strict=True)
-            added = F.struct(*[(running[name] + term).alias(name) for name, term in terms])
-            return F.when(y.isNull(), running).otherwise(added)
+    def fit(positions: Column) -> Column:
+        n, centre = F.array_size(positions), F.try_divide(total(positions), F.array_size(positions))
+        offsets = F.zip_with(positions, F.array_repeat(centre, n), lambda position, mean: position - mean)
+        forces = valid_samples(samples).cast("array<double>")
+        return bind(offsets, lambda x: F.try_divide(_dot(x, forces), _dot(x, x)))
 
-        def finish(s: Column) -> Column:
-            return F.struct(
-                s["n"].cast("int").alias("n"),
-                F.try_divide(s["n"] * s["xy"] - s["x"] * s["y"], s["n"] * s["xx"] - s["x"] * s["x"]).alias("slope"),
-                F.try_element_at(valid_samples(tail), F.lit(-1)).alias("last"),
-            )
+    every_position = F.sequence(F.lit(0), F.array_size(samples) - 1)
+    valid_positions = F.array_compact(F.transform(samples, lambda force, at: F.when(force.isNotNull(), at)))
+    return bind(F.when(is_complete(samples), every_position).otherwise(valid_positions).cast("array<double>"), fit)
 
-        return F.aggregate(points, F.struct(*[F.lit(0.0).alias(name) for name in sums]), add, finish)
 
-    return bind(F.slice(samples, peak_position(samples) + 1, F.array_size(samples)), fit)
+def _dot(left: Column, right: Column) -> Column:
+    return total(F.zip_with(left, right, lambda a, b: a * b))
 
 
 def repetitions(samples: Column) -> Column:
@@ -102,31 +112,28 @@ def repetitions(samples: Column) -> Column:
     count twice. ``end_pos`` is null if the curve ends first.
     """
 
-    def decisive(top: Column) -> Column:
-        opens_at, closes_at = top - F.shiftright(top, 1), F.shiftright(top, 2)
-
-        def mark(force: Column, at: Column) -> Column:
-            is_open = F.when(force >= opens_at, True).when(force <= closes_at, False)
-            return F.struct(at.alias("at"), is_open.alias("is_open"))
-
-        return F.filter(F.transform(samples, mark), lambda point: point["is_open"].isNotNull())
-
-    def turns(points: Column) -> Column:
-        def changes_state(point: Column, i: Column) -> Column:
-            return point["is_open"] != F.coalesce(F.get(points, i - 1)["is_open"], F.lit(False))
+    def marks(opens_at: Column, closes_at: Column) -> Column:
+        """The position of each high sample, and the position's complement, a negative number, of each low one."""
+        marked = F.transform(samples, lambda force, at: F.when(force >= opens_at, at).when(force <= closes_at, F.bitwise_not(at)))
+        return F.array_compact(marked)
 
-        return F.filter(points, changes_state)
+    def turns(marked: Column) -> Column:
+        """The marks whose sign differs from the one before, beginning with a high one."""
+        before = F.array_prepend(marked, -1)
+        return F.array_compact(F.zip_with(marked, before, lambda mark, last: F.when(mark.bitwiseXOR(last) < 0, mark)))
 
     def pair_up(edges: Column) -> Column:
-        def repetition(edge: Column, i: Column) -> Column:
-            start, end = edge["at"], F.get(edges, i + 1)["at"]
+        def repetition(start: Column, i: Column) -> Column:
+            end = F.bitwise_not(F.get(edges, i + 1))
             stretch = F.slice(samples, start + 1, F.coalesce(end, F.array_size(samples)) - start)
-            found = F.struct(start.alias("start_pos"), end.alias("end_pos"), peak(stretch).alias("rep_peak"))
-            return F.when(edge["is_open"], found)
+            return F.when(start >= 0, F.struct(start.alias("start_pos"), end.alias("end_pos"), peak(stretch).alias("rep_peak")))
 
         return F.array_compact(F.transform(edges, repetition))
 
-    return bind(bind(bind(peak(samples), decisive), turns), pair_up)
+    top = peak(samples)
+    half, quarter = top - F.shiftright(top, 1), F.shiftright(top, 2)
+    marked = bind(half, lambda opens_at: bind(quarter, lambda closes_at: marks(opens_at, closes_at)))
+    return bind(bind(marked, turns), pair_up)
 
 
 def smoothed(samples: Column, position: Column, reach: int = 2) -> Column:

@@ -20,6 +20,8 @@ from forcelake.functions.binding import bind
 # Spark's parser accepts more than JSON unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_BLANKS = " \t"
+
 
 def is_input_file(file_path: Column) -> Column:
     """Whether the main job reads this path: it starts with a ``*.json`` name and no part is hidden."""
@@ -27,7 +29,7 @@ def is_input_file(file_path: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    return line.rlike(r"\A[ \t]*\z")
+    return F.ltrim(line, F.lit(_BLANKS)) == ""
 
 
 def parse_records(line: Column, record_type: DataType) -> Column:
@@ -37,7 +39,7 @@ def parse_records(line: Column, record_type: DataType) -> Column:
     object; see :func:`tolerant_schema`.
     """
     # The parser stops after a line's first value. Only a line that holds nothing else lets it reach "complete".
-    is_array = line.rlike(r"\A[ \t]*\[")
+    is_array = F.ltrim(line, F.lit(_BLANKS)).startswith("[")
     as_array = F.when(is_array, line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
     envelope = F.concat(F.lit('{"values":['), as_array, F.lit('],"complete":true}'))
     envelope_type = (

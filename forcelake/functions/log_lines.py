@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forcelake.functions.dates import CLOCK_PATTERN, SECONDS_PER_DAY, clock_seconds, parse_day
+from forcelake.functions.dates import CLOCK_PATTERN, SECONDS_PER_DAY, clock_seconds
 
 # Where the cluster stores a run's driver log, by application, run and log type.
 LOG_ROOT = "logs/applications"
@@ -50,15 +50,19 @@ def has_line_starting(body: Column, words: str) -> Column:
     return body.startswith(words) | body.contains("\n" + words) | body.contains("\r" + words)
 
 
+def has_entry_header(line: Column) -> Column:
+    """Whether a line starts ``yy/MM/dd HH:mm:ss LEVEL Logger: ``. It is an entry if its day is real too."""
+    return line.rlike(_ENTRY_PATTERN)
+
+
 def entry_time(line: Column) -> Column:
-    """The instant of a ``yy/MM/dd HH:mm:ss LEVEL Logger: message`` entry; null for any other line."""
-    day = parse_day(F.concat(F.lit("20"), F.replace(F.substring(line, 1, 8), F.lit("/"), F.lit("-"))))
-    seconds = F.unix_date(day).cast("long") * SECONDS_PER_DAY + clock_seconds(line, 10)
-    return F.when(line.rlike(_ENTRY_PATTERN), F.timestamp_seconds(seconds))
+    """The instant in an entry's header, which is in UTC; null if there is no such day."""
+    day = F.concat(F.lit("20"), F.replace(F.substring(line, 1, 8), F.lit("/"), F.lit("-"))).try_cast("date")
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY + clock_seconds(line, 10))
 
 
 def entry_parts(line: Column) -> dict[str, Column]:
-    """Level, logger and message of a line that :func:`entry_time` accepts."""
+    """Level, logger and message of an entry."""
     header = F.substring_index(line, ": ", 1)
     level_and_logger = F.substr(header, F.lit(_STAMP_LENGTH + 1))
     return {

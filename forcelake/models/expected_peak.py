@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from forcelake.functions.curves import peak
 from forcelake.functions.dates import start_day
 from forcelake.functions.labels import METER
+from forcelake.storage import materialize
 
 # Outside these ranges a value is a typing error or a sensor glitch.
 WEIGHT_RANGE_KG = (20, 250)
@@ -27,16 +28,18 @@ def plausible_force_tests(measurements: DataFrame) -> DataFrame:
 
 
 def train_peak_model(tests: DataFrame) -> PipelineModel:
-    """Fit ``peak = factor(muscle) * factor(side) * weight ** power`` in one pass.
+    """Fit ``peak = factor(muscle) * factor(side) * weight ** power``.
 
     On a log scale this is linear, and errors count by ratio, so strong muscles don't drown weak
     ones. Hashing the categories bounds the model's size and gives unseen ones no effect.
     """
-    if tests.isEmpty():
+    examples = _with_log_weight(tests).select("muscle", "side", "log_weight", F.log("peak").alias("log_peak"))
+    examples = materialize(examples, "examples")
+    if examples.isEmpty():
         raise ValueError("There is no plausible force test to learn from.")
-    hasher = FeatureHasher(inputCols=["muscle", "side", "log_weight"], outputCol="features", numFeatures=512)
+    hasher = FeatureHasher(inputCols=["muscle", "side", "log_weight"], outputCol="features", numFeatures=256)
     regression = LinearRegression(labelCol="log_peak", predictionCol="log_expected", solver="normal", regParam=1e-3)
-    return Pipeline(stages=[hasher, regression]).fit(_with_log_weight(tests).withColumn("log_peak", F.log("peak")))
+    return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
 def predict_peaks(model: PipelineModel, tests: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forcelake.analytics.curves import with_valid_samples
 from forcelake.functions import curves
-from forcelake.functions.binding import bind
 from forcelake.functions.labels import KNOWN_LABELS
 from forcelake.operators.joins import attach
+from forcelake.operators.spread import spread
 from forcelake.storage import materialize
 
 MAX_SCORE = 100.0
@@ -37,13 +38,14 @@ def fault_scores(measurements: DataFrame, fault_score: float = FAULT_SCORE) -> D
     with an unknown label are compared with one another, and those without any force score 100.
     """
     label = F.col("exercise_type")
-    described = measurements.select(
+    needed = measurements.select("measurement_id", F.col("device.serial").alias("device_serial"), label, "samples")
+    described = with_valid_samples(spread(needed)).select(
         "measurement_id",
-        F.col("device.serial").alias("device_serial"),
+        "device_serial",
         label,
         F.when(label.isin(*KNOWN_LABELS), label).alias("peers"),
-        _hard_fault(F.col("samples")).alias("hard_fault"),
-        _traits(F.col("samples")).alias("traits"),
+        _hard_fault().alias("hard_fault"),
+        _traits().alias("traits"),
     )
     described = materialize(described, "traits")
     quartiles = [F.percentile_approx(f"traits.{name}", [0.25, 0.5, 0.75], 500).alias(name) for name in _TRAIT_FLOORS]
@@ -51,8 +53,8 @@ def fault_scores(measurements: DataFrame, fault_score: float = FAULT_SCORE) -> D
 
     def deviation(name: str, floor: float) -> Column:
         low, median, high = (F.col(name)[i] for i in range(3))
-        spread = F.greatest((high - low) / _QUARTILES_PER_SIGMA, F.lit(floor))
-        return F.struct((F.abs(F.col("traits")[name] - median) / spread).alias("score"), F.lit(name).alias("trait"))
+        sigma = F.greatest((high - low) / _QUARTILES_PER_SIGMA, F.lit(floor))
+        return F.struct((F.abs(F.col("traits")[name] - median) / sigma).alias("score"), F.lit(name).alias("trait"))
 
     worst = F.greatest(*[deviation(name, floor) for name, floor in _TRAIT_FLOORS.items()])
     score = F.when(F.col("hard_fault").isNull(), F.least("worst.score", F.lit(MAX_SCORE))).otherwise(MAX_SCORE)
@@ -66,28 +68,23 @@ def fault_scores(measurements: DataFrame, fault_score: float = FAULT_SCORE) -> D
     )
 
 
-def _hard_fault(samples: Column) -> Column:
-    peak = curves.peak(samples)
-    return F.when(peak.isNull(), "no_samples").when((peak <= 0) | (peak == F.array_min(samples)), "no_signal")
+def _hard_fault() -> Column:
+    peak = F.col("peak")
+    return F.when(peak.isNull(), "no_samples").when((peak <= 0) | (peak == F.array_min("valid")), "no_signal")
 
 
-def _traits(samples: Column) -> Column:
+def _traits() -> Column:
     """Only meaningful without a hard fault. All but the strength are relative to the peak."""
-
-    def measure(valid: Column) -> Column:
-        peak, n_valid = curves.peak(valid).cast("double"), F.array_size(valid)
-        runner_up = F.get(F.sort_array(valid, asc=False), 1)
-        travel = curves.total(F.transform(curves.steps(valid), lambda step: F.abs(step.cast("double"))))
-        traits = {
-            "spike": F.log(peak / F.greatest(runner_up, F.lit(1))),
-            "odd_strength": F.log(peak),
-            "odd_length": F.log(n_valid),
-            "odd_movement": F.log1p(travel / peak),
-            "odd_level": curves.total(valid) / n_valid / peak,
-            "odd_start": F.get(valid, 0) / peak,
-            "odd_end": F.get(valid, n_valid - 1) / peak,
-            "lost_samples": 1 - n_valid / F.array_size(samples),
-        }
-        return F.when(peak > 0, F.struct(*[traits[name].alias(name) for name in _TRAIT_FLOORS]))
-
-    return bind(curves.valid_samples(samples), measure)
+    valid, peak, n_valid = F.col("valid"), F.col("peak").cast("double"), F.col("n_valid")
+    runner_up = F.get(F.sort_array(valid), n_valid - 2)
+    traits = {
+        "spike": F.log(peak / F.greatest(runner_up, F.lit(1))),
+        "odd_strength": F.log(peak),
+        "odd_length": F.log(n_valid),
+        "odd_movement": F.log1p(curves.travel(valid) / peak),
+        "odd_level": curves.total(valid) / n_valid / peak,
+        "odd_start": F.get(valid, 0) / peak,
+        "odd_end": F.get(valid, n_valid - 1) / peak,
+        "lost_samples": 1 - n_valid / F.array_size("samples"),
+    }
+    return F.when(peak > 0, F.struct(*[traits[name].alias(name) for name in _TRAIT_FLOORS]))

@@ -8,9 +8,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forcelake.analytics.curves import with_valid_samples
 from forcelake.functions import curves
 from forcelake.functions.labels import KNOWN_LABELS
 from forcelake.operators.spread import spread
+from forcelake.schemas import columns_of
 from forcelake.storage import materialize
 
 MIN_SAMPLES = 10
@@ -23,13 +25,8 @@ def has_usable_curve() -> Column:
 
 def cluster_curves(measurements: DataFrame, n_clusters: int = len(KNOWN_LABELS), seed: int = 1) -> DataFrame:
     """Group the usable curves by k-means on their shapes, to check labels against what was really done."""
-    samples = F.col("samples")
-    shaped = spread(measurements.select("measurement_id", samples)).where(has_usable_curve()).select(
-        "measurement_id",
-        curves.valid_count(samples).alias("n_valid"),
-        curves.peak(samples).alias("peak"),
-        curves.shape(samples).alias("shape"),
-    )
+    usable = with_valid_samples(spread(measurements.select("measurement_id", "samples").where(has_usable_curve())))
+    shaped = usable.select("measurement_id", "n_valid", "peak", curves.shape(F.col("valid"), F.col("peak")).alias("shape"))
     shapes = materialize(shaped, "shapes").withColumn("features", array_to_vector(F.col("shape")))
     if shapes.isEmpty():
         clustered = shapes.withColumn("cluster", F.lit(0))
@@ -42,12 +39,10 @@ def cluster_curves(measurements: DataFrame, n_clusters: int = len(KNOWN_LABELS),
 
 def _with_type_features(rows: DataFrame) -> DataFrame:
     """The shape, and what resampling hides: the curve's length and how far it travels up and down."""
-    samples = F.col("samples")
-    valid = curves.valid_samples(samples)
-    peak, n_valid = curves.peak(samples), curves.valid_count(samples)
-    travel = curves.total(F.transform(curves.steps(valid), lambda step: F.abs(step.cast("double"))))
-    extras = F.array(n_valid.cast("double"), travel / peak, curves.total(samples) / n_valid / peak)
-    return rows.withColumn("features", array_to_vector(F.concat(curves.shape(samples), extras)))
+    valid, peak, n_valid = F.col("valid"), F.col("peak"), F.col("n_valid")
+    extras = F.array(n_valid.cast("double"), curves.travel(valid) / peak)
+    features = F.concat(curves.shape(valid, peak), extras)
+    return with_valid_samples(rows).select(*columns_of(rows), features.alias("features"))
 
 
 def train_type_classifier(examples: DataFrame, seed: int = 1) -> RandomForestClassificationModel:
@@ -58,7 +53,7 @@ def train_type_classifier(examples: DataFrame, seed: int = 1) -> RandomForestCla
     label = F.array_position(F.lit(list(KNOWN_LABELS)), F.col("exercise_type")) - 1
     labelled = examples.where(F.col("exercise_type").isin(*KNOWN_LABELS)).select(label.alias("label"), "samples")
     training = _with_type_features(spread(labelled).where(has_usable_curve())).select("label", "features")
-    training = materialize(training, "examples")
+    training = materialize(training, "examples").withColumn("features", array_to_vector(F.col("features")))
     if training.isEmpty():
         raise ValueError("There is no usable curve with a known exercise type to learn from.")
     # Saying how many classes there are spares the pass that would find out.
@@ -68,6 +63,7 @@ def train_type_classifier(examples: DataFrame, seed: int = 1) -> RandomForestCla
 
 def predict_types(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_type`` to the rows with a usable curve. It depends on their samples alone."""
-    predicted = model.transform(_with_type_features(rows.where(has_usable_curve())))
+    described = _with_type_features(rows.where(has_usable_curve()))
+    predicted = model.transform(described.withColumn("features", array_to_vector(F.col("features"))))
     label = F.lit(list(KNOWN_LABELS))[F.col("prediction").cast("int")]
     return predicted.withColumn("predicted_type", label).drop("features", "rawPrediction", "probability", "prediction")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forcelake.operators.joins import look_up
 from forcelake.storage import materialize
 
 
@@ -16,27 +17,26 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     length n takes log n passes, and finished nodes are written once.
     """
     links = materialize(links.select("node", "parent"), "links")
-    known = links.select(F.col("node").alias("parent"), F.col("parent").alias("_above"), F.lit(True).alias("_known"))
+    known = links.select(F.col("node").alias("parent"), F.col("parent").isNull().alias("_is_top"))
     roots = links.where(F.col("parent").isNull()).select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
 
     # ``target`` is the ancestor reached so far, ``depth`` the steps to it, and ``done`` says that it is a root.
-    is_root = F.col("_known").isNull()
+    is_orphan = F.col("_is_top").isNull()
     climbers, n_open, _ = _save_pass(
-        links.where(F.col("parent").isNotNull())
-        .join(known, "parent", "left")
-        .select(
+        look_up(links.where(F.col("parent").isNotNull()), known, "parent", "left").select(
             "node",
-            F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("target"),
-            F.when(is_root, 0).otherwise(1).alias("depth"),
-            F.col("_above").isNull().alias("done"),
+            F.when(is_orphan, F.col("node")).otherwise(F.col("parent")).alias("target"),
+            F.when(is_orphan, 0).otherwise(1).alias("depth"),
+            F.coalesce("_is_top", F.lit(True)).alias("done"),
         )
     )
     finished = climbers.where("done")
     while n_open:
         still_open = climbers.where(~F.col("done"))
         ancestors = finished.union(still_open).toDF("target", "_target", "_depth", "_done")
+        needed = ancestors.join(still_open.select("target").distinct(), "target", "left_semi")
         climbers, n_open, n_done = _save_pass(
-            still_open.join(ancestors, "target").select(
+            look_up(still_open, needed, "target", "inner", n_keys=n_open).select(
                 "node",
                 F.col("_target").alias("target"),
                 F.try_add("depth", "_depth").alias("depth"),

@@ -1,4 +1,4 @@
-"""Joining per-group figures back onto rows."""
+"""Joins of rows with a table that has one row per key, where one key may hold a large part of the rows."""
 
 from __future__ import annotations
 
@@ -9,9 +9,16 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forcelake.operators.frequent import frequent_values
+
+BROADCAST_LIMIT_SETTING = "spark.forcelake.broadcastKeys"
+
+# A key counts as hot from this share of the rows on, so there are at most 1,000 of them.
+_HOT_SHARE = 0.001
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the columns of ``per_key``, which has one row per key, to ``rows``. Null matches null.
+    """Add the figures of each row's group, such as its label or its day. Null matches null.
 
     Use it in place of a window over the key, which would send a whole group to one task. Spark
     broadcasts ``per_key`` if it measures it as small. Otherwise the null-safe condition gives both
@@ -20,3 +27,28 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     renamed = {key: f"_attached_{key}" for key in keys}
     condition = reduce(and_, [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()])
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str, n_keys: int | None = None) -> DataFrame:
+    """Join on an id, against a table of a few numbers per id that grows with the data. Null matches nothing.
+
+    Up to ``spark.forcelake.broadcastKeys`` ids, half a million by default, the table is broadcast.
+    Beyond that, the hot ids of ``rows`` are found in a pass over that column and salted. The table
+    is counted unless ``n_keys`` bounds it, so it should be cheap to read twice.
+    """
+    spark = rows.sparkSession
+    n_keys = per_key.count() if n_keys is None else n_keys
+    if n_keys <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, "500000")):
+        return rows.join(F.broadcast(per_key), key, how)
+
+    is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key))
+    n_salts = max(16, spark.sparkContext.defaultParallelism)
+    # The input partition is a salt that comes out the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    copies = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    return salted.join(per_key.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    found = frequent_values(rows.select(key).dropna(), key, _HOT_SHARE)
+    return [row[key] for row in found.where(F.col("approx_rows") > 1).collect()]

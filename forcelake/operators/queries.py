@@ -70,10 +70,10 @@ def append_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pandas_row_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same attributes from a row function that returns the whole row as a Series."""
+    """The same attributes from a row function, to compare the two ways."""
 
-    def with_attributes(row: pd.Series) -> pd.Series:
-        return pd.Series([*row.array, 0, True], index=[*row.index, "attr0", "attr1"], dtype=object)
+    def with_attributes(row: pd.Series) -> dict:
+        return {"exercise_type": row["exercise_type"], "attr0": 0, "attr1": True}
 
     labels = read_measurements(spark, data_dir).select("measurement_id", "exercise_type")
     return apply_to_rows(labels, with_attributes, "exercise_type string, attr0 long, attr1 boolean")

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import sys
+from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forcelake.operators.columns import require_columns
+from forcelake.operators.columns import has_column, require_columns
 from forcelake.operators.spread import spread
 from forcelake.schemas import field_type, quoted
 
-RowFunction = Callable[[pd.Series], "pd.Series | Mapping[str, Any]"]
+# The helpers below travel with each task, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RowFunction = Callable[[pd.Series], pd.Series | Mapping[str, Any]]
 
 
 def apply_to_rows(
@@ -31,34 +38,62 @@ def apply_to_rows(
 
     This is the slow path, at one Python call per row; prefer column expressions where they will do.
     """
-    declared = StructType.fromDDL(returns) if isinstance(returns, str) else returns
     require_columns(frame, [key] if key else [])
-    arrow_types = {field.name: field.type for field in to_arrow_schema(declared)}
-    names = frame.columns
-    key_position = next((i for i, name in enumerate(names) if key and name.lower() == key.lower()), None)
-    field_positions = [i for i in range(len(names)) if i != key_position]
-    kept_positions = [i for i, name in enumerate(names) if field_type(declared, name) is None]
-    result_schema = StructType([*[frame.schema[i] for i in kept_positions], *declared])
-
-    def apply_to_batches(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        labels = pd.Index([names[i] for i in field_positions], dtype=object)
+    declared = StructType.fromDDL(returns) if isinstance(returns, str) else returns
+    kept = StructType([field for field in frame.schema if field_type(declared, field.name) is None])
+    index = next((name for name in frame.columns if key and name.lower() == key.lower()), None)
+    computed_schema, kept_names = to_arrow_schema(declared), kept.names
+
+    def apply_to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = batch.num_rows
-            cells = np.empty((size, len(labels)), dtype=object)
-            for target, source in enumerate(field_positions):
-                cells[:, target] = np.fromiter(batch.column(source).to_pylist(), dtype=object, count=size)
-            keys = [None] * size if key_position is None else batch.column(key_position).to_pylist()
-            results = [
-                function(pd.Series(values, index=labels, name=name, dtype=object, copy=False))
-                for name, values in zip(keys, cells)
-            ]
-            computed = [pa.array([row[name] for row in results], kind) for name, kind in arrow_types.items()]
-            kept = [batch.column(i) for i in kept_positions]
-            yield pa.RecordBatch.from_arrays(kept + computed, names=result_schema.names)
-
-    result = spread(frame).mapInArrow(apply_to_batches, result_schema)
-    order = [*names, *[name for name in declared.names if field_type(frame.schema, name) is None]]
-    return result.select(*[F.col(quoted(name)) for name in order])
+            computed = _call_per_row(function, _as_object_frame(batch, index), computed_schema)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(kept_names).columns, *computed], [*kept_names, *computed_schema.names]
+            )
+
+    result = spread(frame).mapInArrow(apply_to_batches, StructType([*kept, *declared]))
+    added = [name for name in declared.names if not has_column(frame, name)]
+    return result.select(*map(quoted, [*frame.columns, *added]))
+
+
+def _call_per_row(function: RowFunction, rows: pd.DataFrame, schema: pa.Schema) -> list[pa.Array]:
+    found = {name: [] for name in schema.names}
+
+    # pandas reuses one Series for all rows, so the values are taken out at once.
+    def take_result(row: pd.Series) -> None:
+        result = function(row)
+        for name, values in found.items():
+            values.append(result[name])
+
+    rows.apply(take_result, axis=1)
+    return [pa.array(found[field.name], field.type) for field in schema]
+
+
+def _as_object_frame(batch: pa.RecordBatch, index: str | None) -> pd.DataFrame:
+    """Arrow's own conversion would turn integers into floats as soon as one of them is null."""
+
+    def objects(name: str) -> np.ndarray:
+        return np.fromiter(_plain_values(batch[name]), dtype=object, count=batch.num_rows)
+
+    fields = [name for name in batch.schema.names if name != index]
+    cells = np.empty((batch.num_rows, len(fields)), dtype=object)
+    for position, name in enumerate(fields):
+        cells[:, position] = objects(name)
+    keys = [None] * batch.num_rows if index is None else objects(index)
+    return pd.DataFrame(cells, pd.Index(keys, dtype=object), fields, dtype=object)
+
+
+def _plain_values(column: pa.Array) -> list:
+    """What ``to_pylist`` gives, several times faster for the types that make up most of a measurement."""
+    if pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(column.type) or pa.types.is_floating(column.type):
+        values = column.fill_null(0).to_numpy().tolist()
+    elif pa.types.is_list(column.type):
+        elements = _plain_values(column.values)
+        values = [elements[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
+    else:
+        return column.to_pylist()
+    for position in np.flatnonzero(column.is_null()):
+        values[position] = None
+    return values

@@ -10,5 +10,7 @@ def spread(frame: DataFrame) -> DataFrame:
 
     It pays only ahead of costly work on each row, such as a Python function or model training.
     """
+    if frame.isStreaming:
+        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame

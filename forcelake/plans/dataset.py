@@ -30,7 +30,7 @@ def open_dataset(spark: SparkSession, output_folder: str, *, one_file_per_day: b
 
 def transform_for(tables: Sequence[PartitionedTable], records: DataFrame, *, keep_key: bool = False) -> DataFrame:
     """Transform ``records`` with exercise ids that none of the tables has used or will use again."""
-    n_partitions = max(1, records.rdd.getNumPartitions())
+    n_partitions = max(records.sparkSession.sparkContext.defaultParallelism, records.rdd.getNumPartitions())
     first_id = max(table.next_id(ROW_ID) for table in tables)
     for table in tables:
         table.reserve_ids(ROW_ID, below=first_id + (n_partitions << ROW_ID_BITS))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.operators.columns import require_columns
+from forcelake.operators.joins import look_up
 from forcelake.operators.latest import latest_versions
 from forcelake.plans.dataset import transform_for
 from forcelake.plans.transform import KEY
@@ -70,9 +71,10 @@ def erase_users(dataset: PartitionedTable, requests: DataFrame) -> None:
     held = dataset.read()
     user_id = F.col("user_id").try_cast(held.schema["user_id"].dataType).alias("user_id")
     users = materialize(requests.select(user_id).dropna().distinct(), "users")
-    folders = dataset.folders_of(held.join(users, "user_id", "left_semi"))
+    folders = dataset.folders_of(look_up(held, users, "user_id", "left_semi"))
     if folders:
-        dataset.rewrite(dataset.read(folders).join(users, "user_id", "left_anti").select(columns_of(held)), folders)
+        remaining = look_up(dataset.read(folders), users, "user_id", "left_anti")
+        dataset.rewrite(remaining.select(columns_of(held)), folders)
     else:
         dataset.clear_saved_rows()
 

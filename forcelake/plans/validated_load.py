@@ -12,6 +12,8 @@ from forcelake.functions.json_lines import parse_records, tolerant_schema, typed
 from forcelake.plans.dataset import SOURCE_FILE, open_dataset
 from forcelake.plans.transform import KEY, MIN_YEAR, transform_measurements
 from forcelake.schemas import UPLOAD_SCHEMA
+from forcelake.session import sql_settings
+from forcelake.sinks.layout import WRITE_SETTINGS
 from forcelake.sources.json_folder import read_lines
 from forcelake.storage import escape_glob, join_path
 
@@ -59,7 +61,8 @@ def run_validated_load(
 
     The report counts the items of each file by outcome. The JSON is parsed once for all three.
     """
-    items = classify_items(read_lines(spark, input_folder), schema, min_year).persist(StorageLevel.DISK_ONLY)
+    with sql_settings(spark, WRITE_SETTINGS):
+        items = classify_items(read_lines(spark, input_folder), schema, min_year).persist(StorageLevel.DISK_ONLY)
     try:
         loaded = items.where(F.col("outcome") == LOADED).select(*schema.names, F.col("file_path").alias(SOURCE_FILE))
         open_dataset(spark, output_folder).overwrite(transform_measurements(loaded, min_year=min_year))

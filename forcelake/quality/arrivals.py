@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forcelake.functions.dates import month_text, start_day, utc_day
+from forcelake.storage import materialize
 
 
 def volume_alerts(measurements: DataFrame, baseline_days: int = 28, spike_factor: float = 3) -> DataFrame:
@@ -13,50 +14,54 @@ def volume_alerts(measurements: DataFrame, baseline_days: int = 28, spike_factor
 
     A day's baseline is the median of the days before it, which one odd day can't pull along.
     """
-    per_day = measurements.groupBy(start_day(F.col("startTime")).alias("date")).agg(
+    counted = measurements.groupBy(start_day(F.col("startTime")).alias("date")).agg(
         F.count("*").alias("n_rows"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
     )
+    per_day = materialize(counted, "days")
     span = per_day.agg(utc_day(F.min("first")).alias("first"), utc_day(F.max("last")).alias("last"))
     day_numbers = F.sequence(F.unix_date("first"), F.unix_date("last"))
     calendar = span.select(F.explode(day_numbers).alias("day")).select(F.date_from_unix_date("day").alias("date"))
 
     # Each day reports to itself and to the days whose baseline it is part of.
     reports = calendar.join(per_day, "date", "left").select(
-        "date", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.explode(F.sequence(F.lit(0), F.lit(baseline_days))).alias("ago")
+        "date",
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.explode(F.sequence(F.lit(0), F.lit(baseline_days))).alias("ago"),
     )
     is_earlier = F.col("ago") > 0
     n_rows, baseline = F.col("n_rows"), F.col("baseline")
-    return (
-        reports.groupBy(F.date_add("date", F.col("ago")).alias("date"))
-        .agg(
-            F.max(F.when(~is_earlier, n_rows)).alias("n_rows"),
-            F.when(F.count_if(is_earlier) == baseline_days, F.median(F.when(is_earlier, n_rows))).alias("baseline"),
-        )
-        .where(n_rows.isNotNull())
-        .withColumn(
-            "status",
-            F.when(n_rows == 0, "missing").when((baseline > 0) & (n_rows > spike_factor * baseline), "spike").otherwise("ok"),
-        )
+    days = reports.groupBy(F.date_add("date", F.col("ago")).alias("date")).agg(
+        F.max(F.when(~is_earlier, n_rows)).alias("n_rows"),
+        F.when(F.count_if(is_earlier) == baseline_days, F.median(F.when(is_earlier, n_rows))).alias("baseline"),
     )
+    is_spike = (baseline > 0) & (n_rows > spike_factor * baseline)
+    status = F.when(n_rows == 0, "missing").when(is_spike, "spike").otherwise("ok")
+    return days.where(n_rows.isNotNull()).withColumn("status", status)
 
 
 def arrival_delays(measurements: DataFrame) -> DataFrame:
     """Per month of arrival, how many days after their start measurements came, with exact percentiles."""
-    per_day = (
-        measurements.groupBy(utc_day(F.col("received_at")).alias("arrived"), start_day(F.col("startTime")).alias("date"))
-        .count()
+    arrived, started = utc_day(F.col("received_at")), start_day(F.col("startTime"))
+    per_day = measurements.groupBy(arrived.alias("arrived"), started.alias("date")).count()
+    histogram = (
+        per_day.groupBy(month_text(F.col("arrived")).alias("month"), F.datediff("arrived", "date").alias("delay"))
+        .agg(F.sum("count").alias("count"))
         .dropna()
     )
-    delays = per_day.select(month_text(F.col("arrived")).alias("month"), F.datediff("arrived", "date").alias("delay"), "count")
-    histogram = delays.groupBy("month", "delay").agg(F.sum("count").alias("count"))
 
-    month = Window.partitionBy("month")
-    ranked = histogram.withColumns({"reached": F.sum("count").over(month.orderBy("delay")), "total": F.sum("count").over(month)})
-    delay = F.col("delay")
+    month, delay, count = Window.partitionBy("month"), F.col("delay"), F.col("count")
+    ranked = histogram.withColumns(
+        {"reached": F.sum(count).over(month.orderBy(delay)), "total": F.sum(count).over(month)}
+    )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("reached") * 100 >= F.col("total") * percent, delay))
+
     return ranked.groupBy("month").agg(
-        F.sum("count").alias("n_rows"),
-        F.sum(F.when(delay < 0, F.col("count")).otherwise(0)).alias("n_early"),
-        F.sum(F.when(delay > 7, F.col("count")).otherwise(0)).alias("n_over_week"),
-        *[F.min(F.when(F.col("reached") * 100 >= F.col("total") * pct, delay)).alias(f"p{pct}_days") for pct in (50, 99)],
+        F.sum(count).alias("n_rows"),
+        F.sum(F.when(delay < 0, count).otherwise(0)).alias("n_early"),
+        F.sum(F.when(delay > 7, count).otherwise(0)).alias("n_over_week"),
+        percentile(50).alias("p50_days"),
+        percentile(99).alias("p99_days"),
         F.max(delay).alias("max_days"),
     )

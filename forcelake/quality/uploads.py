@@ -9,6 +9,7 @@ from pyspark.sql.types import MapType, StringType, StructType
 from forcelake.functions.dates import month_text, utc_day
 from forcelake.functions.json_lines import is_blank, is_input_file, parse_records
 from forcelake.operators.columns import year_at_least
+from forcelake.operators.spread import spread
 from forcelake.plans.transform import MIN_YEAR
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -17,7 +18,7 @@ _STRING_MARK = "s"
 
 def reconcile_files(lines: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """For each file, whether the main job reads it, and its lines by what becomes of them."""
-    parsed = lines.select(
+    parsed = spread(lines).select(
         "file_path",
         is_blank(F.col("line")).alias("is_blank"),
         parse_records(F.col("line"), StructType().add("year", StringType())).alias("records"),
@@ -52,7 +53,7 @@ def field_kinds_by_month(lines: DataFrame) -> DataFrame:
     """
     # Read as text, 12 and "12" look alike. Marking every string first tells them apart in one parse.
     marked = F.regexp_replace("line", f"(?s){_JSON_STRING}", f'"{_STRING_MARK}$1"')
-    records = lines.where(is_input_file(F.col("file_path"))).select(
+    records = spread(lines.where(is_input_file(F.col("file_path")))).select(
         month_text(utc_day(F.col("landed_at"))).alias("month"),
         "file_path",
         F.explode(parse_records(marked, MapType(StringType(), StringType()))).alias("record"),

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.functions.dates import start_day
+from forcelake.operators.joins import look_up
 from forcelake.plans.transform import KEY
 from forcelake.schemas import quoted
+from forcelake.storage import materialize
 
 VERSION_FIELDS = ("startTime", "exercise_type", "year", "user_id")
 
@@ -46,7 +48,8 @@ def delivery_changes(held: DataFrame, delivery: DataFrame) -> DataFrame:
     join would pair up every two rows of a much repeated id.
     """
     resent = delivery.where(F.col(KEY).isNotNull()).select(KEY, *VERSION_FIELDS)
-    rivals = held.select(KEY, *VERSION_FIELDS).join(resent.select(KEY), KEY, "left_semi")
+    resent_ids = materialize(resent.select(KEY).distinct(), "resent-ids")
+    rivals = look_up(held.select(KEY, *VERSION_FIELDS), resent_ids, KEY, "left_semi")
     both = resent.withColumn("is_resent", F.lit(True)).union(rivals.withColumn("is_resent", F.lit(False)))
 
     totals = [F.sum(name).alias(name) for name in ("n_resent", "n_held")]

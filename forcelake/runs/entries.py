@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.functions.dates import utc_day
-from forcelake.functions.log_lines import entry_parts, entry_time
+from forcelake.functions.log_lines import entry_parts, entry_time, has_entry_header
 
 
 def log_entries(lines: DataFrame) -> DataFrame:
     """Parse labelled log lines into ``logged_at``, ``level``, ``logger`` and ``message``; other lines are dropped."""
     line = F.col("line")
-    # Exploding nothing drops the line. A filter on the time would make Spark parse each line twice.
-    logged_at = F.explode(F.array_compact(F.array(entry_time(line))))
-    timed = lines.where(F.col("log_type") == "stderr").withColumn("logged_at", logged_at)
-    return timed.withColumns(entry_parts(line)).drop("line")
+    headed = lines.where((F.col("log_type") == "stderr") & has_entry_header(line))
+    entries = headed.withColumns({"logged_at": entry_time(line), **entry_parts(line)})
+    return entries.where(F.col("logged_at").isNotNull()).drop("line")
 
 
 def level_counts(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from forcelake.functions.log_lines import has_line_starting
 from forcelake.operators.joins import attach
 from forcelake.plans.main_job import FINISHED, PROGRESS_STEPS, WRITING
 from forcelake.sources.log_store import attach_logs
+from forcelake.storage import materialize
 
 _STEP_NUMBERS = {words: number for number, words in enumerate(PROGRESS_STEPS, start=1)}
 _STOPPED_STATES = ("FAILED", "CANCELLED", "CANCELLING")
@@ -44,6 +45,7 @@ def failure_causes(runs: DataFrame, logs: DataFrame) -> DataFrame:
         cause.alias("cause"),
         F.when(root_cause.contains(": "), F.substr(root_cause, F.length(cause) + 3)).alias("message"),
     )
+    failed = materialize(failed, "causes")
     return attach(failed, failed.groupBy("cause").agg(F.count("*").alias("n_same_cause")), ["cause"])
 
 

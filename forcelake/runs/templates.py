@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forcelake.functions.log_lines import entry_parts, entry_time
+from forcelake.functions.log_lines import entry_parts, entry_time, has_entry_header
 from forcelake.operators.joins import attach
 from forcelake.storage import materialize
 
@@ -24,8 +24,8 @@ def template_counts(lines: DataFrame, min_variants: int = 3) -> DataFrame:
     ``is_new`` marks the run whose log showed it first.
     """
     line = F.col("line")
-    is_entry, parts = F.col("logged_at").isNotNull(), entry_parts(line)
-    messages = lines.withColumn("logged_at", entry_time(line)).select(
+    is_entry, parts = F.col("is_entry"), entry_parts(line)
+    messages = lines.withColumn("is_entry", has_entry_header(line) & entry_time(line).isNotNull()).select(
         *_RUN,
         "log_type",
         "modified_at",

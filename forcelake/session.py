@@ -10,7 +10,11 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and the rest come from ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        # Beyond 2,000 shuffle partitions, adaptive execution sees a skewed one only with this set.
+        "spark.shuffle.accurateBlockSkewedFactor": "5",
+    }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

@@ -21,6 +21,14 @@ NEVER_SPLIT = "1024p"
 # records only the average size of a task's blocks and would overlook a large day.
 _SHUFFLE_PARTITIONS = 2000
 
+WRITE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    # A write costs per file, so even few bytes are worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # At the default, many small files look so costly that all large ones are packed into one task.
+    "spark.sql.files.openCostInBytes": "128k",
+}
+
 
 def single_file_limit(spark: SparkSession) -> str:
     """The shuffled size up to which a job that aims at one file per day keeps to it."""
@@ -41,11 +49,7 @@ def gathered_for_writing(rows: DataFrame, keys: Sequence[str], split_above: str
 
     ``split_above`` is a size such as ``"2g"``; the default is the session's advisory partition size.
     """
-    settings = {
-        "spark.sql.adaptive.enabled": "true",
-        # A write costs per file, so even few bytes are worth spreading over all cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    }
+    settings = dict(WRITE_SETTINGS)
     if split_above:
         settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = split_above
     with sql_settings(rows.sparkSession, settings):

@@ -13,10 +13,10 @@ from forcelake.plans.dataset import open_dataset
 from forcelake.plans.incremental import append_delivery
 from forcelake.plans.transform import ROW_ID, clean_measurements, transform_measurements
 from forcelake.sinks.catalog import publish
-from forcelake.sinks.layout import DAY_KEYS, gather_by_keys
+from forcelake.sinks.layout import DAY_KEYS, gathered_for_writing
 from forcelake.sinks.table import PartitionedTable
 from forcelake.sources.tables import read_measurements, read_resends
-from forcelake.storage import path_below, scratch_folder
+from forcelake.storage import materialize, path_below, scratch_folder
 
 
 def rows_per_file(table: PartitionedTable) -> DataFrame:
@@ -29,8 +29,9 @@ def rows_per_file(table: PartitionedTable) -> DataFrame:
 def repartition_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each day has, and over how many tasks the shuffle before a write spreads them."""
     days = with_day_columns(read_measurements(spark, data_dir), "startTime").select(*DAY_KEYS)
-    placed = gather_by_keys(days, DAY_KEYS).withColumn("task", F.spark_partition_id())
-    return placed.groupBy(*DAY_KEYS).agg(F.count("*").alias("n_rows"), F.count_distinct("task").alias("n_tasks"))
+    with gathered_for_writing(days, DAY_KEYS) as gathered:
+        per_task = materialize(gathered.withColumn("task", F.spark_partition_id()).groupBy(*DAY_KEYS, "task").count())
+    return per_task.groupBy(*DAY_KEYS).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_tasks"))
 
 
 def sink_parquet_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,8 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from forcelake import storage
 from forcelake.schemas import changed_paths, common_schema, conform, quoted
-from forcelake.session import batched_listing
-from forcelake.sinks.layout import DAY_KEYS, NEVER_SPLIT, gathered_for_writing, with_piece_numbers
+from forcelake.session import batched_listing, sql_settings
+from forcelake.sinks.layout import DAY_KEYS, NEVER_SPLIT, WRITE_SETTINGS, gathered_for_writing, with_piece_numbers
 
 LOAD_COLUMN = "load_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -169,7 +169,8 @@ class PartitionedTable:
         if not folders:
             self._finish(load_id)
             return
-        rows.write.mode("overwrite").parquet(self._entry("_rewrite", "rows"))
+        with sql_settings(rows.sparkSession, WRITE_SETTINGS):
+            rows.write.mode("overwrite").parquet(self._entry("_rewrite", "rows"))
         plan = {"rewrite": list(folders), "schema": rows.schema.jsonValue(), "load_id": load_id}
         self._set_pending(plan)
         self._complete_rewrite(plan)

@@ -6,13 +6,27 @@ names, so the executors write these files themselves, through Arrow's file syste
 
 from __future__ import annotations
 
+import posixpath
+import sys
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.operators.spread import spread
 from forcelake.storage import make_folder, qualified, scratch_folder
 
-LINES_PER_PIECE = 200_000
+# The writer below travels with each task, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LINES_PER_PIECE = 50_000
 
 _PIECE_MARK = "~piece"
 
@@ -54,32 +68,26 @@ def unpack_logs(logs: DataFrame, store: str | None = None) -> str:
 def _write_files(parts: DataFrame, folder: str) -> None:
     """Write each run of rows with the same ``path`` as one file, compressed as its name says."""
     make_folder(parts.sparkSession, folder)
-    root_uri = qualified(parts.sparkSession, folder)
-
-    def write_partition(batches):
-        import itertools
-        import posixpath
-        import uuid
-
-        from pyarrow import fs
-
-        if root_uri.startswith("file:"):
-            file_system, root = fs.LocalFileSystem(), root_uri.removeprefix("file:")
-        else:
-            file_system, root = fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
-        for path, file_rows in itertools.groupby(rows, key=lambda row: row[0]):
-            if path.startswith("/") or ".." in path.split("/"):
-                raise ValueError(f"Archived path leaves its folder: {path!r}")
-            target = posixpath.join(root, path)
-            parent, name = posixpath.split(target)
-            # A hidden draft keeps readers and repeated task attempts from meeting half a file.
-            draft = posixpath.join(parent, f".{uuid.uuid4().hex}{posixpath.splitext(name)[1]}")
-            file_system.create_dir(parent)
-            with file_system.open_output_stream(draft, compression="detect", buffer_size=1 << 16) as output:
-                for _, text in file_rows:
-                    output.write(text.encode())
-            file_system.move(draft, target)
-        return iter(())
-
-    parts.select("path", "text").mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
+    write = partial(_write_partition, qualified(parts.sparkSession, folder))
+    parts.select("path", "text").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+
+
+def _write_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if root_uri.startswith("file:"):
+        file_system, root = fs.LocalFileSystem(), root_uri.removeprefix("file:")
+    else:
+        file_system, root = fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
+    for path, file_rows in groupby(rows, key=itemgetter(0)):
+        if path.startswith("/") or ".." in path.split("/"):
+            raise ValueError(f"Archived path leaves its folder: {path!r}")
+        target = posixpath.join(root, path)
+        parent, name = posixpath.split(target)
+        # A hidden draft keeps readers and repeated task attempts from meeting half a file.
+        draft = posixpath.join(parent, f".{uuid.uuid4().hex}{posixpath.splitext(name)[1]}")
+        file_system.create_dir(parent)
+        with file_system.open_output_stream(draft, compression="detect", buffer_size=1 << 16) as output:
+            for _, text in file_rows:
+                output.write(text.encode())
+        file_system.move(draft, target)
+    return iter(())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forcelake.functions.log_lines import LOG_ROOT, is_driver_log, key_parts, log_key, split_lines
+from forcelake.operators.spread import spread
 from forcelake.session import batched_listing
 from forcelake.storage import escape_glob, exists, join_path, local_frame, path_below
 
@@ -49,7 +50,7 @@ def label_lines(lines: DataFrame) -> DataFrame:
 def lines_of_logs(logs: DataFrame) -> DataFrame:
     """What :func:`read_log_lines` gives, for a table of ``object_key`` and ``body``. Other columns stay."""
     key = F.col("object_key")
-    labelled = logs.where(is_driver_log(key)).withColumns(key_parts(key))
+    labelled = spread(logs.where(is_driver_log(key))).withColumns(key_parts(key))
     return labelled.withColumn("line", F.explode(split_lines(F.col("body")))).drop("object_key", "body")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forcelake.plans.dataset import open_dataset
+from forcelake.session import batched_listing
 from forcelake.sources.queries import restore_logs, restore_uploads
 from forcelake.storage import scratch_folder
 from forcelake.streaming import ingest, summaries
@@ -18,8 +19,10 @@ from forcelake.streaming.sources import stream_log_lines, stream_tables, stream_
 
 def _work_off(start: Callable[[DataFrame, str, str], StreamingQuery], stream: DataFrame) -> str:
     """Run a stream into a new scratch folder until nothing is left to read, and return the folder."""
-    output = scratch_folder(stream.sparkSession, "stream-output")
-    start(stream, output, scratch_folder(stream.sparkSession, "stream-checkpoint")).awaitTermination()
+    spark = stream.sparkSession
+    output = scratch_folder(spark, "stream-output")
+    with batched_listing(spark):
+        start(stream, output, scratch_folder(spark, "stream-checkpoint")).awaitTermination()
     return output
 
 

@@ -83,7 +83,8 @@ def test_heavy_devices_among_more_than_a_sketch_can_hold(spark):
     assert_heavy_devices(found, dict(rows(uploads.groupBy("device.serial").count())))
 
 
-def test_clipping_matches_exact_arithmetic(spark):
+@pytest.mark.parametrize("max_local_peaks", [1, 100_000])
+def test_clipping_matches_exact_arithmetic(spark, max_local_peaks):
     generator = random.Random(5)
     groups = {
         "exactly three deviations": [100] * 9 + [113],
@@ -106,4 +107,4 @@ def test_clipping_matches_exact_arithmetic(spark):
 
     records = [measurement(exercise_type=label, samples=[peak]) for label, peaks in groups.items() for peak in peaks]
     expected = [(label, *clip(peaks)) for label, peaks in groups.items()]
-    assert_same_rows(rows(clipped_peak_ranges(measurements(spark, records))), expected)
+    assert_same_rows(rows(clipped_peak_ranges(measurements(spark, records), 3, max_local_peaks)), expected)

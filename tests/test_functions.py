@@ -89,8 +89,9 @@ def random_curves(count: int) -> list[list[int | None]]:
 
 def test_shape_is_numpy_interpolation(spark):
     inputs = random_curves(200)
-    for samples, shape in zip(inputs, evaluate(spark, curves.shape, inputs, "array<long>")):
-        valid = np.array([force for force in samples if force is not None])
+    inputs = [[force for force in samples if force is not None] for samples in inputs]
+    shapes = evaluate(spark, lambda valid: curves.shape(valid, curves.peak(valid)), inputs, "array<long>")
+    for valid, shape in zip(map(np.array, inputs), shapes):
         assert shape == pytest.approx(np.interp(np.linspace(0, len(valid) - 1, 21), range(len(valid)), valid / valid.max()))
 
 
@@ -113,10 +114,8 @@ def test_repetitions_follow_the_two_thresholds(spark):
     assert evaluate(spark, curves.repetitions, inputs, "array<long>") == [walk(samples) for samples in inputs]
 
 
-def test_tail_trend_is_a_least_squares_fit(spark):
-    inputs = random_curves(200)
-    for samples, trend in zip(inputs, evaluate(spark, curves.tail_trend, inputs, "array<long>")):
-        start = samples.index(max(force for force in samples if force is not None))
-        tail = [(position, force) for position, force in enumerate(samples) if position >= start and force is not None]
-        slope = pytest.approx(np.polyfit(*zip(*tail), 1)[0], abs=1e-9) if len(tail) > 1 else None
-        assert trend == {"n": len(tail), "slope": slope, "last": tail[-1][1]}
+def test_slope_is_a_least_squares_fit(spark):
+    inputs = [*random_curves(200), [], [None], [5], [None, 5], [-(2**63), None, -(2**63)]]
+    for samples, slope in zip(inputs, evaluate(spark, curves.slope, inputs, "array<long>")):
+        points = [(position, force - (samples[-1] or 0)) for position, force in enumerate(samples) if force is not None]
+        assert slope == (pytest.approx(np.polyfit(*zip(*points), 1)[0], abs=1e-9) if len(points) > 1 else None)

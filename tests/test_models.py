@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forcelake.analytics.curves import with_valid_samples
 from forcelake.functions.curves import shape
 from forcelake.functions.labels import KNOWN_LABELS
 from forcelake.models import expected_peak, faults, queries, shapes
@@ -27,7 +28,8 @@ def plateau(generator: random.Random) -> list[int]:
 def test_clusters_are_tight_and_settled(spark, request, tables):
     usable = read_measurements(spark, request.getfixturevalue(tables)).where(shapes.has_usable_curve())
     numbered = measurements(spark, [{"measurement_id": i, "samples": s} for i, s in enumerate(values(usable, "samples"))])
-    points = np.array([row[1] for row in rows(numbered.select("measurement_id", shape(F.col("samples"))))])
+    shaped = with_valid_samples(numbered).select("measurement_id", shape(F.col("valid"), F.col("peak")))
+    points = np.array([row[1] for row in rows(shaped)])
     clusters = np.array([row[1] for row in rows(shapes.cluster_curves(numbered), "measurement_id", "cluster")])
 
     assert set(clusters) == set(range(5))

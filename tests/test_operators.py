@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forcelake.operators import queries
 from forcelake.operators.chains import resolve_roots
 from forcelake.operators.indexed import from_indexed_frame, to_indexed_frame
-from forcelake.operators.joins import attach
+from forcelake.operators.joins import BROADCAST_LIMIT_SETTING, attach, look_up
 from forcelake.operators.numbering import number_rows, with_preceding
 from forcelake.operators.rewrite_rules import apply_rewrite_rules
 from forcelake.operators.row_function import apply_to_rows
@@ -114,6 +114,22 @@ def test_attach_splits_a_hot_key_when_it_cannot_broadcast(spark):
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_look_up_salts_hot_and_null_ids_when_it_cannot_broadcast(spark, how):
+    n = F.col("id")
+    frame = spark.range(0, 9000, 1, 8).select(F.when(n % 3 == 0, 0).when(n % 3 == 1, n).alias("key"), n)
+    per_key = spark.range(0, 9000, 2).select(n.alias("key"), (n + 1).alias("value"))
+    expected = rows(frame.join(per_key, "key", how))
+    assert rows(look_up(frame, per_key, "key", how)) == expected
+
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with sql_settings(spark, {BROADCAST_LIMIT_SETTING: "10", **shuffled}):
+        joined = look_up(frame, per_key, "key", how)
+        assert rows(joined) == expected and "Broadcast" not in plan_of(joined)
+        tasks = joined.where(F.coalesce("key", F.lit(0)) == 0).select(F.spark_partition_id()).distinct()
+        assert tasks.count() >= 4
+
+
 @pytest.fixture
 def strata(spark):
     records = [("copies", 0)] * 900 + [("copies", n) for n in range(1, 1101)] + [(None, n) for n in range(41)] + [("one", None)]
@@ -149,7 +165,8 @@ def test_sample_of_the_measurements_is_fair(spark, medium_dir):
     assert abs(early_share(sample) - share) <= 5 * math.sqrt(share * (1 - share) / (sizes["METER"] / 20))
 
 
-def test_roots_of_long_chains_stars_and_loops(spark):
+@pytest.mark.parametrize("broadcast_keys", ["0", "1000"])
+def test_roots_of_long_chains_stars_and_loops(spark, broadcast_keys):
     parents = {0: None, **{n: n - 1 for n in range(1, 70)}, **dict.fromkeys(range(100, 150), 3)}
     parents |= {200: 999, 201: 200, 300: 300, 301: 300, 400: 401, 401: 402, 402: 400, 403: 402, 404: 403}
 
@@ -161,4 +178,5 @@ def test_roots_of_long_chains_stars_and_loops(spark):
         return None, None
 
     links = materialize(local_frame(spark, parents.items(), "node long, parent long"))
-    assert rows(resolve_roots(links)) == [(node, *walk(node)) for node in sorted(parents)]
+    with sql_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_keys}):
+        assert rows(resolve_roots(links)) == [(node, *walk(node)) for node in sorted(parents)]
