@@ -21,7 +21,8 @@ def with_valid_samples(measurements: DataFrame) -> DataFrame:
 def curve_features(measurements: DataFrame) -> DataFrame:
     """Peak, mean, time to peak, impulse and steepest rise per second of every curve."""
     samples, rate, total = F.col("samples"), curves.usable_rate(F.col("sample_rate_hz")), F.col("total")
-    measured = with_valid_samples(measurements).withColumn("total", F.when(F.col("n_valid") > 0, curves.total(F.col("valid"))))
+    sum_of_valid = F.when(F.col("n_valid") > 0, curves.total(F.col("valid")))
+    measured = with_valid_samples(measurements).withColumn("total", sum_of_valid)
     return measured.select(
         "measurement_id",
         "n_valid",
@@ -55,8 +56,8 @@ def repetitions(measurements: DataFrame) -> DataFrame:
     """One row per repetition of each repetition exercise."""
     samples = F.col("samples")
     exercises = measurements.where((F.col("exercise_type") == REP_COUNT) & (curves.peak(samples) > 0))
-    found = exercises.select("measurement_id", F.posexplode(curves.repetitions(samples)).alias("position", "repetition"))
-    return found.select("measurement_id", (F.col("position") + 1).alias("rep_no"), "repetition.*")
+    found = exercises.select("measurement_id", F.posexplode(curves.repetitions(samples)).alias("position", "rep"))
+    return found.select("measurement_id", (F.col("position") + 1).alias("rep_no"), "rep.*")
 
 
 def sample_rows(rows: DataFrame) -> DataFrame:

@@ -29,12 +29,10 @@ def exercise_rollup(rows: DataFrame) -> DataFrame:
             F.max("peak").alias("max_peak"),
         )
     )
-    by_level = [
-        F.struct(F.lit(level).alias("level"), *[F.when(F.lit(i < level), F.col(key)).alias(key) for i, key in enumerate(keys)])
-        for level in range(len(keys) + 1)
-    ]
-    expanded = per_user.select(F.inline(F.array(*by_level)), "user_id", "n_rows", "n_peaks", "sum_peak", "max_peak")
-    # Without input the grand total is still reported, as zero rows.
+    # A rollup would give no total for no input, so the levels are spelled out and joined by a zero total.
+    expanded = per_user.withColumn("level", F.explode(F.lit(list(range(len(keys) + 1))))).withColumns(
+        {key: F.when(F.col("level") > position, F.col(key)) for position, key in enumerate(keys)}
+    )
     nothing = local_frame(rows.sparkSession, [(0, 0)], "level int, n_rows long")
     return (
         expanded.unionByName(nothing, allowMissingColumns=True)

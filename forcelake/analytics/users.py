@@ -28,7 +28,8 @@ def strength_progress(rows: DataFrame) -> DataFrame:
     series = ["user_id", "muscle", "side"]
     days = _force_tests(rows).groupBy(*series, "date").agg(F.max("peak").alias("best_peak"))
     in_order = Window.partitionBy(*series).orderBy("date")
-    best, earlier_record = F.col("best_peak"), F.max("best_peak").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    best = F.col("best_peak")
+    earlier_record = F.max(best).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return days.withColumns(
         {
             "change": F.try_subtract(best, F.lag(best).over(in_order)),
@@ -55,9 +56,9 @@ def side_asymmetries(rows: DataFrame) -> DataFrame:
 def training_sessions(measurements: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each user's sessions by the device's clock; a longer break than ``gap_seconds`` starts the next."""
     starts = measurements.select("user_id", "muscle", dates.start_seconds(F.col("startTime")).alias("second"))
-    spans = event_spans(starts.dropna(subset="user_id"), ["user_id", "muscle"], "second", gap_seconds).dropna(subset="first")
+    spans = event_spans(starts.dropna(subset="user_id"), ["user_id", "muscle"], "second", gap_seconds)
     return (
-        number_sessions(spans, "user_id", gap_seconds)
+        number_sessions(spans.dropna(subset="first"), "user_id", gap_seconds)
         .groupBy("user_id", "session_no")
         .agg(
             dates.clock_text(F.min("first")).alias("first_start"),

@@ -114,7 +114,9 @@ def repetitions(samples: Column) -> Column:
 
     def marks(opens_at: Column, closes_at: Column) -> Column:
         """The position of each high sample, and the position's complement, a negative number, of each low one."""
-        marked = F.transform(samples, lambda force, at: F.when(force >= opens_at, at).when(force <= closes_at, F.bitwise_not(at)))
+        marked = F.transform(
+            samples, lambda force, at: F.when(force >= opens_at, at).when(force <= closes_at, F.bitwise_not(at))
+        )
         return F.array_compact(marked)
 
     def turns(marked: Column) -> Column:
@@ -126,7 +128,8 @@ def repetitions(samples: Column) -> Column:
         def repetition(start: Column, i: Column) -> Column:
             end = F.bitwise_not(F.get(edges, i + 1))
             stretch = F.slice(samples, start + 1, F.coalesce(end, F.array_size(samples)) - start)
-            return F.when(start >= 0, F.struct(start.alias("start_pos"), end.alias("end_pos"), peak(stretch).alias("rep_peak")))
+            found = F.struct(start.alias("start_pos"), end.alias("end_pos"), peak(stretch).alias("rep_peak"))
+            return F.when(start >= 0, found)
 
         return F.array_compact(F.transform(edges, repetition))
 

@@ -55,7 +55,8 @@ def parse_records(line: Column, record_type: DataType) -> Column:
         intact = parsed["complete"] & parsed["unreadable"].isNull() & one_value
         return F.when(intact & F.forall(records, lambda record: record.isNotNull()), records)
 
-    return bind(F.from_json(envelope, envelope_type, {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}), unwrap)
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
+    return bind(F.from_json(envelope, envelope_type, options), unwrap)
 
 
 def is_malformed(line: Column) -> Column:

@@ -31,7 +31,8 @@ def predict_expected_peak(spark: SparkSession, data_dir: str, first_unseen_year:
     """Learn from the earlier force tests what to expect of the later ones."""
     tests = expected_peak.plausible_force_tests(read_measurements(spark, data_dir))
     is_example = F.year("date") < first_unseen_year
-    predicted = expected_peak.predict_peaks(expected_peak.train_peak_model(tests.where(is_example)), tests.where(~is_example))
+    model = expected_peak.train_peak_model(tests.where(is_example))
+    predicted = expected_peak.predict_peaks(model, tests.where(~is_example))
     return predicted.select("measurement_id", "muscle", "side", "weight_kg", "peak", "expected_peak")
 
 

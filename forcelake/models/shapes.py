@@ -26,7 +26,8 @@ def has_usable_curve() -> Column:
 def cluster_curves(measurements: DataFrame, n_clusters: int = len(KNOWN_LABELS), seed: int = 1) -> DataFrame:
     """Group the usable curves by k-means on their shapes, to check labels against what was really done."""
     usable = with_valid_samples(spread(measurements.select("measurement_id", "samples").where(has_usable_curve())))
-    shaped = usable.select("measurement_id", "n_valid", "peak", curves.shape(F.col("valid"), F.col("peak")).alias("shape"))
+    shape = curves.shape(F.col("valid"), F.col("peak"))
+    shaped = usable.select("measurement_id", "n_valid", "peak", shape.alias("shape"))
     shapes = materialize(shaped, "shapes").withColumn("features", array_to_vector(F.col("shape")))
     if shapes.isEmpty():
         clustered = shapes.withColumn("cluster", F.lit(0))

@@ -16,11 +16,12 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     Every task keeps a frequent-items sketch of fixed size, and only the sketches are shuffled.
     """
     counters = F.lit(_COUNTERS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), counters)
     # Merging in two steps keeps the sketches of a million tasks from meeting in one.
     partial = (
         rows.withColumn("_merger", F.spark_partition_id() % _MERGERS)
         .groupBy("_merger")
-        .agg(F.call_function("approx_top_k_accumulate", F.col(column), counters).alias("sketch"), F.count("*").alias("n"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
     )
     # Grouping by a constant gives no row for no input, where combining no sketches would fail.
     merged = partial.groupBy(F.lit("all")).agg(

@@ -39,7 +39,8 @@ def assign_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_min_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements whose uploaded year reaches the cutoff."""
-    return columns.filter_min_year(read_measurements(spark, data_dir), "year", MIN_YEAR).select("measurement_id", "year")
+    recent = columns.filter_min_year(read_measurements(spark, data_dir), "year", MIN_YEAR)
+    return recent.select("measurement_id", "year")
 
 
 def string_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +51,14 @@ def string_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of each start time, or null if it names no real one."""
-    return read_measurements(spark, data_dir).select("measurement_id", dates.start_day(F.col("startTime")).alias("date"))
+    date = dates.start_day(F.col("startTime")).alias("date")
+    return read_measurements(spark, data_dir).select("measurement_id", date)
 
 
 def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year of each start time."""
-    return read_measurements(spark, data_dir).select("measurement_id", dates.start_year(F.col("startTime")).alias("year"))
+    year = dates.start_year(F.col("startTime")).alias("year")
+    return read_measurements(spark, data_dir).select("measurement_id", year)
 
 
 def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:

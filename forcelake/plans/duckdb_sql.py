@@ -88,12 +88,6 @@ FROM (SELECT date, EXISTS (SELECT 1 FROM erasure_requests r WHERE r.user_id = p.
 GROUP BY date
 """
 
-COMPACTED_FILES_SQL = f"""
-SELECT date, count(DISTINCT coalesce(strftime({utc_clock_of('received_at')}, '%Y-%m'), '')) AS n_files_before,
-       CAST(1 AS BIGINT) AS n_files_after, count(*) AS n_rows
-FROM {processed()} GROUP BY date
-"""
-
 DATE_RANGE_SQL = f"""
 SELECT year, date, start_time, exercise_type, user_id
 FROM {processed()} WHERE date BETWEEN DATE '2019-12-15' AND DATE '2020-01-15' AND exercise_type = 'METER'

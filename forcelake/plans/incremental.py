@@ -87,6 +87,6 @@ def _load_id(run_no: int) -> str:
 
 
 def _last_finished_run(dataset: PartitionedTable) -> int:
-    entries = storage.glob_paths(dataset.spark, storage.join_path(storage.escape_glob(dataset.path), _LEDGER, "run_no=*"))
-    last = max((int(entry.rpartition("=")[2]) for entry in entries), default=0)
+    pattern = storage.join_path(storage.escape_glob(dataset.path), _LEDGER, "run_no=*")
+    last = max((int(entry.rpartition("=")[2]) for entry in storage.glob_paths(dataset.spark, pattern)), default=0)
     return last if not last or dataset.has_load(_load_id(last)) else last - 1

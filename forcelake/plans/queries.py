@@ -150,7 +150,9 @@ def upsert_resent_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = open_dataset(spark, scratch_folder(spark, "merged"))
     for name in ("measurements", "measurement_resends"):
         maintenance.merge_delivery(dataset, read_table(spark, data_dir, name), name)
-    return dataset.read().select("measurement_id", "start_time", "date", "exercise_type", "user_id", "received_at", "source")
+    return dataset.read().select(
+        "measurement_id", "start_time", "date", "exercise_type", "user_id", "received_at", "source"
+    )
 
 
 def erase_users_from_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,31 +166,6 @@ def erase_users_from_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's files before and after compacting a dataset that grew by monthly appends."""
-    dataset = open_dataset(spark, scratch_folder(spark, "compacted"))
-    _write_as_monthly_appends(dataset, read_measurements(spark, data_dir))
-
-    def files_per_folder(name: str) -> DataFrame:
-        return dataset.files().groupBy("folder").agg(F.count("*").alias(name))
-
-    before = materialize(files_per_folder("n_files_before"), "before")
-    maintenance.compact(dataset)
-    rows = dataset.read().groupBy("year", "date").agg(F.count("*").alias("n_rows")).withColumn("folder", dataset.folder())
-    joined = rows.join(before, "folder").join(files_per_folder("n_files_after"), "folder")
-    return joined.select("date", "n_files_before", "n_files_after", "n_rows")
-
-
-def _write_as_monthly_appends(dataset: PartitionedTable, measurements: DataFrame, tasks_per_month: int = 2) -> None:
-    """Leave one file per day and month of arrival, in one job: no task gets rows of two months."""
-    arrival = utc_day(F.col("received_at"))
-    month = F.coalesce(F.year(arrival) * 12 + F.month(arrival), F.lit(0))
-    months = [row[0] for row in measurements.select(month).distinct().collect()] or [0]
-    task = (F.array_position(F.lit(months), month) - 1) * tasks_per_month + F.pmod(F.hash("date"), F.lit(tasks_per_month))
-    rows = transform_measurements(measurements).repartitionById(len(months) * tasks_per_month, task.cast("int"))
-    dataset.overwrite(rows, gather=False)
-
-
 def read_date_range(
     spark: SparkSession,
     data_dir: str,

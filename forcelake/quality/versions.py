@@ -60,4 +60,5 @@ def delivery_changes(held: DataFrame, delivery: DataFrame) -> DataFrame:
     days = versions.groupBy(KEY, start_day(F.col("startTime"))).agg(*totals, F.bool_or(only_resent).alias("differs"))
     ids = days.groupBy(KEY).agg(*totals, F.bool_or("differs").alias("differs"), F.bool_or(only_resent).alias("new_day"))
     status = F.when(only_resent, "new").when(F.col("differs"), "changed").otherwise("unchanged")
-    return ids.select(KEY, status.alias("status"), (F.col("new_day") & ~only_resent).alias("moves_day"), "n_resent", "n_held")
+    moves_day = F.col("new_day") & ~only_resent
+    return ids.select(KEY, status.alias("status"), moves_day.alias("moves_day"), "n_resent", "n_held")

@@ -17,7 +17,8 @@ WITH {LOG_LINES},
 steps AS (
     SELECT application_id, job_run_id,
            max(CASE WHEN line LIKE 'job finished%' THEN 4 WHEN line LIKE 'writing output%' THEN 3
-                    WHEN line LIKE 'reading and transforming%' THEN 2 WHEN line LIKE 'session opened%' THEN 1 END) AS step
+                    WHEN line LIKE 'reading and transforming%' THEN 2
+                    WHEN line LIKE 'session opened%' THEN 1 END) AS step
     FROM log_lines WHERE log_type = 'stdout' GROUP BY ALL)
 SELECT job_run_id, state,
        'logs/applications/' || application_id || '/jobs/' || job_run_id || '/SPARK_DRIVER/stdout.gz'

@@ -32,7 +32,9 @@ def template_counts(lines: DataFrame, min_variants: int = 3) -> DataFrame:
         *[F.when(is_entry, parts[name]).alias(name) for name in ("level", "logger")],
         _masked(F.when(is_entry, parts["message"]).otherwise(line)).alias("form"),
     )
-    counted = messages.groupBy(*_RUN, *_ORIGIN, "form").agg(F.count("*").alias("n_lines"), F.min("modified_at").alias("seen_at"))
+    counted = messages.groupBy(*_RUN, *_ORIGIN, "form").agg(
+        F.count("*").alias("n_lines"), F.min("modified_at").alias("seen_at")
+    )
     forms = materialize(counted, "log-forms").where((F.col("form") != "") | F.col("level").isNotNull())
 
     learned = materialize(learn_templates(forms.select(*_ORIGIN, "form").distinct(), min_variants), "templates")
@@ -63,13 +65,17 @@ def learn_templates(forms: DataFrame, min_variants: int) -> DataFrame:
     words = F.split("form", " ")
     hashes = F.transform(words, lambda word, position: F.xxhash64(word, position))
     hashed = forms.where(F.array_size(words) >= _MIN_WORDS).withColumns(
-        {"form_id": F.xxhash64(*_ORIGIN, "form"), "all_words": F.aggregate(hashes, F.xxhash64(*_ORIGIN), Column.bitwiseXOR)}
+        {
+            "form_id": F.xxhash64(*_ORIGIN, "form"),
+            "all_words": F.aggregate(hashes, F.xxhash64(*_ORIGIN), Column.bitwiseXOR),
+        }
     )
     slots = hashed.select("form_id", "all_words", F.posexplode(hashes).alias("position", "word")).select(
         "form_id", "position", F.xxhash64(F.col("all_words").bitwiseXOR(F.col("word")), "position").alias("context")
     )
     varied = slots.groupBy("context").count().where(F.col("count") >= min_variants).select("context")
-    variable = attach(slots, varied, ["context"], "inner").groupBy("form_id").agg(F.collect_set("position").alias("variable"))
+    varied_slots = attach(slots, varied, ["context"], "inner")
+    variable = varied_slots.groupBy("form_id").agg(F.collect_set("position").alias("variable"))
 
     def generalize(word: Column, position: Column) -> Column:
         return F.when(F.array_contains("variable", position), WILDCARD).otherwise(word)

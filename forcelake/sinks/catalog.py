@@ -41,4 +41,5 @@ def _is_external_over(table: PartitionedTable, name: str) -> bool:
     facts = dict(described.where(F.col("col_name").isin("Type", "Location")).select("col_name", "data_type").collect())
     if facts.get("Type") != "EXTERNAL":
         return False
-    return table.path in {storage.qualified(table.spark, form) for form in (facts["Location"], unquote(facts["Location"]))}
+    location = facts["Location"]
+    return table.path in {storage.qualified(table.spark, form) for form in (location, unquote(location))}

@@ -15,7 +15,7 @@ from forcelake.plans.transform import ROW_ID, clean_measurements, transform_meas
 from forcelake.sinks.catalog import publish
 from forcelake.sinks.layout import DAY_KEYS, gathered_for_writing
 from forcelake.sinks.table import PartitionedTable
-from forcelake.sources.tables import read_measurements, read_resends
+from forcelake.sources.tables import read_measurements, read_resends, read_table
 from forcelake.storage import materialize, path_below, scratch_folder
 
 
@@ -39,7 +39,8 @@ def sink_parquet_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     table = open_dataset(spark, scratch_folder(spark, "layout"), one_file_per_day=True)
     table.overwrite(with_day_columns(read_measurements(spark, data_dir), "startTime"))
     folder = F.substring_index("file", "/", len(DAY_KEYS)).alias("folder")
-    return rows_per_file(table).groupBy(folder, *DAY_KEYS).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"))
+    folders = rows_per_file(table).groupBy(folder, *DAY_KEYS)
+    return folders.agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"))
 
 
 def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +69,8 @@ def publish_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dataset under a name, append a delivery, and summarize it through that name."""
     dataset = open_dataset(spark, scratch_folder(spark, "published"))
     name = f"measurements_{uuid.uuid4().hex}"
-    for load_id, delivery in (("first", read_measurements(spark, data_dir)), ("resends", read_resends(spark, data_dir))):
-        append_delivery(dataset, delivery, load_id)
+    for delivery in ("measurements", "measurement_resends"):
+        append_delivery(dataset, read_table(spark, data_dir, delivery), load_id=delivery)
         publish(dataset, name)
     return (
         spark.table(name)

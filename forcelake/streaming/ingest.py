@@ -39,7 +39,9 @@ def _no_rows(stream: DataFrame) -> DataFrame:
     return transform_measurements(local_frame(stream.sparkSession, [], stream.schema))
 
 
-def start_main_job(records: DataFrame, output_folder: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_main_job(
+    records: DataFrame, output_folder: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Transform arriving records as the main job does, and append them to the dataset."""
     open_dataset(records.sparkSession, output_folder).fit(_no_rows(records))
 
@@ -64,7 +66,9 @@ def route_tables(spark: SparkSession, output_folder: str) -> dict[str, Partition
     return {name: PartitionedTable(spark, join_path(output_folder, name)) for name in ROUTE_TABLES}
 
 
-def start_routing(measurements: DataFrame, output_folder: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_routing(
+    measurements: DataFrame, output_folder: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Append arriving measurements to the dataset, the backfill or the quarantine, by their :func:`route`.
 
     The stream is read once. Each table remembers its own batches, so a stop between two of them is safe.

@@ -42,7 +42,8 @@ def stream_route_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that are left once repeats are dropped and corrections let through."""
-    return ingest.read_deduplicated(spark, _work_off(ingest.start_dedup, stream_tables(spark, data_dir, "measurements")))
+    stream = stream_tables(spark, data_dir, "measurements")
+    return ingest.read_deduplicated(spark, _work_off(ingest.start_dedup, stream))
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,4 +49,5 @@ def stream_log_lines(spark: SparkSession, store: str, log_type: str, batch_bytes
     root = join_path(escape_glob(store), "{" + LOG_ROOT + "}")
     with batched_listing(spark):
         text = spark.readStream.options(**log_store.listing_options(log_type), **_pacing(batch_bytes)).text(root)
-    return log_store.label_lines(text.select(path_below(spark, store).alias("object_key"), F.col("value").alias("line")))
+    lines = text.select(path_below(spark, store).alias("object_key"), F.col("value").alias("line"))
+    return log_store.label_lines(lines)

@@ -48,15 +48,21 @@ def _start_folding(
     return start_batches(stream, fold, checkpoint, interval)
 
 
-def start_daily_counts(measurements: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_daily_counts(
+    measurements: DataFrame, path: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep rows, best force and last arrival per day and exercise type.
 
     Days and types are few, so Spark's own state holds the totals and hands over those that changed.
     """
     keys = ["date", "exercise_type"]
-    figures = {"n_rows": F.count("*"), "max_peak": F.max(peak(F.col("samples"))), "last_received_at": F.max("received_at")}
-    totals = clean_measurements(measurements).groupBy(*keys).agg(*[value.alias(name) for name, value in figures.items()])
-    totals = totals.withColumn(PART, F.year("date"))
+    figures = {
+        "n_rows": F.count("*"),
+        "max_peak": F.max(peak(F.col("samples"))),
+        "last_received_at": F.max("received_at"),
+    }
+    days = clean_measurements(measurements).groupBy(*keys)
+    totals = days.agg(*[value.alias(name) for name, value in figures.items()]).withColumn(PART, F.year("date"))
     spark = measurements.sparkSession
     summary_table(spark, path).fit(local_frame(spark, [], totals.schema))
 
@@ -78,7 +84,9 @@ def start_user_status(
 
     def combine(rows: DataFrame) -> DataFrame:
         merged = rows.groupBy("user_id", PART).agg(
-            F.sum("n_rows").alias("n_rows"), F.max("best_peak").alias("best_peak"), F.max(F.struct(*latest)).alias("latest")
+            F.sum("n_rows").alias("n_rows"),
+            F.max("best_peak").alias("best_peak"),
+            F.max(F.struct(*latest)).alias("latest"),
         )
         return merged.select("user_id", "n_rows", "best_peak", "latest.*", PART)
 
@@ -129,7 +137,11 @@ def hours_with_errors(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_upload_sessions(
-    measurements: DataFrame, path: str, checkpoint: str, interval: str | None = None, gap_seconds: int = UPLOAD_GAP_SECONDS
+    measurements: DataFrame,
+    path: str,
+    checkpoint: str,
+    interval: str | None = None,
+    gap_seconds: int = UPLOAD_GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep each device's bursts of uploads, open ones included. A late row can join two of them.
 
@@ -146,12 +158,13 @@ def start_upload_sessions(
         return sessions.withColumns({end: F.unix_micros(f"{end}_received_at") for end in ("first", "last")})
 
     def summarize(batch: DataFrame) -> DataFrame:
-        uploads = batch.select(F.col("device.serial").alias("serial"), F.unix_micros("received_at").alias("at")).dropna()
-        return as_sessions(event_spans(uploads, ["serial"], "at", gap))
+        uploads = batch.select(F.col("device.serial").alias("serial"), F.unix_micros("received_at").alias("at"))
+        return as_sessions(event_spans(uploads.dropna(), ["serial"], "at", gap))
 
     def combine(sessions: DataFrame) -> DataFrame:
         joined = number_sessions(as_spans(sessions), "serial", gap).groupBy("serial", "session_no")
-        return as_sessions(joined.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_rows").alias("n_rows")))
+        spans = joined.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_rows").alias("n_rows"))
+        return as_sessions(spans)
 
     def touched(table: PartitionedTable, changes: DataFrame) -> list[str]:
         """The days of the batch, and those of the held sessions that come within the gap of it."""

@@ -62,7 +62,9 @@ GOOD_STARTS = [
     "2036-02-07T06:28:16Z",
 ]
 BAD_STARTS = [None, "", " 2020-01-01", "2019-02-29", "2019-1-5", "0000-01-01", "２０２０-０１-０１", "1546300800000", "😀"]
-LABELS = [None, "", " ", "METER.", "meter_endurance", "METER_ENDURANCE_ENDURANCE", "METER_ENDURANCE/METER_ENDURANCE", "￿", "😀"]
+LABELS = [
+    None, "", " ", "METER.", "meter_endurance", "METER_ENDURANCE_ENDURANCE", "METER_ENDURANCE/METER_ENDURANCE", "￿", "😀"
+]
 CURVES = [
     None,
     [],
@@ -80,7 +82,9 @@ CURVES = [
 
 def _measurements(count: int, ids: list[int], seed: int) -> list[dict]:
     pick = random.Random(seed).choice
-    arrivals = [utc("2020-01-01 00:00:00") + dt.timedelta(seconds=s) for s in (-1, 0, 1800, 3600.000001, 7 * 86400, 40 * 86400)]
+    arrivals = [
+        utc("2020-01-01 00:00:00") + dt.timedelta(seconds=s) for s in (-1, 0, 1800, 3600.000001, 7 * 86400, 40 * 86400)
+    ]
     devices = [None, *({"serial": serial, "model": None, "firmware": " "} for serial in (None, "", "D1", "D1", "d1"))]
     records = [
         {
@@ -121,11 +125,16 @@ def _lines() -> list[tuple]:
         _upload(8, year=True, **{"odd.name": 1}),
         {},
     ]
-    broken = ["", " \t", "null", "7", '"text"', "[]", "[1]", "[null]", '[{"year": 2019}, 2]', "{'year': 2019}", "<html>"]
+    broken = [
+        "", " \t", "null", "7", '"text"', "[]", "[1]", "[null]", '[{"year": 2019}, 2]', "{'year': 2019}", "<html>"
+    ]
     cut_off = json.dumps(_upload(9, samples=[1, 2, 3]))
     early = [_upload(n, weight_kg=70, device={"serial": "D1", "firmware": 1.8}, tags=None) for n in range(10, 20)]
     calibrated = {"serial": "D2", "firmware": "2.10", "calibration": {"zero": 1, "gain": 0.98}}
-    late = [_upload(n, weight_kg=70.25, device=calibrated, tags=["a"], battery_pct=n, samples=[1, None]) for n in range(20, 46)]
+    late = [
+        _upload(n, weight_kg=70.25, device=calibrated, tags=["a"], battery_pct=n, samples=[1, None])
+        for n in range(20, 46)
+    ]
     files = {
         "odd.json": ("2019-03-31 23:59:59", [*odd_records, *broken, cut_off[:-3], cut_off[:-1], "  " + cut_off]),
         "early 100% + [1] (2).json": ("2019-04-01 00:00:00", [*early, early[:2], early[0]]),
@@ -133,7 +142,17 @@ def _lines() -> list[tuple]:
         "late.json": ("2020-01-01 00:00:00", late[10:]),
         "nothing.json": ("2020-07-01 00:00:00", ["", "{broken"]),
     }
-    skipped = ["a.jsonl", "B.JSON", "c.json.gz", "_d.json", ".e.json", "old/f.json", "parts.json/_g", "_h.json/i", "parts.json/.j/k"]
+    skipped = [
+        "a.jsonl",
+        "B.JSON",
+        "c.json.gz",
+        "_d.json",
+        ".e.json",
+        "old/f.json",
+        "parts.json/_g",
+        "_h.json/i",
+        "parts.json/.j/k",
+    ]
     files.update({name: ("2019-06-01 00:00:00", [_upload(50), "{broken"]) for name in skipped})
     return [
         (name, number, utc(landed), line if isinstance(line, str) else json.dumps(line))
@@ -147,14 +166,30 @@ def _runs() -> list[tuple]:
     hours = [start + dt.timedelta(hours=hour) for hour in range(9)]
     states = ["SUCCESS", "FAILED", "FAILED", "failed", "CANCELLED", "CANCELLING", "RUNNING"]
     return [
-        (f"run {n}", f"app+{n % 3}", pick(states), None, pick([None, "a", "a", "A", "b"]), pick(hours), pick([None, *hours]))
+        (
+            f"run {n}",
+            f"app+{n % 3}",
+            pick(states),
+            None,
+            pick([None, "a", "a", "A", "b"]),
+            pick(hours),
+            pick([None, *hours]),
+        )
         for n in range(80)
     ]
 
 
 def _logs() -> list[tuple]:
     generator = random.Random(4)
-    progress = ["session opened", "reading and transforming x", "writing output", "job finished", " job finished", "Job finished", ""]
+    progress = [
+        "session opened",
+        "reading and transforming x",
+        "writing output",
+        "job finished",
+        " job finished",
+        "Job finished",
+        "",
+    ]
     entries = [
         "20/01/01 10:59:59 ERROR Guard: gave up: twice",
         "20/01/01 11:00:00 ERROR Guard: ",
@@ -182,14 +217,24 @@ def _logs() -> list[tuple]:
     folders = [f"logs/applications/app+{n % 3}/jobs/run {n}" for n in range(10, 90)]
     logs = [(f"{folder}/SPARK_DRIVER/stdout.gz", body(progress)) for folder in folders]
     logs += [(f"{folder}/SPARK_DRIVER/stderr.gz", body(entries)) for folder in folders]
-    others = ["SPARK_EXECUTOR/1/stderr.gz", "spark_driver/stdout.gz", "SPARK_DRIVER/gc.log.gz", "SPARK_DRIVER/x/stderr.gz"]
+    others = [
+        "SPARK_EXECUTOR/1/stderr.gz", "spark_driver/stdout.gz", "SPARK_DRIVER/gc.log.gz", "SPARK_DRIVER/x/stderr.gz"
+    ]
     logs += [(f"logs/applications/app+0/jobs/run 0/{name}", entries[0]) for name in others]
     return [(key, utc("2020-01-01 00:00:00") + dt.timedelta(minutes=n), text) for n, (key, text) in enumerate(logs)]
 
 
 def write(folder: Path, empty: bool = False) -> None:
     ids = [*range(1, 120), 2**53 + 1, 2**53 + 2, -4]
-    rules = [(5, "X", "METER_ENDURANCE"), (1, "METER", "X"), (9, ".", "$1\\"), (2, "", "?"), (3, " ", None), (4, "X", "X"), (8, " ", "")]
+    rules = [
+        (5, "X", "METER_ENDURANCE"),
+        (1, "METER", "X"),
+        (9, ".", "$1\\"),
+        (2, "", "?"),
+        (3, " ", None),
+        (4, "X", "X"),
+        (8, " ", ""),
+    ]
     held = _measurements(400, ids, seed=1)
     tables = {
         "measurements": (MEASUREMENTS, held),

@@ -36,7 +36,9 @@ def stop_after(n_steps: int) -> Iterator[None]:
         yield
 
 
-def every_stop(prepare: Callable[[int], PartitionedTable], job: Callable[[PartitionedTable], object]) -> Iterator[PartitionedTable]:
+def every_stop(
+    prepare: Callable[[int], PartitionedTable], job: Callable[[PartitionedTable], object]
+) -> Iterator[PartitionedTable]:
     """For each step of ``job``, a freshly prepared table on which it stopped right after that step."""
     for n_steps in count(1):
         table = prepare(n_steps)

@@ -90,7 +90,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def _described(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -100,7 +102,9 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 def _order(row: tuple) -> list:
     """Nulls first, and fractions last and rounded, so that rounding errors don't reorder rows."""
     exact = [(0,) if value is None or isinstance(value, float) else (1, _sortable(value)) for value in row]
-    return exact + [(1, float(f"{value:.7g}") if abs(value) > 1e-9 else 0) if isinstance(value, float) else (0,) for value in row]
+    return exact + [
+        (1, float(f"{value:.7g}") if abs(value) > 1e-9 else 0) if isinstance(value, float) else (0,) for value in row
+    ]
 
 
 def _sortable(value):

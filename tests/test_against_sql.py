@@ -85,7 +85,6 @@ WRITERS = [
     (plans.overwrite_touched_days, plans_sql.RELOADED_DAYS_SQL),
     (plans.upsert_resent_measurements, plans_sql.MERGED_VERSIONS_SQL),
     (plans.erase_users_from_dataset, plans_sql.ERASED_ROWS_PER_DAY_SQL),
-    (plans.compact_daily_files, plans_sql.COMPACTED_FILES_SQL),
     (plans.read_date_range, plans_sql.DATE_RANGE_SQL),
     (sinks.sink_parquet_partitioned, sinks_sql.DAY_FOLDERS_SQL),
     (sinks.sink_overwrite, sinks_sql.SECOND_DELIVERY_ROWS_SQL),

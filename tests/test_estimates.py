@@ -37,7 +37,8 @@ def test_user_estimates_are_close(spark, request, tables):
 
 def test_sketches_stay_small_and_count_a_returning_user_once(spark):
     visits = spark.range(400_000).select(
-        F.date_add(F.lit("2019-01-30"), (F.col("id") % 4).cast("int")).alias("date"), (F.col("id") % 100_001).alias("user_id")
+        F.date_add(F.lit("2019-01-30"), (F.col("id") % 4).cast("int")).alias("date"),
+        (F.col("id") % 100_001).alias("user_id"),
     )
     anonymous = spark.range(3).select(F.lit("2020-01-01").cast("date"), F.lit(None))
     sketches = summaries.daily_user_sketches(visits.union(anonymous))
@@ -52,7 +53,9 @@ def test_quantiles_are_real_peaks_of_nearly_the_right_rank(spark, request, table
     sql = f"SELECT exercise_type, muscle, list(peak) FROM {processed()} WHERE peak IS NOT NULL GROUP BY ALL"
     groups = {(label, muscle): peaks for label, muscle, peaks in exact(data_dir, sql)}
     found = rows(queries.approx_peak_quantiles(spark, data_dir))
-    assert Counter(row[:3] for row in found) == Counter((*group, pct) for group in groups for pct in (5, 25, 50, 75, 95))
+    assert Counter(row[:3] for row in found) == Counter(
+        (*group, pct) for group in groups for pct in (5, 25, 50, 75, 95)
+    )
     for label, muscle, pct, n_rows, peak in found:
         peaks = groups[label, muscle]
         assert n_rows == len(peaks) and peak in peaks
@@ -70,13 +73,16 @@ def assert_heavy_devices(found: list[tuple], counts: dict) -> None:
 @TABLES
 def test_heavy_devices_are_found(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    counts = dict(exact(data_dir, "SELECT device.serial AS s, count(*) FROM measurements WHERE s IS NOT NULL GROUP BY s"))
+    counts = dict(
+        exact(data_dir, "SELECT device.serial AS s, count(*) FROM measurements WHERE s IS NOT NULL GROUP BY s")
+    )
     assert_heavy_devices(rows(queries.approx_heavy_devices(spark, data_dir)), counts)
 
 
 def test_heavy_devices_among_more_than_a_sketch_can_hold(spark):
     n = F.col("id")
-    serial = F.when(n % 3 == 0, "a third").when(n % 66 == 1, "just heavy").when(n % 300 == 2, "light").otherwise(n.cast("string"))
+    repeated = F.when(n % 3 == 0, "a third").when(n % 66 == 1, "just heavy").when(n % 300 == 2, "light")
+    serial = repeated.otherwise(n.cast("string"))
     uploads = spark.range(0, 300_000, 1, 300).select(F.struct(serial.alias("serial")).alias("device"))
     found = rows(summaries.heavy_devices(uploads))
     assert [row[0] for row in found] == ["a third", "just heavy"]

@@ -32,7 +32,9 @@ def test_start_day_is_strict_and_ignores_the_offset(spark, parser_policy):
         "2020-02-29 and more": day("2020-02-29"),
         "1582-10-10": day("1582-10-10"),
     }
-    bad = ["2019-02-29", "2019-1-5", "2019-01-5 ", "2019/01/05", " 2019-01-05", "0000-01-01", "２０１９-０１-０５", "x", "", None]
+    bad = [
+        "2019-02-29", "2019-1-5", "2019-01-5 ", "2019/01/05", " 2019-01-05", "0000-01-01", "２０１９-０１-０５", "x", "", None
+    ]
     with sql_settings(spark, {"spark.sql.legacy.timeParserPolicy": parser_policy}):
         assert_maps(spark, dates.start_day, {**expected, **dict.fromkeys(bad)})
 
@@ -44,7 +46,9 @@ def test_whole_number_takes_digits_only(spark):
 
 def test_utc_day_rounds_down_before_1970(spark):
     instants = [utc("1969-12-31 23:59:59.999999"), utc("1970-01-01 00:00:00"), utc("2019-12-31 23:59:59")]
-    assert evaluate(spark, dates.utc_day, instants, "timestamp") == [day("1969-12-31"), day("1970-01-01"), day("2019-12-31")]
+    assert evaluate(spark, dates.utc_day, instants, "timestamp") == [
+        day("1969-12-31"), day("1970-01-01"), day("2019-12-31")
+    ]
 
 
 def test_clock_time_survives_a_daylight_saving_gap(spark):
@@ -68,8 +72,29 @@ def test_records_per_line(spark):
     # The broken lines are made up for the test.
     expected = {'{"a": 1}': 1, ' \t{"a": [1, {"b": 2}]} ': 1, "{}": 1, '[{"a": 1}, {}]': 2, "[]": 0, "": 0, " \t": 0}
     malformed = [
-        *["null", "1", '"a"', "[1]", "[null]", "[[]]", '[{"a": 1}, 2]', "{'a': 1}", '{"a": NaN}', '{"a": 1', '{"a": 1,}'],
-        *['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}]', '[{"a": 1}], []', '[{"a": 1}] x', "]", ","],
+        *[
+            "null",
+            "1",
+            '"a"',
+            "[1]",
+            "[null]",
+            "[[]]",
+            '[{"a": 1}, 2]',
+            "{'a': 1}",
+            '{"a": NaN}',
+            '{"a": 1',
+            '{"a": 1,}',
+        ],
+        *[
+            '{"a": 1} x',
+            '{"a": 1}{"a": 2}',
+            '{"a": 1}, {"a": 2}',
+            '{"a": 1}]',
+            '[{"a": 1}], []',
+            '[{"a": 1}] x',
+            "]",
+            ",",
+        ],
     ]
     record_type = StructType().add("a", "string")
     count = lambda line: F.array_size(json_lines.parse_records(line, record_type))
@@ -77,14 +102,18 @@ def test_records_per_line(spark):
 
 
 def test_lines_end_at_lf_crlf_or_cr(spark):
-    expected = {"": [], "\n": [""], "a": ["a"], "a\r\nb\rc\n": ["a", "b", "c"], "a\n\r\r\n": ["a", "", ""], "a b": ["a b"]}
+    expected = {
+        "": [], "\n": [""], "a": ["a"], "a\r\nb\rc\n": ["a", "b", "c"], "a\n\r\r\n": ["a", "", ""], "a b": ["a b"]
+    }
     assert_maps(spark, log_lines.split_lines, expected)
 
 
 def random_curves(count: int) -> list[list[int | None]]:
     generator = random.Random(7)
     forces = [None, -2, *range(12)]
-    return [generator.choices(forces, k=generator.randrange(1, 30)) + [generator.randrange(1, 12)] for _ in range(count)]
+    return [
+        generator.choices(forces, k=generator.randrange(1, 30)) + [generator.randrange(1, 12)] for _ in range(count)
+    ]
 
 
 def test_shape_is_numpy_interpolation(spark):
@@ -92,7 +121,9 @@ def test_shape_is_numpy_interpolation(spark):
     inputs = [[force for force in samples if force is not None] for samples in inputs]
     shapes = evaluate(spark, lambda valid: curves.shape(valid, curves.peak(valid)), inputs, "array<long>")
     for valid, shape in zip(map(np.array, inputs), shapes):
-        assert shape == pytest.approx(np.interp(np.linspace(0, len(valid) - 1, 21), range(len(valid)), valid / valid.max()))
+        assert shape == pytest.approx(
+            np.interp(np.linspace(0, len(valid) - 1, 21), range(len(valid)), valid / valid.max())
+        )
 
 
 def test_repetitions_follow_the_two_thresholds(spark):

@@ -21,13 +21,17 @@ SAMPLE_TABLES = pytest.mark.parametrize("tables", ["small_dir", "medium_dir"])
 
 def plateau(generator: random.Random) -> list[int]:
     top = generator.randrange(200, 400)
-    return [0, top // 2, *[round(top * generator.uniform(0.95, 1)) for _ in range(generator.randrange(12, 18))], top // 2, 0]
+    return [
+        0, top // 2, *[round(top * generator.uniform(0.95, 1)) for _ in range(generator.randrange(12, 18))], top // 2, 0
+    ]
 
 
 @SAMPLE_TABLES
 def test_clusters_are_tight_and_settled(spark, request, tables):
     usable = read_measurements(spark, request.getfixturevalue(tables)).where(shapes.has_usable_curve())
-    numbered = measurements(spark, [{"measurement_id": i, "samples": s} for i, s in enumerate(values(usable, "samples"))])
+    numbered = measurements(
+        spark, [{"measurement_id": i, "samples": s} for i, s in enumerate(values(usable, "samples"))]
+    )
     shaped = with_valid_samples(numbered).select("measurement_id", shape(F.col("valid"), F.col("peak")))
     points = np.array([row[1] for row in rows(shaped)])
     clusters = np.array([row[1] for row in rows(shapes.cluster_curves(numbered), "measurement_id", "cluster")])
@@ -60,10 +64,15 @@ def test_types_of_later_curves_are_recognized(spark, request, tables):
 def test_prediction_ignores_the_given_label(spark):
     generator = random.Random(1)
     examples = [measurement(exercise_type="METER", samples=plateau(generator)) for _ in range(30)]
-    examples += [measurement(exercise_type="REP_COUNT", samples=[0, 50, 100, 50] * generator.randrange(4, 9)) for _ in range(30)]
+    examples += [
+        measurement(exercise_type="REP_COUNT", samples=[0, 50, 100, 50] * generator.randrange(4, 9)) for _ in range(30)
+    ]
     model = shapes.train_type_classifier(measurements(spark, examples))
-    unseen = [measurement(exercise_type=label, samples=[None, *plateau(generator)]) for label in (None, "REP_COUNT", "?")]
-    assert values(shapes.predict_types(model, measurements(spark, [*unseen, measurement()])), "predicted_type") == ["METER"] * 3
+    unseen = [
+        measurement(exercise_type=label, samples=[None, *plateau(generator)]) for label in (None, "REP_COUNT", "?")
+    ]
+    predicted = shapes.predict_types(model, measurements(spark, [*unseen, measurement()]))
+    assert values(predicted, "predicted_type") == ["METER"] * 3
     with pytest.raises(ValueError, match="no usable curve"):
         shapes.train_type_classifier(measurements(spark, [measurement()]))
 
@@ -82,9 +91,13 @@ def test_expected_peak_for_null_and_unseen_values(spark):
         return expected_peak.plausible_force_tests(measurements(spark, records))
 
     factors = {"GRIP": 4, "KNEE": 6}
-    model = expected_peak.train_peak_model(tests(*[(m, "LEFT", float(w), f * w) for m, f in factors.items() for w in range(50, 100)]))
+    model = expected_peak.train_peak_model(
+        tests(*[(m, "LEFT", float(w), f * w) for m, f in factors.items() for w in range(50, 100)])
+    )
     unseen = tests(("GRIP", "LEFT", 120.0, 1), ("KNEE", None, 60.0, 5000), ("NECK", "BOTH", 75.0, 1))
-    grip, knee, neck = (row[1] for row in rows(expected_peak.predict_peaks(model, unseen), "measurement_id", "expected_peak"))
+    grip, knee, neck = (
+        row[1] for row in rows(expected_peak.predict_peaks(model, unseen), "measurement_id", "expected_peak")
+    )
     assert grip == pytest.approx(480, rel=0.02) and knee == pytest.approx(360, rel=0.02) and 300 < neck < 450
 
 

@@ -95,7 +95,9 @@ def test_preceding_aggregates_equal_a_plain_window(spark):
     records = [(pick([None, "hot", "hot", "hot", "a", "b"]), n, pick([None, *range(50)])) for n in range(500)]
     frame = local_frame(spark, records, "key string, n int, value long")
     value = F.col("value")
-    result = with_preceding(frame, ["key"], [F.desc("n")], {kind: (kind, value) for kind in ("sum", "min", "max")}, blocks=11)
+    result = with_preceding(
+        frame, ["key"], [F.desc("n")], {kind: (kind, value) for kind in ("sum", "min", "max")}, blocks=11
+    )
     earlier = Window.partitionBy("key").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
     assert rows(result) == rows(frame.select("*", *[total(value).over(earlier) for total in (F.sum, F.min, F.max)]))
 
@@ -132,7 +134,8 @@ def test_look_up_salts_hot_and_null_ids_when_it_cannot_broadcast(spark, how):
 
 @pytest.fixture
 def strata(spark):
-    records = [("copies", 0)] * 900 + [("copies", n) for n in range(1, 1101)] + [(None, n) for n in range(41)] + [("one", None)]
+    records = [("copies", 0)] * 900 + [("copies", n) for n in range(1, 1101)]
+    records += [(None, n) for n in range(41)] + [("one", None)]
     return local_frame(spark, records, "label string, n int")
 
 

@@ -45,8 +45,13 @@ def test_templates_generalize_and_a_novel_message_stands_out(spark):
     ]
     bodies[2] += f"{stamp} WARN Pool: lease was stolen\n\tat a.B.c(B.java:7)"
     start = utc("2020-01-01 00:00:00")
-    logs = [(f"logs/applications/a/jobs/r{n}/SPARK_DRIVER/stderr.gz", start + dt.timedelta(n), body) for n, body in enumerate(bodies)]
-    found = template_counts(lines_of_logs(local_frame(spark, logs, "object_key string, modified_at timestamp, body string")))
+    logs = [
+        (f"logs/applications/a/jobs/r{n}/SPARK_DRIVER/stderr.gz", start + dt.timedelta(n), body)
+        for n, body in enumerate(bodies)
+    ]
+    found = template_counts(
+        lines_of_logs(local_frame(spark, logs, "object_key string, modified_at timestamp, body string"))
+    )
 
     assert rows(found.where("job_run_id = 'r2'"), "logger", "template", "n_lines", "n_runs", "is_new") == [
         (None, "at <*>", 1, 1, True),

@@ -18,7 +18,9 @@ from tests.support import plan_of, rows, values, write_lines
 def test_only_json_names_and_their_folders_are_input(spark, tmp_path):
     folder = tmp_path / "in [1] 100%"
     wanted = ["a.json", "b (2)+%20.json", "dir.json/chunk-0", "dir.json/k=v/chunk-1"]
-    decoys = ["b.jsonl", "_c.json", "_c=1.json", ".d.json", "sub/e.json", "G.JSON", "h.json.gz", "_i.json/j", "dir.json/_k"]
+    decoys = [
+        "b.jsonl", "_c.json", "_c=1.json", ".d.json", "sub/e.json", "G.JSON", "h.json.gz", "_i.json/j", "dir.json/_k"
+    ]
     for name in wanted + decoys:
         write_lines(folder / name, [{"measurement_id": 1}])
     for reader in (json_folder.read_declared, json_folder.read_lines, json_folder.list_input_files):
@@ -36,7 +38,9 @@ def test_folder_without_input_is_an_error(spark, tmp_path, reader):
 
 def test_wrong_type_nulls_its_own_field_only(spark, tmp_path):
     bad_ids = ["12", 1.5, 2.0, True, [1], {"a": 1}, 2**63, ""]
-    records = [{"measurement_id": value, "samples": "x", "device": 3, "user_id": -(2**63), "note": 5} for value in bad_ids]
+    records = [
+        {"measurement_id": value, "samples": "x", "device": 3, "user_id": -(2**63), "note": 5} for value in bad_ids
+    ]
     write_lines(tmp_path / "a.json", [*records, records[:2], {}, "{broken"])
     read = json_folder.read_declared(spark, str(tmp_path))
     found = Counter(rows(read, "measurement_id", "samples", "device", "user_id", "note"))
@@ -46,7 +50,10 @@ def test_wrong_type_nulls_its_own_field_only(spark, tmp_path):
 
 
 def test_inferred_read_keeps_sound_records_and_drops_broken_lines(spark, tmp_path):
-    write_lines(tmp_path / "a.json", [{"id": 1, "n": 5}, {"id": 2, "n": ""}, '{"id": 3, "n": [1, 2', [{"id": 4}, {}], "null", ""])
+    write_lines(
+        tmp_path / "a.json",
+        [{"id": 1, "n": 5}, {"id": 2, "n": ""}, '{"id": 3, "n": [1, 2', [{"id": 4}, {}], "null", ""],
+    )
     read = json_folder.read_inferred(spark, str(tmp_path))
     assert rows(read) == [(None, None), (1, 5), (2, None), (4, None)]
     assert read.count() == 4
@@ -58,8 +65,13 @@ def test_fractional_year_stays_distinguishable(spark, tmp_path):
 
 
 def test_inference_covers_all_files(spark, tmp_path):
-    write_lines(tmp_path / "a.json", [{"n": 1, "mixed": 1, "big": 1, "none": None, "o": {"a": True}, "l": [], "x": {"y": 1}}])
-    write_lines(tmp_path / "b.json", [{"n": 1.5, "mixed": "x", "big": 10**23, "o": {"b": "2019-01-01"}, "l": [{"at": 1}], "x": 2}, "?"])
+    write_lines(
+        tmp_path / "a.json", [{"n": 1, "mixed": 1, "big": 1, "none": None, "o": {"a": True}, "l": [], "x": {"y": 1}}]
+    )
+    write_lines(
+        tmp_path / "b.json",
+        [{"n": 1.5, "mixed": "x", "big": 10**23, "o": {"b": "2019-01-01"}, "l": [{"at": 1}], "x": 2}, "?"],
+    )
     assert dict(rows(json_folder.describe_schema(spark, json_folder.infer_schema(spark, str(tmp_path))))) == {
         "_corrupt_record": "string",
         "big": "decimal",
@@ -112,7 +124,8 @@ def test_log_type_is_chosen_and_a_missing_log_is_empty(spark, tmp_path, runs):
     write_log(tmp_path, "r1", "stdout", gzip.compress("é\r\nout".encode()))
     write_log(tmp_path, "r2", "stderr", gzip.compress(b"err\n"))
     assert values(log_store.fetch_logs(runs, str(tmp_path)), "log_text") == ["", "é\r\nout"]
-    assert rows(log_store.fetch_logs(runs, str(tmp_path), "stderr"), "job_run_id", "log_text") == [("r1", ""), ("r2", "err\n")]
+    errors = log_store.fetch_logs(runs, str(tmp_path), "stderr")
+    assert rows(errors, "job_run_id", "log_text") == [("r1", ""), ("r2", "err\n")]
     from_files = log_store.read_log_lines(spark, str(tmp_path))
     assert rows(from_files) == rows(log_store.lines_of_logs(log_store.read_logs(spark, str(tmp_path))))
 

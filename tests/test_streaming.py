@@ -87,7 +87,9 @@ def is_in_delivery(column: str, number: int):
 def test_main_job_stream(spark, small_dir, tmp_path):
     lines = read_table(spark, small_dir, "measurement_lines")
     replay = Replay(tmp_path, ingest.start_main_job, lambda inbox: stream_uploads(spark, inbox))
-    replay_with_faults(replay, lambda n: unpack_uploads(lines.where(is_in_delivery("file_path", n)), str(replay.inbox)), tmp_path, 3)
+    replay_with_faults(
+        replay, lambda n: unpack_uploads(lines.where(is_in_delivery("file_path", n)), str(replay.inbox)), tmp_path, 3
+    )
     dataset = open_dataset(spark, replay.output)
     maintenance.compact(dataset)
     written = dataset.read()
@@ -129,7 +131,9 @@ def test_summary_streams(spark, awkward_dir, tmp_path, start, sql, tables):
 def test_log_watch_stream(spark, awkward_dir, tmp_path):
     logs = read_table(spark, awkward_dir, "driver_logs")
     replay = Replay(tmp_path, summaries.start_log_watch, lambda inbox: stream_log_lines(spark, inbox, "stderr"))
-    replay_with_faults(replay, lambda n: unpack_logs(logs.where(is_in_delivery("object_key", n)), str(replay.inbox)), tmp_path, 2)
+    replay_with_faults(
+        replay, lambda n: unpack_logs(logs.where(is_in_delivery("object_key", n)), str(replay.inbox)), tmp_path, 2
+    )
     assert_matches_sql(summaries.hours_with_errors(spark, replay.output), awkward_dir, duckdb_sql.HOURLY_ERRORS_SQL)
 
 

@@ -147,7 +147,10 @@ def test_rewrite_restores_a_folder_that_was_lost_in_the_swap(spark, table, tmp_p
 def test_new_fields_rewrite_nothing(spark, table):
     table.append(frame(spark, (1, {"a": 1}), columns="part int, device struct<a: long>"), "first")
     before = data_files(table.path)
-    table.append(frame(spark, (1, {"b": [2]}, "x"), columns="part int, device struct<b: array<long>>, `odd.name` string"), "second")
+    table.append(
+        frame(spark, (1, {"b": [2]}, "x"), columns="part int, device struct<b: array<long>>, `odd.name` string"),
+        "second",
+    )
     assert data_files(table.path).items() > before.items()
     assert rows(table.read(), "`odd.name`", "device") == [(None, {"a": 1, "b": None}), ("x", {"a": None, "b": [2]})]
 
@@ -162,12 +165,19 @@ def test_new_fields_rewrite_nothing(spark, table):
         (("array<long>", [1]), ("string", "x"), "string", ["[1]", "x"]),
         (("array<long>", [1]), ("string", None), "array<bigint>", [[1], None]),
         (("string", None), ("array<long>", [1]), "array<bigint>", [None, [1]]),
-        (("array<string>", []), ("array<struct<at: long>>", [{"at": 1}]), "array<struct<at:bigint>>", [[], [{"at": 1}]]),
+        (
+            ("array<string>", []),
+            ("array<struct<at: long>>", [{"at": 1}]),
+            "array<struct<at:bigint>>",
+            [[], [{"at": 1}]],
+        ),
     ],
 )
 def test_changed_type_loses_no_value(spark, table, first, second, expected_type, expected):
     for part, (data_type, value) in enumerate([first, second]):
-        table.append(frame(spark, (part, {"x": value}), columns=f"part int, outer struct<x: {data_type}>"), f"load {part}")
+        table.append(
+            frame(spark, (part, {"x": value}), columns=f"part int, outer struct<x: {data_type}>"), f"load {part}"
+        )
     plain_reader = spark.read.option("mergeSchema", True).parquet(table.path.replace("[1]", "?1?"))
     for result in (table.read(), plain_reader):
         assert result.select("outer.x").dtypes == [("x", expected_type)]

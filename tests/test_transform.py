@@ -65,14 +65,17 @@ def test_start_time_may_have_either_name_but_not_both(spark):
 
 def test_other_columns_pass_through_and_the_key_is_dropped(spark):
     device = {"serial": "D1", "model": None, "firmware": "2.10"}
-    records = measurements(spark, [measurement(device=device, samples=[1, None])]).withColumn("odd.name", F.lit(2**53 + 1))
+    records = measurements(spark, [measurement(device=device, samples=[1, None])])
+    records = records.withColumn("odd.name", F.lit(2**53 + 1))
     result = transform_measurements(records)
     assert "measurement_id" not in result.columns
     assert rows(result, "device", "samples", "`odd.name`") == [(device, [1, None], 2**53 + 1)]
 
 
 def test_columns_that_the_transform_adds_are_replaced(spark):
-    records = measurements(spark, [measurement()]).withColumns(dict.fromkeys(["attr0", "date", "exercise_id"], F.lit("old")))
+    records = measurements(spark, [measurement()]).withColumns(
+        dict.fromkeys(["attr0", "date", "exercise_id"], F.lit("old"))
+    )
     result = transform_measurements(records)
     assert sorted(result.dtypes) == sorted(transform_measurements(measurements(spark, [])).dtypes)
     assert rows(result, "attr0", "attr1") == [(0, True)]
