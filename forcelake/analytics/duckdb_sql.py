@@ -150,3 +150,28 @@ SELECT *, first_value(n_users) OVER (PARTITION BY cohort ORDER BY months_since)
        n_users / cohort_size AS share
 FROM counted
 """
+
+RETEST_AGREEMENT_SQL = f"""
+WITH tests AS (
+    SELECT * FROM {dated()} WHERE measurement_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY measurement_id
+        ORDER BY received_at DESC NULLS LAST, user_id DESC NULLS LAST, exercise_type DESC NULLS LAST,
+                 muscle DESC NULLS LAST, side DESC NULLS LAST, retest_of DESC NULLS LAST, peak DESC NULLS LAST) = 1)
+SELECT exercise_type, muscle, count(*) AS n_pairs, avg(earlier.peak) AS mean_peak,
+       avg(retest.peak - earlier.peak) AS mean_change,
+       stddev_samp(retest.peak - earlier.peak) / sqrt(2) AS typical_error
+FROM tests retest JOIN tests earlier USING (user_id, exercise_type, muscle, side)
+WHERE retest.retest_of = earlier.measurement_id AND retest.measurement_id <> earlier.measurement_id
+  AND retest.peak BETWEEN 1 AND 5000 AND earlier.peak BETWEEN 1 AND 5000
+GROUP BY ALL
+"""
+
+STRENGTH_RANKS_SQL = f"""
+SELECT *, count(*) OVER (PARTITION BY muscle) AS n_users,
+       (rank() OVER (PARTITION BY muscle ORDER BY best_peak) - 1) / n_users AS share_weaker
+FROM (SELECT user_id, muscle, max(peak) AS best_peak FROM {processed()}
+      WHERE exercise_type = 'METER' AND peak BETWEEN 1 AND 5000
+        AND user_id IS NOT NULL AND muscle IS NOT NULL AND date IS NOT NULL
+      GROUP BY ALL)
+"""

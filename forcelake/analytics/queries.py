@@ -72,6 +72,16 @@ def resolve_retest_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return retests.retest_chains(read_measurements(spark, data_dir))
 
 
+def retest_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much peak force varies when a test is simply repeated, to tell real progress from noise."""
+    return retests.retest_agreement(read_measurements(spark, data_dir))
+
+
+def user_strength_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each user's best force stands among all users of a muscle, for showing next to a result."""
+    return users.strength_ranks(_cleaned(spark, data_dir))
+
+
 def user_strength_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's best force from test day to test day, with personal records."""
     return users.strength_progress(_cleaned(spark, data_dir))

@@ -1,14 +1,18 @@
-"""Tracing retests back to the measurement that their chain began with."""
+"""Retests: the measurement that their chain began with, and how well they repeat the one before."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forcelake.functions.curves import PEAK_RANGE_N, peak
 from forcelake.operators.chains import resolve_roots
 from forcelake.operators.joins import look_up
+from forcelake.operators.latest import latest_versions
 from forcelake.storage import materialize
 
+_TEST_SETUP = ("user_id", "exercise_type", "muscle", "side")
+
 
 def retest_chains(measurements: DataFrame) -> DataFrame:
     """Each id's baseline, its distance from it and the size of that baseline's family.
@@ -32,3 +36,31 @@ def retest_chains(measurements: DataFrame) -> DataFrame:
         F.when(~looped, F.coalesce("n_retests", F.lit(0)) + 1).alias("family_size"),
         looped.alias("looped"),
     )
+
+
+def retest_agreement(measurements: DataFrame) -> DataFrame:
+    """Per raw label and muscle, how far a retest's peak lies from that of the measurement that it repeats.
+
+    Both are taken in their latest version and need a believable peak and the same user, label,
+    muscle and side. ``typical_error`` is the noise of one test: a smaller change means nothing.
+    """
+    fields = [*_TEST_SETUP, "retest_of", "peak"]
+    versions = measurements.withColumn("peak", peak(F.col("samples"))).select("measurement_id", "received_at", *fields)
+    latest = latest_versions(versions, "measurement_id", ["received_at", *fields]).drop("received_at")
+    tests = materialize(latest.where(F.col("peak").between(*PEAK_RANGE_N)).dropna(subset=_TEST_SETUP), "tests")
+
+    retests = tests.where(F.col("retest_of") != F.col("measurement_id"))
+    # With the setup as a hash, each row of the joined table is three numbers, whatever the texts are.
+    earlier = tests.select(
+        F.col("measurement_id").alias("retest_of"),
+        F.xxhash64(*_TEST_SETUP).alias("earlier_setup"),
+        F.col("peak").alias("earlier_peak"),
+    )
+    pairs = look_up(retests, earlier, "retest_of", "inner").where(F.col("earlier_setup") == F.xxhash64(*_TEST_SETUP))
+    change = F.col("peak") - F.col("earlier_peak")
+    return pairs.groupBy("exercise_type", "muscle").agg(
+        F.count("*").alias("n_pairs"),
+        F.avg("earlier_peak").alias("mean_peak"),
+        F.avg(change).alias("mean_change"),
+        F.sqrt(F.var_samp(change) / 2).alias("typical_error"),
+    )

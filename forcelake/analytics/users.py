@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forcelake.functions import dates
-from forcelake.functions.curves import peak
+from forcelake.functions.curves import PEAK_RANGE_N, peak
 from forcelake.functions.labels import METER
+from forcelake.operators.joins import attach
 from forcelake.operators.sessions import event_spans, number_sessions
 from forcelake.plans.transform import MIN_YEAR
+from forcelake.storage import materialize
 
 SESSION_GAP_SECONDS = 1800
 
@@ -40,6 +42,20 @@ def strength_progress(rows: DataFrame) -> DataFrame:
     )
 
 
+def strength_ranks(rows: DataFrame) -> DataFrame:
+    """Each user's best believable force per muscle, and the exact share of that muscle's users who are weaker.
+
+    Users are never sorted. The shares come from a count per muscle and peak, of which there are few.
+    """
+    tests = _force_tests(rows).where(F.col("peak").between(*PEAK_RANGE_N) & F.col("muscle").isNotNull())
+    bests = materialize(tests.groupBy("user_id", "muscle").agg(F.max("peak").alias("best_peak")), "bests")
+    muscle = Window.partitionBy("muscle")
+    n_users, n_weaker = F.sum("count").over(muscle), F.sum("count").over(muscle.orderBy("best_peak")) - F.col("count")
+    counted = bests.groupBy("muscle", "best_peak").count()
+    ranks = counted.withColumns({"n_users": n_users, "share_weaker": n_weaker / n_users}).drop("count")
+    return attach(bests, ranks, ["muscle", "best_peak"])
+
+
 def side_asymmetries(rows: DataFrame) -> DataFrame:
     """Left against right for each user, day and muscle, from -1 to 1; positive if the right is stronger."""
     tests = _force_tests(rows).where((F.col("peak") > 0) & F.col("muscle").isNotNull())

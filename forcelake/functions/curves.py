@@ -14,6 +14,9 @@ from forcelake.functions.binding import bind
 
 SHAPE_POINTS = 21
 
+# A peak outside this range is a sensor glitch or no test at all.
+PEAK_RANGE_N = (1, 5000)
+
 
 def peak(samples: Column) -> Column:
     return F.array_max(samples)

@@ -10,14 +10,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forcelake.functions.curves import peak
+from forcelake.functions.curves import PEAK_RANGE_N, peak
 from forcelake.functions.dates import start_day
 from forcelake.functions.labels import METER
 from forcelake.storage import materialize
 
-# Outside these ranges a value is a typing error or a sensor glitch.
+# A weight outside this range is a typing error.
 WEIGHT_RANGE_KG = (20, 250)
-PEAK_RANGE_N = (1, 5000)
 
 
 def plausible_force_tests(measurements: DataFrame) -> DataFrame:

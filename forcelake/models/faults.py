@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,29 @@ def fault_scores(measurements: DataFrame, fault_score: float = FAULT_SCORE) -> D
     )
 
 
+def failing_devices(scores: DataFrame, false_alarm_rate: float = 0.01) -> DataFrame:
+    """Per device, its faulty curves in :func:`fault_scores`, and whether chance can't explain so many.
+
+    ``surprise`` is the log-likelihood ratio of the device's fault rate against the fleet's, and 0
+    for a device that does no worse. By Chernoff's bound, a fleet of sound devices has one that
+    ``is_failing`` with a probability below ``false_alarm_rate``, however large the fleet is.
+    """
+    counts = [F.count("*").alias("n_curves"), F.count_if("is_faulty").alias("n_faulty")]
+    devices = materialize(scores.dropna(subset="device_serial").groupBy("device_serial").agg(*counts), "devices")
+    n_devices, fleet_rate = devices.agg(F.count("*"), F.try_divide(F.sum("n_faulty"), F.sum("n_curves"))).first()
+
+    def evidence(observed: Column, expected: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
+
+    n_curves, n_faulty, n_expected = F.col("n_curves"), F.col("n_faulty"), F.col("n_expected")
+    ratio = evidence(n_faulty, n_expected) + evidence(n_curves - n_faulty, n_curves - n_expected)
+    return (
+        devices.withColumn("n_expected", n_curves * F.lit(fleet_rate or 0.0))
+        .withColumn("surprise", F.when(n_faulty > n_expected, ratio).otherwise(0.0))
+        .withColumn("is_failing", F.col("surprise") > math.log(max(n_devices, 1) / false_alarm_rate))
+    )
+
+
 def _hard_fault() -> Column:
     peak = F.col("peak")
     return F.when(peak.isNull(), "no_samples").when((peak <= 0) | (peak == F.array_min("valid")), "no_signal")

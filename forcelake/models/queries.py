@@ -39,3 +39,8 @@ def predict_expected_peak(spark: SparkSession, data_dir: str, first_unseen_year:
 def flag_faulty_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike its exercise type every curve is, and why."""
     return faults.fault_scores(read_measurements(spark, data_dir))
+
+
+def find_failing_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sensors send more faulty curves than chance explains, and so should be called in for repair."""
+    return faults.failing_devices(faults.fault_scores(read_measurements(spark, data_dir)))

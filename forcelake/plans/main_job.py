@@ -9,12 +9,13 @@ import argparse
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from forcelake.plans.dataset import open_dataset
 from forcelake.plans.transform import transform_measurements
 from forcelake.session import build_session
 from forcelake.sinks.table import PartitionedTable
-from forcelake.sources.json_folder import read_inferred
+from forcelake.sources.json_folder import read_declared, read_inferred
 
 # How the job's progress lines begin, in order. ``runs.outcomes`` looks for them in the logs.
 SESSION_OPENED = "session opened"
@@ -29,17 +30,20 @@ def run_main_job(
     input_folder: str,
     output_folder: str,
     *,
+    schema: StructType | None = None,
     transform: Callable[[DataFrame], DataFrame] = transform_measurements,
     progress: Callable[[str], None] = lambda line: None,
 ) -> PartitionedTable:
     """Read all uploads, transform them and replace the dataset in ``output_folder``.
 
-    The schema is inferred, so new fields reach the dataset without a code change. The job has one
-    shuffle. It replaces the dataset as a whole, so after a failure it can simply be run again.
-    ``transform`` is the place for other cutoffs or a row function.
+    The schema is inferred, so new fields reach the dataset without a code change. Declaring a
+    ``schema``, such as ``UPLOAD_SCHEMA``, saves that pass over the input and leaves other fields out.
+    The job has one shuffle. It replaces the dataset as a whole, so after a failure it can simply be
+    run again. ``transform`` is the place for other cutoffs or a row function.
     """
     progress(f"{READING} input from {input_folder}")
-    rows = transform(read_inferred(spark, input_folder))
+    records = read_inferred(spark, input_folder) if schema is None else read_declared(spark, input_folder, schema)
+    rows = transform(records)
     dataset = open_dataset(spark, output_folder, one_file_per_day=True)
     progress(f"{WRITING} files")
     dataset.overwrite(rows)

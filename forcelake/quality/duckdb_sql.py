@@ -1,7 +1,7 @@
 """What the audits return, in DuckDB's SQL."""
 
 from forcelake.functions.duckdb_sql import cleaned, dated, utc_clock_of
-from forcelake.sources.duckdb_sql import RECORDS
+from forcelake.sources.duckdb_sql import PARSED_LINES, RECORDS
 
 YEAR_PAIRS_SQL = f"""
 SELECT input_year, derived_year, coalesce(input_year >= 2019, false) AS kept_by_input,
@@ -128,3 +128,21 @@ SELECT strftime({utc_clock_of('landed_at')}, '%Y-%m') AS month, entry.key AS fie
        count(*) AS n_records, count(DISTINCT file_path) AS n_files
 FROM records, json_each(record) AS entry GROUP BY ALL
 """
+
+REUPLOADED_FILES_SQL = f"""
+WITH {PARSED_LINES},
+files AS (
+    SELECT file_path, count(*) AS n_lines, max(landed_at) AS landed_at,
+           list((line_no, line) ORDER BY line_no) AS content
+    FROM lines WHERE is_input GROUP BY file_path)
+SELECT file_path, first_value(file_path) OVER (PARTITION BY content ORDER BY landed_at, file_path) AS original_path,
+       n_lines
+FROM files QUALIFY file_path <> original_path
+"""
+
+RETURNING_USERS_SQL = """
+SELECT user_id, requested_at, count(*) AS n_rows, count(*) FILTER (received_at > requested_at) AS n_after_request
+FROM measurement_resends
+JOIN (SELECT user_id, min(requested_at) AS requested_at FROM erasure_requests GROUP BY user_id) USING (user_id)
+GROUP BY ALL
+"""

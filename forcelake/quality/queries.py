@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forcelake.quality import arrivals, fields, profile, uploads, versions
+from forcelake.quality import arrivals, erasure, fields, profile, uploads, versions
 from forcelake.sources.tables import read_measurements, read_resends, read_table
 
 
@@ -61,3 +61,13 @@ def reconcile_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """When fields appear in the uploads or change their type."""
     return uploads.field_kinds_by_month(read_table(spark, data_dir, "measurement_lines"))
+
+
+def find_reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were uploaded again under another name. Every load would count their records twice."""
+    return uploads.reuploaded_files(read_table(spark, data_dir, "measurement_lines"))
+
+
+def erased_users_in_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who asked to be erased but are in the second delivery, so that loading it would bring them back."""
+    return erasure.returning_users(read_resends(spark, data_dir), read_table(spark, data_dir, "erasure_requests"))

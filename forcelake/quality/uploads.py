@@ -9,8 +9,10 @@ from pyspark.sql.types import MapType, StringType, StructType
 from forcelake.functions.dates import month_text, utc_day
 from forcelake.functions.json_lines import is_blank, is_input_file, parse_records
 from forcelake.operators.columns import year_at_least
+from forcelake.operators.joins import attach
 from forcelake.operators.spread import spread
 from forcelake.plans.transform import MIN_YEAR
+from forcelake.storage import materialize
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
@@ -46,6 +48,26 @@ def reconcile_files(lines: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     )
 
 
+def reuploaded_files(lines: DataFrame) -> DataFrame:
+    """Each input file with exactly the lines of one that landed before it, whose path is ``original_path``.
+
+    Files are compared by a 128-bit fingerprint of their numbered lines. It is combined line by
+    line, so a huge file is never gathered in one task and no two files are set side by side.
+    """
+    content = ["n_lines", "low", "high"]
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line")).alias(half) for half in ("low", "high")]
+    files = (
+        lines.where(is_input_file(F.col("file_path")))
+        .groupBy("file_path")
+        .agg(F.count("*").alias("n_lines"), *halves, F.max("landed_at").alias("landed_at"))
+    )
+    files = materialize(files, "fingerprints")
+    first = F.min(F.struct("landed_at", "file_path"))["file_path"]
+    originals = files.groupBy(*content).agg(first.alias("original_path"), F.count("*").alias("n_files"))
+    copies = attach(files, originals.where(F.col("n_files") > 1), content, "inner")
+    return copies.where(F.col("file_path") != F.col("original_path")).select("file_path", "original_path", "n_lines")
+
+
 def field_kinds_by_month(lines: DataFrame) -> DataFrame:
     """Records and files per month of ``landed_at``, top-level field and kind of JSON value.
 

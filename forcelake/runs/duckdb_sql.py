@@ -1,5 +1,6 @@
 """What the run reports return, in DuckDB's SQL."""
 
+from forcelake.functions.duckdb_sql import utc_clock_of
 from forcelake.sources.duckdb_sql import LOG_LINES
 
 LOG_ENTRIES = rf"""{LOG_LINES},
@@ -59,3 +60,22 @@ FROM ended a JOIN ended b
  AND a.created_at < b.ended_at AND b.created_at < a.ended_at
 GROUP BY ALL
 """
+
+OUTPUT_FOLDERS_SQL = f"""
+SELECT output_path, count(*) AS n_writes, count(*) FILTER (output_at_risk) AS n_stopped,
+       max(ended_at) FILTER (NOT output_at_risk) AS last_complete_at,
+       last(job_run_id ORDER BY ended_at, job_run_id) AS last_run,
+       last(output_at_risk ORDER BY ended_at, job_run_id) AS is_damaged
+FROM ({RUN_OUTCOMES_SQL}) JOIN job_runs USING (job_run_id, state)
+WHERE output_path IS NOT NULL AND ended_at IS NOT NULL AND (state = 'SUCCESS' OR last_step >= 3)
+GROUP BY output_path
+"""
+
+DAILY_CONCURRENCY_SQL = f"""
+WITH lasting AS (SELECT * FROM job_runs WHERE ended_at IS NULL OR ended_at > created_at)
+SELECT CAST({utc_clock_of('created_at')} AS DATE) AS date, count(*) AS n_started, max(n_active) AS peak_active
+FROM (SELECT a.job_run_id, a.created_at, count(*) AS n_active
+      FROM lasting a JOIN lasting b ON b.created_at <= a.created_at AND coalesce(b.ended_at > a.created_at, true)
+      GROUP BY ALL)
+GROUP BY ALL
+"""

@@ -22,19 +22,46 @@ def run_outcomes(runs: DataFrame, logs: DataFrame) -> DataFrame:
 
     ``output_at_risk`` marks runs that stopped while writing, when the old dataset may be gone already.
     """
-    marked = [F.when(has_line_starting(F.col("body"), words), number) for words, number in _STEP_NUMBERS.items()]
-    steps = logs.select("object_key", F.coalesce(*reversed(marked), F.lit(0)).alias("step"))
-    last_step, state = F.coalesce("step", F.lit(0)), F.col("state")
-    return attach_logs(runs, steps, "stdout").select(
+    last_step, state = F.col("last_step"), F.col("state")
+    return _with_last_step(runs, logs).select(
         "job_run_id",
         state,
-        F.col("step").isNotNull().alias("has_log"),
-        last_step.alias("last_step"),
+        "has_log",
+        last_step,
         ((state == "SUCCESS") != (last_step == _STEP_NUMBERS[FINISHED])).alias("disagrees"),
-        ((last_step == _STEP_NUMBERS[WRITING]) & state.isin(*_STOPPED_STATES)).alias("output_at_risk"),
+        _stopped_writing().alias("output_at_risk"),
+    )
+
+
+def output_folders(runs: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per ``output_path``, the run that wrote to it last, and whether that left it ``is_damaged``.
+
+    Only ended runs count. One has written if it succeeded or its log says that it began to.
+    """
+    has_written = (F.col("state") == "SUCCESS") | (F.col("last_step") >= _STEP_NUMBERS[WRITING])
+    writers = _with_last_step(runs.dropna(subset=["output_path", "ended_at"]), logs).where(has_written)
+    stopped = _stopped_writing()
+    last = F.max(F.struct("ended_at", "job_run_id", stopped.alias("stopped")))
+    return writers.groupBy("output_path").agg(
+        F.count("*").alias("n_writes"),
+        F.count_if(stopped).alias("n_stopped"),
+        F.max(F.when(~stopped, F.col("ended_at"))).alias("last_complete_at"),
+        last["job_run_id"].alias("last_run"),
+        last["stopped"].alias("is_damaged"),
     )
 
 
+def _with_last_step(runs: DataFrame, logs: DataFrame) -> DataFrame:
+    marked = [F.when(has_line_starting(F.col("body"), words), number) for words, number in _STEP_NUMBERS.items()]
+    steps = logs.select("object_key", F.coalesce(*reversed(marked), F.lit(0)).alias("step"))
+    found = {"has_log": F.col("step").isNotNull(), "last_step": F.coalesce("step", F.lit(0))}
+    return attach_logs(runs, steps, "stdout").withColumns(found)
+
+
+def _stopped_writing() -> Column:
+    return (F.col("last_step") == _STEP_NUMBERS[WRITING]) & F.col("state").isin(*_STOPPED_STATES)
+
+
 def failure_causes(runs: DataFrame, logs: DataFrame) -> DataFrame:
     """The innermost cause below the last error of each failed run, and how many runs share it."""
     root_causes = logs.select("object_key", _root_cause(F.col("body")).alias("root_cause"))

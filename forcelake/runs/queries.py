@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forcelake.runs import entries, outcomes, overlaps, templates
+from forcelake.runs import entries, load, outcomes, overlaps, templates
 from forcelake.sources.log_store import lines_of_logs
 from forcelake.sources.tables import read_table
 
@@ -32,3 +32,13 @@ def log_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_output_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that were active on one output folder at the same time."""
     return overlaps.overlapping_runs(read_table(spark, data_dir, "job_runs"))
+
+
+def damaged_output_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the last write to each output folder stopped halfway, so that the job must be run there again."""
+    return outcomes.output_folders(read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "driver_logs"))
+
+
+def daily_run_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most runs that were active at once on each day, which is what the cluster must be sized for."""
+    return load.daily_concurrency(read_table(spark, data_dir, "job_runs"))

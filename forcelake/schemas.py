@@ -152,6 +152,8 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     Missing fields and values that don't fit become null. Objects and lists turn into JSON where
     text is asked for.
     """
+    if frame.schema.simpleString() == schema.simpleString():
+        return frame
     return frame.select(*_conform_fields(lambda name: F.col(quoted(name)), frame.schema, schema))
 
 

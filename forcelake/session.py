@@ -12,6 +12,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or join a session. Master, memory and the rest come from ``spark-submit``."""
     defaults = {
         "spark.ui.enabled": "false",
+        # Noting the Python line behind every column expression makes building a plan several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Beyond 2,000 shuffle partitions, adaptive execution sees a skewed one only with this set.
         "spark.shuffle.accurateBlockSkewedFactor": "5",
     }

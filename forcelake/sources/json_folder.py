@@ -50,14 +50,18 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_malformed(F.col("line"))).select("file_path", F.col("line").alias("corrupt_record"))
 
 
-def read_declared(spark: SparkSession, folder: str, schema: StructType = UPLOAD_SCHEMA) -> DataFrame:
-    """One row per record, with ``file_path`` and the fields of ``schema``, in one pass over the files.
+def read_declared(
+    spark: SparkSession, folder: str, schema: StructType = UPLOAD_SCHEMA, *, file_column: str | None = None
+) -> DataFrame:
+    """One row per record, with the fields of ``schema``, in one pass over the files.
 
-    A value of the wrong type becomes null and leaves the rest of its record alone.
+    A value of the wrong type becomes null and leaves the rest of its record alone. ``file_column``
+    adds each record's path below the folder.
     """
     with batched_listing(spark):
         raw = spark.read.schema(tolerant_schema(schema)).options(**DECLARED_READ_OPTIONS).json(input_glob(folder))
-    return raw.select(path_below(spark, folder).alias("file_path"), *declared_columns(schema))
+    file = [path_below(spark, folder).alias(file_column)] if file_column else []
+    return raw.select(*file, *declared_columns(schema))
 
 
 def declared_columns(schema: StructType) -> list[Column]:

@@ -24,7 +24,7 @@ def restore_logs(spark: SparkSession, data_dir: str) -> str:
 
 def scan_json_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core fields of every uploaded record, with the file that it came from."""
-    records = json_folder.read_declared(spark, restore_uploads(spark, data_dir), UPLOAD_SCHEMA)
+    records = json_folder.read_declared(spark, restore_uploads(spark, data_dir), UPLOAD_SCHEMA, file_column="file_path")
     return records.select(
         archived_path(F.col("file_path")).alias("file_path"),
         "measurement_id",

@@ -55,6 +55,8 @@ REPORTS = [
     (quality.arrival_delay_by_month, quality_sql.ARRIVAL_DELAYS_SQL),
     (quality.reconcile_input_files, quality_sql.FILE_ACCOUNTS_SQL),
     (quality.schema_drift_by_month, quality_sql.FIELD_KINDS_SQL),
+    (quality.find_reuploaded_files, quality_sql.REUPLOADED_FILES_SQL),
+    (quality.erased_users_in_delivery, quality_sql.RETURNING_USERS_SQL),
     (analytics.exercise_summary_rollup, analytics_sql.EXERCISE_ROLLUP_SQL),
     (analytics.force_curve_features, analytics_sql.CURVE_FEATURES_SQL),
     (analytics.endurance_fatigue, analytics_sql.FATIGUE_SQL),
@@ -62,7 +64,9 @@ REPORTS = [
     (analytics.mean_force_profile, analytics_sql.MEAN_PROFILES_SQL),
     (analytics.clip_peak_outliers, analytics_sql.CLIPPED_PEAKS_SQL),
     (analytics.resolve_retest_chains, analytics_sql.RETEST_CHAINS_SQL),
+    (analytics.retest_reliability, analytics_sql.RETEST_AGREEMENT_SQL),
     (analytics.user_strength_progress, analytics_sql.STRENGTH_PROGRESS_SQL),
+    (analytics.user_strength_ranks, analytics_sql.STRENGTH_RANKS_SQL),
     (analytics.side_asymmetry, analytics_sql.SIDE_ASYMMETRIES_SQL),
     (analytics.user_training_sessions, analytics_sql.TRAINING_SESSIONS_SQL),
     (analytics.user_adherence_cohorts, analytics_sql.ADHERENCE_COHORTS_SQL),
@@ -70,6 +74,8 @@ REPORTS = [
     (runs.failed_run_causes, runs_sql.FAILURE_CAUSES_SQL),
     (runs.log_level_counts, runs_sql.LEVEL_COUNTS_SQL),
     (runs.overlapping_output_writes, runs_sql.OVERLAPPING_RUNS_SQL),
+    (runs.damaged_output_folders, runs_sql.OUTPUT_FOLDERS_SQL),
+    (runs.daily_run_concurrency, runs_sql.DAILY_CONCURRENCY_SQL),
     (streaming.stream_dedup_measurements, streaming_sql.DISTINCT_UPLOADS_SQL),
     (streaming.stream_daily_counts, streaming_sql.DAILY_COUNTS_SQL),
     (streaming.stream_upsert_user_status, streaming_sql.USER_STATUS_SQL),

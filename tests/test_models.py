@@ -14,6 +14,7 @@ from forcelake.functions.curves import shape
 from forcelake.functions.labels import KNOWN_LABELS
 from forcelake.models import expected_peak, faults, queries, shapes
 from forcelake.sources.tables import read_measurements
+from forcelake.storage import local_frame
 from tests.support import measurement, measurements, rows, values
 
 SAMPLE_TABLES = pytest.mark.parametrize("tables", ["small_dir", "medium_dir"])
@@ -129,3 +130,21 @@ def test_few_sample_curves_are_faulty_but_all_glitches_are(spark, medium_dir):
 def test_every_awkward_curve_is_scored(spark, awkward_dir):
     scores = values(queries.flag_faulty_curves(spark, awkward_dir), "score")
     assert len(scores) == read_measurements(spark, awkward_dir).count() and all(0 <= score <= 100 for score in scores)
+
+
+def test_only_a_device_with_far_too_many_faults_is_failing(spark):
+    generator = random.Random(3)
+    fleet = {f"sound {n}": (generator.randrange(1, 400), 0.03) for n in range(200)}
+    fleet.update({"broken": (60, 0.5), "unlucky": (1, 1.0), None: (50, 1.0)})
+    scores = [(serial, generator.random() < rate) for serial, (count, rate) in fleet.items() for _ in range(count)]
+    found = faults.failing_devices(local_frame(spark, scores, "device_serial string, is_faulty boolean"))
+    assert found.count() == 202 and values(found.where("is_failing"), "device_serial") == ["broken"]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+def test_devices_account_for_all_their_curves(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = queries.find_failing_devices(spark, data_dir)
+    serials = Counter(values(read_measurements(spark, data_dir).select("device.serial").dropna(), "serial"))
+    assert dict(rows(found, "device_serial", "n_curves")) == serials
+    assert all(surprise >= 0 for surprise in values(found, "surprise"))

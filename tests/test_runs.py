@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from forcelake.runs import queries
-from forcelake.runs.duckdb_sql import OVERLAPPING_RUNS_SQL
+from forcelake.runs.duckdb_sql import DAILY_CONCURRENCY_SQL, OVERLAPPING_RUNS_SQL
+from forcelake.runs.load import daily_concurrency
 from forcelake.runs.overlaps import overlapping_runs
 from forcelake.runs.templates import template_counts
 from forcelake.sources.log_store import lines_of_logs
@@ -18,9 +19,10 @@ from tests.support import assert_matches_sql, rows, utc, values
 
 
 @pytest.mark.parametrize("blocks", [2, 13])
-def test_overlaps_across_blocks(spark, awkward_dir, blocks):
+def test_sweeps_carry_on_across_blocks(spark, awkward_dir, blocks):
     runs = read_table(spark, awkward_dir, "job_runs")
     assert_matches_sql(overlapping_runs(runs, blocks), awkward_dir, OVERLAPPING_RUNS_SQL)
+    assert_matches_sql(daily_concurrency(runs, blocks), awkward_dir, DAILY_CONCURRENCY_SQL)
 
 
 def test_many_simultaneous_runs_form_no_pairs(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -23,7 +24,8 @@ def test_only_json_names_and_their_folders_are_input(spark, tmp_path):
     ]
     for name in wanted + decoys:
         write_lines(folder / name, [{"measurement_id": 1}])
-    for reader in (json_folder.read_declared, json_folder.read_lines, json_folder.list_input_files):
+    read_declared = partial(json_folder.read_declared, file_column="file_path")
+    for reader in (read_declared, json_folder.read_lines, json_folder.list_input_files):
         assert values(reader(spark, str(folder)), "file_path") == wanted
     assert rows(json_folder.read_inferred(spark, str(folder), file_column="file")) == [(1, name) for name in wanted]
     assert json_folder.read_inferred(spark, str(folder), files=wanted[1:3]).count() == 2
