@@ -16,59 +16,59 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exercise_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, users and peak force by day and exercise type, with subtotals."""
+    """Rows, users and peak force by day and exercise type, with the subtotals that a dashboard needs."""
     return summaries.exercise_rollup(_cleaned(spark, data_dir))
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch of each day's users, and estimate longer periods from the stored sketches."""
+    """Active users per month, per year and overall, estimated from small stored sketches of each day."""
     return summaries.active_users(materialize(summaries.daily_user_sketches(_cleaned(spark, data_dir)), "daily-users"))
 
 
 def approx_peak_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of peak force to which a user's result can be compared."""
+    """Percentiles of peak force per exercise type and muscle, as norms for a user's result."""
     return summaries.peak_quantiles(_cleaned(spark, data_dir))
 
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few devices that send a large share of all uploads."""
+    """The few devices that send a large share of all uploads, and so weigh on every average."""
     return summaries.heavy_devices(read_measurements(spark, data_dir))
 
 
 def force_curve_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basic measures of every force curve."""
+    """Peak, mean, impulse and speed of every force curve, so that readers needn't open the samples."""
     return curves.curve_features(read_measurements(spark, data_dir))
 
 
 def endurance_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast force fades in each endurance test."""
+    """How fast force fades in each endurance test, which is what that test is for."""
     return curves.fatigue(read_measurements(spark, data_dir))
 
 
 def split_repetitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single repetitions of each repetition exercise."""
+    """The single repetitions of each repetition exercise, for counting and comparing them."""
     return curves.repetitions(read_measurements(spark, data_dir))
 
 
 def flatten_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the curves as a long table of samples, for tools that can't read lists, and read it back."""
+    """The curves as a long, smoothed table of samples, for tools that can't read lists."""
     table = PartitionedTable(spark, scratch_folder(spark, "samples"))
     curves.write_sample_rows(_cleaned(spark, data_dir), table)
     return table.read().drop("year")
 
 
 def mean_force_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical curve of each exercise type."""
+    """The typical curve of each exercise type, to show what a well done exercise looks like."""
     return curves.mean_profiles(read_measurements(spark, data_dir))
 
 
 def clip_peak_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range of peak force per exercise type once glitches are removed."""
+    """The range of peak force per exercise type without its glitches, as bounds for checking new uploads."""
     return outliers.clipped_peak_ranges(read_measurements(spark, data_dir))
 
 
 def resolve_retest_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline of every measurement."""
+    """The baseline at which each chain of retests began, so that a result can be compared with the first."""
     return retests.retest_chains(read_measurements(spark, data_dir))
 
 
@@ -83,20 +83,20 @@ def user_strength_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_strength_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's best force from test day to test day, with personal records."""
+    """Each user's best force from test day to test day, with the personal records that the app shows."""
     return users.strength_progress(_cleaned(spark, data_dir))
 
 
 def side_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Left against right strength on the same day."""
+    """Left against right strength on the same day, to spot a weak side after an injury."""
     return users.side_asymmetries(_cleaned(spark, data_dir))
 
 
 def user_training_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's training sessions."""
+    """Each user's measurements grouped into sessions, to see how often and how long people train."""
     return users.training_sessions(read_measurements(spark, data_dir))
 
 
 def user_adherence_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the users who began in a month keep exercising."""
+    """How many of the users who began in a month keep exercising, to see when people drop out."""
     return users.adherence_cohorts(read_measurements(spark, data_dir))

@@ -14,12 +14,12 @@ FIRST_UNSEEN_YEAR = 2020
 
 
 def cluster_force_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of each curve by its shape alone."""
+    """Groups of curves by shape alone, which show where labels and real exercises part ways."""
     return shapes.cluster_curves(read_measurements(spark, data_dir))
 
 
 def classify_exercise_type(spark: SparkSession, data_dir: str, first_unseen_year: int = FIRST_UNSEEN_YEAR) -> DataFrame:
-    """Learn from the earlier, well-labelled curves and predict the type of all the others."""
+    """The exercise type of each new or badly labelled curve, learned from the earlier, well-labelled ones."""
     measurements = read_measurements(spark, data_dir)
     is_example = F.col("exercise_type").isin(*KNOWN_LABELS) & (start_year(F.col("startTime")) < first_unseen_year)
     model = shapes.train_type_classifier(measurements.where(is_example))
@@ -28,7 +28,7 @@ def classify_exercise_type(spark: SparkSession, data_dir: str, first_unseen_year
 
 
 def predict_expected_peak(spark: SparkSession, data_dir: str, first_unseen_year: int = FIRST_UNSEEN_YEAR) -> DataFrame:
-    """Learn from the earlier force tests what to expect of the later ones."""
+    """The peak to expect in each recent force test, learned from earlier ones, as a yardstick for its result."""
     tests = expected_peak.plausible_force_tests(read_measurements(spark, data_dir))
     is_example = F.year("date") < first_unseen_year
     model = expected_peak.train_peak_model(tests.where(is_example))
@@ -37,7 +37,7 @@ def predict_expected_peak(spark: SparkSession, data_dir: str, first_unseen_year:
 
 
 def flag_faulty_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unlike its exercise type every curve is, and why."""
+    """How unlike its exercise type every curve is, and why, to keep glitches and botched tests out of reports."""
     return faults.fault_scores(read_measurements(spark, data_dir))
 
 

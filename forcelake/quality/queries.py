@@ -9,42 +9,42 @@ from forcelake.sources.tables import read_measurements, read_resends, read_table
 
 
 def audit_year_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the uploaded year and the start time's year disagree."""
+    """Where the uploaded year and the start time's year disagree, to see what the choice of cutoff costs."""
     return fields.year_filter_audit(read_measurements(spark, data_dir))
 
 
 def audit_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which formats of start time arrive, and which can't be dated."""
+    """Which formats of start time arrive and which can't be dated, to explain the null partition."""
     return fields.start_time_audit(read_measurements(spark, data_dir))
 
 
 def audit_label_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the transform makes of each raw label."""
+    """What the transform makes of each raw label, so that spellings which slip through are noticed."""
     return fields.label_audit(read_measurements(spark, data_dir))
 
 
 def utc_day_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows would change their day if offsets were applied."""
+    """How many rows would change their day in UTC, for readers who take the partitions for UTC days."""
     return fields.utc_day_shifts(read_measurements(spark, data_dir))
 
 
 def profile_measurement_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, blank and distinct values of every field but the curve."""
+    """Missing, blank and distinct values of every field but the curve, as a first look at a delivery."""
     return profile.column_profile(read_measurements(spark, data_dir))
 
 
 def conflicting_measurement_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated ids, as plain copies or conflicts."""
+    """The repeated ids, as harmless copies or as conflicts that a merge would have to decide."""
     return versions.repeated_ids(read_measurements(spark, data_dir))
 
 
 def diff_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the second delivery would change."""
+    """What the second delivery would add, change or move to another day, before it is merged."""
     return versions.delivery_changes(read_measurements(spark, data_dir), read_resends(spark, data_dir))
 
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that are missing or far larger than the weeks before."""
+    """The days that are empty or far larger than the weeks before, a sign of lost or doubled uploads."""
     return arrivals.volume_alerts(read_measurements(spark, data_dir))
 
 
@@ -54,12 +54,12 @@ def arrival_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of every line of every uploaded file."""
+    """What becomes of every line of every uploaded file, for when row counts don't add up."""
     return uploads.reconcile_files(read_table(spark, data_dir, "measurement_lines"))
 
 
 def schema_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When fields appear in the uploads or change their type."""
+    """When fields appear in the uploads or change their type, to trace a changed schema to its cause."""
     return uploads.field_kinds_by_month(read_table(spark, data_dir, "measurement_lines"))
 
 

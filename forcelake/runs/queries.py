@@ -10,27 +10,27 @@ from forcelake.sources.tables import read_table
 
 
 def run_outcomes_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each run got, and whether its state says the same."""
+    """How far each run got according to its log, since the state that the cluster reports can be wrong."""
     return outcomes.run_outcomes(read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "driver_logs"))
 
 
 def failed_run_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The root cause of each failed run."""
+    """The innermost exception of each failed run and how many runs share it, to fix the commonest first."""
     return outcomes.failure_causes(read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "driver_logs"))
 
 
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log entries by day, level and logger."""
+    """Log entries by day, level and logger, to see when a component began to complain."""
     return entries.level_counts(lines_of_logs(read_table(spark, data_dir, "driver_logs")))
 
 
 def log_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's log lines by learned template, with the first sighting of each."""
+    """Each run's log lines by learned template, so that a message never seen before stands out."""
     return templates.template_counts(lines_of_logs(read_table(spark, data_dir, "driver_logs")))
 
 
 def overlapping_output_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that were active on one output folder at the same time."""
+    """The runs that were active on one output folder at the same time, and may have spoilt each other's data."""
     return overlaps.overlapping_runs(read_table(spark, data_dir, "job_runs"))
 
 
