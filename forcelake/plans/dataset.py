@@ -29,13 +29,19 @@ def open_dataset(spark: SparkSession, output_folder: str, *, one_file_per_day: b
 
 
 def transform_for(tables: Sequence[PartitionedTable], records: DataFrame, *, keep_key: bool = False) -> DataFrame:
-    """Transform ``records`` with exercise ids that none of the tables has used or will use again."""
-    n_partitions = max(records.sparkSession.sparkContext.defaultParallelism, records.rdd.getNumPartitions())
+    """Transform ``records`` with exercise ids that none of the tables has used or will use again.
+
+    Each input split takes a block of ids, of which there are about a billion in a dataset's life.
+    """
+    n_splits = max(1, records.rdd.getNumPartitions())
     first_id = max(table.next_id(ROW_ID) for table in tables)
+    end_id = first_id + (n_splits << ROW_ID_BITS)
+    if end_id > 2**63:
+        raise OverflowError("The dataset has run out of exercise ids; rebuild it with the main job.")
     for table in tables:
-        table.reserve_ids(ROW_ID, below=first_id + (n_partitions << ROW_ID_BITS))
+        table.reserve_ids(ROW_ID, below=end_id)
     # Executors that join meanwhile could make Spark split the input further, beyond the reserved ids.
-    return transform_measurements(records.coalesce(n_partitions), keep_key=keep_key, first_id=first_id)
+    return transform_measurements(records.coalesce(n_splits), keep_key=keep_key, first_id=first_id)
 
 
 def read_days(dataset: PartitionedTable, first: dt.date, last: dt.date, label: str | None = None) -> DataFrame:

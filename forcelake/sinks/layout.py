@@ -35,12 +35,12 @@ def single_file_limit(spark: SparkSession) -> str:
     return spark.conf.get(SINGLE_FILE_SETTING, "2g")
 
 
-def gather_by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gather_by_keys(rows: DataFrame, keys: Sequence[str], partitions: int = _SHUFFLE_PARTITIONS) -> DataFrame:
     """Shuffle the rows of each key into one task, or into several if there are too many for one.
 
-    Adaptive execution decides from the measured sizes, so this needs no counting pass.
+    Adaptive execution merges and splits the ``partitions`` by their measured sizes, so this needs no counting pass.
     """
-    return rows.hint("rebalance", _SHUFFLE_PARTITIONS, *keys)
+    return rows.hint("rebalance", partitions, *keys)
 
 
 @contextmanager

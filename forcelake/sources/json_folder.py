@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from forcelake.functions.json_lines import STRICT_JSON, is_malformed, tolerant_schema, typed_field
 from forcelake.schemas import UPLOAD_SCHEMA, field_paths, field_type, quoted
-from forcelake.session import batched_listing
+from forcelake.session import batched_listing, sql_settings
 from forcelake.storage import escape_glob, join_path, local_frame, path_below
 
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[^_.]*"}
@@ -98,9 +98,12 @@ def read_inferred(
 
 
 def infer_schema(spark: SparkSession, folder: str) -> StructType:
-    """The schema that covers all input. It has ``_corrupt_record`` if any line is malformed."""
+    """The schema that covers all input. It has ``_corrupt_record`` if any line is malformed.
+
+    Names that differ only in case, which would stop the main job, show up as separate fields.
+    """
     options = {**LISTING_OPTIONS, **STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt_record"}
-    with batched_listing(spark):
+    with batched_listing(spark), sql_settings(spark, {"spark.sql.caseSensitive": "true"}):
         return spark.read.options(**options).json(input_glob(folder)).schema
 
 

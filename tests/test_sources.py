@@ -90,6 +90,12 @@ def test_inference_covers_all_files(spark, tmp_path):
     }
 
 
+def test_inference_shows_names_that_differ_only_in_case(spark, tmp_path):
+    write_lines(tmp_path / "a.json", [{"year": 2019}, {"Year": "x"}])
+    described = json_folder.describe_schema(spark, json_folder.infer_schema(spark, str(tmp_path)))
+    assert rows(described) == [("Year", "string"), ("year", "bigint")]
+
+
 def test_inferred_schema_of_the_sample_uploads(spark, medium_dir):
     types = dict(rows(queries.scan_json_infer(spark, medium_dir)))
     expected = {"year": "string", "weight_kg": "double", "upload_ref": "decimal", "markers[].at": "bigint"}
