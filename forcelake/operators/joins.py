@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forcelake.operators.frequent import frequent_values
@@ -29,6 +29,10 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def can_broadcast(spark: SparkSession, n_keys: int) -> bool:
+    return n_keys <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, "500000"))
+
+
 def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str, n_keys: int | None = None) -> DataFrame:
     """Join on an id, against a table of a few numbers per id that grows with the data. Null matches nothing.
 
@@ -38,7 +42,7 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str, n_keys: int
     """
     spark = rows.sparkSession
     n_keys = per_key.count() if n_keys is None else n_keys
-    if n_keys <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, "500000")):
+    if can_broadcast(spark, n_keys):
         return rows.join(F.broadcast(per_key), key, how)
 
     is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key))

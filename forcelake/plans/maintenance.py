@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.operators.columns import require_columns
-from forcelake.operators.joins import look_up
+from forcelake.operators.joins import can_broadcast, look_up
 from forcelake.operators.latest import latest_versions
 from forcelake.plans.dataset import transform_for
 from forcelake.plans.transform import KEY
@@ -66,15 +66,19 @@ def merge_delivery(dataset: PartitionedTable, records: DataFrame, source: str) -
 
 
 def erase_users(dataset: PartitionedTable, requests: DataFrame) -> None:
-    """Remove every row whose ``user_id`` occurs in ``requests``. The other rows stay exactly as they are."""
+    """Remove every row whose ``user_id`` occurs in ``requests``. The other rows stay exactly as they are.
+
+    As long as the users are few enough to be broadcast, no row of the dataset is shuffled.
+    """
     dataset.recover()
     held = dataset.read()
     user_id = F.col("user_id").try_cast(held.schema["user_id"].dataType).alias("user_id")
     users = materialize(requests.select(user_id).dropna().distinct(), "users")
-    folders = dataset.folders_of(look_up(held, users, "user_id", "left_semi"))
+    n_users = users.count()
+    folders = dataset.folders_of(look_up(held, users, "user_id", "left_semi", n_users))
     if folders:
-        remaining = look_up(dataset.read(folders), users, "user_id", "left_anti")
-        dataset.rewrite(remaining.select(columns_of(held)), folders)
+        remaining = look_up(dataset.read(folders), users, "user_id", "left_anti", n_users)
+        dataset.rewrite(remaining.select(columns_of(held)), folders, gather=not can_broadcast(dataset.spark, n_users))
     else:
         dataset.clear_saved_rows()
 

@@ -126,8 +126,7 @@ class PartitionedTable:
 
         Pass ``gather=False`` if the rows of each partition are together already.
         """
-        write = self._write if gather else self._save
-        write(rows, "overwrite", partitionOverwriteMode="static")
+        self._write(rows, "overwrite", gather, partitionOverwriteMode="static")
         self._save_schema(rows.schema)
 
     def overwrite_limited(self, rows: DataFrame, row_limit: int, row_id: str) -> None:
@@ -159,19 +158,22 @@ class PartitionedTable:
         self._write(fitted, "append")
         self._finish(load_id)
 
-    def rewrite(self, rows: DataFrame, folders: Sequence[str], load_id: str | None = None) -> None:
+    def rewrite(
+        self, rows: DataFrame, folders: Sequence[str], load_id: str | None = None, *, gather: bool = True
+    ) -> None:
         """Make ``rows`` the whole content of ``folders``. They may be computed from the table itself.
 
         Spark replaces a folder by deleting it first, so the rows are saved aside before the table
         is touched. A stop before that changes nothing, and :meth:`recover` completes a later one.
-        Call it before reading the table to compute ``rows``.
+        Call it before reading the table to compute ``rows``. If they come from its files without a
+        shuffle, ``gather=False`` keeps them as they lie and needs no shuffle either.
         """
         if not folders:
             self._finish(load_id)
             return
         with sql_settings(rows.sparkSession, WRITE_SETTINGS):
             rows.write.mode("overwrite").parquet(self._entry("_rewrite", "rows"))
-        plan = {"rewrite": list(folders), "schema": rows.schema.jsonValue(), "load_id": load_id}
+        plan = {"rewrite": list(folders), "schema": rows.schema.jsonValue(), "load_id": load_id, "gather": gather}
         self._set_pending(plan)
         self._complete_rewrite(plan)
 
@@ -188,7 +190,7 @@ class PartitionedTable:
             return rows
         merged = common_schema(held, self.read, rows)
         if changed_paths(held, merged):
-            self.rewrite(conform(self.read(), merged), self.folders())
+            self.rewrite(conform(self.read(), merged), self.folders(), gather=False)
         if merged != held:
             self._save_schema(merged)
         return conform(rows, merged)
@@ -217,12 +219,12 @@ class PartitionedTable:
         self._save(self.read([]), "append")
         is_unfinished = F.col(LOAD_COLUMN).eqNullSafe(load_id)
         folders = self.folders_of(self.read().where(is_unfinished))
-        self.rewrite(self.read(folders).where(~is_unfinished), folders)
+        self.rewrite(self.read(folders).where(~is_unfinished), folders, gather=False)
 
     def _complete_rewrite(self, plan: dict) -> None:
         schema = StructType.fromJson(plan["schema"])
         rows = self.spark.read.schema(schema).parquet(storage.escape_glob(self._entry("_rewrite", "rows")))
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, "overwrite", plan["gather"], partitionOverwriteMode="dynamic")
         # A dynamic overwrite skips the folders that get no rows, so those are given a file without any.
         nothing = storage.local_frame(self.spark, [], schema).drop(*self.partition_by)
         for folder in sorted(set(plan["rewrite"]).difference(self.folders_of(rows))):
@@ -231,9 +233,13 @@ class PartitionedTable:
         self._finish(plan["load_id"])
         self.clear_saved_rows()
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        with gathered_for_writing(rows, self.partition_by, self.split_above) as gathered:
-            self._save(gathered, mode, **options)
+    def _write(self, rows: DataFrame, mode: str, gather: bool = True, **options: str) -> None:
+        if gather:
+            with gathered_for_writing(rows, self.partition_by, self.split_above) as gathered:
+                self._save(gathered, mode, **options)
+        else:
+            with sql_settings(rows.sparkSession, WRITE_SETTINGS):
+                self._save(rows, mode, **options)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)

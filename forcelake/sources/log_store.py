@@ -63,5 +63,7 @@ def attach_logs(runs: DataFrame, logs: DataFrame, log_type: str) -> DataFrame:
 
 def fetch_logs(runs: DataFrame, store: str, log_type: str = "stdout") -> DataFrame:
     """Add ``log_text``, each run's whole driver log, or the empty string if it has none."""
-    joined = attach_logs(runs, read_logs(runs.sparkSession, store, log_type), log_type)
+    # Spark would judge the logs by their gzipped size, and could broadcast a thousand times more than it meant to.
+    logs = read_logs(runs.sparkSession, store, log_type).hint("merge")
+    joined = attach_logs(runs, logs, log_type)
     return joined.withColumn("log_text", F.coalesce("body", F.lit(""))).drop("body")

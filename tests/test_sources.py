@@ -133,6 +133,7 @@ def test_log_type_is_chosen_and_a_missing_log_is_empty(spark, tmp_path, runs):
     write_log(tmp_path, "r2", "stderr", gzip.compress(b"err\n"))
     assert values(log_store.fetch_logs(runs, str(tmp_path)), "log_text") == ["", "é\r\nout"]
     errors = log_store.fetch_logs(runs, str(tmp_path), "stderr")
+    assert "Broadcast" not in plan_of(errors)
     assert rows(errors, "job_run_id", "log_text") == [("r1", ""), ("r2", "err\n")]
     from_files = log_store.read_log_lines(spark, str(tmp_path))
     assert rows(from_files) == rows(log_store.lines_of_logs(log_store.read_logs(spark, str(tmp_path))))
