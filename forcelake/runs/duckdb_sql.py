@@ -72,10 +72,10 @@ GROUP BY output_path
 """
 
 DAILY_CONCURRENCY_SQL = f"""
-WITH lasting AS (SELECT * FROM job_runs WHERE ended_at IS NULL OR ended_at > created_at)
+WITH ended AS (SELECT * FROM job_runs WHERE ended_at > created_at)
 SELECT CAST({utc_clock_of('created_at')} AS DATE) AS date, count(*) AS n_started, max(n_active) AS peak_active
 FROM (SELECT a.job_run_id, a.created_at, count(*) AS n_active
-      FROM lasting a JOIN lasting b ON b.created_at <= a.created_at AND coalesce(b.ended_at > a.created_at, true)
+      FROM ended a JOIN ended b ON b.created_at <= a.created_at AND b.ended_at > a.created_at
       GROUP BY ALL)
 GROUP BY ALL
 """

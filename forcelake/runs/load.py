@@ -12,16 +12,15 @@ from forcelake.operators.numbering import with_preceding
 def daily_concurrency(runs: DataFrame, blocks: int | None = None) -> DataFrame:
     """Per UTC day, the runs that started and the most that were active at the start of any of them.
 
-    A run without an end is still active, and one that doesn't end after its start is left out.
+    Only ended runs count, since one whose end was never reported would seem active ever after.
     """
-    lasting = runs.where(F.col("ended_at").isNull() | (F.col("ended_at") > F.col("created_at")))
+    ended = runs.where(F.col("ended_at") > F.col("created_at"))
     moments = [
         F.struct(F.col(column).alias("at"), F.lit(change).alias("change"))
         for column, change in (("created_at", 1), ("ended_at", -1))
     ]
     instants = (
-        lasting.select(F.inline(F.array(*moments)))
-        .dropna(subset="at")
+        ended.select(F.inline(F.array(*moments)))
         .groupBy("at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("n_started"))
     )

@@ -13,7 +13,9 @@ WILDCARD = "<*>"
 
 _ORIGIN = ["log_type", "level", "logger"]
 _RUN = ["application_id", "job_run_id"]
-_NUMBER_OR_PATH = r"(?<!\S)[^\s0-9/]*+[0-9/]\S*+"
+# The name of an exception is wording and never a value, so that a new one stands out.
+_EXCEPTION_NAME = r"[\w.$]*(?:Exception|Error):?(?!\S)"
+_NUMBER_OR_PATH = rf"(?<!\S)(?=[^\s0-9/]*+[0-9/])(?!{_EXCEPTION_NAME})\S++"
 _MIN_WORDS = 3
 
 
@@ -59,31 +61,36 @@ def template_counts(lines: DataFrame, min_variants: int = 3) -> DataFrame:
 def learn_templates(forms: DataFrame, min_variants: int) -> DataFrame:
     """The ``template`` of each distinct ``form`` that has variable words which masking didn't catch.
 
-    A word is variable if at least ``min_variants`` forms of the same origin differ in it alone.
-    Those are found by grouping on a hash of all the other words, so no two forms are compared.
+    A word is variable if ``min_variants`` forms of the same origin differ in it alone, or two of
+    which one has a wildcard there. Those are found by grouping on a hash of all the other words,
+    so no two forms are compared.
     """
-    words = F.split("form", " ")
-    hashes = F.transform(words, lambda word, position: F.xxhash64(word, position))
-    hashed = forms.where(F.array_size(words) >= _MIN_WORDS).withColumns(
-        {
-            "form_id": F.xxhash64(*_ORIGIN, "form"),
-            "all_words": F.aggregate(hashes, F.xxhash64(*_ORIGIN), Column.bitwiseXOR),
-        }
+    words, word, position = F.split("form", " "), F.col("word"), F.col("position")
+    all_words = F.aggregate(F.transform(words, _placed), F.xxhash64(*_ORIGIN), Column.bitwiseXOR)
+    hashed = forms.where(F.array_size(words) >= _MIN_WORDS).withColumn("form_id", F.xxhash64(*_ORIGIN, "form"))
+    context = F.xxhash64(F.col("all_words").bitwiseXOR(_placed(word, position)), position)
+    slots = (
+        hashed.select("form_id", "form", all_words.alias("all_words"))
+        .select("form_id", "all_words", F.posexplode(words).alias("position", "word"))
+        .where(~word.rlike(rf"\A{_EXCEPTION_NAME}"))
+        .select("form_id", position, context.alias("context"), (word == WILDCARD).alias("is_wildcard"))
     )
-    slots = hashed.select("form_id", "all_words", F.posexplode(hashes).alias("position", "word")).select(
-        "form_id", "position", F.xxhash64(F.col("all_words").bitwiseXOR(F.col("word")), "position").alias("context")
-    )
-    varied = slots.groupBy("context").count().where(F.col("count") >= min_variants).select("context")
-    varied_slots = attach(slots, varied, ["context"], "inner")
-    variable = varied_slots.groupBy("form_id").agg(F.collect_set("position").alias("variable"))
+    needed = F.when(F.bool_or("is_wildcard"), 2).otherwise(min_variants)
+    varied = slots.groupBy("context").agg((F.count("*") >= needed).alias("is_varied")).where("is_varied")
+    varied_slots = attach(slots, varied, ["context"], "left_semi")
+    variable = varied_slots.groupBy("form_id").agg(F.collect_set(position).alias("variable"))
 
-    def generalize(word: Column, position: Column) -> Column:
-        return F.when(F.array_contains("variable", position), WILDCARD).otherwise(word)
+    def generalize(text: Column, at: Column) -> Column:
+        return F.when(F.array_contains("variable", at), WILDCARD).otherwise(text)
 
     template = _join_wildcards(F.array_join(F.transform(words, generalize), " "))
     return hashed.join(variable, "form_id").select(*_ORIGIN, "form", template.alias("template"))
 
 
+def _placed(word: Column, position: Column) -> Column:
+    return F.xxhash64(word, position)
+
+
 def _masked(message: Column) -> Column:
     """The message with single spaces, and a wildcard for each word with a digit or a slash."""
     spaced = F.trim(F.regexp_replace(message, r"\s{2,}+|[^\S ]", " "))

@@ -65,6 +65,15 @@ def test_templates_generalize_and_a_novel_message_stands_out(spark):
     assert rows(found.where("job_run_id = 'r0'"), "first_seen_at", "is_new") == [(start, True)] * 3
 
 
+def test_exception_names_stay_and_a_plain_word_joins_its_wildcard(spark):
+    causes = [f"Caused by: a.{name}" for name in ("OneException", "TwoException", "S3Exception:", "HeapError")]
+    body = "\n".join([*causes, "output at /tmp/a", "output at (unset)", "output at /tmp/b"])
+    logs = [("logs/applications/a/jobs/r/SPARK_DRIVER/stderr.gz", utc("2020-01-01"), body)]
+    frame = local_frame(spark, logs, "object_key string, modified_at timestamp, body string")
+    found = dict(rows(template_counts(lines_of_logs(frame)), "template", "n_lines"))
+    assert found == {**dict.fromkeys(causes, 1), "output at <*>": 3}
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_few_templates_account_for_every_line(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
