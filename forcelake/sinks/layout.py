@@ -23,6 +23,7 @@ _SHUFFLE_PARTITIONS = 2000
 
 WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # A write costs per file, so even few bytes are worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # At the default, many small files look so costly that all large ones are packed into one task.
