@@ -6,7 +6,8 @@ mass is spread as in the context's suffix. A context is retained only if that di
 suffix's. Each token is scored by the longest retained context before it.
 
 The tree is a table keyed by the 64-bit hash of a run of tokens. It has no size limit, and is grown a level per pass:
-a run is counted only where its two shorter runs are frequent, which loses none that is frequent itself.
+a run is counted only where its two shorter runs are frequent, which loses none that is frequent itself. Rare words
+make up most of a vocabulary but are in no context, so they lie in a table of their own and are scored by a join.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from xxhash import xxh3_64_intdigest
 
 from forcelake.llm.lookups import Lookup, map_with_lookup
 from forcelake.llm.sparse import run_sums
-from forcelake.llm.tasks import as_text, owners_of, ship_library, text_slices
+from forcelake.llm.tasks import as_lists, as_text, offsets_of, owners_of, ship_library, text_slices
 from forcelake.llm.text import hashed_words
 from forcelake.storage import materialize
 
 ROOT_SMOOTHING = 0.1
 DISCOUNT = 0.75
-MAX_BROADCAST_ROWS = 8_000_000
+MAX_BROADCAST_ROWS = 3_000_000
 # No word is a space, so this cannot be taken for one.
 _END = np.uint64(xxh3_64_intdigest(b" "))
 _TURN = 7
@@ -39,9 +40,10 @@ _RUNS_IN_MEMORY = 1 << 21
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``entries`` has, per ``key`` of a run, ``log_p`` of its last token and ``log_backoff`` of the run as a context."""
+    """Per ``key`` of a run, ``log_p`` of its last token and, in ``entries``, ``log_backoff`` of it as a context."""
 
     entries: DataFrame
+    rare_words: DataFrame
     depth: int
     train_tokens: int
     vocabulary_size: int
@@ -212,8 +214,8 @@ def train_suffix_tree(
     root = vocabulary.withColumn("p", (F.col("count") + ROOT_SMOOTHING) / root_total)
 
     level = root.where(F.col("count") >= min_count).withColumn("suffix", F.lit(0).cast("long"))
-    entries, depth = root.select("key", F.log10("p").alias("log_p")), 0
-    backoffs = []
+    rare_words = root.where(F.col("count") < min_count).select("key", F.log10("p").alias("log_p"))
+    entries, backoffs, depth = level.select("key", F.log10("p").alias("log_p")), [], 0
     while depth < max_depth and not level.isEmpty():
         depth += 1
         parcels = map_with_lookup(
@@ -234,16 +236,17 @@ def train_suffix_tree(
     parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), backoffs, entries)
     log_backoff = F.max("log_backoff") if backoffs else F.lit(None)
     merged = parts.groupBy("key").agg(F.max("log_p").alias("log_p"), log_backoff.cast("float").alias("log_backoff"))
-    return SuffixTree(materialize(merged, "tree"), depth, n_tokens, n_distinct)
+    return SuffixTree(materialize(merged, "tree"), rare_words, depth, n_tokens, n_distinct)
 
 
-def _score(batches: Iterable[pa.RecordBatch], tree: Lookup, depth: int, unknown: float) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterable[pa.RecordBatch], tree: Lookup, depth: int) -> Iterator[pa.RecordBatch]:
+    """Each text's sums, but for the root's probabilities of its ``other_words``, which are rare or unknown."""
     log_p, log_backoff = tree.columns["log_p"], tree.columns["log_backoff"]
     for batch in batches:
         tokens = _Tokens(batch)
         found = tokens.find(tree, 1)
         known = found >= 0
-        base = scores = np.where(known, log_p[found], unknown)
+        base = scores = np.where(known, log_p[found], 0)
         for length in range(2, depth + 2):
             passed_on = scores + np.nan_to_num(log_backoff[tokens.before(found)])
             found = tokens.find(tree, length)
@@ -255,6 +258,7 @@ def _score(batches: Iterable[pa.RecordBatch], tree: Lookup, depth: int, unknown:
                 "n_known": run_sums(known, tokens.offsets).astype(np.int64),
                 "base_score": run_sums(base, tokens.offsets),
                 "score": run_sums(scores, tokens.offsets),
+                "other_words": as_lists(tokens.keys[~known].view(np.int64), offsets_of(~known)[tokens.offsets]),
             }
         )
 
@@ -277,8 +281,21 @@ def score_texts(
         texts,
         tree.entries,
         partial(_keys_of, lengths=range(1, tree.depth + 2)),
-        partial(_score, depth=tree.depth, unknown=math.log10(ROOT_SMOOTHING / tree.root_total)),
-        f"id {id_type}, n_tokens long, n_known long, base_score double, score double",
+        partial(_score, depth=tree.depth),
+        f"id {id_type}, n_tokens long, n_known long, base_score double, score double, other_words array<long>",
         max_broadcast_rows,
     )
-    return scored.withColumnRenamed("id", id_column)
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    unknown = math.log10(ROOT_SMOOTHING / tree.root_total)
+    others = (
+        scored.select("row", F.explode("other_words").alias("key"))
+        .join(tree.rare_words, "key", "left")
+        .groupBy("row")
+        .agg(F.count("log_p").alias("n_rare"), F.sum(F.coalesce("log_p", F.lit(unknown))).alias("rest"))
+    )
+    return scored.join(others, "row", "left").select(
+        F.col("id").alias(id_column),
+        "n_tokens",
+        (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
+        *[(F.col(name) + F.zeroifnull("rest")).alias(name) for name in ("base_score", "score")],
+    )
