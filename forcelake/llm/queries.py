@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -112,18 +111,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, offsets = from_lists(batch["ids"])
-        sums = [zlib.crc32(part) for part in np.split(ids.astype("<u4"), offsets[1:-1])]
-        yield batch.drop_columns("ids").append_column("n_tokens", np.diff(offsets)).append_column("ids_crc32", sums)
+def _checksums(batch: pa.RecordBatch) -> pa.RecordBatch:
+    ids, offsets = from_lists(batch["ids"])
+    sums = [zlib.crc32(part) for part in np.split(ids.astype("<u4"), offsets[1:-1])]
+    return batch.drop_columns("ids").append_column("n_tokens", np.diff(offsets)).append_column("ids_crc32", sums)
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report from the files each one's place, length and checksum."""
     folder = scratch_folder(spark, "tokens")
     write_token_files(_documents(spark, data_dir), folder, tokenizer_path(TOKENIZER), END_OF_DOCUMENT)
-    return read_token_files(spark, folder).mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(spark, folder, _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ speculative tasks cannot damage it.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -34,7 +36,6 @@ _MAGIC = b"FLTOKEN1"
 # The magic, the bytes per id, the number of leading documents without an id, and the first id.
 _HEADER = struct.Struct("<8sBIq")
 _MAX_SHARD_DOCUMENTS = 1 << 20
-_WORDS_PER_CALL = 8192
 
 
 @dataclass(frozen=True)
@@ -89,14 +90,13 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 @lru_cache(1)
 def _library_encoder(definition: str) -> TextEncoder:
+    # Spark runs a task on each core already, so the library's own threads would only compete with them.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = load_tokenizer(definition)
 
     def encode(units: list[str]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(units), _WORDS_PER_CALL):
-            encodings = tokenizer.encode_batch_fast(units[start : start + _WORDS_PER_CALL], add_special_tokens=False)
-            packed += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return packed
+        encodings = tokenizer.encode_batch_fast(units, add_special_tokens=False)
+        return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
     return TextEncoder(tokenizer, encode)
 
@@ -177,8 +177,16 @@ def _read_shard(folder: str, shard: str, start: int) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch({"doc_id": doc_ids[rows], "start": start + bounds[:-1], "ids": ids})
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per stored document: ``doc_id``, its ``start`` in the whole array, and its ``ids`` with the end id."""
+def read_token_files(
+    spark: SparkSession,
+    folder: str,
+    convert: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+    schema: str = "doc_id long, start long, ids array<int>",
+) -> DataFrame:
+    """One row per stored document: ``doc_id``, its ``start`` in the whole array, and its ``ids`` with the end id.
+
+    ``convert`` turns each batch of those into rows of ``schema`` where it is read, before the ids are copied to Spark.
+    """
     ship_library(spark)
     folder = qualified(spark, folder)
     manifest = spark.read.parquet(escape_glob(join_path(folder, "manifest"))).select("shard", "start")
@@ -186,6 +194,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in batch.to_pylist():
-                yield from _read_shard(folder, **entry)
+                yield from map(convert, _read_shard(folder, **entry))
 
-    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, schema)

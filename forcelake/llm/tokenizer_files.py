@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -17,6 +17,7 @@ from forcelake.llm.tasks import raw_bytes
 from forcelake.llm.text import split_words
 
 ID_TYPE = np.dtype("<i4")
+_WORDS_AT_ONCE = 4096
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -52,27 +53,36 @@ class TextEncoder:
     they are whole texts. The ids are the same either way.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode_units: Callable[[list[str]], list[bytes]], memory: int = 600_000):
+    def __init__(self, tokenizer: Tokenizer, encode_units: Callable[[list[str]], list[bytes]], memory: int = 1_500_000):
         self._by_word = _ignores_white_space(tokenizer)
         self._encode_units = encode_units
         self._memory = memory
-        self._known: dict[str, bytes] = {}
+        self._words, self._packed = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > self._memory:
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words."""
+        if len(self._words) > self._memory:
             # Frequent words turn up early, so the older part is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._memory * 3 // 4))
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode_units(new)))
-        return list(map(self._known.__getitem__, words))
+            older = self._memory * 3 // 4
+            self._words, self._packed = self._words[:older], self._packed[:older]
+        # Asking in this direction builds a hash table of the few words at hand, not of the many remembered.
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(asked_as >= 0)
+        places = np.full(len(words), -1)
+        places[asked_as[remembered]] = remembered
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        parts = (new[start : start + _WORDS_AT_ONCE] for start in range(0, len(new), _WORDS_AT_ONCE))
+        encoded = [pa.array(self._encode_units(part.to_numpy(False).tolist()), pa.binary()) for part in parts]
+        self._words, self._packed = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._packed, *encoded])
+        return self._packed.take(places)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset among them."""
         if self._by_word:
             words, offsets = split_words(texts)
-            coded = words.dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            packed = pa.array(self._recall(distinct), pa.large_binary()).take(coded.indices)
+            coded = words.cast(pa.string()).dictionary_encode()
+            packed = self._recall(coded.dictionary).take(coded.indices)
         else:
             offsets = np.arange(len(texts) + 1)
             packed = pa.array(self._encode_units(texts.to_pylist()), pa.large_binary())
