@@ -13,7 +13,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forcelake.llm.tasks import as_lists, cuts, from_lists, raw_bytes, ship_library, text_function
+from forcelake.llm.tasks import as_lists, as_text, cuts, from_lists, raw_bytes, ship_library, text_function, text_slices
 from forcelake.llm.tokenizer_files import TextEncoder, load_tokenizer, share_tokenizer
 
 # The last character of a word is moved up by this much, which makes it a symbol of its own.
@@ -30,6 +30,7 @@ _WORD_END_SHIFT = 0x10000
 _NO_TOKEN = -1
 
 
+@cache
 def _byte_alphabet() -> dict[str, int]:
     """The character that byte-level vocabularies write for each byte: itself if it is visible, else one from U+0100."""
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
@@ -110,11 +111,18 @@ class BacktrackingEncoder:
         return tokens
 
 
+def _added_tokens(parts: dict) -> dict[str, int]:
+    if any(token[option] for token in parts["added_tokens"] for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("Added tokens must match as they are written, whatever surrounds them.")
+    return {token["content"]: token["id"] for token in parts["added_tokens"]}
+
+
 @lru_cache(1)
 def _text_encoder(definition: str) -> TextEncoder:
     """The library normalises and splits, as the file prescribes; the merging is done here."""
-    tokenizer, encoder = load_tokenizer(definition), BacktrackingEncoder(json.loads(definition)["model"])
-    added = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+    parts = json.loads(definition)
+    encoder, added = BacktrackingEncoder(parts["model"]), _added_tokens(parts)
+    tokenizer = load_tokenizer(json.dumps(parts | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
     around_added = re.compile("(" + ("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)") + ")")
     normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
     split = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -136,12 +144,13 @@ class OffsetTableDecoder:
     """The bytes of all tokens in one buffer with a table of offsets, from which a batch of ids is gathered at once."""
 
     def __init__(self, definition: str):
-        kind = (json.loads(definition)["decoder"] or {}).get("type")
+        parts = json.loads(definition)
+        kind = (parts["decoder"] or {}).get("type")
         if kind not in (None, "ByteLevel"):
             raise ValueError(f"A decoder of type {kind} is not supported.")
         # Without a decoder, the tokens are written as they are, a space between each two.
         self._separator = b"" if kind else b" "
-        vocabulary, alphabet = load_tokenizer(definition).get_vocab(), _byte_alphabet()
+        vocabulary, alphabet = parts["model"]["vocab"] | _added_tokens(parts), _byte_alphabet()
         entries = [b""] * (max(vocabulary.values()) + 2)
         for token, number in vocabulary.items():
             as_bytes = kind and all(symbol in alphabet for symbol in token)
@@ -187,3 +196,25 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids_column: str = "ids", ou
         return pa.concat_arrays([pa.array(decoder(lists[rows]), pa.string()) for rows in cuts(lengths, 1 << 19)])
 
     return docs.withColumn(output, F.arrow_udf(decode, "string")(ids_column))
+
+
+def encode_and_decode(
+    docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row per row: the id, ``ids`` as by :func:`encode_texts`, and ``decoded`` from them as by :func:`decode_ids`.
+
+    Both run in one step, a slice at a time, which needs far less memory than one after the other. Document ids are
+    only carried, so they may be null or repeated. Other columns are ignored.
+    """
+    ship_library(docs.sparkSession)
+    definition = share_tokenizer(docs.sparkSession, tokenizer_file)
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            ids = as_lists(*_text_encoder(definition.value)(batch["text"]))
+            decoded = pa.array(_decoder(definition.value)(ids), pa.string())
+            yield pa.record_batch({"id": batch["id"], "ids": ids, "decoded": decoded})
+
+    texts = docs.select(F.col(id_column).alias("id"), as_text(text_column).alias("text"))
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>, decoded string"
+    return texts.mapInArrow(round_trip, schema).withColumnRenamed("id", id_column)

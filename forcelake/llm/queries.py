@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forcelake.llm.bpe import decode_ids, encode_texts
+from forcelake.llm.bpe import encode_and_decode
 from forcelake.llm.language import identify_language, train_language_model
 from forcelake.llm.mixing import plan_mix, rotating_weights
 from forcelake.llm.multi_index import embedding_groups
@@ -69,8 +69,7 @@ def with_mix(docs: DataFrame, size: Column, output: str) -> DataFrame:
 
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:
     """``doc_id`` with the ``ids`` of its text, their number, and the text ``decoded`` from them."""
-    path = tokenizer_path(TOKENIZER)
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), path), path)
+    decoded = encode_and_decode(docs, tokenizer_path(TOKENIZER))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
