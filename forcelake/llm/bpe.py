@@ -22,7 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forcelake.llm.tasks import as_lists, as_text, cuts, from_lists, raw_bytes, ship_library, text_function, text_slices
+from forcelake.llm.tasks import (
+    as_lists,
+    as_text,
+    cuts,
+    from_lists,
+    prepare_workers,
+    raw_bytes,
+    text_function,
+    text_slices,
+)
 from forcelake.llm.tokenizer_files import TextEncoder, load_tokenizer, share_tokenizer
 
 # The last character of a word is moved up by this much, which makes it a symbol of its own.
@@ -188,7 +197,7 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids_column: str = "ids", ou
 
     A null or empty list gives the empty text, and ids that are null or unknown are skipped. No row is shuffled.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def decode(lists: pa.Array) -> pa.Array:
@@ -206,7 +215,7 @@ def encode_and_decode(
     Both run in one step, a slice at a time, which needs far less memory than one after the other. Document ids are
     only carried, so they may be null or repeated. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forcelake.llm.tasks import ship_library, whole_groups
+from forcelake.llm.tasks import prepare_workers, whole_groups
 from forcelake.storage import materialize
 
 EDGE_SCHEMA = "node long, root long"
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are keyed by the larger end, which has few edges even in a giant component; the join on the smaller end is one
     that Spark splits when it is skewed. Every pass is written out, so a lost executor costs one pass at most.
     """
-    ship_library(edges.sparkSession)
+    prepare_workers(edges.sparkSession)
     while True:
         dealt = edges.select("node", "root").repartition("node").sortWithinPartitions("node")
         edges = materialize(dealt.mapInArrow(_contract, EDGE_SCHEMA), "stars")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.llm.sparse import run_sums
-from forcelake.llm.tasks import as_text, ship_library, text_function, text_slices
+from forcelake.llm.tasks import as_text, prepare_workers, text_function, text_slices
 from forcelake.llm.text import code_points, hashed_ngrams
 
 UNDETERMINED = "und"
@@ -79,7 +79,7 @@ def train_language_model(
     The model takes 256 KB per language. More than ``max_languages`` labels are refused, which bounds what is
     collected and broadcast.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(F.col(label_column).cast("string").alias("label"), as_text(text_column).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull())
     languages = sorted(row.label for row in labelled.select("label").distinct().limit(max_languages + 1).collect())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forcelake.llm.tasks import ship_library, text_slices
+from forcelake.llm.tasks import prepare_workers, text_slices
 
 _BLOCK_BYTES = 4 << 20
 
@@ -58,7 +58,7 @@ def map_with_lookup(
     join brings it the answers. The result is the same.
     """
     spark = texts.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     if table.count() <= max_broadcast_rows:
         shared = spark.sparkContext.broadcast(Lookup.of(table.toArrow()))
         return texts.mapInArrow(lambda batches: work(text_slices(batches), shared.value), schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.llm.components import unite, with_component_ids
-from forcelake.llm.tasks import as_lists, ship_library
+from forcelake.llm.tasks import as_lists, prepare_workers
 from forcelake.llm.vectors import as_matrix, has_direction, unit_rows
 from forcelake.storage import materialize
 
@@ -186,7 +186,7 @@ def embedding_groups(
     then holds all of them. ``block_size`` bounds a task's memory and does not change the result.
     """
     spark = embeddings.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     rows = embeddings.select(
         F.col(id_column).cast("long").alias("id"),
         (F.col(within) if within else F.lit(0)).alias("scope"),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forcelake.llm.tasks import as_lists, from_lists, offsets_of, ship_library
+from forcelake.llm.tasks import as_lists, from_lists, offsets_of, prepare_workers
 from forcelake.llm.vectors import as_matrix, has_direction, unit_rows
 from forcelake.storage import materialize
 
@@ -150,7 +150,7 @@ def build_neighbour_index(
     A row is left out if its integer id is null, or if its vector is null, empty or zero or has a null or non-finite
     component. Of rows with one id, the vector that sorts first counts. Other columns are ignored.
     """
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = _usable(embeddings, id_column, vector_column)
     shards = max(math.ceil(embeddings.count() / shard_size), 1)
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).repartition(4 * shards, "width", "shard")
@@ -199,7 +199,7 @@ def search_neighbours(
     Ties go to the smaller id, and only vectors of the query's length are candidates. Queries are left out or merged
     as rows are in the index. They are not broadcast: each block of about ``block_size`` meets each shard in a task.
     """
-    ship_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     asked = _usable(queries, id_column, vector_column).groupBy("id").agg(F.min("vector").alias("vector"))
     asked = materialize(asked.withColumn("width", F.size("vector")), "queries")
     blocks = max(math.ceil(asked.count() / block_size), 1)

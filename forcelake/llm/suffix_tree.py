@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from forcelake.llm.lookups import Lookup, map_with_lookup
 from forcelake.llm.sparse import run_sums
-from forcelake.llm.tasks import as_lists, as_text, offsets_of, owners_of, ship_library, text_slices
+from forcelake.llm.tasks import as_lists, as_text, offsets_of, owners_of, prepare_workers, text_slices
 from forcelake.llm.text import hashed_words
 from forcelake.storage import materialize
 
@@ -205,7 +205,7 @@ def train_suffix_tree(
     Contexts have up to ``max_depth`` tokens, and list the tokens that follow them ``min_count`` times or more. A null
     text is empty, repeated rows count again, and an empty table gives a tree that knows no token.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(as_text(text_column).alias("text"))
     counted = texts.mapInArrow(_count_tokens, "key long, count long").repartition("key")
     vocabulary = materialize(counted.groupBy("key").agg(F.sum("count").alias("count")), "vocabulary")

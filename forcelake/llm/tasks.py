@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @cache
 def _ship(context: SparkContext) -> None:
@@ -31,9 +33,16 @@ def _ship(context: SparkContext) -> None:
     context.addPyFile(archive.as_uri())
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, once, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library's code to the executors, once, and have Spark hand over texts in small batches.
+
+    By default a batch is 64 MB, held several times over in and beside the JVM. Results are lazy, so the smaller size
+    is left set in the session; one that the user has chosen is respected.
+    """
     _ship(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        # A batch ends with the row that passes this size, and should still fit into one slice.
+        spark.conf.set(_BATCH_SETTING, str(SLICE_BYTES * 7 // 8))
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
@@ -96,7 +105,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
 
 def text_function(spark: SparkSession, function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that calls ``function(texts, *other_arrays)`` on slices of whole texts, null being empty."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
         sizes = pc.binary_length(arrays[0]).to_numpy()

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forcelake.llm.elias_fano import EliasFano
-from forcelake.llm.tasks import SLICE_ROWS, as_lists, as_text, cuts, offsets_of, ship_library, text_slices
+from forcelake.llm.tasks import SLICE_ROWS, as_lists, as_text, cuts, offsets_of, prepare_workers, text_slices
 from forcelake.llm.tokenizer_files import ID_TYPE, TextEncoder, load_tokenizer, share_tokenizer
 from forcelake.storage import escape_glob, exists, join_path, materialize, qualified
 
@@ -143,7 +143,7 @@ def write_token_files(
     that all executors reach, and must not hold a dataset yet.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     folder = qualified(spark, folder)
     if exists(spark, join_path(folder, "manifest")):
         raise FileExistsError(f"{folder} already holds token files.")
@@ -187,7 +187,7 @@ def read_token_files(
 
     ``convert`` turns each batch of those into rows of ``schema`` where it is read, before the ids are copied to Spark.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     folder = qualified(spark, folder)
     manifest = spark.read.parquet(escape_glob(join_path(folder, "manifest"))).select("shard", "start")
 

@@ -13,11 +13,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from forcelake.llm.tasks import raw_bytes
+from forcelake.llm.tasks import offsets_of, raw_bytes
 from forcelake.llm.text import split_words
 
 ID_TYPE = np.dtype("<i4")
 _WORDS_AT_ONCE = 4096
+_MAX_PARTS = 256
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -57,25 +58,29 @@ class TextEncoder:
         self._by_word = _ignores_white_space(tokenizer)
         self._encode_units = encode_units
         self._memory = memory
-        self._words, self._packed = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._words: list[pa.Array] = []
+        self._packed: list[pa.Array] = []
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words."""
-        if len(self._words) > self._memory:
-            # Frequent words turn up early, so the older part is the one worth keeping.
-            older = self._memory * 3 // 4
-            self._words, self._packed = self._words[:older], self._packed[:older]
+        # Frequent words turn up early, so the older parts are the ones worth keeping.
+        while sum(map(len, self._words)) > self._memory or len(self._words) > _MAX_PARTS:
+            del self._words[-1], self._packed[-1]
         # Asking in this direction builds a hash table of the few words at hand, not of the many remembered.
-        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(asked_as >= 0)
-        places = np.full(len(words), -1)
-        places[asked_as[remembered]] = remembered
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = (new[start : start + _WORDS_AT_ONCE] for start in range(0, len(new), _WORDS_AT_ONCE))
+        asked_as = pc.index_in(pa.chunked_array(self._words, pa.string()), words).fill_null(-1).to_numpy()
+        starts = offsets_of([len(part) for part in self._words])
+        found = [part.filter(asked_as[start:stop] >= 0) for part, start, stop in zip(self._packed, starts, starts[1:])]
+        remembered = asked_as[asked_as >= 0]
+        new = np.flatnonzero(np.bincount(remembered, minlength=len(words)) == 0)
+
+        new_words = words.take(new)
+        parts = (new_words[start : start + _WORDS_AT_ONCE] for start in range(0, len(new), _WORDS_AT_ONCE))
         encoded = [pa.array(self._encode_units(part.to_numpy(False).tolist()), pa.binary()) for part in parts]
-        self._words, self._packed = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._packed, *encoded])
-        return self._packed.take(places)
+        if encoded:
+            self._words.append(new_words)
+            self._packed.append(pa.concat_arrays(encoded))
+        packed = pa.concat_arrays([pa.array([], pa.binary()), *found, *encoded])
+        return packed.take(np.argsort(np.concatenate([remembered, new])))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset among them."""
