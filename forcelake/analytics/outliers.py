@@ -7,7 +7,7 @@ from functools import reduce
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,90 +16,63 @@ from forcelake.functions.curves import peak
 from forcelake.operators.joins import attach
 from forcelake.storage import materialize
 
-MAX_LOCAL_PEAKS = 100_000
-
-_EXACT = "decimal(38, 0)"
-_RESULT = (
-    "exercise_type string, n_rows long, n_kept long, n_rounds int, mean_peak double, sd_peak double, "
-    "min_peak long, max_peak long"
+_FIGURES = (
+    "exercise_type string, n_rows long, n_kept long, mean_peak double, sd_peak double, min_peak long, max_peak long, "
+    "lowest long, highest long"
 )
+_RESULT = ["exercise_type", "n_rows", "n_kept", "n_rounds", "mean_peak", "sd_peak", "min_peak", "max_peak"]
 
 
-def clipped_peak_ranges(measurements: DataFrame, sigmas: int = 3, max_local_peaks: int = MAX_LOCAL_PEAKS) -> DataFrame:
+def clipped_peak_ranges(measurements: DataFrame, sigmas: int = 3) -> DataFrame:
     """Per raw label, drop the peaks over ``sigmas`` standard deviations from the mean until none is left.
 
-    The measurements are read once, into a count per label and peak. Sensors report 16 bits, so
-    those counts are normally few enough for one task to finish a label. A label with more than
-    ``max_local_peaks`` different peaks is clipped by one distributed pass after another instead.
+    The measurements are read once, into a count per label and peak. Each round aggregates those counts
+    and hands on one row per unsettled label. Every decision is made in exact integers, since one outlier
+    among ten equal peaks lies at exactly three deviations.
     """
     counts = measurements.groupBy("exercise_type", peak(F.col("samples")).alias("peak")).count()
     histogram = materialize(counts.where(F.col("peak").isNotNull()), "peaks")
-    wide = histogram.groupBy("exercise_type").count().where(F.col("count") > max_local_peaks).drop("count")
-    if wide.isEmpty():
-        return _clip_per_task(histogram, sigmas)
-    narrow_part, wide_part = (attach(histogram, wide, ["exercise_type"], how) for how in ("left_anti", "left_semi"))
-    return _clip_per_task(narrow_part, sigmas).unionByName(_clip_in_passes(materialize(wide_part, "peaks"), sigmas))
-
-
-def _clip_per_task(histogram: DataFrame, sigmas: int) -> DataFrame:
-    def clip(label: tuple, counts: pa.Table) -> pa.Table:
-        kept = sorted(zip(counts["peak"].to_pylist(), counts["count"].to_pylist()))
-        n_rows = sum(weight for _, weight in kept)
-        for n_passes in count():
-            n, total, squares = (sum(weight * value**power for value, weight in kept) for power in range(3))
-            scatter = n * squares - total**2
-            plausible = [(value, weight) for value, weight in kept if (n * value - total) ** 2 <= sigmas**2 * scatter]
-            if len(plausible) == len(kept):
-                figures = [n_rows, n, n_passes, total / n, math.sqrt(scatter) / n, kept[0][0], kept[-1][0]]
-                return pa.table([[label[0].as_py()], *[[figure] for figure in figures]], schema=arrow_schema)
-            kept = plausible
-
-    result = StructType.fromDDL(_RESULT)
-    arrow_schema = to_arrow_schema(result)
-    return histogram.groupBy("exercise_type").applyInArrow(clip, result)
-
-
-def _clip_in_passes(histogram: DataFrame, sigmas: int) -> DataFrame:
-    """Each pass carries only one row of figures per unsettled label to the next."""
     remaining = histogram.withColumn("n_rows", F.lit(None).cast("long"))
-    is_settled = _is_plausible(F.col("min_peak"), sigmas) & _is_plausible(F.col("max_peak"), sigmas)
-    stays = F.col("peak").between(F.col("min_peak"), F.col("max_peak")) & _is_plausible(F.col("peak"), sigmas)
+    is_settled = (F.col("lowest") == F.col("min_peak")) & (F.col("highest") == F.col("max_peak"))
     results = []
-    for n_passes in count():
-        figures = materialize(_figures(remaining), "figures")
-        results.append(figures.where(is_settled).withColumn("n_rounds", F.lit(n_passes)))
+    for n_rounds in count():
+        figures = materialize(_figures(remaining, sigmas), "figures")
+        results.append(figures.where(is_settled).withColumn("n_rounds", F.lit(n_rounds)))
         unsettled = figures.where(~is_settled)
         if unsettled.isEmpty():
-            return reduce(DataFrame.union, results).select(StructType.fromDDL(_RESULT).names)
-        remaining = attach(histogram, unsettled, ["exercise_type"], "inner").where(stays)
+            return reduce(DataFrame.union, results).select(_RESULT)
+        bounded = attach(histogram, unsettled, ["exercise_type"], "inner")
+        remaining = bounded.where(F.col("peak").between(F.col("lowest"), F.col("highest")))
+
 
+def _figures(histogram: DataFrame, sigmas: int) -> DataFrame:
+    """Each label's moments, and the ``lowest`` and ``highest`` peak that may stay.
 
-def _figures(histogram: DataFrame) -> DataFrame:
-    """Each label's moments. ``scatter`` is n² times the variance, exactly, or null if that would overflow."""
-    weight, exact, rough = F.col("count"), F.col("peak").cast(_EXACT), F.col("peak").cast("double")
+    The square of a 64-bit peak can outgrow Spark's decimals, so its two halves are summed apart and
+    put together in Python, for one row per label.
+    """
+    weight = F.col("count").cast("decimal(38, 0)")
+    high, low = F.shiftright("peak", 32), F.col("peak").bitwiseAND(F.lit(2**32 - 1))
     sums = histogram.groupBy("exercise_type").agg(
-        F.coalesce(F.max("n_rows"), F.sum(weight)).alias("n_rows"),
-        F.sum(weight).alias("n_kept"),
-        F.sum(exact * weight).alias("total"),
-        F.try_sum(F.try_multiply(exact * exact, weight)).alias("squares"),
-        F.sum(rough * rough * weight).alias("rough_squares"),
-        F.min("peak").alias("min_peak"),
-        F.max("peak").alias("max_peak"),
-        F.max(F.abs(rough)).alias("magnitude"),
+        F.coalesce(F.max("n_rows"), F.sum("count")),
+        F.sum("count"),
+        F.min("peak"),
+        F.max("peak"),
+        F.sum(weight * F.col("peak")),
+        *[F.sum(weight * first * second) for first, second in ((high, high), (high, low), (low, low))],
     )
-    n, total = F.col("n_kept"), F.col("total")
-    mean = total.cast("double") / n
-    scatter = F.when(n * F.col("magnitude") < 1e18, n * F.col("squares") - total * total)
-    rough_variance = F.greatest(F.col("rough_squares") / n - mean * mean, F.lit(0.0))
-    sd = F.coalesce(F.sqrt(scatter) / n, F.sqrt(rough_variance))
-    is_constant = F.col("min_peak") == F.col("max_peak")
-    derived = {"mean_peak": mean, "scatter": scatter, "sd_peak": F.when(is_constant, 0.0).otherwise(sd)}
-    return sums.withColumns(derived).drop("squares", "rough_squares", "magnitude")
+    schema = to_arrow_schema(StructType.fromDDL(_FIGURES))
+
+    def judge(label: str | None, *numbers) -> tuple:
+        n_rows, n, least, greatest, total, high_squares, products, low_squares = map(int, numbers)
+        scatter = n * ((high_squares << 64) + (products << 33) + low_squares) - total**2
+        reach = math.isqrt(sigmas**2 * scatter)
+        lowest, highest = max(-((reach - total) // n), least), min((total + reach) // n, greatest)
+        return label, n_rows, n, total / n, math.sqrt(scatter) / n, least, greatest, lowest, highest
 
+    def judge_all(batches):
+        for batch in batches:
+            judged = map(judge, *[column.to_pylist() for column in batch.columns])
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in judged], schema)
 
-def _is_plausible(value: Column, sigmas: int) -> Column:
-    """Decided in integers, since one outlier among ten equal peaks lies at exactly three deviations."""
-    distance = F.col("n_kept") * value.cast(_EXACT) - F.col("total")
-    exactly = distance * distance <= sigmas * sigmas * F.col("scatter")
-    roughly = (F.col("sd_peak") == 0) | (F.abs(value - F.col("mean_peak")) <= sigmas * F.col("sd_peak"))
-    return F.when(F.col("scatter").isNotNull(), exactly).otherwise(roughly)
+    return sums.toDF(*[f"_{place}" for place in range(len(sums.columns))]).mapInArrow(judge_all, _FIGURES)

@@ -30,7 +30,8 @@ def train_peak_model(tests: DataFrame) -> PipelineModel:
     """Fit ``peak = factor(muscle) * factor(side) * weight ** power``.
 
     On a log scale this is linear, and errors count by ratio, so strong muscles don't drown weak
-    ones. Hashing the categories bounds the model's size and gives unseen ones no effect.
+    ones. Hashing the categories bounds the model's size. An unseen one has no effect, unless it
+    happens to share its bucket, of 256, with a known feature.
     """
     examples = _with_log_weight(tests).select("muscle", "side", "log_weight", F.log("peak").alias("log_peak"))
     examples = materialize(examples, "examples")

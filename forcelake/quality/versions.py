@@ -17,7 +17,7 @@ VERSION_FIELDS = ("startTime", "exercise_type", "year", "user_id")
 def repeated_ids(measurements: DataFrame) -> DataFrame:
     """The ids with several rows, and how many distinct contents and dates those have.
 
-    Contents are compared by SHA-256 digest, so 32 bytes are shuffled in place of the force curve.
+    The ids are found first, from their column alone. Only their contents are compared, by SHA-256 digest.
     """
     content = [
         # Adding zero makes -0.0 and 0.0, which are equal, print alike.
@@ -26,8 +26,9 @@ def repeated_ids(measurements: DataFrame) -> DataFrame:
         if name not in (KEY, "received_at")
     ]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256))
+    repeated = materialize(measurements.groupBy(KEY).count().where(F.col("count") > 1).select(KEY), "repeated-ids")
     return (
-        measurements.where(F.col(KEY).isNotNull())
+        look_up(measurements, repeated, KEY, "left_semi")
         .groupBy(KEY, start_day(F.col("startTime")).alias("date"), digest.alias("digest"))
         .count()
         .groupBy(KEY)
@@ -37,7 +38,6 @@ def repeated_ids(measurements: DataFrame) -> DataFrame:
             # There are only so many days. The struct keeps the null date in the set.
             F.array_size(F.collect_set(F.struct("date"))).cast("long").alias("n_dates"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 

@@ -89,8 +89,7 @@ def test_heavy_devices_among_more_than_a_sketch_can_hold(spark):
     assert_heavy_devices(found, dict(rows(uploads.groupBy("device.serial").count())))
 
 
-@pytest.mark.parametrize("max_local_peaks", [1, 100_000])
-def test_clipping_matches_exact_arithmetic(spark, max_local_peaks):
+def test_clipping_matches_exact_arithmetic(spark):
     generator = random.Random(5)
     groups = {
         "exactly three deviations": [100] * 9 + [113],
@@ -113,4 +112,4 @@ def test_clipping_matches_exact_arithmetic(spark, max_local_peaks):
 
     records = [measurement(exercise_type=label, samples=[peak]) for label, peaks in groups.items() for peak in peaks]
     expected = [(label, *clip(peaks)) for label, peaks in groups.items()]
-    assert_same_rows(rows(clipped_peak_ranges(measurements(spark, records), 3, max_local_peaks)), expected)
+    assert_same_rows(rows(clipped_peak_ranges(measurements(spark, records), 3)), expected)
