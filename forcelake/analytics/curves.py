@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forcelake.functions import curves
 from forcelake.functions.labels import METER_ENDURANCE, REP_COUNT
-from forcelake.sinks.layout import DAY_KEYS, gathered_for_writing
+from forcelake.sinks.layout import DAY_KEYS
 from forcelake.sinks.table import PartitionedTable
 
 
@@ -76,8 +76,7 @@ def sample_rows(rows: DataFrame) -> DataFrame:
 def write_sample_rows(rows: DataFrame, table: PartitionedTable) -> None:
     """Replace ``table`` with :func:`sample_rows`. Whole curves are shuffled, not the many rows they become."""
     needed = rows.select("measurement_id", *DAY_KEYS, "sample_rate_hz", "samples")
-    with gathered_for_writing(needed, DAY_KEYS) as gathered:
-        table.overwrite(sample_rows(gathered), gather=False)
+    table.overwrite(sample_rows(table.gathered(needed)), gather=False)
 
 
 def mean_profiles(measurements: DataFrame) -> DataFrame:

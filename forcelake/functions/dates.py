@@ -30,6 +30,25 @@ def start_day(start_time: Column) -> Column:
     return parse_day(day_text(start_time))
 
 
+def recovered_day(start_time: Column) -> Column:
+    """The day that a start time names in any format that devices are known to send, else null.
+
+    Leading spaces are ignored, and full-width digits read as plain ones. Thirteen digits alone are
+    milliseconds since 1970, in UTC.
+    """
+    text = F.translate(F.ltrim(start_time), "０１２３４５６７８９", "0123456789")
+
+    def spelled(pattern: str, groups: tuple[int, int, int]) -> Column:
+        year, month, day = (F.regexp_extract(text, rf"\A{pattern}(?![0-9])", group) for group in groups)
+        return parse_day(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")))
+
+    return F.coalesce(
+        spelled(r"([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})", (1, 3, 4)),
+        spelled(r"([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})", (3, 2, 1)),
+        F.when(text.rlike(r"\A[0-9]{13}\z"), utc_day(F.timestamp_millis(text.try_cast("long")))),
+    )
+
+
 def start_year(start_time: Column) -> Column:
     return F.year(start_day(start_time))
 

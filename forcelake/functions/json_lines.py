@@ -1,19 +1,13 @@
-"""Lines of raw JSON: which files count as input, which lines hold records, and typed fields."""
+"""Lines of raw JSON: which files count as input, which lines hold records, and typed fields.
+
+Every reader and audit goes through :func:`parse_records`, so they all agree on what a record is.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    IntegralType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from forcelake.functions.binding import bind
 
@@ -21,6 +15,7 @@ from forcelake.functions.binding import bind
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _BLANKS = " \t"
+_ANY_OBJECT = StructType().add("_", StringType())
 
 
 def is_input_file(file_path: Column) -> Column:
@@ -32,16 +27,19 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(_BLANKS)) == ""
 
 
-def parse_records(line: Column, record_type: DataType) -> Column:
-    """The records of a line: one for an object, one per element for an array of objects.
+def _is_array(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_BLANKS)).startswith("[")
 
-    A blank line gives an empty array and any other line null. ``record_type`` must accept every
-    object; see :func:`tolerant_schema`.
-    """
+
+def as_array(line: Column) -> Column:
+    """The line as the text of a JSON array, also if it holds a single record or none."""
+    return F.when(_is_array(line), line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
+
+
+def _parse(line: Column, record_type: DataType, is_excused: Column) -> Column:
+    """The line's records; null if the parser complains, unless ``is_excused``, which is only then evaluated."""
     # The parser stops after a line's first value. Only a line that holds nothing else lets it reach "complete".
-    is_array = F.ltrim(line, F.lit(_BLANKS)).startswith("[")
-    as_array = F.when(is_array, line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
-    envelope = F.concat(F.lit('{"values":['), as_array, F.lit('],"complete":true}'))
+    envelope = F.concat(F.lit('{"values":['), as_array(line), F.lit('],"complete":true}'))
     envelope_type = (
         StructType()
         .add("values", ArrayType(ArrayType(record_type)))
@@ -51,37 +49,43 @@ def parse_records(line: Column, record_type: DataType) -> Column:
 
     def unwrap(parsed: Column) -> Column:
         records = F.get(parsed["values"], 0)
-        one_value = (F.array_size(parsed["values"]) == 1) & (is_array | (F.array_size(records) <= 1))
-        intact = parsed["complete"] & parsed["unreadable"].isNull() & one_value
-        return F.when(intact & F.forall(records, lambda record: record.isNotNull()), records)
+        one_value = (F.array_size(parsed["values"]) == 1) & (_is_array(line) | (F.array_size(records) <= 1))
+        intact = parsed["complete"] & one_value & F.forall(records, lambda record: record.isNotNull())
+        return F.when(parsed["unreadable"].isNull(), F.when(intact, records)).when(is_excused, records)
 
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
     return bind(F.from_json(envelope, envelope_type, options), unwrap)
 
 
 def is_malformed(line: Column) -> Column:
-    return parse_records(line, StructType().add("_", StringType())).isNull()
+    """Whether the line is neither blank, one object, nor one array of objects."""
+    return _parse(line, _ANY_OBJECT, F.lit(False)).isNull()
+
+
+def parse_records(line: Column, record_type: DataType) -> Column:
+    """The records of a line: one for an object, one per element for an array of objects.
+
+    A blank line gives an empty array and a malformed one null. A single value that doesn't fit its
+    field is null. Where lists may not fit, read them with :func:`tolerant_schema`.
+    """
+    return _parse(line, record_type, ~is_malformed(line))
+
+
+def _is_nested(data_type: DataType) -> bool:
+    return isinstance(data_type, (StructType, ArrayType))
 
 
 def tolerant_schema(schema: StructType) -> StructType:
-    """``schema`` in a form that any object fits, so that one bad field can't reject its record.
+    """``schema`` with objects and lists as text, for :func:`typed_field` to convert each one alone.
 
-    Text fields take every value already; the others are read as variants for :func:`typed_field`.
+    A misfit inside a list makes the parser lose its place, which would cost the record its later fields.
     """
-    return StructType(
-        [
-            StructField(field.name, StringType() if isinstance(field.dataType, StringType) else VariantType())
-            for field in schema
-        ]
-    )
+    return StructType([StructField(f.name, StringType() if _is_nested(f.dataType) else f.dataType) for f in schema])
 
 
 def typed_field(value: Column, data_type: DataType) -> Column:
     """A field read with :func:`tolerant_schema`, in its declared type, or null if it doesn't fit."""
-    if isinstance(data_type, StringType):
+    if not _is_nested(data_type):
         return value
-    converted = value.try_cast(data_type)
-    if isinstance(data_type, IntegralType):
-        # A cast would also take "12", 12.5 and true.
-        return F.when(F.schema_of_variant(value) == "BIGINT", converted)
-    return converted
+    opening = "{" if isinstance(data_type, StructType) else "["
+    return F.when(value.startswith(opening), F.from_json(value, data_type, STRICT_JSON))

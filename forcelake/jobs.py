@@ -16,19 +16,27 @@ from pyspark.sql import functions as F
 
 from forcelake.analytics import queries as analytics
 from forcelake.models import queries as models
-from forcelake.plans import incremental, maintenance
+from forcelake.plans import export, incremental, maintenance
 from forcelake.plans.dataset import open_dataset
+from forcelake.plans.main_job import run_main_job
+from forcelake.plans.releases import ReleasedDataset
 from forcelake.plans.validated_load import run_validated_load
 from forcelake.quality import queries as quality
 from forcelake.runs import queries as runs
 from forcelake.session import build_session
 from forcelake.sinks import catalog
+from forcelake.sinks.layout import ONE_FILE, ROW_LIMIT
 from forcelake.streaming.ingest import start_main_job
 from forcelake.streaming.sources import stream_uploads
 
 Report = Callable[[SparkSession, str], DataFrame]
 
 
+def load_split(spark: SparkSession, input_folder: str, output_folder: str, row_limit: int | str = ROW_LIMIT) -> None:
+    """Run the main job, but share each day of more than the limit's rows among several tasks and files."""
+    run_main_job(spark, input_folder, output_folder, row_limit=int(row_limit), progress=print)
+
+
 def load_validated(spark: SparkSession, input_folder: str, output_folder: str) -> None:
     """Replace the dataset as the main job does, but set bad records aside with a reason."""
     report = run_validated_load(spark, input_folder, output_folder)
@@ -62,9 +70,32 @@ def erase(spark: SparkSession, requests: str, output_folder: str) -> None:
     maintenance.erase_users(open_dataset(spark, output_folder), spark.read.parquet(requests))
 
 
-def compact(spark: SparkSession, output_folder: str) -> None:
-    """Merge the small files that appends have left in the dataset's days."""
-    print(f"compacted {len(maintenance.compact(open_dataset(spark, output_folder)))} folder(s)")
+def export_users(spark: SparkSession, records: str, requests: str, output_folder: str) -> None:
+    """Give each user in a Parquet table of requests one JSON Lines file with their rows of a Parquet table."""
+    export.export_records(spark.read.parquet(records), spark.read.parquet(requests), output_folder)
+
+
+def repair(spark: SparkSession, output_folder: str) -> None:
+    """Move the dataset's undated rows to the day that their start time names in another format."""
+    maintenance.repair_undated(open_dataset(spark, output_folder))
+
+
+def compact(spark: SparkSession, output_folder: str, row_limit: str | None = None) -> None:
+    """Merge the files that appends have left in each day into one, or into several of at most the limit's rows."""
+    folders = maintenance.compact(open_dataset(spark, output_folder), int(row_limit) if row_limit else ONE_FILE)
+    print(f"compacted {len(folders)} folder(s)")
+
+
+def release(spark: SparkSession, delivery: str, output_folder: str) -> None:
+    """Write a Parquet delivery as a new version of a released dataset, and make it live if it passes the check."""
+    action = ReleasedDataset(spark, output_folder).load(spark.read.parquet(delivery))
+    print(f"{action.outcome} {action.n_loaded} row(s); version {action.live_version} is live")
+
+
+def roll_back(spark: SparkSession, output_folder: str) -> None:
+    """Make the version of a released dataset live again that was live before the current one."""
+    action = ReleasedDataset(spark, output_folder).roll_back()
+    print(f"{action.outcome}; version {action.live_version} is live")
 
 
 def publish(spark: SparkSession, output_folder: str, table_name: str) -> None:
@@ -72,7 +103,21 @@ def publish(spark: SparkSession, output_folder: str, table_name: str) -> None:
     catalog.publish(open_dataset(spark, output_folder), table_name)
 
 
-DATASET_JOBS = (load_validated, load_new, watch, reload_days, merge, erase, compact, publish)
+DATASET_JOBS = (
+    load_split,
+    load_validated,
+    load_new,
+    watch,
+    reload_days,
+    merge,
+    export_users,
+    erase,
+    repair,
+    compact,
+    release,
+    roll_back,
+    publish,
+)
 
 REPORTS: tuple[Report, ...] = tuple(
     function
@@ -96,7 +141,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(named.__name__.replace("_", "-"), help=purpose, description=purpose)
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-            command.add_argument(name if parameter.default is parameter.empty else f"--{name}")
+            if parameter.default is parameter.empty:
+                command.add_argument(name)
+            else:
+                command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default)
     return parser
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forcelake.operators.columns import ROW_ID_BITS
 from forcelake.plans.transform import ROW_ID, transform_measurements
-from forcelake.sinks.layout import single_file_limit
+from forcelake.sinks.layout import ROW_LIMIT
 from forcelake.sinks.table import PartitionedTable
 from forcelake.storage import join_path
 
@@ -18,14 +18,9 @@ DATASET_NAME = "measurements_data"
 SOURCE_FILE = "source_file"
 
 
-def open_dataset(spark: SparkSession, output_folder: str, *, one_file_per_day: bool = False) -> PartitionedTable:
-    """The dataset in ``output_folder``.
-
-    Writes share a day among tasks once it exceeds Spark's advisory partition size. With
-    ``one_file_per_day`` they wait until ``spark.forcelake.singleFileLimit``, 2 GiB by default.
-    """
-    split_above = single_file_limit(spark) if one_file_per_day else None
-    return PartitionedTable(spark, join_path(output_folder, DATASET_NAME), split_above=split_above)
+def open_dataset(spark: SparkSession, output_folder: str, row_limit: int | None = ROW_LIMIT) -> PartitionedTable:
+    """The dataset in ``output_folder``, to be written with at most ``row_limit`` rows a file, or ``ONE_FILE`` a day."""
+    return PartitionedTable(spark, join_path(output_folder, DATASET_NAME), row_limit=row_limit)
 
 
 def transform_for(tables: Sequence[PartitionedTable], records: DataFrame, *, keep_key: bool = False) -> DataFrame:

@@ -92,3 +92,52 @@ DATE_RANGE_SQL = f"""
 SELECT year, date, start_time, exercise_type, user_id
 FROM {processed()} WHERE date BETWEEN DATE '2019-12-15' AND DATE '2020-01-15' AND exercise_type = 'METER'
 """
+
+REPAIRED_ROWS_PER_DAY_SQL = rf"""
+WITH texts AS (
+    SELECT date, translate(ltrim(start_time, ' '), '０１２３４５６７８９', '0123456789') AS text FROM {processed()}),
+parts AS (
+    SELECT *, regexp_extract(text, '^(\d{{4}}-\d\d?-\d\d?|\d{{4}}/\d\d?/\d\d?)(\D|$)', 1) AS year_first,
+           regexp_extract(text, '^(\d\d?\.\d\d?\.\d{{4}})(\D|$)', 1) AS day_first
+    FROM texts),
+repaired AS (
+    SELECT date, coalesce(
+        date,
+        CASE WHEN year_first NOT LIKE '0000%' THEN try_strptime(replace(year_first, '/', '-'), '%Y-%m-%d') END,
+        CASE WHEN day_first NOT LIKE '%0000' THEN try_strptime(day_first, '%d.%m.%Y') END,
+        CASE WHEN regexp_full_match(text, '\d{{13}}') THEN epoch_ms(TRY_CAST(text AS BIGINT)) END)::DATE AS new_date
+    FROM parts)
+SELECT date, count(*) FILTER (is_before) AS n_before, count(*) FILTER (NOT is_before) AS n_after
+FROM (SELECT date, true AS is_before FROM repaired UNION ALL SELECT new_date, false FROM repaired) GROUP BY date
+"""
+
+RELEASE_ACTIONS_SQL = f"""
+WITH RECURSIVE loaded AS (
+    SELECT unnest([1, 3]) AS version, date FROM {processed()}
+    UNION ALL SELECT unnest([2, 3]), date FROM {processed('measurement_resends')}),
+versions AS (SELECT version, count(*) AS n_rows, count(DISTINCT date) AS n_days FROM loaded GROUP BY version),
+actions(action_no, outcome, n_loaded, history) AS (
+    SELECT 0, '', NULL::BIGINT, []::INT[]
+    UNION ALL
+    SELECT action_no + 1,
+           CASE WHEN action_no = 3 THEN if(len(history) > 1, 'rolled_back', 'refused')
+                WHEN 2 * new.n_rows >= coalesce(live.n_rows, 0) THEN 'published' ELSE 'rejected' END AS result,
+           if(action_no = 3, NULL, coalesce(new.n_rows, 0)),
+           CASE result WHEN 'published' THEN list_append(history, action_no + 1)
+                       WHEN 'rolled_back' THEN history[:-2] ELSE history END
+    FROM actions LEFT JOIN versions new ON new.version = action_no + 1
+                 LEFT JOIN versions live ON live.version = history[-1]
+    WHERE action_no < 4)
+SELECT action_no, outcome, n_loaded, version AS live_version,
+       coalesce(n_rows, 0) AS n_rows, coalesce(n_days, 0) AS n_days
+FROM actions LEFT JOIN versions ON version = history[-1] WHERE action_no > 0
+"""
+
+EXPORTED_RECORDS_SQL = """
+SELECT user_id, least(count(is_record), 1) AS n_files, count(is_record) AS n_records,
+       count(DISTINCT measurement_id) AS n_ids, CAST(coalesce(sum(len(samples)), 0) AS BIGINT) AS n_samples,
+       max(received_at) AS last_received_at
+FROM (SELECT DISTINCT user_id FROM erasure_requests WHERE user_id IS NOT NULL)
+LEFT JOIN (SELECT *, true AS is_record FROM (FROM measurements UNION ALL FROM measurement_resends)) USING (user_id)
+GROUP BY user_id
+"""

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forcelake import storage
 from forcelake.plans.dataset import SOURCE_FILE, transform_for
-from forcelake.plans.transform import transform_measurements
-from forcelake.schemas import UPLOAD_SCHEMA, common_schema, conform
+from forcelake.plans.transform import KEY, transform_measurements
+from forcelake.schemas import UPLOAD_SCHEMA, with_declared_types
 from forcelake.sinks.table import PartitionedTable
 from forcelake.sources.json_folder import list_input_files, read_inferred
 
+FILES_PER_STEP = 20_000
+
 _LEDGER = "_ledger/files"
+_LEDGER_SCHEMA = "file_path string, run_no int, step_no int"
 
 
 def append_delivery(dataset: PartitionedTable, records: DataFrame, load_id: str, *, keep_key: bool = False) -> None:
@@ -35,25 +40,29 @@ def append_uploads(
 ) -> None:
     """Append the JSON files of a folder, or some of them. The dataset's schema grows with theirs.
 
-    Known fields get at least their declared type. So early weights, which happen to be whole
-    numbers, are stored as fractions from the start and never need rewriting.
+    Known fields keep their declared type, so neither early weights, which happen to be whole numbers,
+    nor a stray ``"heavy"`` ever make the dataset be rewritten. Values that don't fit go to ``_misfits``.
     """
-    spark = dataset.spark
-    records = read_inferred(spark, input_folder, files=files, file_column=SOURCE_FILE)
-    schema = common_schema(UPLOAD_SCHEMA, lambda: storage.local_frame(spark, [], UPLOAD_SCHEMA), records)
-    append_delivery(dataset, conform(records, schema), load_id)
+    records = read_inferred(dataset.spark, input_folder, files=files, file_column=SOURCE_FILE)
+    declared = StructType([field for field in UPLOAD_SCHEMA if field.name != KEY])
+    typed = with_declared_types(records.drop(KEY), declared).withColumn(KEY, F.lit(None))
+    append_delivery(dataset, typed, load_id)
 
 
-def load_new_files(dataset: PartitionedTable, input_folder: str) -> int:
+def load_new_files(dataset: PartitionedTable, input_folder: str, files_per_step: int = FILES_PER_STEP) -> int:
     """Append the input files that no earlier run has loaded, and return how many there were.
 
-    A run first lists its files in a ledger inside the dataset. They count as loaded only once its
-    append is complete; the run after a stopped one takes over its number and its files.
+    They are loaded in steps of about ``files_per_step``, since Spark's readers take file names from one
+    place. A step first lists its files in a ledger inside the dataset, and they count as loaded once
+    its append is complete. The run after a stopped one takes over its number and its remaining files.
     """
     spark = dataset.spark
     dataset.recover()
     declare_columns(dataset)
-    run_no = _last_finished_run(dataset) + 1
+    loaded = loaded_files(dataset)
+    run_no = loaded.agg(F.max("run_no")).first()[0] or 1
+    while dataset.has_load(f"run-{run_no}"):
+        run_no += 1
     try:
         present = list_input_files(spark, input_folder).select("file_path")
     except AnalysisException as error:
@@ -61,32 +70,37 @@ def load_new_files(dataset: PartitionedTable, input_folder: str) -> int:
             raise
         present = storage.local_frame(spark, [], "file_path string")
 
-    entry = storage.join_path(dataset.path, _LEDGER, f"run_no={run_no}")
-    present.join(loaded_files(dataset), "file_path", "left_anti").write.mode("overwrite").parquet(entry)
-    # Spark's file readers hold the names of their files in one place as well.
-    files = [row.file_path for row in spark.read.schema(present.schema).parquet(storage.escape_glob(entry)).collect()]
-    if files:
-        append_uploads(dataset, input_folder, _load_id(run_no), files)
-    else:
-        dataset.mark_loaded(_load_id(run_no))
-    return len(files)
+    new = storage.materialize(present.join(loaded, "file_path", "left_anti"), "new-files")
+    n_files = new.count()
+    n_steps = math.ceil(n_files / files_per_step)
+    for step in range(n_steps):
+        share = new.where(F.pmod(F.xxhash64("file_path"), F.lit(n_steps)) == step)
+        if files := [row.file_path for row in share.collect()]:
+            step_no = _last_finished_step(dataset) + 1
+            entry = storage.join_path(dataset.path, _LEDGER, f"step_no={step_no}")
+            share.withColumn("run_no", F.lit(run_no)).write.mode("overwrite").parquet(entry)
+            append_uploads(dataset, input_folder, _load_id(step_no), files)
+    dataset.mark_loaded(f"run-{run_no}")
+    return n_files
 
 
 def loaded_files(dataset: PartitionedTable) -> DataFrame:
     """``file_path`` and ``run_no`` of every file that :func:`load_new_files` has loaded."""
-    schema = "file_path string, run_no int"
-    last = _last_finished_run(dataset)
+    last = _last_finished_step(dataset)
     if not last:
-        return storage.local_frame(dataset.spark, [], schema)
-    ledger = dataset.spark.read.schema(schema).parquet(storage.join_path(storage.escape_glob(dataset.path), _LEDGER))
-    return ledger.where(F.col("run_no") <= last)
+        return storage.local_frame(dataset.spark, [], _LEDGER_SCHEMA).drop("step_no")
+    folder = storage.join_path(storage.escape_glob(dataset.path), _LEDGER)
+    return dataset.spark.read.schema(_LEDGER_SCHEMA).parquet(folder).where(F.col("step_no") <= last).drop("step_no")
 
 
-def _load_id(run_no: int) -> str:
-    return f"files-{run_no}"
+def _load_id(step_no: int) -> str:
+    return f"files-{step_no}"
 
 
-def _last_finished_run(dataset: PartitionedTable) -> int:
-    pattern = storage.join_path(storage.escape_glob(dataset.path), _LEDGER, "run_no=*")
-    last = max((int(entry.rpartition("=")[2]) for entry in storage.glob_paths(dataset.spark, pattern)), default=0)
+def _last_finished_step(dataset: PartitionedTable) -> int:
+    pattern = storage.join_path(storage.escape_glob(dataset.path), _LEDGER, "*=*")
+    entries = [entry.rpartition("/")[2].split("=") for entry in storage.glob_paths(dataset.spark, pattern)]
+    if any(key != "step_no" for key, _ in entries):
+        raise RuntimeError(f"The ledger in {dataset.path} is of an older format; load into a new dataset.")
+    last = max((int(number) for _, number in entries), default=0)
     return last if not last or dataset.has_load(_load_id(last)) else last - 1

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from forcelake.plans.dataset import open_dataset
 from forcelake.plans.transform import transform_measurements
 from forcelake.session import build_session
+from forcelake.sinks.layout import ONE_FILE
 from forcelake.sinks.table import PartitionedTable
 from forcelake.sources.json_folder import read_declared, read_inferred
 
@@ -31,6 +32,7 @@ def run_main_job(
     output_folder: str,
     *,
     schema: StructType | None = None,
+    row_limit: int | None = ONE_FILE,
     transform: Callable[[DataFrame], DataFrame] = transform_measurements,
     progress: Callable[[str], None] = lambda line: None,
 ) -> PartitionedTable:
@@ -40,11 +42,14 @@ def run_main_job(
     ``schema``, such as ``UPLOAD_SCHEMA``, saves that pass over the input and leaves other fields out.
     The job has one shuffle. It replaces the dataset as a whole, so after a failure it can simply be
     run again. ``transform`` is the place for other cutoffs or a row function.
+
+    Each day is written by one task into one file. Where a day is too much for that, pass a
+    ``row_limit``; larger days are then shared among tasks, at the cost of a pass that counts them.
     """
     progress(f"{READING} input from {input_folder}")
     records = read_inferred(spark, input_folder) if schema is None else read_declared(spark, input_folder, schema)
     rows = transform(records)
-    dataset = open_dataset(spark, output_folder, one_file_per_day=True)
+    dataset = open_dataset(spark, output_folder, row_limit)
     progress(f"{WRITING} files")
     dataset.overwrite(rows)
     progress(f"{FINISHED}, output at {output_folder}")

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forcelake.functions.dates import recovered_day
 from forcelake.operators.columns import require_columns
 from forcelake.operators.joins import can_broadcast, look_up
 from forcelake.operators.latest import latest_versions
 from forcelake.plans.dataset import transform_for
 from forcelake.plans.transform import KEY
 from forcelake.schemas import columns_of
-from forcelake.sinks.layout import single_file_limit
-from forcelake.sinks.table import PartitionedTable
+from forcelake.sinks.layout import ONE_FILE
+from forcelake.sinks.table import NULL_PARTITION, PartitionedTable
 from forcelake.storage import materialize
 
 SOURCE = "source"
-SMALL_FILE_BYTES = 128 * 1024 * 1024
 
 # What decides between two versions of a measurement that arrived at the same instant, in order.
 _TIE_BREAKERS = ("start_time", "exercise_type", "user_id")
@@ -36,6 +38,7 @@ def merge_delivery(dataset: PartitionedTable, records: DataFrame, source: str) -
 
     The version received last wins, and at the same instant this delivery beats other sources.
     A version that moves to another day leaves its old folder. Records without an id are left out.
+    The versions are compared on a few columns; of the whole rows, only the winners are shuffled.
     """
     newest = latest_versions(_delivery_rows(dataset, records, source), KEY, ["received_at", *_TIE_BREAKERS])
     if dataset.schema() is None:
@@ -47,6 +50,7 @@ def merge_delivery(dataset: PartitionedTable, records: DataFrame, source: str) -
     def rank(is_this_source: Column) -> Column:
         return F.struct("received_at", is_this_source.alias("is_this_source"), *_TIE_BREAKERS)
 
+    offered = incoming.select(KEY, rank(F.lit(True)).alias("_rank"), dataset.folder().alias("_new_folder"))
     rivals = (
         dataset.read()
         .join(incoming.select(KEY), KEY, "left_semi")
@@ -56,19 +60,57 @@ def merge_delivery(dataset: PartitionedTable, records: DataFrame, source: str) -
             F.collect_set(dataset.folder()).alias("_old_folders"),
         )
     )
-    wins = F.col("_held_rank").isNull() | (rank(F.lit(True)) > F.col("_held_rank"))
-    winners = materialize(incoming.join(rivals, KEY, "left").where(wins).drop("_held_rank"), "winners")
+    wins = F.col("_held_rank").isNull() | (F.col("_rank") > F.col("_held_rank"))
+    winners = offered.join(rivals, KEY, "left").where(wins).select(KEY, "_new_folder", "_old_folders")
+    winners = materialize(winners, "winners")
+
+    losers = winners.select(KEY, F.explode("_old_folders").alias("folder"))
+    places = losers.select("folder", F.lit(1).alias("n")).union(winners.select("_new_folder", F.lit(0)))
+    n_losers = dict(sorted(places.groupBy("folder").sum("n").collect()))
+    kept = (rows.select(columns_of(incoming)) for rows in rows_without(dataset, losers, n_losers))
+    arriving = incoming.join(winners.select(KEY), KEY, "left_semi").select(columns_of(incoming))
+    dataset.rewrite(dataset.gathered(arriving), list(n_losers), gather=False, more_rows=kept)
+
+
+def rows_without(dataset: PartitionedTable, losers: DataFrame, n_losers: dict[str, int]) -> Iterator[DataFrame]:
+    """The rows of the folders in ``n_losers``, but for the ids that ``losers`` names with their ``folder``.
 
-    touched = F.array_append(F.coalesce("_old_folders", F.array()), dataset.folder())
-    folders = sorted(row[0] for row in winners.select(F.explode(touched)).distinct().collect())
-    kept = dataset.read(folders).join(winners.select(KEY), KEY, "left_anti").select(columns_of(incoming))
-    dataset.rewrite(kept.unionByName(winners.drop("_old_folders")), folders)
+    The folders are taken in steps whose ids can be broadcast, so no row is shuffled however large the
+    delivery is. Only a folder that has too many by itself falls back to a join on the id.
+    """
+    steps: list[list[str]] = []
+    n_in_step = 0
+    for folder, n_ids in n_losers.items():
+        if not steps or not can_broadcast(dataset.spark, n_in_step + n_ids):
+            steps.append([])
+            n_in_step = 0
+        steps[-1].append(folder)
+        n_in_step += n_ids
+    for folders in steps:
+        ids = losers.where(F.col("folder").between(folders[0], folders[-1])).select(KEY)
+        yield look_up(dataset.read(folders), ids, KEY, "left_anti", sum(map(n_losers.get, folders)))
+
+
+def repair_undated(dataset: PartitionedTable) -> None:
+    """Move the rows without a date to the day that their start time names in another format, if it does.
+
+    Only their ``date`` and ``year`` change, and only the folders that gain or lose a row are rewritten.
+    """
+    dataset.recover()
+    undated_folder = "/".join(f"{key}={NULL_PARTITION}" for key in dataset.partition_by)
+    day = recovered_day(F.col("start_time"))
+    repaired = dataset.read([undated_folder]).withColumn("date", day).withColumn("year", F.year("date"))
+    gaining = dataset.folders_of(repaired.where(F.col("date").isNotNull()))
+    if gaining:
+        held = dataset.read(gaining)
+        dataset.rewrite(dataset.gathered(repaired), [undated_folder, *gaining], gather=False, more_rows=[held])
 
 
 def erase_users(dataset: PartitionedTable, requests: DataFrame) -> None:
     """Remove every row whose ``user_id`` occurs in ``requests``. The other rows stay exactly as they are.
 
-    As long as the users are few enough to be broadcast, no row of the dataset is shuffled.
+    As long as the users are few enough to be broadcast, no row of the dataset is shuffled. If a killed
+    writer has left a working folder, which may hold erased rows, the erasure is done and then fails.
     """
     dataset.recover()
     held = dataset.read()
@@ -81,17 +123,26 @@ def erase_users(dataset: PartitionedTable, requests: DataFrame) -> None:
         dataset.rewrite(remaining.select(columns_of(held)), folders, gather=not can_broadcast(dataset.spark, n_users))
     else:
         dataset.clear_saved_rows()
+    if abandoned := dataset.abandoned_folders():
+        raise RuntimeError(
+            f"The erasure is incomplete: killed writers have left rows in {', '.join(abandoned)}. "
+            "Make sure that no writer is running, remove those folders, and erase again."
+        )
 
 
-def compact(table: PartitionedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
-    """Merge the files of each folder that has several, small on average, and return those folders.
+def compact(table: PartitionedTable, row_limit: int | None = ONE_FILE) -> list[str]:
+    """Give each folder one file, whatever its size, and return the folders that had more.
 
-    A folder ends up with one file, or with several large ones above ``spark.forcelake.singleFileLimit``.
+    With a ``row_limit``, a larger folder is shared among tasks instead, and is left alone unless it
+    has more files than such a write can give it.
     """
-    table = PartitionedTable(table.spark, table.path, table.partition_by, single_file_limit(table.spark))
+    table = PartitionedTable(table.spark, table.path, table.partition_by, row_limit)
     table.recover()
-    sizes = table.files().groupBy("folder").agg(F.count("*").alias("n_files"), F.avg("n_bytes").alias("mean_bytes"))
-    fragmented = sizes.where((F.col("n_files") > 1) & (F.col("mean_bytes") < small_file_bytes))
+    fragmented = table.files().groupBy("folder").agg(F.count("*").alias("n_files")).where(F.col("n_files") > 1)
+    if row_limit is not ONE_FILE:
+        sizes = table.read().groupBy(table.folder().alias("folder")).count()
+        fewest = F.ceil(F.col("count") / row_limit)
+        fragmented = fragmented.join(sizes, "folder").where(F.col("n_files") >= 2 * fewest)
     folders = sorted(row.folder for row in fragmented.select("folder").collect())
     table.rewrite(table.read(folders), folders)
     return folders

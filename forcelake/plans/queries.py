@@ -12,17 +12,18 @@ from forcelake.functions.dates import utc_day
 from forcelake.functions.json_lines import is_input_file
 from forcelake.functions.labels import METER
 from forcelake.operators.joins import attach
-from forcelake.plans import incremental, maintenance
+from forcelake.plans import export, incremental, maintenance
 from forcelake.plans.dataset import SOURCE_FILE, open_dataset, read_days
 from forcelake.plans.main_job import run_main_job
+from forcelake.plans.releases import Action, ReleasedDataset
 from forcelake.plans.transform import transform_measurements
 from forcelake.plans.validated_load import run_validated_load
 from forcelake.schemas import conform
 from forcelake.sinks.table import LOAD_COLUMN, PartitionedTable
-from forcelake.sources.archive import archived_path, unpack_uploads
+from forcelake.sources.archive import unpack_uploads
 from forcelake.sources.queries import restore_uploads
 from forcelake.sources.tables import read_measurements, read_resends, read_table
-from forcelake.storage import join_path, materialize, scratch_folder
+from forcelake.storage import join_path, local_frame, materialize, scratch_folder
 
 _LEADING_COLUMNS = ("exercise_id", "start_time", "date", "year", "exercise_type", "user_id")
 
@@ -79,9 +80,7 @@ def etl_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the items of each uploaded file."""
-    report = run_validated_load(spark, restore_uploads(spark, data_dir), scratch_folder(spark, "validated"))
-    file_path = archived_path(F.col("file_path")).alias("file_path")
-    return report.groupBy(file_path, "outcome").agg(F.sum("n_items").alias("n_items"))
+    return run_validated_load(spark, restore_uploads(spark, data_dir), scratch_folder(spark, "validated"))
 
 
 def load_new_files_only(spark: SparkSession, data_dir: str, first_run_at: str = "2020-01-01 00:00:00Z") -> DataFrame:
@@ -97,12 +96,8 @@ def load_new_files_only(spark: SparkSession, data_dir: str, first_run_at: str =
     incremental.load_new_files(dataset, folder)
 
     counts = dataset.read().groupBy(F.col(SOURCE_FILE).alias("file_path")).count()
-    return (
-        incremental.loaded_files(dataset)
-        .join(counts, "file_path", "left")
-        .groupBy(archived_path(F.col("file_path")).alias("file_path"), "run_no")
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"))
-    )
+    files = incremental.loaded_files(dataset).join(counts, "file_path", "left")
+    return files.select("file_path", "run_no", F.zeroifnull("count").alias("n_rows"))
 
 
 def append_with_schema_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +161,47 @@ def erase_users_from_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_undated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows before and after the undated ones are moved to the day that their start time names."""
+    dataset = _written_dataset(spark, data_dir, "repaired")
+    before = materialize(dataset.read().groupBy("date").agg(F.count("*").alias("n_before")), "before")
+    maintenance.repair_undated(dataset)
+    both = before.unionByName(dataset.read().groupBy("date").agg(F.count("*").alias("n_after")), True)
+    return both.groupBy("date").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("n_before", "n_after")])
+
+
+def etl_publish_and_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first delivery, the second alone and both, then roll back, and describe what is live after each."""
+    dataset = ReleasedDataset(spark, scratch_folder(spark, "released"))
+    first, second = read_measurements(spark, data_dir), read_resends(spark, data_dir)
+
+    def described(action: Action) -> tuple:
+        sizes = dataset.read().agg(F.count("*"), F.count_distinct("date")).first() if action.history else (0, 0)
+        return action.number, action.outcome, action.n_loaded, action.live_version, *sizes
+
+    loads = [described(dataset.load(records)) for records in (first, second, first.unionByName(second))]
+    columns = "action_no int, outcome string, n_loaded long, live_version int, n_rows long, n_days long"
+    return local_frame(spark, [*loads, described(dataset.roll_back())], columns)
+
+
+def export_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export both deliveries' records of the users who asked to be erased, and measure each user's file."""
+    records = read_measurements(spark, data_dir).unionByName(read_resends(spark, data_dir))
+    requests, folder = read_table(spark, data_dir, "erasure_requests"), scratch_folder(spark, "export")
+    export.export_records(records, requests, folder)
+    counts = {
+        "n_files": F.count_distinct("file"),
+        "n_records": F.count("*"),
+        "n_ids": F.count_distinct("record.measurement_id"),
+        "n_samples": F.sum(F.array_size("record.samples")),
+    }
+    files = export.read_export(spark, folder, records.schema).groupBy(F.col("user").alias("user_id")).agg(
+        *[count.alias(name) for name, count in counts.items()], F.max("record.received_at").alias("last_received_at")
+    )
+    users = export.requesting_users(requests).join(files, "user_id", "left")
+    return users.select("user_id", *[F.zeroifnull(name).alias(name) for name in counts], "last_received_at")
+
+
 def read_date_range(
     spark: SparkSession,
     data_dir: str,

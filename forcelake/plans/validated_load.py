@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +14,7 @@ from forcelake.schemas import UPLOAD_SCHEMA
 from forcelake.session import sql_settings
 from forcelake.sinks.layout import WRITE_SETTINGS
 from forcelake.sources.json_folder import read_lines
-from forcelake.storage import escape_glob, join_path
+from forcelake.storage import escape_glob, join_path, materialize
 
 QUARANTINE_NAME = "quarantine"
 REPORT_NAME = "load_report"
@@ -59,19 +58,17 @@ def run_validated_load(
 ) -> DataFrame:
     """Replace the dataset, the quarantine and the load report in ``output_folder``, and return the report.
 
-    The report counts the items of each file by outcome. The JSON is parsed once for all three.
+    The report counts the items of each file by outcome. The JSON is parsed once, into shared
+    scratch space, from which each of the three reads only the columns that it needs.
     """
     with sql_settings(spark, WRITE_SETTINGS):
-        items = classify_items(read_lines(spark, input_folder), schema, min_year).persist(StorageLevel.DISK_ONLY)
-    try:
-        loaded = items.where(F.col("outcome") == LOADED).select(*schema.names, F.col("file_path").alias(SOURCE_FILE))
-        open_dataset(spark, output_folder).overwrite(transform_measurements(loaded, min_year=min_year))
+        items = materialize(classify_items(read_lines(spark, input_folder), schema, min_year), "items")
+    loaded = items.where(F.col("outcome") == LOADED).select(*schema.names, F.col("file_path").alias(SOURCE_FILE))
+    open_dataset(spark, output_folder).overwrite(transform_measurements(loaded, min_year=min_year))
 
-        rejected = items.where(F.col("line").isNotNull()).select("file_path", "line", "outcome")
-        rejected.hint("rebalance").write.mode("overwrite").parquet(join_path(output_folder, QUARANTINE_NAME))
+    rejected = items.where(F.col("line").isNotNull()).select("file_path", "line", "outcome")
+    rejected.hint("rebalance").write.mode("overwrite").parquet(join_path(output_folder, QUARANTINE_NAME))
 
-        report = items.groupBy("file_path", "outcome").agg(F.count("*").alias("n_items"))
-        report.write.mode("overwrite").parquet(join_path(output_folder, REPORT_NAME))
-    finally:
-        items.unpersist()
+    report = items.groupBy("file_path", "outcome").agg(F.count("*").alias("n_items"))
+    report.write.mode("overwrite").parquet(join_path(output_folder, REPORT_NAME))
     return spark.read.schema(report.schema).parquet(join_path(escape_glob(output_folder), REPORT_NAME))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +18,14 @@ from pyspark.sql.types import (
     LongType,
     NumericType,
     StringType,
+    StructField,
     StructType,
 )
 
+MISFITS = "_misfits"
+
 _NESTED = (StructType, ArrayType)
+_JSON_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 _CALIBRATION = StructType().add("zero", LongType()).add("gain", DoubleType())
 _DEVICE = (
@@ -173,6 +179,58 @@ def _conform_value(value: Column, source: DataType | None, target: DataType) ->
         return F.transform(value, lambda element: _conform_value(element, source.elementType, target.elementType))
     if isinstance(source, _NESTED) and isinstance(target, StringType):
         return F.to_json(value)
+    if isinstance(source, StringType) and isinstance(target, _NESTED):
+        return F.when(value.startswith("{" if isinstance(target, StructType) else "["), F.from_json(value, target))
     if source is None or isinstance(source, _NESTED) or isinstance(target, _NESTED):
         return F.lit(None).cast(target)
+    if isinstance(source, StringType) and isinstance(target, NumericType):
+        # A cast would also take "NaN" and padding.
+        return F.when(value.rlike(_JSON_NUMBER), value.try_cast(target))
+    if isinstance(source, NumericType) and isinstance(target, IntegralType):
+        return F.when(value.try_cast(target) == value, value.try_cast(target))
+    if StringType() not in (source, target) and BooleanType() in (source, target):
+        return F.lit(None).cast(target)
     return value.try_cast(target)
+
+
+def with_declared_types(frame: DataFrame, declared: StructType) -> DataFrame:
+    """Give the fields of ``declared`` their declared types, and let all others come along as they are.
+
+    A value that doesn't fit becomes null. So that it isn't lost, its whole field is kept as it came
+    in the column ``_misfits``, a JSON object that is null for sound rows.
+    """
+    frame = frame.drop(MISFITS)
+    target = _extended(declared, frame.schema)
+    doubtful = {
+        field.name: _may_lose(F.col(quoted(field.name)), field.dataType, field_type(target, field.name))
+        for field in frame.schema
+    }
+    originals = [F.when(flag, F.col(quoted(name))).alias(name) for name, flag in doubtful.items() if flag is not None]
+    misfits = F.nullif(F.to_json(F.struct(*originals)), F.lit("{}")) if originals else F.lit(None).cast("string")
+    return frame.select(*_conform_fields(lambda name: F.col(quoted(name)), frame.schema, target), misfits.alias(MISFITS))
+
+
+def _extended(declared: DataType, found: DataType | None) -> DataType:
+    if isinstance(declared, StructType) and isinstance(found, StructType):
+        known = [StructField(f.name, _extended(f.dataType, field_type(found, f.name))) for f in declared]
+        return StructType([*known, *[field for field in found if field_type(declared, field.name) is None]])
+    if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
+        return ArrayType(_extended(declared.elementType, found.elementType))
+    return declared
+
+
+def _may_lose(value: Column, source: DataType, target: DataType) -> Column | None:
+    """Whether converting this value may lose part of it; ``None`` where no value of its type can."""
+    if isinstance(source, StructType) and isinstance(target, StructType):
+        flags = [_may_lose(value[f.name], f.dataType, field_type(target, f.name)) for f in source]
+        flags = [flag for flag in flags if flag is not None]
+        return reduce(or_, flags) if flags else None
+    if isinstance(source, ArrayType) and isinstance(target, ArrayType):
+        if _may_lose(value[0], source.elementType, target.elementType) is None:
+            return None
+        return F.exists(value, lambda element: _may_lose(element, source.elementType, target.elementType))
+    if source == target or isinstance(target, StringType):
+        return None
+    if isinstance(target, _NESTED):
+        return value.isNotNull()
+    return value.isNotNull() & _conform_value(value, source, target).isNull()

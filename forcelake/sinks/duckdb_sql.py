@@ -1,9 +1,11 @@
-"""What the writers leave behind, in DuckDB's SQL. No day is assumed large enough to be split."""
+"""What the writers leave behind, in DuckDB's SQL."""
 
 from forcelake.functions.duckdb_sql import dated, processed
+from forcelake.sinks.layout import ROW_LIMIT
 
 TASKS_PER_DAY_SQL = f"""
-SELECT CAST(year(date) AS INT) AS year, date, count(*) AS n_rows, CAST(1 AS BIGINT) AS n_tasks
+SELECT CAST(year(date) AS INT) AS year, date, count(*) AS n_rows,
+       CAST(ceil(count(*) / {ROW_LIMIT}) AS BIGINT) AS n_tasks
 FROM {dated()} GROUP BY date
 """
 

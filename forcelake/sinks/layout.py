@@ -1,29 +1,32 @@
-"""Deciding which rows share a task, and so a file."""
+"""Deciding which rows share a task, and so a file. The caller picks one of two layouts through a row limit.
+
+``ONE_FILE``
+    Every partition is written by one task into exactly one file, however large it is.
+a number of rows
+    A partition within the limit gets one file. A larger one is shared among tasks, and gets less than twice the
+    fewest files that could hold it. This costs a pass that counts the rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from forcelake.operators.joins import attach
-from forcelake.session import sql_settings
-from forcelake.storage import materialize
+from forcelake.schemas import columns_of
+from forcelake.storage import local_frame
 
 DAY_KEYS = ("year", "date")
 
-SINGLE_FILE_SETTING = "spark.forcelake.singleFileLimit"
-NEVER_SPLIT = "1024p"
-
-# Enough that a large day seldom shares a shuffle partition with others. With more than 2,000, Spark
-# records only the average size of a task's blocks and would overlook a large day.
-_SHUFFLE_PARTITIONS = 2000
+ONE_FILE = None
+# Files of a few hundred megabytes, at the usual size of a measurement.
+ROW_LIMIT = 2_000_000
 
 WRITE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # A write costs per file, so even few bytes are worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # At the default, many small files look so costly that all large ones are packed into one task.
@@ -31,38 +34,31 @@ WRITE_SETTINGS = {
 }
 
 
-def single_file_limit(spark: SparkSession) -> str:
-    """The shuffled size up to which a job that aims at one file per day keeps to it."""
-    return spark.conf.get(SINGLE_FILE_SETTING, "2g")
-
-
-def gather_by_keys(rows: DataFrame, keys: Sequence[str], partitions: int = _SHUFFLE_PARTITIONS) -> DataFrame:
-    """Shuffle the rows of each key into one task, or into several if there are too many for one.
-
-    Adaptive execution merges and splits the ``partitions`` by their measured sizes, so this needs no counting pass.
-    """
-    return rows.hint("rebalance", partitions, *keys)
-
-
-@contextmanager
-def gathered_for_writing(rows: DataFrame, keys: Sequence[str], split_above: str | None = None) -> Iterator[DataFrame]:
-    """:func:`gather_by_keys`, with the settings that a write inside the block needs.
-
-    ``split_above`` is a size such as ``"2g"``; the default is the session's advisory partition size.
-    """
-    settings = dict(WRITE_SETTINGS)
-    if split_above:
-        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = split_above
-    with sql_settings(rows.sparkSession, settings):
-        yield gather_by_keys(rows, keys)
-
-
-def with_piece_numbers(rows: DataFrame, keys: Sequence[str], row_limit: int, row_id: str) -> DataFrame:
-    """Add ``_piece``, which deals a key with n rows out to ``ceil(n / row_limit)`` pieces.
+def gather_by_keys(rows: DataFrame, keys: Sequence[str], row_limit: int | None) -> DataFrame:
+    """Shuffle the rows of each key into one task, or those of a key with n rows into ``ceil(n / row_limit)`` tasks.
 
-    Hashing the unique ``row_id`` spreads copies of a row too, and repeats itself if a task is retried.
+    Under a limit, the tasks are planned from one count per key, so no setting of the session can merge or split them.
+    That plan has a row per folder, like the listing that Spark holds for any partitioned table.
     """
-    large = rows.groupBy(*keys).count().where(F.col("count") > row_limit)
-    pieces = large.select(*keys, F.ceil(F.col("count") / row_limit).alias("_n_pieces"))
-    piece = F.pmod(F.xxhash64(row_id), F.coalesce("_n_pieces", F.lit(1)))
-    return attach(rows, materialize(pieces, "pieces"), keys).withColumn("_piece", piece).drop("_n_pieces")
+    if row_limit is ONE_FILE:
+        return rows.repartition(*keys)
+    spark = rows.sparkSession
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+    sizes = sorted(counted.collect(), key=lambda size: -size["_n_rows"])
+    small_rows = sum(size["_n_rows"] for size in sizes if size["_n_rows"] <= row_limit)
+    shared_tasks = max(min(spark.sparkContext.defaultParallelism, len(sizes)), math.ceil(small_rows / row_limit), 1)
+
+    plan, n_tasks = [], shared_tasks
+    for place, (*key, n_rows) in enumerate(sizes):
+        if n_rows <= row_limit:
+            plan.append((*key, place % shared_tasks, 1))
+        else:
+            plan.append((*key, n_tasks, math.ceil(n_rows / row_limit)))
+            n_tasks += plan[-1][-1]
+    schema = StructType(counted.schema.fields[:-1]).add("_first_task", IntegerType()).add("_n_tasks", IntegerType())
+    planned = attach(rows, F.broadcast(local_frame(spark, plan, schema)), keys)
+    # The input partition spreads equal rows too, and is the same again when a lost task is repeated.
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *columns_of(rows)), F.col("_n_tasks"))
+    task = F.coalesce("_first_task", F.lit(0)) + F.when(F.col("_n_tasks") > 1, piece).otherwise(0)
+    dealt = planned.select(*columns_of(rows), task.cast("int").alias("_task"))
+    return dealt.repartitionById(n_tasks, "_task").drop("_task")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from forcelake.operators.columns import with_day_columns
 from forcelake.plans.dataset import open_dataset
 from forcelake.plans.incremental import append_delivery
-from forcelake.plans.transform import ROW_ID, clean_measurements, transform_measurements
+from forcelake.plans.transform import clean_measurements, transform_measurements
 from forcelake.sinks.catalog import publish
-from forcelake.sinks.layout import DAY_KEYS, gathered_for_writing
+from forcelake.sinks.layout import DAY_KEYS, ONE_FILE, ROW_LIMIT, gather_by_keys
 from forcelake.sinks.table import PartitionedTable
 from forcelake.sources.tables import read_measurements, read_resends, read_table
-from forcelake.storage import materialize, path_below, scratch_folder
+from forcelake.storage import path_below, scratch_folder
 
 
 def rows_per_file(table: PartitionedTable) -> DataFrame:
@@ -26,17 +26,16 @@ def rows_per_file(table: PartitionedTable) -> DataFrame:
     return by_uri.select(file, *table.partition_by, F.col("count").alias("n_rows"))
 
 
-def repartition_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def repartition_by_keys(spark: SparkSession, data_dir: str, row_limit: int | None = ROW_LIMIT) -> DataFrame:
     """How many rows each day has, and over how many tasks the shuffle before a write spreads them."""
-    days = with_day_columns(read_measurements(spark, data_dir), "startTime").select(*DAY_KEYS)
-    with gathered_for_writing(days, DAY_KEYS) as gathered:
-        per_task = materialize(gathered.withColumn("task", F.spark_partition_id()).groupBy(*DAY_KEYS, "task").count())
+    gathered = gather_by_keys(with_day_columns(read_measurements(spark, data_dir), "startTime"), DAY_KEYS, row_limit)
+    per_task = gathered.select(*DAY_KEYS, F.spark_partition_id().alias("task")).groupBy(*DAY_KEYS, "task").count()
     return per_task.groupBy(*DAY_KEYS).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_tasks"))
 
 
 def sink_parquet_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all measurements with one file per day, and list the folders."""
-    table = open_dataset(spark, scratch_folder(spark, "layout"), one_file_per_day=True)
+    table = open_dataset(spark, scratch_folder(spark, "layout"), ONE_FILE)
     table.overwrite(with_day_columns(read_measurements(spark, data_dir), "startTime"))
     folder = F.substring_index("file", "/", len(DAY_KEYS)).alias("folder")
     folders = rows_per_file(table).groupBy(folder, *DAY_KEYS)
@@ -55,8 +54,8 @@ def sink_split_large_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dataset with at most 1% of its rows in any file, and measure each day's files."""
     measurements = read_measurements(spark, data_dir)
     row_limit = max(1, math.ceil(clean_measurements(measurements).count() / 100))
-    table = open_dataset(spark, scratch_folder(spark, "limited"))
-    table.overwrite_limited(transform_measurements(measurements), row_limit, ROW_ID)
+    table = open_dataset(spark, scratch_folder(spark, "limited"), row_limit)
+    table.overwrite(transform_measurements(measurements))
     return rows_per_file(table).groupBy("date").agg(
         F.sum("n_rows").alias("n_rows"),
         F.lit(row_limit).cast("long").alias("row_limit"),

@@ -31,22 +31,22 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 from forcelake import storage
 from forcelake.schemas import changed_paths, common_schema, conform, quoted
 from forcelake.session import batched_listing, sql_settings
-from forcelake.sinks.layout import DAY_KEYS, NEVER_SPLIT, WRITE_SETTINGS, gathered_for_writing, with_piece_numbers
+from forcelake.sinks.layout import DAY_KEYS, ROW_LIMIT, WRITE_SETTINGS, gather_by_keys
 
 LOAD_COLUMN = "load_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class PartitionedTable:
-    """The table at ``path``. Writes give a partition one file unless it exceeds ``split_above``."""
+    """The table at ``path``. ``row_limit`` chooses how its writes lay out files; see ``sinks.layout``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = DAY_KEYS, split_above: str | None = None
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = DAY_KEYS, row_limit: int | None = ROW_LIMIT
     ):
         self.spark = spark
         self.path = storage.qualified(spark, path)
         self.partition_by = tuple(partition_by)
-        self.split_above = split_above
+        self.row_limit = row_limit
         self._entry = partial(storage.join_path, self.path)
 
     def schema(self) -> StructType | None:
@@ -118,6 +118,18 @@ class PartitionedTable:
     def has_load(self, load_id: str) -> bool:
         return storage.exists(self.spark, self._load_marker(load_id))
 
+    def n_loads(self) -> int:
+        return len(storage.glob_paths(self.spark, storage.join_path(storage.escape_glob(self.path), "_loads", "*.done")))
+
+    def abandoned_folders(self) -> list[str]:
+        """The hidden working folders that killed writers have left. No reader sees them, but they hold whole rows."""
+        pattern = storage.join_path(storage.escape_glob(self.path), "{.spark-staging-*,_temporary}")
+        return storage.glob_paths(self.spark, pattern)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the tasks in which this table would write them."""
+        return gather_by_keys(rows, self.partition_by, self.row_limit)
+
     def mark_loaded(self, load_id: str) -> None:
         storage.write_text(self.spark, self._load_marker(load_id), "")
 
@@ -129,18 +141,6 @@ class PartitionedTable:
         self._write(rows, "overwrite", gather, partitionOverwriteMode="static")
         self._save_schema(rows.schema)
 
-    def overwrite_limited(self, rows: DataFrame, row_limit: int, row_id: str) -> None:
-        """Replace the whole table with files of at most ``row_limit`` rows.
-
-        A partition within the limit gets one file. A larger one is shared among tasks and gets less
-        than twice the fewest files that could hold it.
-        """
-        dealt = with_piece_numbers(rows, self.partition_by, row_limit, row_id)
-        with gathered_for_writing(dealt, [*self.partition_by, "_piece"], NEVER_SPLIT) as gathered:
-            options = {"partitionOverwriteMode": "static", "maxRecordsPerFile": str(row_limit)}
-            self._save(gathered.drop("_piece"), "overwrite", **options)
-        self._save_schema(rows.schema)
-
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and no others. After a stop, run it again."""
         self._write(self.fit(rows), "overwrite", partitionOverwriteMode="dynamic")
@@ -159,21 +159,36 @@ class PartitionedTable:
         self._finish(load_id)
 
     def rewrite(
-        self, rows: DataFrame, folders: Sequence[str], load_id: str | None = None, *, gather: bool = True
+        self,
+        rows: DataFrame,
+        folders: Sequence[str],
+        load_id: str | None = None,
+        *,
+        gather: bool = True,
+        more_rows: Iterable[DataFrame] = (),
     ) -> None:
         """Make ``rows`` the whole content of ``folders``. They may be computed from the table itself.
 
         Spark replaces a folder by deleting it first, so the rows are saved aside before the table
         is touched. A stop before that changes nothing, and :meth:`recover` completes a later one.
         Call it before reading the table to compute ``rows``. If they come from its files without a
-        shuffle, ``gather=False`` keeps them as they lie and needs no shuffle either.
+        shuffle, ``gather=False`` keeps them as they lie and needs no shuffle either. ``more_rows``
+        are further parts of the content, each computed by a job of its own.
         """
         if not folders:
             self._finish(load_id)
             return
         with sql_settings(rows.sparkSession, WRITE_SETTINGS):
             rows.write.mode("overwrite").parquet(self._entry("_rewrite", "rows"))
-        plan = {"rewrite": list(folders), "schema": rows.schema.jsonValue(), "load_id": load_id, "gather": gather}
+            for part in more_rows:
+                part.write.mode("append").parquet(self._entry("_rewrite", "rows"))
+        plan = {
+            "rewrite": list(folders),
+            "schema": rows.schema.jsonValue(),
+            "load_id": load_id,
+            "gather": gather,
+            "row_limit": self.row_limit,
+        }
         self._set_pending(plan)
         self._complete_rewrite(plan)
 
@@ -224,7 +239,8 @@ class PartitionedTable:
     def _complete_rewrite(self, plan: dict) -> None:
         schema = StructType.fromJson(plan["schema"])
         rows = self.spark.read.schema(schema).parquet(storage.escape_glob(self._entry("_rewrite", "rows")))
-        self._write(rows, "overwrite", plan["gather"], partitionOverwriteMode="dynamic")
+        as_planned = PartitionedTable(self.spark, self.path, self.partition_by, plan.get("row_limit", self.row_limit))
+        as_planned._write(rows, "overwrite", plan["gather"], partitionOverwriteMode="dynamic")
         # A dynamic overwrite skips the folders that get no rows, so those are given a file without any.
         nothing = storage.local_frame(self.spark, [], schema).drop(*self.partition_by)
         for folder in sorted(set(plan["rewrite"]).difference(self.folders_of(rows))):
@@ -234,12 +250,9 @@ class PartitionedTable:
         self.clear_saved_rows()
 
     def _write(self, rows: DataFrame, mode: str, gather: bool = True, **options: str) -> None:
-        if gather:
-            with gathered_for_writing(rows, self.partition_by, self.split_above) as gathered:
-                self._save(gathered, mode, **options)
-        else:
-            with sql_settings(rows.sparkSession, WRITE_SETTINGS):
-                self._save(rows, mode, **options)
+        options["maxRecordsPerFile"] = str(self.row_limit or 0)
+        with sql_settings(rows.sparkSession, WRITE_SETTINGS):
+            self._save(self.gathered(rows) if gather else rows, mode, **options)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)

@@ -1,7 +1,8 @@
 """Restoring upload folders and log stores that were archived as Parquet tables.
 
 The jobs read files, so a replay unpacks the archive first. Spark's writers choose their own file
-names, so the executors write these files themselves, through Arrow's file systems.
+names, so the executors write these files themselves, through Arrow's file systems. The folder must
+be one that they all share: a ``file:`` path is that only on a common mount.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.operators.spread import spread
@@ -26,38 +27,20 @@ from forcelake.storage import make_folder, qualified, scratch_folder
 # The writer below travels with each task, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINES_PER_PIECE = 50_000
 
-_PIECE_MARK = "~piece"
-
-
-def unpack_uploads(lines: DataFrame, folder: str | None = None, lines_per_piece: int = LINES_PER_PIECE) -> str:
+def unpack_uploads(lines: DataFrame, folder: str | None = None) -> str:
     """Write ``(file_path, line_no, line)`` rows as files in ``folder``, by default a new one, and return it.
 
-    A very long file would tie up one task, so it continues in siblings such as ``a~piece2~.json``.
-    They are input exactly if the file is, and :func:`archived_path` maps them back.
+    Each file is restored whole under its own name, by one task that streams it.
     """
     spark = lines.sparkSession
     folder = folder or scratch_folder(spark, "uploads")
-    path, piece = F.col("file_path"), F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_piece) + 1
-    extension = F.regexp_extract(path, r"(?<=[^/])\.[^./]*\z", 0)
-    stem = F.left(path, F.length(path) - F.length(extension))
-    continued = F.concat(stem, F.lit(_PIECE_MARK), piece.cast("string"), F.lit("~"), extension)
-    pieces = lines.select(
-        F.when(piece == 1, path).otherwise(continued).alias("path"),
-        "line_no",
-        F.concat("line", F.lit("\n")).alias("text"),
-    )
-    tasks = max(spark.sparkContext.defaultParallelism, pieces.rdd.getNumPartitions())
-    _write_files(pieces.repartition(tasks, "path").sortWithinPartitions("path", "line_no"), folder)
+    texts = lines.select(F.col("file_path").alias("path"), "line_no", F.concat("line", F.lit("\n")).alias("text"))
+    tasks = max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions())
+    _write_files(texts.repartition(tasks, "path").sortWithinPartitions("path", "line_no"), folder)
     return folder
 
 
-def archived_path(file_path: Column) -> Column:
-    """The path in the archive of a file that :func:`unpack_uploads` wrote."""
-    return F.regexp_replace(file_path, f"{_PIECE_MARK}[0-9]+~", "")
-
-
 def unpack_logs(logs: DataFrame, store: str | None = None) -> str:
     """Write ``(object_key, body)`` rows as gzipped files in ``store``, by default a new one, and return it."""
     store = store or scratch_folder(logs.sparkSession, "log-store")

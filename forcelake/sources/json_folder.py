@@ -8,19 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from forcelake.functions.json_lines import STRICT_JSON, is_malformed, tolerant_schema, typed_field
-from forcelake.schemas import UPLOAD_SCHEMA, field_paths, field_type, quoted
-from forcelake.session import batched_listing, sql_settings
+from forcelake.functions.json_lines import is_malformed, parse_records, tolerant_schema, typed_field
+from forcelake.schemas import UPLOAD_SCHEMA, field_paths
+from forcelake.session import batched_listing
+from forcelake.sources.inference import infer_record_type, storable, with_distinct_names
 from forcelake.storage import escape_glob, join_path, local_frame, path_below
 
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[^_.]*"}
-DECLARED_READ_OPTIONS = {**LISTING_OPTIONS, **STRICT_JSON, "mode": "DROPMALFORMED"}
 
-_REJECTED_LINE = "_rejected_line"
+_CORRUPT = "_corrupt_record"
 
 
 def input_glob(folder: str) -> str:
@@ -38,10 +38,10 @@ def list_input_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(path_below(spark, folder).alias("file_path"), F.col("length").alias("n_bytes"))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``line`` for every line of the input, unparsed."""
+def read_lines(spark: SparkSession, folder: str, files: Sequence[str] | None = None) -> DataFrame:
+    """``file_path`` and ``line`` for every line of the input, or of these ``files`` below the folder, unparsed."""
     with batched_listing(spark):
-        lines = spark.read.options(**LISTING_OPTIONS).text(input_glob(folder))
+        lines = spark.read.options(**LISTING_OPTIONS).text(_paths(folder, files))
     return lines.select(path_below(spark, folder).alias("file_path"), F.col("value").alias("line"))
 
 
@@ -58,14 +58,19 @@ def read_declared(
     A value of the wrong type becomes null and leaves the rest of its record alone. ``file_column``
     adds each record's path below the folder.
     """
-    with batched_listing(spark):
-        raw = spark.read.schema(tolerant_schema(schema)).options(**DECLARED_READ_OPTIONS).json(input_glob(folder))
-    file = [path_below(spark, folder).alias(file_column)] if file_column else []
-    return raw.select(*file, *declared_columns(schema))
+    return declared_records(read_lines(spark, folder), schema, file_column)
+
+
+def _records(lines: DataFrame, record_type: StructType, file_column: str | None) -> DataFrame:
+    file = [F.col("file_path").alias(file_column)] if file_column else []
+    return lines.select(F.explode(parse_records(F.col("line"), record_type)).alias("_record"), *file)
 
 
-def declared_columns(schema: StructType) -> list[Column]:
-    return [typed_field(F.col(quoted(field.name)), field.dataType).alias(field.name) for field in schema]
+def declared_records(lines: DataFrame, schema: StructType, file_column: str | None = None) -> DataFrame:
+    """The records in the column ``line``, with the fields of ``schema``. It works on a stream too."""
+    records = _records(lines, tolerant_schema(schema), file_column)
+    fields = [typed_field(F.col("_record")[field.name], field.dataType).alias(field.name) for field in schema]
+    return records.select(*records.columns[1:], *fields)
 
 
 def read_inferred(
@@ -73,38 +78,26 @@ def read_inferred(
 ) -> DataFrame:
     """One row per record, with one schema inferred over all input, so unknown fields come along.
 
-    Inference costs an extra pass over the files. ``files`` narrows the input to these paths below
-    the folder, and ``file_column`` adds each record's path.
+    Inference costs an extra pass over the files. A name that differs from another only in case gets
+    a suffix, as in ``note`` and ``Note_2``. ``files`` narrows the input to these paths below the
+    folder, and ``file_column`` adds each record's path, in place of a field of that name.
     """
-    reader = spark.read.options(**LISTING_OPTIONS, **STRICT_JSON, columnNameOfCorruptRecord=_REJECTED_LINE)
-    with batched_listing(spark):
-        records = reader.json(_paths(folder, files))
-        if field_type(records.schema, "year") == DoubleType():
-            # As doubles, the year 2019 and the fraction 2019.0 could no longer be told apart.
-            as_text = [StructField(f.name, StringType()) if f.name.lower() == "year" else f for f in records.schema]
-            records = reader.schema(StructType(as_text)).json(_paths(folder, files))
-    if file_column:
-        records = records.withColumn(file_column, path_below(spark, folder))
-    if _REJECTED_LINE not in records.columns:
-        return records
-    # The parser also flags sound lines, for "" in a number field, so flagged lines get a second look.
-    rejected = F.col(_REJECTED_LINE)
-    is_record = F.when(rejected.isNull(), True).when(~is_malformed(rejected), True)
-    # Spark refuses a scan of the flag column alone, which a plain count would be; name one more column.
-    others = [F.col(quoted(name)) for name in records.columns if name not in (_REJECTED_LINE, file_column)]
-    if not others:
-        return records.drop(_REJECTED_LINE).where(F.lit(False))
-    return records.where(F.coalesce(is_record, others[0].isNull() & rejected.isNull())).drop(_REJECTED_LINE)
+    lines = read_lines(spark, folder, files)
+    # As doubles, the year 2019 and the fraction 2019.0 could no longer be told apart.
+    fields = [field for field in storable(infer_record_type(lines)[0]) if field.name.lower() != file_column]
+    as_double, as_text = StructField("year", DoubleType()), StructField("year", StringType())
+    record_type = StructType([as_text if field == as_double else field for field in fields])
+    records = _records(lines, record_type, file_column)
+    renamed = records.withColumn("_record", F.col("_record").cast(with_distinct_names(record_type, UPLOAD_SCHEMA)))
+    return renamed.select("_record.*", *records.columns[1:])
 
 
 def infer_schema(spark: SparkSession, folder: str) -> StructType:
-    """The schema that covers all input. It has ``_corrupt_record`` if any line is malformed.
-
-    Names that differ only in case, which would stop the main job, show up as separate fields.
-    """
-    options = {**LISTING_OPTIONS, **STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt_record"}
-    with batched_listing(spark), sql_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        return spark.read.options(**options).json(input_glob(folder)).schema
+    """The schema that covers all input, with names as written. It has ``_corrupt_record`` if any line is malformed."""
+    record_type, any_malformed = infer_record_type(read_lines(spark, folder))
+    if not any_malformed:
+        return record_type
+    return StructType([field for field in record_type if field.name != _CORRUPT]).add(_CORRUPT, StringType())
 
 
 def describe_schema(spark: SparkSession, schema: StructType) -> DataFrame:

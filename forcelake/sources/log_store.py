@@ -1,7 +1,7 @@
 """The store in which the cluster keeps each run's logs as gzipped UTF-8 files.
 
 A missing log is normal, since a run may have died before writing one. A log that can't be read
-is an error. As everywhere in Spark, names that start with ``_`` or a dot are hidden.
+is an error. Spark hides runs and log types whose names start with ``_`` or a dot; such applications are read.
 """
 
 from __future__ import annotations
@@ -21,13 +21,17 @@ def listing_options(log_type: str | None) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"{name}.gz"}
 
 
+def log_glob(store: str) -> str:
+    """The tree of logs, which may be missing, and the applications in it that a walk would skip as hidden."""
+    return join_path(escape_glob(store), f"{{{LOG_ROOT},{LOG_ROOT}/[_.]*}}")
+
+
 def _scan(spark: SparkSession, store: str, log_type: str | None, whole: bool) -> DataFrame:
-    root = join_path(store, LOG_ROOT)
-    if not exists(spark, root):
+    if not exists(spark, join_path(store, LOG_ROOT)):
         return local_frame(spark, [], "object_key string, value string")
     options = {**listing_options(log_type), "ignoreCorruptFiles": "false"}
     with batched_listing(spark):
-        text = spark.read.options(**options).text(escape_glob(root), wholetext=whole)
+        text = spark.read.options(**options).text(log_glob(store), wholetext=whole)
     return text.select(path_below(spark, store).alias("object_key"), "value")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forcelake.functions.dates import whole_number
 from forcelake.schemas import UPLOAD_SCHEMA
 from forcelake.sources import json_folder, log_store
-from forcelake.sources.archive import archived_path, unpack_logs, unpack_uploads
+from forcelake.sources.archive import unpack_logs, unpack_uploads
 from forcelake.sources.tables import read_table
 
 
@@ -26,7 +26,7 @@ def scan_json_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core fields of every uploaded record, with the file that it came from."""
     records = json_folder.read_declared(spark, restore_uploads(spark, data_dir), UPLOAD_SCHEMA, file_column="file_path")
     return records.select(
-        archived_path(F.col("file_path")).alias("file_path"),
+        "file_path",
         "measurement_id",
         "startTime",
         "exercise_type",
@@ -42,8 +42,7 @@ def scan_json_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_json_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded lines that aren't JSON records."""
-    malformed = json_folder.malformed_lines(json_folder.read_lines(spark, restore_uploads(spark, data_dir)))
-    return malformed.withColumn("file_path", archived_path(F.col("file_path")))
+    return json_folder.malformed_lines(json_folder.read_lines(spark, restore_uploads(spark, data_dir)))
 
 
 def scan_driver_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from forcelake.sinks.table import PartitionedTable
-from forcelake.storage import join_path, read_text
+from forcelake.storage import join_path, materialize, read_text
 
 
 def start_batches(
@@ -48,9 +48,6 @@ def upsert(
     table.recover()
     if load_id is not None and table.has_load(load_id):
         return
-    changes.persist()
-    try:
-        folders = touched(table, changes)
-        table.rewrite(combine(table.read(folders).unionByName(changes)), folders, load_id)
-    finally:
-        changes.unpersist()
+    changes = materialize(changes, "changes")
+    folders = touched(table, changes)
+    table.rewrite(combine(table.read(folders).unionByName(changes)), folders, load_id)

@@ -18,7 +18,7 @@ from forcelake.plans.incremental import append_delivery
 from forcelake.plans.transform import KEY, transform_measurements
 from forcelake.session import sql_settings
 from forcelake.sinks.table import LOAD_COLUMN, PartitionedTable
-from forcelake.storage import escape_glob, exists, join_path, local_frame
+from forcelake.storage import escape_glob, exists, join_path, local_frame, materialize
 from forcelake.streaming.batches import start_batches
 
 # The table below the output folder to which each route leads.
@@ -78,12 +78,9 @@ def start_routing(
 
     def distribute(batch: DataFrame, load_id: str) -> None:
         tables = route_tables(batch.sparkSession, output_folder)
-        rows = transform_for(list(tables.values()), batch).withColumn("route", route()).persist()
-        try:
-            for name, table in tables.items():
-                table.append(rows.where(F.col("route").isin(*ROUTE_TABLES[name])), load_id)
-        finally:
-            rows.unpersist()
+        rows = materialize(transform_for(list(tables.values()), batch).withColumn("route", route()), "routed")
+        for name, table in tables.items():
+            table.append(rows.where(F.col("route").isin(*ROUTE_TABLES[name])), load_id)
 
     return start_batches(measurements, distribute, checkpoint, interval)
 

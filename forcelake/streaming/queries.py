@@ -55,7 +55,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_user_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's totals and latest measurement over both deliveries, ready to be looked up."""
     stream = stream_tables(spark, data_dir, "measurements", "measurement_resends")
-    return summaries.read_summary(spark, _work_off(summaries.start_user_status, stream))
+    return summaries.read_user_status(spark, _work_off(summaries.start_user_status, stream))
 
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forcelake.functions.json_lines import tolerant_schema
-from forcelake.functions.log_lines import LOG_ROOT
 from forcelake.schemas import UPLOAD_SCHEMA
 from forcelake.session import batched_listing
 from forcelake.sources import json_folder, log_store
@@ -37,16 +35,15 @@ def stream_uploads(
     spark: SparkSession, folder: str, schema: StructType = UPLOAD_SCHEMA, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The records of an upload folder, read as by ``json_folder.read_declared``."""
-    options = {**json_folder.DECLARED_READ_OPTIONS, **_pacing(batch_bytes)}
+    options = {**json_folder.LISTING_OPTIONS, **_pacing(batch_bytes)}
     with batched_listing(spark):
-        raw = spark.readStream.schema(tolerant_schema(schema)).options(**options).json(json_folder.input_glob(folder))
-    return raw.select(*json_folder.declared_columns(schema))
+        text = spark.readStream.options(**options).text(json_folder.input_glob(folder))
+    return json_folder.declared_records(text.withColumnRenamed("value", "line"), schema)
 
 
 def stream_log_lines(spark: SparkSession, store: str, log_type: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of the driver logs of one type, as by ``log_store.read_log_lines``."""
-    # As a glob, the folder may be missing until the first run has written its log.
-    root = join_path(escape_glob(store), "{" + LOG_ROOT + "}")
+    root = log_store.log_glob(store)
     with batched_listing(spark):
         text = spark.readStream.options(**log_store.listing_options(log_type), **_pacing(batch_bytes)).text(root)
     lines = text.select(path_below(spark, store).alias("object_key"), F.col("value").alias("line"))

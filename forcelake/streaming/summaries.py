@@ -1,11 +1,12 @@
 """Streams that keep a summary table current.
 
 Where the keys grow without end, as users, devices and applications do, the table itself is the
-state: a batch is reduced to its own summary and folded into the partitions that it touches.
+state: a batch is reduced to its own summary, which is appended or folded into the partitions that it touches.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,16 @@ from forcelake.functions.dates import MICROS_PER_SECOND, floor_div, utc_day
 from forcelake.operators.sessions import event_spans, number_sessions
 from forcelake.plans.transform import clean_measurements
 from forcelake.runs.entries import log_entries
-from forcelake.sinks.table import PartitionedTable
-from forcelake.storage import local_frame
+from forcelake.sinks.table import LOAD_COLUMN, PartitionedTable
+from forcelake.storage import local_frame, materialize
 from forcelake.streaming.batches import start_batches, upsert
 
 # Each summary table has one integer or date column, of this name, that only partitions it.
 PART = "part"
 UPLOAD_GAP_SECONDS = 1800
 
+_LATEST = ["last_received_at", "last_measurement_id", "last_exercise_type"]
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -76,31 +79,54 @@ def start_daily_counts(
     return start_batches(totals, store, checkpoint, interval, "update")
 
 
+def _fold_user_status(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy("user_id", PART).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.max("best_peak").alias("best_peak"),
+        F.max(F.struct(*_LATEST)).alias("latest"),
+    )
+    return merged.select("user_id", "n_rows", "best_peak", "latest.*", PART)
+
+
 def start_user_status(
-    measurements: DataFrame, path: str, checkpoint: str, interval: str | None = None, n_buckets: int = 16
+    measurements: DataFrame,
+    path: str,
+    checkpoint: str,
+    interval: str | None = None,
+    n_buckets: int = 16,
+    batches_per_fold: int = 256,
 ) -> StreamingQuery:
-    """Keep each user's totals and latest measurement. ``n_buckets`` must stay the same for a table."""
-    latest = ["last_received_at", "last_measurement_id", "last_exercise_type"]
+    """Keep each user's totals and latest measurement, for :func:`read_user_status`.
 
-    def combine(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("user_id", PART).agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.max("best_peak").alias("best_peak"),
-            F.max(F.struct(*latest)).alias("latest"),
-        )
-        return merged.select("user_id", "n_rows", "best_peak", "latest.*", PART)
+    Any real batch has users from all over the table, so it is merged on reading: a batch appends one
+    row per user and leaves the held files alone. Once in ``batches_per_fold`` batches, the table
+    is folded to one row per user again. ``n_buckets`` must stay the same for a table.
+    """
 
     def summarize(batch: DataFrame) -> DataFrame:
         single_rows = batch.where(F.col("user_id").isNotNull()).select(
             "user_id",
             F.lit(1).cast("long").alias("n_rows"),
             peak(F.col("samples")).alias("best_peak"),
-            *[F.col(name.removeprefix("last_")).alias(name) for name in latest],
+            *[F.col(name.removeprefix("last_")).alias(name) for name in _LATEST],
             F.pmod(F.hash("user_id"), F.lit(n_buckets)).alias(PART),
         )
-        return combine(single_rows)
+        return _fold_user_status(single_rows)
+
+    def store(batch: DataFrame, load_id: str) -> None:
+        table = summary_table(batch.sparkSession, path)
+        table.append(materialize(summarize(batch), "changes"), load_id)
+        if table.n_loads() % batches_per_fold == 0:
+            table.rewrite(_fold_user_status(table.read()).withColumn(LOAD_COLUMN, F.lit(load_id)), table.folders())
+
+    spark = measurements.sparkSession
+    summary_table(spark, path).fit(summarize(local_frame(spark, [], measurements.schema)))
+    return start_batches(measurements, store, checkpoint, interval)
+
 
-    return _start_folding(measurements, summarize, combine, path, checkpoint, interval)
+def read_user_status(spark: SparkSession, path: str) -> DataFrame:
+    """One row per user. A filter on ``user_id`` is applied before the rows are folded."""
+    return _fold_user_status(summary_table(spark, path).read()).drop(PART)
 
 
 def start_log_watch(lines: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -177,7 +203,8 @@ def start_upload_sessions(
         if not folders:
             return folders
         nearby = [row[0] for row in as_spans(changes).select(F.explode(days(gap))).distinct().collect()]
-        recent = table.read().where(F.unix_date(PART) >= min(nearby))
+        earliest = f"{PART}={dt.date(1970, 1, 1) + dt.timedelta(min(nearby))}"
+        recent = table.read([folder for folder in table.folders() if folder >= earliest])
         reached = as_spans(recent).withColumn("day", F.explode(days(0))).where(F.col("day").isin(nearby))
         return sorted({*folders, *table.folders_of(reached)})
 

@@ -129,6 +129,7 @@ def _lines() -> list[tuple]:
         "", " \t", "null", "7", '"text"', "[]", "[1]", "[null]", '[{"year": 2019}, 2]', "{'year': 2019}", "<html>"
     ]
     cut_off = json.dumps(_upload(9, samples=[1, 2, 3]))
+    followed = [cut_off + " x", cut_off + ",", cut_off + cut_off, f"{cut_off},{cut_off}", f"[{cut_off}] []"]
     early = [_upload(n, weight_kg=70, device={"serial": "D1", "firmware": 1.8}, tags=None) for n in range(10, 20)]
     calibrated = {"serial": "D2", "firmware": "2.10", "calibration": {"zero": 1, "gain": 0.98}}
     late = [
@@ -140,6 +141,7 @@ def _lines() -> list[tuple]:
         "early 100% + [1] (2).json": ("2019-04-01 00:00:00", [*early, early[:2], early[0]]),
         "parts.json/é/chunk-0": ("2019-12-31 23:59:59", late[:10]),
         "late.json": ("2020-01-01 00:00:00", late[10:]),
+        "followed~piece2~.json": ("2019-05-01 00:00:00", [*followed, cut_off]),
         "nothing.json": ("2020-07-01 00:00:00", ["", "{broken"]),
     }
     skipped = [

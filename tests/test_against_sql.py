@@ -92,6 +92,9 @@ WRITERS = [
     (plans.upsert_resent_measurements, plans_sql.MERGED_VERSIONS_SQL),
     (plans.erase_users_from_dataset, plans_sql.ERASED_ROWS_PER_DAY_SQL),
     (plans.read_date_range, plans_sql.DATE_RANGE_SQL),
+    (plans.repair_undated_rows, plans_sql.REPAIRED_ROWS_PER_DAY_SQL),
+    (plans.etl_publish_and_rollback, plans_sql.RELEASE_ACTIONS_SQL),
+    (plans.export_user_records, plans_sql.EXPORTED_RECORDS_SQL),
     (sinks.sink_parquet_partitioned, sinks_sql.DAY_FOLDERS_SQL),
     (sinks.sink_overwrite, sinks_sql.SECOND_DELIVERY_ROWS_SQL),
     (sinks.publish_catalog_table, sinks_sql.PUBLISHED_SUMMARY_SQL),

@@ -64,3 +64,24 @@ def test_report_is_saved_but_never_over_other_files(spark, run, small_dir, tmp_p
     assert ("METER_ENDURANCE", "METER") in rows(spark.read.parquet(str(tmp_path / "labels")), "raw_type", "clean_type")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         run("audit-start-times", small_dir, tmp_path / "labels")
+
+
+def test_split_load_repair_and_limited_compaction(spark, run, tmp_path):
+    write_lines(tmp_path / "in/a.json", [measurement(n, "2019-05-01" if n else "1.5.2019") for n in range(9)])
+    run("load-split", tmp_path / "in", tmp_path / "out", "--row-limit", "4")
+    assert len(data_files(tmp_path / "out/measurements_data")) >= 3
+    run("repair", tmp_path / "out")
+    run("compact", tmp_path / "out", "--row-limit", "9")
+    dataset = open_dataset(spark, str(tmp_path / "out"))
+    assert len(dataset.read(["year=2019/date=2019-05-01"]).inputFiles()) == 1
+    assert dataset.read().where("date IS NOT NULL").count() == 9
+
+
+def test_release_roll_back_and_export(spark, run, tmp_path, capsys):
+    measurements(spark, [measurement(user_id=5)]).write.parquet(str(tmp_path / "delivery"))
+    for _ in range(2):
+        run("release", tmp_path / "delivery", tmp_path / "out")
+    run("roll-back", tmp_path / "out")
+    assert capsys.readouterr().out.splitlines()[-1] == "rolled_back; version 1 is live"
+    run("export-users", tmp_path / "delivery", tmp_path / "delivery", tmp_path / "export")
+    assert len(list(tmp_path.glob("export/user_export/user=5/part-*"))) == 1

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
 import gzip
+import json
 from collections import Counter
 from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
+from forcelake.functions.json_lines import is_input_file
 from forcelake.sources import json_folder, log_store, queries
-from forcelake.sources.archive import archived_path, unpack_uploads
+from forcelake.sources.archive import unpack_uploads
+from forcelake.sources.tables import read_table
 from forcelake.storage import local_frame
 from tests.support import plan_of, rows, values, write_lines
 
@@ -48,7 +51,7 @@ def test_wrong_type_nulls_its_own_field_only(spark, tmp_path):
     found = Counter(rows(read, "measurement_id", "samples", "device", "user_id", "note"))
     assert found == {(None, None, None, -(2**63), "5"): 10, (None,) * 5: 1}
     assert read.count() == 11
-    assert "FileScan json" in plan_of(read)
+    assert "Python" not in plan_of(read) and "Exchange" not in plan_of(read)
 
 
 def test_inferred_read_keeps_sound_records_and_drops_broken_lines(spark, tmp_path):
@@ -57,7 +60,7 @@ def test_inferred_read_keeps_sound_records_and_drops_broken_lines(spark, tmp_pat
         [{"id": 1, "n": 5}, {"id": 2, "n": ""}, '{"id": 3, "n": [1, 2', [{"id": 4}, {}], "null", ""],
     )
     read = json_folder.read_inferred(spark, str(tmp_path))
-    assert rows(read) == [(None, None), (1, 5), (2, None), (4, None)]
+    assert rows(read) == [(None, None), (1, "5"), (2, ""), (4, None)]
     assert read.count() == 4
 
 
@@ -96,18 +99,77 @@ def test_inference_shows_names_that_differ_only_in_case(spark, tmp_path):
     assert rows(described) == [("Year", "string"), ("year", "bigint")]
 
 
+@pytest.mark.parametrize(
+    ("lines", "expected"),
+    [
+        (['{"a": ""}', '{"a": 1}'], {"a": "string"}),
+        (['{"a": {}, "b": [[], [{}]]}'], {"a": "struct", "b": "array", "b[]": "array", "b[][]": "struct"}),
+        ([f'{{"a": -{10**39}, "b": {2**63}, "c": {-(2**63)}}}', '{"a": 1}'], {"a": "decimal", "b": "decimal", "c": "bigint"}),
+        (['{"a": 2.0, "b": -1E3, "c, 1.5": 1, "d": "1.5"}'], {"a": "double", "b": "double", "c, 1.5": "bigint", "d": "string"}),
+        (['{"OBJECT<`": 1, "a": 1, "a": 2}'], {"OBJECT<`": "bigint", "a": "bigint"}),
+        (['{"a": 1}', "null"], {"a": "bigint", "_corrupt_record": "string"}),
+        (['{"a": 1}', '{"b": 1} x', '{"c": 1}{"d": 1}'], {"a": "bigint", "_corrupt_record": "string"}),
+        (["{}", "[]", " "], {}),
+    ],
+)
+def test_inferred_kinds(spark, tmp_path, lines, expected):
+    write_lines(tmp_path / "a.json", lines)
+    assert dict(rows(json_folder.describe_schema(spark, json_folder.infer_schema(spark, str(tmp_path))))) == expected
+
+
+def plain_kinds(values: list, path: str) -> dict:
+    """The kind of the values at ``path`` and of all below it, from parsed JSON."""
+    values = [value for value in values if value is not None]
+    kinds = {type(value) for value in values}
+    if kinds == {dict}:
+        names = {name for value in values for name in value}
+        below = [plain_kinds([value.get(name) for value in values], f"{path}.{name}") for name in names]
+        return {path: "struct"} | {key: kind for found in below for key, kind in found.items()}
+    if kinds == {list}:
+        return {path: "array"} | plain_kinds([element for value in values for element in value], f"{path}[]")
+    if kinds == {int}:
+        return {path: "bigint" if all(-(2**63) <= value < 2**63 for value in values) else "decimal"}
+    return {path: "double" if kinds in ({float}, {int, float}) else "boolean" if kinds == {bool} else "string"}
+
+
 def test_inferred_schema_of_the_sample_uploads(spark, medium_dir):
-    types = dict(rows(queries.scan_json_infer(spark, medium_dir)))
-    expected = {"year": "string", "weight_kg": "double", "upload_ref": "decimal", "markers[].at": "bigint"}
-    assert types.items() >= {**expected, "_corrupt_record": "string"}.items()
+    lines, records = read_table(spark, medium_dir, "measurement_lines"), []
+    for line in values(lines.where(is_input_file(lines.file_path)), "line"):
+        with contextlib.suppress(json.JSONDecodeError):
+            parsed = json.loads(line)
+            parsed = parsed if isinstance(parsed, list) else [parsed]
+            records += parsed if all(isinstance(record, dict) for record in parsed) else []
+    expected = {path[1:]: kind for path, kind in plain_kinds(records, "").items() if path}
+    assert dict(rows(queries.scan_json_infer(spark, medium_dir))) == {**expected, "_corrupt_record": "string"}
+
+
+def test_names_that_clash_and_values_that_parquet_cannot_hold_are_read(spark, tmp_path):
+    first = {"note": "a", "NOTE": "b", "NOTE_2": "c", "o": {"X": 1}, "empty": {}, "huge": 10**39}
+    write_lines(tmp_path / "a.json", [first, {"starttime": "d", "startTime": "e", "o": {"x": 2}}])
+    read = json_folder.read_inferred(spark, str(tmp_path))
+    assert rows(read, "note", "NOTE_3", "NOTE_2", "o.X_2", "empty", "huge")[1] == ("a", "b", "c", 1, "{}", str(10**39))
+    assert rows(read, "startTime", "starttime_2", "o.x")[1] == ("e", "d", 2)
+
+
+def test_a_misfit_or_a_repeated_key_inside_one_field_costs_no_other(spark, tmp_path):
+    lines = [
+        '{"device": {"serial": "a", "serial": "b"}, "measurement_id": 1}',
+        '{"samples": [1, "x", {"year": 1}], "user_id": {"a": 1, "a": 2}, "measurement_id": 2}',
+    ]
+    write_lines(tmp_path / "a.json", lines)
+    read = json_folder.read_declared(spark, str(tmp_path))
+    assert rows(read, "measurement_id", "device.serial", "samples", "user_id", "year") == [
+        (1, "b", None, None, None),
+        (2, None, None, None, None),
+    ]
 
 
-def test_long_archived_file_is_unpacked_in_pieces_that_map_back(spark, tmp_path):
-    names = ["a.json", "b.json/chunk", "c.json.gz", ".d.json", "e.json/f.gz"]
-    archive = [(name, number, f"{name} {number}") for name in names for number in range(1, 8)]
-    unpack_uploads(local_frame(spark, archive[::-1], "file_path string, line_no long, line string"), str(tmp_path), 3)
+def test_archived_files_are_unpacked_whole_under_their_own_names(spark, tmp_path):
+    names = ["a.json", "b.json/chunk", "c.json.gz", ".d.json", "e.json/f.gz", "g~piece2~.json"]
+    archive = [(name, 30_000 * number, f"{name} {number}") for name in names for number in range(1, 4)]
+    unpack_uploads(local_frame(spark, archive[::-1], "file_path string, line_no long, line string"), str(tmp_path))
     assert (tmp_path / "a.json").read_text() == "a.json 1\na.json 2\na.json 3\n"
-    read = json_folder.read_lines(spark, str(tmp_path)).withColumn("file_path", archived_path(F.col("file_path")))
+    read = json_folder.read_lines(spark, str(tmp_path))
     assert rows(read) == [(name, line) for name, _, line in archive if name not in ("c.json.gz", ".d.json")]
 
 
@@ -117,8 +179,8 @@ def test_archived_path_cannot_leave_its_folder(spark, tmp_path):
         unpack_uploads(archive, str(tmp_path / "in"))
 
 
-def write_log(store, run: str, log_type: str, content: bytes):
-    path = store / f"logs/applications/app/jobs/{run}/SPARK_DRIVER/{log_type}.gz"
+def write_log(store, run: str, log_type: str, content: bytes, application: str = "app"):
+    path = store / f"logs/applications/{application}/jobs/{run}/SPARK_DRIVER/{log_type}.gz"
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content)
 
@@ -145,3 +207,9 @@ def test_store_without_logs_is_empty_but_a_damaged_log_is_an_error(spark, tmp_pa
     write_log(tmp_path, "r1", "stdout", b"not gzip")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         log_store.fetch_logs(runs, str(tmp_path)).collect()
+
+
+def test_applications_with_hidden_names_are_read_once(spark, tmp_path):
+    for application in (".c", "_b", "a"):
+        write_log(tmp_path, "r1", "stdout", gzip.compress(b"line"), application)
+    assert values(log_store.read_log_lines(spark, str(tmp_path)), "application_id") == [".c", "_b", "a"]

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import random
 import shutil
-from functools import reduce
+from functools import partial, reduce
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -115,17 +115,22 @@ def test_dedup_stream(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("start", "sql", "tables"),
+    ("start", "read", "sql", "tables"),
     [
-        (summaries.start_daily_counts, duckdb_sql.DAILY_COUNTS_SQL, ["measurements"]),
-        (summaries.start_user_status, duckdb_sql.USER_STATUS_SQL, ["measurements", "measurement_resends"]),
-        (summaries.start_upload_sessions, duckdb_sql.UPLOAD_SESSIONS_SQL, ["measurements"]),
+        (summaries.start_daily_counts, summaries.read_summary, duckdb_sql.DAILY_COUNTS_SQL, ["measurements"]),
+        (
+            partial(summaries.start_user_status, batches_per_fold=2),
+            summaries.read_user_status,
+            duckdb_sql.USER_STATUS_SQL,
+            ["measurements", "measurement_resends"],
+        ),
+        (summaries.start_upload_sessions, summaries.read_summary, duckdb_sql.UPLOAD_SESSIONS_SQL, ["measurements"]),
     ],
     ids=["daily_counts", "user_status", "upload_sessions"],
 )
-def test_summary_streams(spark, awkward_dir, tmp_path, start, sql, tables):
+def test_summary_streams(spark, awkward_dir, tmp_path, start, read, sql, tables):
     output = replay_measurements(spark, awkward_dir, tmp_path, start, stop_at=2, tables=tables)
-    assert_matches_sql(summaries.read_summary(spark, output), awkward_dir, sql)
+    assert_matches_sql(read(spark, output), awkward_dir, sql)
 
 
 def test_log_watch_stream(spark, awkward_dir, tmp_path):
@@ -156,3 +161,20 @@ def test_late_upload_joins_sessions_across_days_and_rewrites_no_others(spark, tm
     assert rows(joined) == [("D1", utc("2019-05-01 23:20:00"), utc("2019-05-03 00:20:00"), 51)]
     assert summaries.read_summary(spark, replay.output).count() == 3
     assert data_files(replay.output).items() > distant.items()
+
+
+def test_batch_of_user_status_leaves_the_held_files_alone_until_they_are_folded(spark, tmp_path):
+    schema, start = measurements(spark, []).schema, partial(summaries.start_user_status, batches_per_fold=3)
+    replay = Replay(tmp_path, start, lambda inbox: stream_parquet(spark, inbox, schema))
+
+    def deliver(n_users: int) -> dict:
+        uploads = [measurement(user_id=user) for user in range(n_users)]
+        measurements(spark, uploads).write.mode("append").parquet(str(replay.inbox))
+        replay.run()
+        return data_files(replay.output)
+
+    held = deliver(200)
+    assert deliver(100).items() > held.items()
+    assert values(summaries.read_user_status(spark, replay.output), "n_rows") == [1] * 100 + [2] * 100
+    deliver(100)
+    assert values(summaries.summary_table(spark, replay.output).read(), "n_rows") == [1] * 100 + [3] * 100

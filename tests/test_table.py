@@ -10,10 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from forcelake.operators.columns import with_day_columns
 from forcelake.session import sql_settings
 from forcelake.sinks import queries
 from forcelake.sinks.catalog import publish
+from forcelake.sinks.layout import ONE_FILE
 from forcelake.sinks.table import PartitionedTable
+from forcelake.sources.tables import read_measurements
 from forcelake.storage import local_frame
 from tests.faults import Stopped, every_stop, stop_after
 from tests.support import data_files, plan_of, rows, values
@@ -42,15 +45,35 @@ def test_one_file_per_partition_with_keys_in_the_path_only(spark, table):
     assert values(table.files(), "file") == sorted(data_files(table.path))
 
 
-def test_large_partition_is_shared_among_tasks(spark, table):
+@pytest.mark.parametrize(("row_limit", "n_large"), [(ONE_FILE, {1}), (5500, {4})])
+def test_layout_is_kept_whatever_the_session_says(spark, table, row_limit, n_large):
+    """With two shuffle partitions, half of the small keys hash beside the large one."""
     part = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 40 + 1).alias("part")
     skewed = spark.range(0, 60_000, 1, 8).select(part, F.sha2(F.col("id").cast("string"), 256).alias("value"))
-    PartitionedTable(spark, table.path, ["part"], split_above="300k").overwrite(skewed)
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.files.maxRecordsPerFile": "100",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with sql_settings(spark, settings):
+        PartitionedTable(spark, table.path, ["part"], row_limit).overwrite(skewed)
     counts = files_per_folder(table)
-    assert counts.pop("part=0") >= 4 and set(counts.values()) == {1}
+    assert counts.pop("part=0") in n_large and set(counts.values()) == {1}
     assert table.read().distinct().count() == 60_000
 
 
+def test_reported_tasks_are_those_of_a_real_write_and_are_never_merged(spark, small_dir, tmp_path):
+    days = with_day_columns(read_measurements(spark, small_dir), "startTime").where("date BETWEEN '2019-10-05' AND '2019-10-15'")
+    days.drop("date").write.parquet(str(tmp_path / "measurements.parquet"))
+    table = PartitionedTable(spark, str(tmp_path / "written"), row_limit=25)
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        table.overwrite(with_day_columns(read_measurements(spark, str(tmp_path)), "startTime"))
+        reported = dict(rows(queries.repartition_by_keys(spark, str(tmp_path), 25), "date", "n_tasks"))
+    writers = {(date, file.rpartition("/")[2].split("-")[1]) for date, file in rows(queries.rows_per_file(table), "date", "file")}
+    assert reported == Counter(date for date, _ in writers) and max(reported.values()) >= 3
+    assert len({task for _, task in writers}) > max(reported.values())
+
+
 def test_overwrite_replaces_everything_whatever_the_session_says(spark, table):
     table.overwrite(frame(spark, (1, 1), (2, 2)))
     with sql_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -65,7 +88,8 @@ def test_overwrite_replaces_everything_whatever_the_session_says(spark, table):
 def test_limited_files_stay_within_bounds(spark, table, row_limit):
     sizes = {1: 1, 2: 7, 3: 8, None: 150}
     copies = frame(spark, *[(part, 0) for part, size in sizes.items() for _ in range(size)])
-    table.overwrite_limited(copies.withColumn("id", F.monotonically_increasing_id()), row_limit, "id")
+    limited = PartitionedTable(spark, table.path, ["part"], row_limit)
+    limited.overwrite(copies.withColumn("id", F.monotonically_increasing_id()))
     files = rows(queries.rows_per_file(table), "part", "n_rows")
     assert len(files) == len(data_files(table.path)) and max(n for _, n in files) <= row_limit
     for part, size in sizes.items():
