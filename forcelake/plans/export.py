@@ -31,7 +31,8 @@ def export_records(records: DataFrame, requests: DataFrame, output_folder: str)
     lines = wanted.select(F.col("user_id").alias("user"), F.to_json(F.struct(*columns_of(records)), _EXACT_JSON))
     with sql_settings(records.sparkSession, WRITE_SETTINGS):
         writer = gather_by_keys(lines, ["user"], ONE_FILE).write.mode("overwrite").partitionBy("user")
-        writer.options(partitionOverwriteMode="static", maxRecordsPerFile="0").text(join_path(output_folder, EXPORT_NAME))
+        writer = writer.options(partitionOverwriteMode="static", maxRecordsPerFile="0")
+        writer.text(join_path(output_folder, EXPORT_NAME))
 
 
 def read_export(spark: SparkSession, output_folder: str, schema: StructType) -> DataFrame:

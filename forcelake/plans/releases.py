@@ -44,8 +44,8 @@ class ReleasedDataset:
 
     def last_action(self) -> Action:
         """The newest entry of the log. One that a stop cut short never took place."""
-        entries = storage.glob_paths(self.spark, storage.join_path(storage.escape_glob(self.folder), "actions", "*.json"))
-        for entry in sorted(entries, reverse=True):
+        pattern = storage.join_path(storage.escape_glob(self.folder), "actions", "*.json")
+        for entry in sorted(storage.glob_paths(self.spark, pattern), reverse=True):
             try:
                 return Action(**json.loads(storage.read_text(self.spark, entry)))
             except json.JSONDecodeError:

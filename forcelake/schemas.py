@@ -207,7 +207,8 @@ def with_declared_types(frame: DataFrame, declared: StructType) -> DataFrame:
     }
     originals = [F.when(flag, F.col(quoted(name))).alias(name) for name, flag in doubtful.items() if flag is not None]
     misfits = F.nullif(F.to_json(F.struct(*originals)), F.lit("{}")) if originals else F.lit(None).cast("string")
-    return frame.select(*_conform_fields(lambda name: F.col(quoted(name)), frame.schema, target), misfits.alias(MISFITS))
+    typed = _conform_fields(lambda name: F.col(quoted(name)), frame.schema, target)
+    return frame.select(*typed, misfits.alias(MISFITS))
 
 
 def _extended(declared: DataType, found: DataType | None) -> DataType:

@@ -119,7 +119,8 @@ class PartitionedTable:
         return storage.exists(self.spark, self._load_marker(load_id))
 
     def n_loads(self) -> int:
-        return len(storage.glob_paths(self.spark, storage.join_path(storage.escape_glob(self.path), "_loads", "*.done")))
+        pattern = storage.join_path(storage.escape_glob(self.path), "_loads", "*.done")
+        return len(storage.glob_paths(self.spark, pattern))
 
     def abandoned_folders(self) -> list[str]:
         """The hidden working folders that killed writers have left. No reader sees them, but they hold whole rows."""

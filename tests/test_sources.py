@@ -104,8 +104,9 @@ def test_inference_shows_names_that_differ_only_in_case(spark, tmp_path):
     [
         (['{"a": ""}', '{"a": 1}'], {"a": "string"}),
         (['{"a": {}, "b": [[], [{}]]}'], {"a": "struct", "b": "array", "b[]": "array", "b[][]": "struct"}),
-        ([f'{{"a": -{10**39}, "b": {2**63}, "c": {-(2**63)}}}', '{"a": 1}'], {"a": "decimal", "b": "decimal", "c": "bigint"}),
-        (['{"a": 2.0, "b": -1E3, "c, 1.5": 1, "d": "1.5"}'], {"a": "double", "b": "double", "c, 1.5": "bigint", "d": "string"}),
+        ([{"a": -(10**39), "b": 2**63, "c": -(2**63)}, {"a": 1}], {"a": "decimal", "b": "decimal", "c": "bigint"}),
+        (['{"a": 2.0, "b": -1E3}'], {"a": "double", "b": "double"}),
+        (['{"c, 1.5": 1, "d": "1.5"}'], {"c, 1.5": "bigint", "d": "string"}),
         (['{"OBJECT<`": 1, "a": 1, "a": 2}'], {"OBJECT<`": "bigint", "a": "bigint"}),
         (['{"a": 1}', "null"], {"a": "bigint", "_corrupt_record": "string"}),
         (['{"a": 1}', '{"b": 1} x', '{"c": 1}{"d": 1}'], {"a": "bigint", "_corrupt_record": "string"}),

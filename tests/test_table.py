@@ -63,13 +63,14 @@ def test_layout_is_kept_whatever_the_session_says(spark, table, row_limit, n_lar
 
 
 def test_reported_tasks_are_those_of_a_real_write_and_are_never_merged(spark, small_dir, tmp_path):
-    days = with_day_columns(read_measurements(spark, small_dir), "startTime").where("date BETWEEN '2019-10-05' AND '2019-10-15'")
-    days.drop("date").write.parquet(str(tmp_path / "measurements.parquet"))
+    days = read_measurements(spark, small_dir).where("startTime BETWEEN '2019-10-05' AND '2019-10-16'")
+    days.write.parquet(str(tmp_path / "measurements.parquet"))
     table = PartitionedTable(spark, str(tmp_path / "written"), row_limit=25)
     with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
         table.overwrite(with_day_columns(read_measurements(spark, str(tmp_path)), "startTime"))
         reported = dict(rows(queries.repartition_by_keys(spark, str(tmp_path), 25), "date", "n_tasks"))
-    writers = {(date, file.rpartition("/")[2].split("-")[1]) for date, file in rows(queries.rows_per_file(table), "date", "file")}
+    files = rows(queries.rows_per_file(table), "date", "file")
+    writers = {(date, file.rpartition("/")[2].split("-")[1]) for date, file in files}
     assert reported == Counter(date for date, _ in writers) and max(reported.values()) >= 3
     assert len({task for _, task in writers}) > max(reported.values())
 
