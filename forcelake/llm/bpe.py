@@ -51,7 +51,8 @@ class BacktrackingEncoder:
 
     def __init__(self, model: dict):
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-        if model["type"] != "BPE" or any(map(model.get, options)) or not _byte_alphabet().keys() <= model["vocab"].keys():
+        is_plain_bpe = model["type"] == "BPE" and not any(map(model.get, options))
+        if not is_plain_bpe or not _byte_alphabet().keys() <= model["vocab"].keys():
             raise ValueError(f"The tokenizer must be a byte-level BPE without {', '.join(options)}.")
         vocabulary, self._suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         spelling = {vocabulary[symbol]: symbol for symbol in _byte_alphabet()}
@@ -121,7 +122,8 @@ class BacktrackingEncoder:
 
 
 def _added_tokens(parts: dict) -> dict[str, int]:
-    if any(token[option] for token in parts["added_tokens"] for option in ("single_word", "lstrip", "rstrip")):
+    options = ["single_word", "lstrip", "rstrip", *(["normalized"] if parts["normalizer"] else [])]
+    if any(token[option] for token in parts["added_tokens"] for option in options):
         raise ValueError("Added tokens must match as they are written, whatever surrounds them.")
     return {token["content"]: token["id"] for token in parts["added_tokens"]}
 

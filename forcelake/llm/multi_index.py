@@ -123,7 +123,8 @@ def _place(index: MultiIndex, vectors: pa.Array) -> pa.Array:
 def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
     """Residents and visitors by strip. A crowded strip is cut into blocks of each, and each two make a tile."""
     carried = ["scope", F.size("vector").alias("width"), "node", "id", "copies", "vector"]
-    residents = placed.select(*carried, "place.strip", F.col("place.cell").alias("cells"), F.lit(True).alias("resident"))
+    own_cell = F.col("place.cell").alias("cells")
+    residents = placed.select(*carried, "place.strip", own_cell, F.lit(True).alias("resident"))
     visits = F.inline(F.arrays_zip("place.strips", "place.masks")).alias("strip", "cells")
     rows = residents.unionByName(placed.select(*carried, visits, F.lit(False).alias("resident")))
 

@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forcelake.llm.tasks import as_lists, from_lists, offsets_of, prepare_workers
@@ -21,6 +21,7 @@ from forcelake.storage import materialize
 _ENTRY_POINTS = 32
 _AT_ONCE = 512
 _NO_NODE = -1
+_NODE_COLUMNS = "width int, shard long, node long, ids array<long>, edges array<int>, is_entry boolean"
 
 
 def _keep_best(nodes: np.ndarray, scores: np.ndarray, width: int, *carried: np.ndarray) -> list[np.ndarray]:
@@ -28,7 +29,9 @@ def _keep_best(nodes: np.ndarray, scores: np.ndarray, width: int, *carried: np.n
     return [np.take_along_axis(values, order, axis=1) for values in (nodes, scores, *carried)]
 
 
-def beam_search(units: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def beam_search(
+    units: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """For all queries in step, the ``beam`` nearest nodes found, nearest first and padded with -1."""
     seen = np.zeros((len(queries), len(units) + 1), bool)
     seen[:, entries] = seen[:, _NO_NODE] = True
@@ -154,8 +157,7 @@ def build_neighbour_index(
     rows = _usable(embeddings, id_column, vector_column)
     shards = max(math.ceil(embeddings.count() / shard_size), 1)
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).repartition(4 * shards, "width", "shard")
-    vector_type = rows.schema["vector"].dataType.simpleString()
-    schema = f"vector {vector_type}, width int, shard long, node long, ids array<long>, edges array<int>, is_entry boolean"
+    schema = f"vector {rows.schema['vector'].dataType.simpleString()}, {_NODE_COLUMNS}"
     nodes = dealt.groupBy("width", "shard").applyInArrow(lambda shard: _index_shard(shard, degree, beam, alpha), schema)
     return materialize(nodes, "graph")
 
@@ -205,18 +207,17 @@ def search_neighbours(
     blocks = max(math.ceil(asked.count() / block_size), 1)
     last_shard = index.agg(F.max("shard")).first()[0] or 0
 
-    def each_up_to(last: int):
+    def each_up_to(last: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))
 
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, k, beam, skip_own_id)
+
     tile = ["width", "shard", "block"]
     nodes = index.withColumn("block", each_up_to(blocks - 1))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("shard", each_up_to(last_shard))
-    found = (
-        nodes.groupBy(*tile)
-        .cogroup(asked.groupBy(*tile))
-        .applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k, beam, skip_own_id), "query_id long, id long, score double"
-        )
-    )
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    asked = asked.withColumn("shard", each_up_to(last_shard))
+    tiles = nodes.groupBy(*tile).cogroup(asked.groupBy(*tile))
+    found = tiles.applyInArrow(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score").where(F.col("rank") <= k)

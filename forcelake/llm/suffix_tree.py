@@ -163,8 +163,8 @@ def _test_contexts(runs: DataFrame, shorter: DataFrame, min_gain: float) -> tupl
     A context is retained if its count times the Kullback-Leibler divergence from its suffix's distribution, which is
     the likelihood it gains, reaches ``min_gain`` nats for each token that it lists.
     """
-    contexts = shorter.select(F.col("key").alias("context"), F.col("count").alias("seen"), F.col("suffix").alias("tail"))
-    inherited = shorter.select(F.col("key").alias("suffix"), F.col("p").alias("inherited"))
+    contexts = shorter.select("key", "count", "suffix").toDF("context", "seen", "tail")
+    inherited = shorter.select("key", "p").toDF("suffix", "inherited")
     listed = materialize(
         runs.join(contexts, "context")
         .withColumn("suffix", _extend_column(F.col("tail"), F.col("token")))

@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forcelake.storage import scratch_folder, write_bytes
+
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_shipped_to: set[str] = set()
 
 
-@cache
-def _ship(context: SparkContext) -> None:
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
+def _ship(spark: SparkSession) -> None:
+    package, context = Path(__file__).resolve().parents[1], spark.sparkContext
+    # A package that is no folder came in an archive, which Spark has handed out already.
+    if context.applicationId in _shipped_to or not package.is_dir():
         return
-    archive = Path(tempfile.mkdtemp(prefix="forcelake-code-")) / "forcelake.zip"
-    with zipfile.ZipFile(archive, "w") as packed:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as packed:
         for source in sorted(package.rglob("*.py")):
             packed.write(source, source.relative_to(package.parent))
-    context.addPyFile(archive.as_uri())
+    archive = scratch_folder(spark, package.name) + ".zip"
+    write_bytes(spark, archive, content.getvalue())
+    context.addPyFile(archive)
+    _shipped_to.add(context.applicationId)
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -39,7 +43,7 @@ def prepare_workers(spark: SparkSession) -> None:
     By default a batch is 64 MB, held several times over in and beside the JVM. Results are lazy, so the smaller size
     is left set in the session; one that the user has chosen is respected.
     """
-    _ship(spark.sparkContext)
+    _ship(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         # A batch ends with the row that passes this size, and should still fit into one slice.
         spark.conf.set(_BATCH_SETTING, str(SLICE_BYTES * 7 // 8))

@@ -135,7 +135,7 @@ def write_token_files(
     text_column: str = "text",
     shard_tokens: int = 1 << 28,
 ) -> None:
-    """Encode every whole text with the tokenizers library, append ``end_id``, and write the ids in order of document id.
+    """Encode every whole text with the tokenizers library, append ``end_id``, and write all in order of document id.
 
     The texts are shuffled once, by ranges of id, and each task writes its range in shards of about ``shard_tokens``
     ids. A text that is null or empty is the end id alone. Null ids come first, and rows with one id are all written,

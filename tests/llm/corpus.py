@@ -8,7 +8,7 @@ import string
 
 from forcelake.storage import local_frame
 
-SYLLABLES = {"en": ["th", "ing", "er", "wh", "ly"], "de": ["sch", "ü", "ung", "keit", "ß"], "ru": ["жи", "ов", "ст", "я"]}
+SYLLABLES = {"en": "th ing er wh ly".split(), "de": "sch ü ung keit ß".split(), "ru": "жи ов ст я".split()}
 LONG_TEXT = " ".join(f"w{number % 977}x{number % 31}" for number in range(400_000))
 ODD_TEXTS = [
     None,

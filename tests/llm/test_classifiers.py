@@ -27,10 +27,8 @@ def test_sum_of_squares_identity_equals_the_sum_over_all_pairs():
     parameters, dense = generator.normal(size=(4, 9)), generator.normal(size=(5, 9)) * (generator.random((5, 9)) < 0.6)
     dense[2] = 0
     rows = SparseRows.summed(*np.nonzero(dense), dense[dense != 0], len(dense))
-    expected = [
-        x @ parameters[0] + sum(parameters[1:, i] @ parameters[1:, j] * x[i] * x[j] for i, j in combinations(range(9), 2))
-        for x in dense
-    ]
+    interactions = {(i, j): parameters[1:, i] @ parameters[1:, j] for i, j in combinations(range(9), 2)}
+    expected = [x @ parameters[0] + sum(w * x[i] * x[j] for (i, j), w in interactions.items()) for x in dense]
     assert margins(parameters, rows)[0] == pytest.approx(expected)
 
 

@@ -93,7 +93,8 @@ def test_the_mix_of_the_sample_corpus_runs_no_python(spark, medium_dir):
     mix = queries.source_mix(spark, medium_dir)
     rows = by_id(mix)
     sizes = {row.doc_id: len(words_of(row.text)) for row in read_table(spark, medium_dir, "documents").collect()}
-    assert {n: (row.size, row.taken) for n, row in rows.items()} == {n: (s, s * rows[n].copies) for n, s in sizes.items()}
+    assert {n: row.size for n, row in rows.items()} == sizes
+    assert all(row.taken == row.size * row.copies for row in rows.values())
     assert_meets_targets(list(rows.values()))
     plan = mix._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))

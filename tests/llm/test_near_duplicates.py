@@ -17,7 +17,16 @@ from forcelake.llm.vectors import unit_rows
 from forcelake.session import sql_settings
 from forcelake.sources.tables import read_table
 from forcelake.storage import local_frame
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, documents, prose, smallest_reachable, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+    words_of,
+)
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 VECTORS = "vec_id long, embedding array<double>, topic int"
@@ -41,7 +50,8 @@ def signed(number: int) -> int:
 
 def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     order = random.Random(1).sample(range(-150, 150), 300)
-    links = [*zip(order, order[1:]), *[(1000, n) for n in range(900, 1000)], *[(n, n + 1) for n in range(2000, 2020, 2)]]
+    links = [*zip(order, order[1:]), *[(1000, n) for n in range(900, 1000)]]
+    links += [(n, n + 1) for n in range(2000, 2020, 2)]
     edges = local_frame(spark, [(max(link), min(link)) for link in links * 2], EDGE_SCHEMA)
     with sql_settings(spark, MANY_TASKS):
         found = {node: row.root for node, row in by_id(connected_components(edges), "node").items()}
@@ -62,7 +72,8 @@ def test_simhash_of_odd_rows(spark):
     fingerprints = dict(enumerate(map(plain_fingerprint, texts)))
     groups = plain_groups(fingerprints)
     docs = documents(spark, [*texts, "one", "one"], [*range(len(texts)), 3, None])
-    expected = [(n, signed(fingerprints[n]), groups[n]) for n in [*fingerprints, 3]] + [(None, signed(fingerprints[3]), 3)]
+    expected = [(n, signed(fingerprints[n]), groups[n]) for n in [*fingerprints, 3]]
+    expected.append((None, signed(fingerprints[3]), 3))
     assert sorted(map(tuple, simhash_groups(docs).collect()), key=str) == sorted(expected, key=str)
 
     kept = drop_near_duplicates(docs)
@@ -95,7 +106,8 @@ def test_no_link_is_lost_in_crowded_cells(spark, grid_groups, block_size):
 def test_near_copies_go_and_unrelated_texts_stay(spark):
     generator = random.Random(3)
     originals = [prose(generator, 3000) for _ in range(10)]
-    texts = [*originals, *[text.upper().replace(" ", "\n") for text in originals], *[f"{text} ps" for text in originals]]
+    texts = [*originals, *[text.upper().replace(" ", "\n") for text in originals]]
+    texts += [f"{text} ps" for text in originals]
     assert set(by_id(drop_near_duplicates(documents(spark, texts)))) == set(range(10))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -20,13 +22,14 @@ def recall(rows: list, vectors: np.ndarray, asked: range) -> float:
     cosines = np.array([(units * units[query]).sum(axis=1) for query in asked])
     cosines[np.arange(len(asked)), asked] = -np.inf
     best = np.argsort(-cosines, axis=1, kind="stable")[:, :5]
-    assert sorted((row.query_id, row.rank) for row in rows) == [(query, rank) for query in asked for rank in range(1, 6)]
+    assert sorted((row.query_id, row.rank) for row in rows) == list(product(asked, range(1, 6)))
     assert all(row.score == pytest.approx(cosines[asked.index(row.query_id), row.vec_id], abs=1e-12) for row in rows)
     return np.mean([row.vec_id in best[asked.index(row.query_id)] for row in rows])
 
 
 def test_recall_on_the_sample_embeddings(spark, medium_dir):
-    vectors = np.array([row.embedding for row in read_table(spark, medium_dir, "embeddings").orderBy("vec_id").collect()])
+    embeddings = read_table(spark, medium_dir, "embeddings").orderBy("vec_id")
+    vectors = np.array([row.embedding for row in embeddings.collect()])
     assert recall(queries.nearest_embeddings(spark, medium_dir).collect(), vectors, range(0, len(vectors), 50)) >= 0.95
 
 

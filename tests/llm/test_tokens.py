@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from forcelake.llm import queries
-from forcelake.llm.bpe import BacktrackingEncoder, decode_ids, encode_texts
+from forcelake.llm.bpe import BacktrackingEncoder, decode_ids, encode_and_decode, encode_texts
 from forcelake.llm.elias_fano import EliasFano
 from forcelake.llm.token_files import ShardIndex, read_token_files, write_token_files
 from forcelake.llm.tokenizer_files import TextEncoder, tokenizer_path
@@ -60,9 +60,12 @@ def test_every_word_of_the_vocabulary_is_encoded_as_by_the_library(name):
 def test_encoding_and_decoding_of_odd_texts(spark, name):
     generator = random.Random(1)
     marks = " \t\n'.<|>\u00a0\u0301\u2028ſKΣİ1aé"
-    texts = [*ODD_TEXTS, LONG_TEXT[:2_500_000], "ab" * 50_000, *["".join(generator.choices(marks, k=30)) for _ in range(200)]]
+    texts = [*ODD_TEXTS, LONG_TEXT[:2_500_000], "ab" * 50_000]
+    texts += ["".join(generator.choices(marks, k=30)) for _ in range(200)]
     path = tokenizer_path(name)
     rows = by_id(decode_ids(encode_texts(documents(spark, texts), path), path))
+    in_one_step = by_id(encode_and_decode(documents(spark, texts), path))
+    assert {n: tuple(row) for n, row in in_one_step.items()} == {n: (n, r.ids, r.decoded) for n, r in rows.items()}
     for n, text in enumerate(texts):
         assert rows[n].ids == library_ids(text, name)
         assert rows[n].decoded == library(name).decode(rows[n].ids, skip_special_tokens=False)
@@ -117,7 +120,7 @@ def test_token_files_hold_odd_rows_in_order(spark, tmp_path, end_id):
     expected = [[*library_ids(text), end_id] for _, text in ordered]
     starts = accumulate(map(len, expected), initial=0)
     rows = read_token_files(spark, str(folder)).orderBy("start").collect()
-    assert list(map(tuple, rows)) == [(doc_id, start, one) for (doc_id, _), start, one in zip(ordered, starts, expected)]
+    assert list(map(tuple, rows)) == list(zip([doc_id for doc_id, _ in ordered], starts, expected))
 
     shards = sorted(folder.glob("*.bin"))
     width = ShardIndex.from_bytes(shards[0].with_suffix(".idx").read_bytes()).id_bytes
@@ -135,11 +138,13 @@ def test_only_the_manifest_decides_what_is_read(spark, tmp_path):
 
 
 def test_digests_of_the_sample_corpus(spark, small_dir):
-    encoded, stored = by_id(queries.bpe_round_trip(spark, small_dir)), by_id(queries.token_file_contents(spark, small_dir))
+    encoded = by_id(queries.bpe_round_trip(spark, small_dir))
+    stored = by_id(queries.token_file_contents(spark, small_dir))
     start = 0
     for doc in read_table(spark, small_dir, "documents").orderBy("doc_id").collect():
         ids = library_ids(doc.text)
         texts = (" ".join(map(str, ids)), library(WORD_BPE).decode(ids, skip_special_tokens=False))
-        assert tuple(encoded[doc.doc_id])[1:] == (len(ids), *[hashlib.sha256(text.encode()).hexdigest() for text in texts])
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+        assert tuple(encoded[doc.doc_id])[1:] == (len(ids), *digests)
         assert tuple(stored[doc.doc_id])[1:] == (start, len(ids) + 1, zlib.crc32(np.array([*ids, 2], "<u4")))
         start += len(ids) + 1
