@@ -7,14 +7,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forcelake.llm.tasks import prepare_workers, text_slices
+from forcelake.storage import materialize
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_ROW_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,8 @@ def map_with_lookup(
     """Run ``work`` on slices of ``texts`` with a lookup that holds at least the entries for ``keys_of`` each slice.
 
     ``table`` has a unique ``key`` and floating-point columns. Up to ``max_broadcast_rows`` rows it is broadcast.
-    Beyond that, the texts are dealt into blocks of a few megabytes, each block asks once for each of its keys, and a
-    join brings it the answers. The result is the same.
+    Beyond that, each 1,024 neighbouring texts make a block, however many are copies. A block asks for its distinct
+    keys, and a join brings it the answers. The result is the same.
     """
     spark = texts.sparkSession
     prepare_workers(spark)
@@ -65,15 +67,17 @@ def map_with_lookup(
 
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def ask(rows: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate([keys_of(batch) for batch in text_slices(rows.to_batches())]))
-        return pa.table({"asker": np.full(len(keys), rows["block"][0].as_py()), "key": keys.view(np.int64)})
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            for block in pc.unique(batch["block"]).to_pylist():
+                keys = keys_of(batch.filter(pc.equal(batch["block"], block)))
+                yield pa.record_batch({"asker": np.full(len(keys), block), "key": keys.view(np.int64)})
 
     def answer(rows: pa.Table, entries: pa.Table) -> pa.Table:
         results = work(text_slices(rows.to_batches()), Lookup.of(entries.drop_columns("asker")))
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in results], arrow_schema)
 
-    blocks = (texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) // _BLOCK_BYTES + 1
-    by_block = texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns), F.lit(blocks))).groupBy("block")
-    answers = by_block.applyInArrow(ask, "asker long, key long").join(table, "key")
-    return by_block.cogroup(answers.groupBy("asker")).applyInArrow(answer, schema)
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_ROW_BITS)
+    blocks = materialize(texts.withColumn("block", block), "blocks")
+    answers = blocks.mapInArrow(ask, "asker long, key long").join(table, "key")
+    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(answer, schema)
