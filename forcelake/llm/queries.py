@@ -21,7 +21,8 @@ from forcelake.llm.tasks import from_lists
 from forcelake.llm.text import word_count
 from forcelake.llm.token_files import read_token_files, write_token_files
 from forcelake.llm.tokenizer_files import tokenizer_path
-from forcelake.llm.urls import Rule, host_and_path, judge_urls, longest_rule, train_url_model
+from forcelake.llm.url_labels import starter_labels
+from forcelake.llm.urls import Rule, judge_urls, train_url_model
 from forcelake.operators.spread import spread
 from forcelake.sources.tables import read_table
 from forcelake.storage import materialize, scratch_folder
@@ -141,10 +142,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page. The URLs that a rule decides are the labelled table for all others."""
+    """Whether to allow or block each page. Where no rule fits, a model of the starter labels decides."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    ruled = longest_rule(*host_and_path("url"), URL_RULES)["verdict"]
-    weights = train_url_model(pages.withColumn("blocked", ruled == "block"))
+    weights = train_url_model(starter_labels(spark))
     return judge_urls(pages, weights, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
