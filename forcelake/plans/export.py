@@ -38,6 +38,9 @@ def export_records(records: DataFrame, requests: DataFrame, output_folder: str)
 def read_export(spark: SparkSession, output_folder: str, schema: StructType) -> DataFrame:
     """Each exported ``record``, with its ``file`` and the ``user`` that the path names."""
     with batched_listing(spark):
-        lines = spark.read.schema("value string, user long").text(join_path(escape_glob(output_folder), EXPORT_NAME))
+        reader = spark.read.option("recursiveFileLookup", True)
+        lines = reader.text(join_path(escape_glob(output_folder), EXPORT_NAME))
+    file = F.col("_metadata.file_path")
+    user = F.regexp_extract(file, r"/user=([^/]+)/[^/]+\z", 1).cast("long")
     record = F.from_json("value", schema, _EXACT_JSON)
-    return lines.select("user", F.col("_metadata.file_path").alias("file"), record.alias("record"))
+    return lines.select(user.alias("user"), file.alias("file"), record.alias("record"))
