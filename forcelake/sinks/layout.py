@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from forcelake.operators.joins import attach
-from forcelake.schemas import columns_of
+from forcelake.schemas import columns_of, quoted
 from forcelake.storage import local_frame
 
 DAY_KEYS = ("year", "date")
@@ -58,7 +58,8 @@ def gather_by_keys(rows: DataFrame, keys: Sequence[str], row_limit: int | None)
     schema = StructType(counted.schema.fields[:-1]).add("_first_task", IntegerType()).add("_n_tasks", IntegerType())
     planned = attach(rows, F.broadcast(local_frame(spark, plan, schema)), keys)
     # The input partition spreads equal rows too, and is the same again when a lost task is repeated.
-    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *columns_of(rows)), F.col("_n_tasks"))
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_n_tasks"))
     task = F.coalesce("_first_task", F.lit(0)) + F.when(F.col("_n_tasks") > 1, piece).otherwise(0)
     dealt = planned.select(*columns_of(rows), task.cast("int").alias("_task"))
     return dealt.repartitionById(n_tasks, "_task").drop("_task")

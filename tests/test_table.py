@@ -90,7 +90,7 @@ def test_limited_files_stay_within_bounds(spark, table, row_limit):
     sizes = {1: 1, 2: 7, 3: 8, None: 150}
     copies = frame(spark, *[(part, 0) for part, size in sizes.items() for _ in range(size)])
     limited = PartitionedTable(spark, table.path, ["part"], row_limit)
-    limited.overwrite(copies.withColumn("id", F.monotonically_increasing_id()))
+    limited.overwrite(copies.withColumns({"id": F.monotonically_increasing_id(), "tags": F.expr("map('a', 1)")}))
     files = rows(queries.rows_per_file(table), "part", "n_rows")
     assert len(files) == len(data_files(table.path)) and max(n for _, n in files) <= row_limit
     for part, size in sizes.items():
