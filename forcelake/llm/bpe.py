@@ -37,6 +37,9 @@ from forcelake.llm.tokenizer_files import TextEncoder, load_tokenizer, share_tok
 # The last character of a word is moved up by this much, which makes it a symbol of its own.
 _WORD_END_SHIFT = 0x10000
 _NO_TOKEN = -1
+# A worker holds the automaton, the decoding table, and each slice as text, ids and text again.
+_REMEMBERED_WORDS = 600_000
+_SLICE_BYTES = 1 << 20
 
 
 @cache
@@ -148,7 +151,7 @@ def _text_encoder(definition: str) -> TextEncoder:
                     ids.extend(encoder.encode(piece))
         return ids.tobytes()
 
-    return TextEncoder(tokenizer, lambda units: list(map(encode, units)))
+    return TextEncoder(tokenizer, lambda units: list(map(encode, units)), _REMEMBERED_WORDS)
 
 
 class OffsetTableDecoder:
@@ -221,7 +224,7 @@ def encode_and_decode(
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             ids = as_lists(*_text_encoder(definition.value)(batch["text"]))
             decoded = pa.array(_decoder(definition.value)(ids), pa.string())
             yield pa.record_batch({"id": batch["id"], "ids": ids, "decoded": decoded})

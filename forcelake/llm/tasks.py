@@ -100,10 +100,10 @@ def cuts(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold little enough text for arrays per character to stay small."""
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold little enough ``text`` for arrays per character to stay small."""
     for batch in batches:
-        for rows in cuts(pc.binary_length(batch[column]).to_numpy()):
+        for rows in cuts(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
 
 
