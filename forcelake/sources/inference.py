@@ -7,7 +7,16 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, NullType, StringType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    NullType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from forcelake.functions.json_lines import as_array, is_malformed
 from forcelake.schemas import field_type
@@ -18,6 +27,8 @@ _EXACT_NAMES = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDupli
 
 _FRACTION = r"-?[0-9]++[.eE][0-9.eE+-]++"
 _HUGE_INTEGER = rf"-?[0-9]{{{_WIDEST_DECIMAL},}}+(?![.eE])"
+_ZERO_FRACTION = r"\.0++[\s,\]}]"
+_MANY_DIGITS = rf"[0-9]{{{_WIDEST_DECIMAL}}}"
 
 
 def _replace_numbers(text: Column, kind: str, replacement: str) -> Column:
@@ -27,8 +38,19 @@ def _replace_numbers(text: Column, kind: str, replacement: str) -> Column:
 
 
 def _with_plain_numbers(text: Column) -> Column:
-    """Variants would take ``2.0`` for a decimal and a huge integer for a double, so both get a stand-in."""
-    return _replace_numbers(_replace_numbers(text, _FRACTION, "1e0"), _HUGE_INTEGER, "9" * _WIDEST_DECIMAL)
+    """Variants would take ``2.0`` for a whole number and a huge integer for a double, so both get a stand-in.
+
+    Stepping through a line costs more than parsing it, so only the few that may hold such a number are rewritten.
+    """
+    rewritten = _replace_numbers(_replace_numbers(text, _FRACTION, "1e0"), _HUGE_INTEGER, "9" * _WIDEST_DECIMAL)
+    is_suspect = (text.contains(".0") & text.rlike(_ZERO_FRACTION)) | text.rlike(_MANY_DIGITS)
+    return F.when(is_suspect, rewritten).otherwise(text)
+
+
+def _plain_type(leaf: DataType) -> DataType:
+    if isinstance(leaf, DecimalType) and leaf.scale > 0:
+        return DoubleType()
+    return StringType() if leaf in (VariantType(), NullType()) else leaf
 
 
 def _rebuilt(data_type: DataType, leaf, names=lambda struct: struct.names) -> DataType:
@@ -54,7 +76,7 @@ def infer_record_type(lines: DataFrame) -> tuple[StructType, bool]:
     with sql_settings(lines.sparkSession, _EXACT_NAMES):
         described, any_malformed = judged.agg(F.schema_of_variant_agg(records), F.bool_or("is_malformed")).first()
     ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", described)
-    found = _rebuilt(DataType.fromDDL(ddl), lambda leaf: StringType() if leaf in (VariantType(), NullType()) else leaf)
+    found = _rebuilt(DataType.fromDDL(ddl), _plain_type)
     record_type = found.elementType if isinstance(found, ArrayType) else found
     return record_type if isinstance(record_type, StructType) else StructType(), bool(any_malformed)
 

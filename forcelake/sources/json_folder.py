@@ -56,7 +56,7 @@ def read_declared(
     """One row per record, with the fields of ``schema``, in one pass over the files.
 
     A value of the wrong type becomes null and leaves the rest of its record alone. ``file_column``
-    adds each record's path below the folder.
+    adds each record's path below the folder. Every declared field is parsed, so declare only those needed.
     """
     return declared_records(read_lines(spark, folder), schema, file_column)
 

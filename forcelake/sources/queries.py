@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forcelake.functions.dates import whole_number
 from forcelake.schemas import UPLOAD_SCHEMA
@@ -11,6 +12,8 @@ from forcelake.sources import json_folder, log_store
 from forcelake.sources.archive import unpack_logs, unpack_uploads
 from forcelake.sources.tables import read_table
 
+CORE_FIELDS = ("measurement_id", "startTime", "exercise_type", "year", "user_id")
+
 
 def restore_uploads(spark: SparkSession, data_dir: str) -> str:
     """Unpack the archived upload folder into scratch space and return its path."""
@@ -24,15 +27,9 @@ def restore_logs(spark: SparkSession, data_dir: str) -> str:
 
 def scan_json_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core fields of every uploaded record, with the file that it came from."""
-    records = json_folder.read_declared(spark, restore_uploads(spark, data_dir), UPLOAD_SCHEMA, file_column="file_path")
-    return records.select(
-        "file_path",
-        "measurement_id",
-        "startTime",
-        "exercise_type",
-        whole_number(F.col("year")).alias("year"),
-        "user_id",
-    )
+    core = StructType([UPLOAD_SCHEMA[name] for name in CORE_FIELDS])
+    records = json_folder.read_declared(spark, restore_uploads(spark, data_dir), core, file_column="file_path")
+    return records.withColumn("year", whole_number(F.col("year")))
 
 
 def scan_json_infer(spark: SparkSession, data_dir: str) -> DataFrame:

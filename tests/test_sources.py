@@ -106,6 +106,9 @@ def test_inference_shows_names_that_differ_only_in_case(spark, tmp_path):
         (['{"a": {}, "b": [[], [{}]]}'], {"a": "struct", "b": "array", "b[]": "array", "b[][]": "struct"}),
         ([{"a": -(10**39), "b": 2**63, "c": -(2**63)}, {"a": 1}], {"a": "decimal", "b": "decimal", "c": "bigint"}),
         (['{"a": 2.0, "b": -1E3}'], {"a": "double", "b": "double"}),
+        (['{"a": 1.5, "b": 0.10 }', {"a": 10**37, "b": 1}], {"a": "double", "b": "double"}),
+        (['{"a": [1, 100.00 ]}', '{"b": -0.0}'], {"a": "array", "a[]": "double", "b": "double"}),
+        (['{"a": 0.' + "1" * 30 + "}", {"a": 10**20, "b 2.0]": 1}], {"a": "double", "b 2.0]": "bigint"}),
         (['{"c, 1.5": 1, "d": "1.5"}'], {"c, 1.5": "bigint", "d": "string"}),
         (['{"OBJECT<`": 1, "a": 1, "a": 2}'], {"OBJECT<`": "bigint", "a": "bigint"}),
         (['{"a": 1}', "null"], {"a": "bigint", "_corrupt_record": "string"}),
