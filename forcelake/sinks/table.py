@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import quote
 
@@ -36,6 +37,8 @@ from forcelake.sinks.layout import DAY_KEYS, ROW_LIMIT, WRITE_SETTINGS, gather_b
 LOAD_COLUMN = "load_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_JOBS_AT_ONCE = 16
+
 
 class PartitionedTable:
     """The table at ``path``. ``row_limit`` chooses how its writes lay out files; see ``sinks.layout``."""
@@ -244,8 +247,9 @@ class PartitionedTable:
         as_planned._write(rows, "overwrite", plan["gather"], partitionOverwriteMode="dynamic")
         # A dynamic overwrite skips the folders that get no rows, so those are given a file without any.
         nothing = storage.local_frame(self.spark, [], schema).drop(*self.partition_by)
-        for folder in sorted(set(plan["rewrite"]).difference(self.folders_of(rows))):
-            nothing.write.mode("overwrite").parquet(self._entry(folder))
+        emptied = sorted(set(plan["rewrite"]).difference(self.folders_of(rows)))
+        with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+            list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(self._entry(folder)), emptied))
         self._save_schema(schema)
         self._finish(plan["load_id"])
         self.clear_saved_rows()
