@@ -9,6 +9,7 @@ distance and then verified exactly, so no link is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations
@@ -30,6 +31,8 @@ SEED = 42
 # 45 bits of a fingerprint's selectivity, 8 segments of eight bits only 19.
 SEGMENT_BITS = 2
 _SEGMENT_MASK = (1 << SEGMENT_BITS) - 1
+# About how many comparisons in a cell cost as much as shuffling one point.
+_COMPARISONS_PER_SHUFFLE = 100
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -73,6 +76,21 @@ def grid_masks(max_distance: int, grid_groups: int) -> list[int]:
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(groups, grid_groups)]
 
 
+def cheapest_grid_groups(n_points: int, max_distance: int) -> int:
+    """The groups per grid at which shuffling every point to each grid and comparing it within its cells costs least.
+
+    The estimate is for random fingerprints. Those of real texts crowd more, so it is never below three.
+    """
+    same_count = math.comb(2 * SEGMENT_BITS, SEGMENT_BITS) / 4**SEGMENT_BITS
+    n_segments = 64 // SEGMENT_BITS
+
+    def cost(groups: int) -> float:
+        cell_mates = n_points * same_count ** (n_segments * groups / (max_distance + groups))
+        return math.comb(max_distance + groups, groups) * (_COMPARISONS_PER_SHUFFLE + cell_mates / 2)
+
+    return min(range(3, 9), key=cost)
+
+
 def _tiles(points: DataFrame, masks: list[int], block_size: int) -> DataFrame:
     """Each point in its cell of every grid. A crowded cell is cut into blocks, and each two blocks make a tile."""
     cells = F.array(*[F.xxhash64(F.lit(n), F.col("point").bitwiseAND(F.lit(mask))) for n, mask in enumerate(masks)])
@@ -113,15 +131,17 @@ def _link(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.R
 
 
 def group_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 3, grid_groups: int = 3, block_size: int = 1024
+    fingerprints: DataFrame, max_distance: int = 3, grid_groups: int | None = None, block_size: int = 1024
 ) -> DataFrame:
     """Add ``component_id`` to rows of an ``id`` and a 64-bit ``fingerprint``; they are read twice.
 
     Equal fingerprints are merged before the join. ``grid_groups`` and ``block_size`` change the plan, not the result:
-    more groups give more grids with emptier cells, which pays as the corpus grows.
+    more groups give more grids with emptier cells, which pays as the corpus grows. By default their number follows
+    from that of the distinct fingerprints.
     """
     distinct = fingerprints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("id").alias("id"))
     points = materialize(distinct.withColumn("point", embedding(F.col("node"))), "points")
+    grid_groups = grid_groups or cheapest_grid_groups(points.count(), max_distance)
     edges = (
         _tiles(points, grid_masks(max_distance, grid_groups), block_size)
         .repartition("tile")
@@ -138,7 +158,7 @@ def simhash_groups(
     max_distance: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
-    grid_groups: int = 3,
+    grid_groups: int | None = None,
 ) -> DataFrame:
     """One row per document: its id, its 64-bit ``fingerprint``, and ``component_id``, the smallest id it is linked to.
 

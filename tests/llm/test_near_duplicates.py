@@ -12,7 +12,13 @@ from xxhash import xxh64_intdigest
 from forcelake.llm import queries
 from forcelake.llm.components import EDGE_SCHEMA, connected_components
 from forcelake.llm.multi_index import embedding_groups, fit_multi_index
-from forcelake.llm.simhash import drop_near_duplicates, embedding, group_fingerprints, simhash_groups
+from forcelake.llm.simhash import (
+    cheapest_grid_groups,
+    drop_near_duplicates,
+    embedding,
+    group_fingerprints,
+    simhash_groups,
+)
 from forcelake.llm.vectors import unit_rows
 from forcelake.session import sql_settings
 from forcelake.sources.tables import read_table
@@ -91,7 +97,12 @@ def test_embedding_distance_is_the_manhattan_distance_of_the_segment_counts(spar
         assert (points[a] ^ points[b]).bit_count() == steps <= (a ^ b).bit_count()
 
 
-@pytest.mark.parametrize(("grid_groups", "block_size"), [(3, 1024), (1, 8)])
+def test_grids_get_finer_as_the_corpus_grows():
+    chosen = [cheapest_grid_groups(n_points, 3) for n_points in (0, 10**6, 10**10, 10**11)]
+    assert chosen == [3, 3, 4, 6]
+
+
+@pytest.mark.parametrize(("grid_groups", "block_size"), [(3, 1024), (1, 8), (6, 1024)])
 def test_no_link_is_lost_in_crowded_cells(spark, grid_groups, block_size):
     generator = random.Random(2)
     centres = [generator.getrandbits(64) for _ in range(30)]
