@@ -21,7 +21,6 @@ from forcelake.llm.tasks import from_lists
 from forcelake.llm.text import word_count
 from forcelake.llm.token_files import read_token_files, write_token_files
 from forcelake.llm.tokenizer_files import tokenizer_path
-from forcelake.llm.url_labels import starter_labels
 from forcelake.llm.urls import Rule, judge_urls, train_url_model
 from forcelake.operators.spread import spread
 from forcelake.sources.tables import read_table
@@ -141,11 +140,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page. Where no rule fits, a model of the starter labels decides."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    weights = train_url_model(starter_labels(spark))
-    return judge_urls(pages, weights, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")
+def page_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
+    """Whether to allow or block each page. Where no rule fits, a model of ``url`` and ``blocked`` labels decides."""
+    judged = judge_urls(pages.select("page_id", "url"), train_url_model(labelled_urls), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

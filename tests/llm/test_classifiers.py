@@ -14,7 +14,6 @@ from forcelake.llm import queries
 from forcelake.llm.language import identify_language, train_language_model
 from forcelake.llm.quality import margins, score_quality, train_quality_model
 from forcelake.llm.sparse import SparseRows
-from forcelake.llm.url_labels import starter_labels
 from forcelake.llm.urls import judge_urls, train_url_model
 from forcelake.sources.tables import read_table
 from forcelake.storage import local_frame
@@ -146,21 +145,10 @@ def test_url_model_judges_unseen_urls(spark):
     assert np.mean([(row.verdict == "block") == row.blocked for row in judged]) > 0.97
 
 
-def test_starter_labels_carry_over_to_other_addresses(spark):
-    # Made-up addresses.
-    expected = {
-        "http://mega-casino-bonus.test/slots": "block",
-        "http://shop.test/cheap-pills-no-prescription": "block",
-        "http://www.town-library.test/en/history": "allow",
-        "http://blog.example.org/de/123": "allow",
-        None: "allow",
-    }
-    pages = local_frame(spark, [(url,) for url in expected], "url string")
-    judged = judge_urls(pages, train_url_model(starter_labels(spark))).collect()
-    assert {row.url: row.verdict for row in judged} == expected
-
-
 def test_every_page_gets_a_verdict(spark, medium_dir):
-    rows = by_id(queries.url_verdicts(spark, medium_dir), "page_id")
-    assert len(rows) == read_table(spark, medium_dir, "pages").count()
+    # Made-up addresses.
+    labels = [("https://casino.example/bonus", True), ("https://library.example/books", False)]
+    pages = read_table(spark, medium_dir, "pages")
+    rows = by_id(queries.page_verdicts(pages, local_frame(spark, labels, "url string, blocked boolean")), "page_id")
+    assert len(rows) == pages.count()
     assert {row.verdict for row in rows.values()} == {"allow", "block"}
