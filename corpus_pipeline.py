@@ -42,7 +42,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of copies, near copies and repeated rows, keep the one with the smallest id. Rows without an id all stay."""
+    """Of copies, near copies and repeated rows, keep the one with the smallest id; a null id counts as largest."""
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from forcelake.llm.components import EDGE_SCHEMA, stars, unite, with_component_ids
-from forcelake.llm.tasks import offsets_of, owners_of, raw_bytes, text_function, whole_groups
+from forcelake.llm.tasks import offsets_of, owners_of, raw_bytes, text_function, unused_name, whole_groups
 from forcelake.llm.text import split_words
 from forcelake.storage import materialize
 
@@ -176,11 +176,14 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep the document with the smallest id of each group, once even if its id is repeated, with all its columns.
+    """Keep exactly one row of each group, with all its columns: that with the smallest id, null counting as largest.
 
-    Rows without an id cannot be told apart, and all stay.
+    Rows that share an id are judged each by its own text, and a tie within a group goes to the smaller hash of the
+    text. Of rows that agree in both id and text, any one stays. An empty table gives an empty one.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance, id_column, text_column)
-    keepers = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    kept = docs.join(keepers, id_column, "semi").dropDuplicates([id_column])
-    return docs.where(F.col(id_column).isNull()).unionByName(kept)
+    key, doc_id = unused_name(docs, "_key"), F.col(id_column)
+    parts = [doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text_column).alias("text")]
+    keyed = docs.withColumn(key, F.struct(*parts))
+    groups = simhash_groups(keyed, shingle_words, max_distance, key, text_column)
+    keepers = groups.where(F.col(key) == F.col("component_id")).select(key)
+    return keyed.join(keepers, key, "semi").dropDuplicates([key]).drop(key)

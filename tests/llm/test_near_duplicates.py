@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -84,10 +85,22 @@ def test_simhash_of_odd_rows(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert set(by_id(kept)) == {*groups.values(), None}
+    assert set(by_id(kept)) == set(groups.values())
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark, broadcast_limit):
+    first, second, third, fourth, fifth = (prose(random.Random(seed), 50) for seed in range(5))
+    rows = [(1, first), (2, first), (2, second), (2, third), (2, third.replace(" ", "  ")), (None, first)]
+    rows += [(None, fourth), (None, fourth), (None, fifth), (None, None), (None, "")]
+    docs = local_frame(spark, [(*row, "mine") for row in rows], "doc_id long, text string, _key string")
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = [(row.doc_id, row.text or "", row["_key"]) for row in drop_near_duplicates(docs).collect()]
+    expected = [(1, first), (2, second), (2, third), (None, fourth), (None, fifth), (None, "")]
+    assert Counter((n, text.replace("  ", " "), mine) for n, text, mine in kept) == {(*e, "mine"): 1 for e in expected}
+
+
 def test_embedding_distance_is_the_manhattan_distance_of_the_segment_counts(spark):
     numbers = [0, 2**64 - 1, *[random.Random(n).getrandbits(64) for n in range(20)]]
     frame = local_frame(spark, [(signed(number),) for number in numbers], "bits long")
