@@ -182,8 +182,9 @@ def drop_near_duplicates(
     text. Of rows that agree in both id and text, any one stays. An empty table gives an empty one.
     """
     key, doc_id = unused_name(docs, "_key"), F.col(id_column)
-    parts = [doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text_column).alias("text")]
-    keyed = docs.withColumn(key, F.struct(*parts))
+    # With nullable fields, as a written key has, the join needs no cast and its shuffle also serves the last step.
+    key_type = f"struct<unnamed: boolean, id: {docs.select(doc_id).dtypes[0][1]}, text: long>"
+    keyed = docs.withColumn(key, F.struct(doc_id.isNull(), doc_id, F.xxhash64(text_column)).cast(key_type))
     groups = simhash_groups(keyed, shingle_words, max_distance, key, text_column)
     keepers = groups.where(F.col(key) == F.col("component_id")).select(key)
     return keyed.join(keepers, key, "semi").dropDuplicates([key]).drop(key)

@@ -34,6 +34,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.support import plan_of
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 VECTORS = "vec_id long, embedding array<double>, topic int"
@@ -101,6 +102,13 @@ def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark, broadcas
     assert Counter((n, text.replace("  ", " "), mine) for n, text, mine in kept) == {(*e, "mine"): 1 for e in expected}
 
 
+def test_texts_are_not_shuffled_again_after_the_join(spark, small_dir):
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(read_table(spark, small_dir, "documents")))
+    above_the_join, join, _ = plan.partition("SortMergeJoin")
+    assert join and "Exchange" not in above_the_join
+
+
 def test_embedding_distance_is_the_manhattan_distance_of_the_segment_counts(spark):
     numbers = [0, 2**64 - 1, *[random.Random(n).getrandbits(64) for n in range(20)]]
     frame = local_frame(spark, [(signed(number),) for number in numbers], "bits long")
