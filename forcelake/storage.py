@@ -106,15 +106,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return qualified(spark, join_path(root, f"{label}-{uuid.uuid4().hex}"))
 
 
-def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
-    """Write ``frame`` to scratch space and read it back.
+def materialize(frame: DataFrame, label: str = "step", partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    """Write ``frame`` to scratch space, with these ``options`` of the Parquet writer, and read it back.
 
     That cuts the lineage in a way that survives lost executors, fixes values that depend on
     partitioning, and tells the planner the real size, so it broadcasts only what is small.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, label)
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(escape_glob(path))
 
 
