@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forcelake.llm.bpe import encode_and_decode
-from forcelake.llm.language import identify_language, train_language_model
+from forcelake.llm.collocations import rank_collocations
+from forcelake.llm.exact_duplicates import exact_groups
+from forcelake.llm.language import UNDETERMINED, identify_language, train_language_model
 from forcelake.llm.mixing import plan_mix, rotating_weights
 from forcelake.llm.multi_index import embedding_groups
 from forcelake.llm.neighbour_graph import build_neighbour_index, search_neighbours
+from forcelake.llm.phrase_counts import count_frequent_phrases
 from forcelake.llm.quality import score_quality, train_quality_model
 from forcelake.llm.simhash import simhash_groups
 from forcelake.llm.suffix_tree import score_texts, train_suffix_tree
 from forcelake.llm.tasks import from_lists
-from forcelake.llm.text import word_count
+from forcelake.llm.text import ascii_lower, word_count
 from forcelake.llm.token_files import read_token_files, write_token_files
 from forcelake.llm.tokenizer_files import tokenizer_path
 from forcelake.llm.urls import Rule, judge_urls, train_url_model
@@ -150,3 +153,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings of each one whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return search_neighbours(build_neighbour_index(embeddings), embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to five words, of those that occur 100 times or more."""
+    docs = spread(_documents(spark, data_dir))
+    counts = count_frequent_phrases(docs, min_count=100, max_words=5, scope=F.coalesce("lang", F.lit(UNDETERMINED)))
+    return rank_collocations(counts, top=2000, fragment_percent=100).withColumnRenamed("scope", "lang")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for the case of A-Z. The largest id of a group stays."""
+    docs = _documents(spark, data_dir).select("doc_id", ascii_lower(F.coalesce("text", F.lit(""))).alias("text"))
+    return exact_groups(docs, keep="largest", carry={"text_sha256": F.sha2("text", 256)})

@@ -24,7 +24,9 @@ def word_count(text: Column | str) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """The text with A-Z in lower case and all other letters as they are."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def non_empty(parts: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
