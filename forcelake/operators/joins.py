@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forcelake.operators.frequent import frequent_values
+from forcelake.schemas import unused_name
 
 BROADCAST_LIMIT_SETTING = "spark.forcelake.broadcastKeys"
 
@@ -24,7 +25,7 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     broadcasts ``per_key`` if it measures it as small. Otherwise the null-safe condition gives both
     sides a shuffle of their own, which adaptive execution needs to split a hot key.
     """
-    renamed = {key: f"_attached_{key}" for key in keys}
+    renamed = {key: unused_name(rows, f"_attached_{place}", per_key) for place, key in enumerate(keys)}
     condition = reduce(and_, [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()])
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
@@ -47,10 +48,11 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str, n_keys: int
 
     is_hot = F.col(key).isNull() | F.col(key).isin(_hot_keys(rows, key))
     n_salts = max(16, spark.sparkContext.defaultParallelism)
+    salt = unused_name(rows, "_salt", per_key)
     # The input partition is a salt that comes out the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    salted = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    return salted.join(per_key.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")
+    return salted.join(per_key.withColumn(salt, F.explode(copies)), [key, salt], how).drop(salt)
 
 
 def _hot_keys(rows: DataFrame, key: str) -> list:

@@ -39,6 +39,7 @@ def merge_delivery(dataset: PartitionedTable, records: DataFrame, source: str) -
     The version received last wins, and at the same instant this delivery beats other sources.
     A version that moves to another day leaves its old folder. Records without an id are left out.
     The versions are compared on a few columns; of the whole rows, only the winners are shuffled.
+    They are added in files of their own, so only the days that lose a row are rewritten.
     """
     newest = latest_versions(_delivery_rows(dataset, records, source), KEY, ["received_at", *_TIE_BREAKERS])
     if dataset.schema() is None:
@@ -50,7 +51,7 @@ def merge_delivery(dataset: PartitionedTable, records: DataFrame, source: str) -
     def rank(is_this_source: Column) -> Column:
         return F.struct("received_at", is_this_source.alias("is_this_source"), *_TIE_BREAKERS)
 
-    offered = incoming.select(KEY, rank(F.lit(True)).alias("_rank"), dataset.folder().alias("_new_folder"))
+    offered = incoming.select(KEY, rank(F.lit(True)).alias("_rank"))
     rivals = (
         dataset.read()
         .join(incoming.select(KEY), KEY, "left_semi")
@@ -61,15 +62,14 @@ def merge_delivery(dataset: PartitionedTable, records: DataFrame, source: str) -
         )
     )
     wins = F.col("_held_rank").isNull() | (F.col("_rank") > F.col("_held_rank"))
-    winners = offered.join(rivals, KEY, "left").where(wins).select(KEY, "_new_folder", "_old_folders")
-    winners = materialize(winners, "winners")
+    winners = materialize(offered.join(rivals, KEY, "left").where(wins).select(KEY, "_old_folders"), "winners")
 
     losers = winners.select(KEY, F.explode("_old_folders").alias("folder"))
-    places = losers.select("folder", F.lit(1).alias("n")).union(winners.select("_new_folder", F.lit(0)))
-    n_losers = dict(sorted(places.groupBy("folder").sum("n").collect()))
-    kept = (rows.select(columns_of(incoming)) for rows in rows_without(dataset, losers, n_losers))
+    n_losers = dict(sorted(losers.groupBy("folder").count().collect()))
+    if n_losers:
+        dataset.save_aside(*[rows.select(columns_of(incoming)) for rows in rows_without(dataset, losers, n_losers)])
     arriving = incoming.join(winners.select(KEY), KEY, "left_semi").select(columns_of(incoming))
-    dataset.rewrite(dataset.gathered(arriving), list(n_losers), gather=False, more_rows=kept)
+    dataset.commit(incoming.schema, list(n_losers), added=dataset.gathered(arriving), gather=False)
 
 
 def rows_without(dataset: PartitionedTable, losers: DataFrame, n_losers: dict[str, int]) -> Iterator[DataFrame]:
@@ -94,16 +94,17 @@ def rows_without(dataset: PartitionedTable, losers: DataFrame, n_losers: dict[st
 def repair_undated(dataset: PartitionedTable) -> None:
     """Move the rows without a date to the day that their start time names in another format, if it does.
 
-    Only their ``date`` and ``year`` change, and only the folders that gain or lose a row are rewritten.
+    Only their ``date`` and ``year`` change. The undated folder alone is rewritten; the days that gain
+    rows get a new file beside those they have, so the cost doesn't depend on their size.
     """
     dataset.recover()
     undated_folder = "/".join(f"{key}={NULL_PARTITION}" for key in dataset.partition_by)
     day = recovered_day(F.col("start_time"))
     repaired = dataset.read([undated_folder]).withColumn("date", day).withColumn("year", F.year("date"))
-    gaining = dataset.folders_of(repaired.where(F.col("date").isNotNull()))
-    if gaining:
-        held = dataset.read(gaining)
-        dataset.rewrite(dataset.gathered(repaired), [undated_folder, *gaining], gather=False, more_rows=[held])
+    moved = repaired.where(F.col("date").isNotNull())
+    if not moved.isEmpty():
+        dataset.save_aside(repaired.where(F.col("date").isNull()))
+        dataset.commit(repaired.schema, [undated_folder], added=dataset.gathered(moved), gather=False)
 
 
 def erase_users(dataset: PartitionedTable, requests: DataFrame) -> None:

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
 MISFITS = "_misfits"
@@ -53,7 +54,7 @@ UPLOAD_SCHEMA = (
     .add("samples", ArrayType(LongType()))
     .add("retest_of", LongType())
     .add("note", StringType())
-    .add("battery_pct", LongType())
+    .add("battery_pct", DoubleType())
     .add("tags", ArrayType(StringType()))
     .add("supervised", BooleanType())
     .add("markers", ArrayType(_MARKER))
@@ -71,6 +72,14 @@ def columns_of(frame: DataFrame) -> list[Column]:
     return [F.col(quoted(name)) for name in frame.columns]
 
 
+def unused_name(frame: DataFrame, name: str, *others: DataFrame) -> str:
+    """``name``, with as many underscores added as it takes to differ from all columns of the frames."""
+    taken = {column.lower() for one in (frame, *others) for column in one.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def field_type(struct: StructType, name: str) -> DataType | None:
     """The type of a field, matched without regard to case as Spark does, or ``None``."""
     return next((field.dataType for field in struct if field.name.lower() == name.lower()), None)
@@ -142,14 +151,13 @@ def _is_whole_number(data_type: DataType) -> bool:
     return isinstance(data_type, IntegralType) or (isinstance(data_type, DecimalType) and data_type.scale == 0)
 
 
-def changed_paths(before: StructType, after: StructType) -> list[str]:
-    """The fields of ``before`` that have another type in ``after``. Added fields don't count."""
-    types = {path.lower(): data_type for path, data_type in field_paths(after)}
-    return [path for path, data_type in field_paths(before) if _kind(types.get(path.lower())) != _kind(data_type)]
-
-
-def _kind(data_type: DataType | None) -> object:
-    return type(data_type) if isinstance(data_type, _NESTED) else data_type
+def changes_type(before: DataType, after: DataType) -> bool:
+    """Whether anything in ``before`` has another type in ``after``, or is gone. Added fields don't count."""
+    if isinstance(before, StructType) and isinstance(after, StructType):
+        return any(changes_type(field.dataType, field_type(after, field.name)) for field in before)
+    if isinstance(before, ArrayType) and isinstance(after, ArrayType):
+        return changes_type(before.elementType, after.elementType)
+    return after is None or before.simpleString() != after.simpleString()
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -160,7 +168,11 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """
     if frame.schema.simpleString() == schema.simpleString():
         return frame
-    return frame.select(*_conform_fields(lambda name: F.col(quoted(name)), frame.schema, schema))
+    return frame.select(*conformed_columns(frame, schema))
+
+
+def conformed_columns(frame: DataFrame, schema: StructType) -> list[Column]:
+    return _conform_fields(lambda name: F.col(quoted(name)), frame.schema, schema)
 
 
 def _conform_fields(get, source: StructType, target: StructType) -> list[Column]:
@@ -173,6 +185,8 @@ def _conform_fields(get, source: StructType, target: StructType) -> list[Column]
 def _conform_value(value: Column, source: DataType | None, target: DataType) -> Column:
     if source is not None and source.simpleString() == target.simpleString():
         return value
+    if isinstance(source, VariantType):
+        return _conform_value(_json_text(value), StringType(), target)
     if isinstance(source, StructType) and isinstance(target, StructType):
         return F.when(value.isNotNull(), F.struct(*_conform_fields(value.getField, source, target)))
     if isinstance(source, ArrayType) and isinstance(target, ArrayType):
@@ -186,6 +200,8 @@ def _conform_value(value: Column, source: DataType | None, target: DataType) ->
     if isinstance(source, StringType) and isinstance(target, NumericType):
         # A cast would also take "NaN" and padding.
         return F.when(value.rlike(_JSON_NUMBER), value.try_cast(target))
+    if isinstance(source, StringType) and isinstance(target, BooleanType):
+        return F.when(value.isin("true", "false"), value == "true")
     if isinstance(source, NumericType) and isinstance(target, IntegralType):
         return F.when(value.try_cast(target) == value, value.try_cast(target))
     if StringType() not in (source, target) and BooleanType() in (source, target):
@@ -193,6 +209,20 @@ def _conform_value(value: Column, source: DataType | None, target: DataType) ->
     return value.try_cast(target)
 
 
+def _json_text(variant: Column) -> Column:
+    return F.when(~F.is_variant_null(variant), F.to_json(variant))
+
+
+def with_raw_mixtures(found: DataType, declared: DataType | None) -> DataType:
+    """``found``, with a variant in place of text where another type is declared, so that 80 and "80" stay apart."""
+    if isinstance(found, StructType) and isinstance(declared, StructType):
+        known = {field.name: field.dataType for field in declared}
+        return StructType([StructField(f.name, with_raw_mixtures(f.dataType, known.get(f.name))) for f in found])
+    if isinstance(found, ArrayType) and isinstance(declared, ArrayType):
+        return ArrayType(with_raw_mixtures(found.elementType, declared.elementType))
+    return VariantType() if found == StringType() and declared not in (None, found) else found
+
+
 def with_declared_types(frame: DataFrame, declared: StructType) -> DataFrame:
     """Give the fields of ``declared`` their declared types, and let all others come along as they are.
 
@@ -207,8 +237,12 @@ def with_declared_types(frame: DataFrame, declared: StructType) -> DataFrame:
     }
     originals = [F.when(flag, F.col(quoted(name))).alias(name) for name, flag in doubtful.items() if flag is not None]
     misfits = F.nullif(F.to_json(F.struct(*originals)), F.lit("{}")) if originals else F.lit(None).cast("string")
-    typed = _conform_fields(lambda name: F.col(quoted(name)), frame.schema, target)
-    return frame.select(*typed, misfits.alias(MISFITS))
+    return frame.select(*conformed_columns(frame, target), misfits.alias(MISFITS))
+
+
+def was_uploaded(path: str) -> Column:
+    """Whether the record had a value at a declared ``path``, such as ``device.serial``, be it a misfit."""
+    return F.col(path).isNotNull() | F.get_json_object(MISFITS, f"$.{path}").isNotNull()
 
 
 def _extended(declared: DataType, found: DataType | None) -> DataType:
@@ -232,6 +266,11 @@ def _may_lose(value: Column, source: DataType, target: DataType) -> Column | Non
         return F.exists(value, lambda element: _may_lose(element, source.elementType, target.elementType))
     if source == target or isinstance(target, StringType):
         return None
+    if isinstance(source, VariantType):
+        value, source = _json_text(value), StringType()
+        if isinstance(target, _NESTED):
+            written_again = F.to_json(F.try_parse_json(F.to_json(_conform_value(value, source, target))))
+            return ~value.eqNullSafe(written_again)
     if isinstance(target, _NESTED):
         return value.isNotNull()
     return value.isNotNull() & _conform_value(value, source, target).isNull()

@@ -14,7 +14,8 @@ from forcelake.sinks.table import PartitionedTable
 def publish(table: PartitionedTable, name: str) -> None:
     """Create the external catalog table ``name`` over ``table``, or bring it up to date.
 
-    Run it after each load: it registers new partitions and columns and copies no data. It refuses
+    Run it after each load: it registers new partitions and columns and copies no data. Only after a change
+    of type are the older files rewritten, since a catalog table has one type per column. It refuses
     a name that is taken by a table of another folder.
     """
     spark = table.spark
@@ -26,6 +27,7 @@ def publish(table: PartitionedTable, name: str) -> None:
         if dict(spark.table(name).dtypes) != columns:
             # Dropping an external table leaves its files alone.
             spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    table.unify_types()
     location = table.path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "

@@ -4,21 +4,23 @@
     Every partition is written by one task into exactly one file, however large it is.
 a number of rows
     A partition within the limit gets one file. A larger one is shared among tasks, and gets less than twice the
-    fewest files that could hold it. This costs a pass that counts the rows.
+    fewest files that could hold it. This needs the rows per key first, which are read from Parquet's key columns.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from forcelake.operators.joins import attach
-from forcelake.schemas import columns_of, quoted
-from forcelake.storage import local_frame
+from forcelake.schemas import columns_of, quoted, unused_name
+from forcelake.storage import local_frame, materialize
 
 DAY_KEYS = ("year", "date")
 
@@ -33,33 +35,48 @@ WRITE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
 }
 
+_PLAIN_STEP = re.compile(r"[ :+-]*(?:Project|Filter|Union|LocalRelation|Repartition \d+, false|Relation .* parquet$)")
+_TASKS = "struct<first: int, count: int>"
+
+
+def _countable(rows: DataFrame) -> DataFrame:
+    """``rows`` as a plain Parquet scan, of which a count reads only the key columns.
+
+    Rows that come from parsing, a join, an aggregation or Python are saved first, so that this work is done once.
+    """
+    steps = rows._jdf.queryExecution().optimizedPlan().treeString().splitlines()
+    is_plain = all(_PLAIN_STEP.match(step) and "from_json" not in step for step in steps)
+    return rows if is_plain else materialize(rows, "rows")
+
 
 def gather_by_keys(rows: DataFrame, keys: Sequence[str], row_limit: int | None) -> DataFrame:
     """Shuffle the rows of each key into one task, or those of a key with n rows into ``ceil(n / row_limit)`` tasks.
 
-    Under a limit, the tasks are planned from one count per key, so no setting of the session can merge or split them.
-    That plan has a row per folder, like the listing that Spark holds for any partitioned table.
+    Under a limit, the tasks are planned from the counts, so no setting of the session can merge or split them. Only
+    the keys over the limit are collected and broadcast, and there are fewer of those than tasks.
     """
     if row_limit is ONE_FILE:
         return rows.repartition(*keys)
-    spark = rows.sparkSession
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
-    sizes = sorted(counted.collect(), key=lambda size: -size["_n_rows"])
-    small_rows = sum(size["_n_rows"] for size in sizes if size["_n_rows"] <= row_limit)
-    shared_tasks = max(min(spark.sparkContext.defaultParallelism, len(sizes)), math.ceil(small_rows / row_limit), 1)
-
-    plan, n_tasks = [], shared_tasks
-    for place, (*key, n_rows) in enumerate(sizes):
-        if n_rows <= row_limit:
-            plan.append((*key, place % shared_tasks, 1))
-        else:
-            plan.append((*key, n_tasks, math.ceil(n_rows / row_limit)))
-            n_tasks += plan[-1][-1]
-    schema = StructType(counted.schema.fields[:-1]).add("_first_task", IntegerType()).add("_n_tasks", IntegerType())
-    planned = attach(rows, F.broadcast(local_frame(spark, plan, schema)), keys)
+    spark, rows = rows.sparkSession, _countable(rows)
+    is_large = F.col("count") > row_limit
+    counted = rows.groupBy(F.struct(*keys).alias("key")).count()
+    [(n_small, small_rows, large)] = counted.agg(
+        F.count_if(~is_large),
+        F.zeroifnull(F.sum(F.when(~is_large, F.col("count")))),
+        F.sort_array(F.collect_list(F.when(is_large, F.struct("key", "count")))),
+    ).collect()
+    shared_tasks = max(min(spark.sparkContext.defaultParallelism, n_small), math.ceil(small_rows / row_limit), 1)
+    if not large:
+        return rows.repartition(shared_tasks, *keys)
+
+    counts = [math.ceil(n_rows / row_limit) for _, n_rows in large]
+    *firsts, n_tasks = accumulate(counts, initial=shared_tasks)
+    name = unused_name(rows, "tasks")
+    schema = StructType([*rows.select(*keys).schema]).add(name, StructType.fromDDL(_TASKS))
+    plan = local_frame(spark, [(*key, tasks) for (key, _), tasks in zip(large, zip(firsts, counts))], schema)
     # The input partition spreads equal rows too, and is the same again when a lost task is repeated.
-    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_n_tasks"))
-    task = F.coalesce("_first_task", F.lit(0)) + F.when(F.col("_n_tasks") > 1, piece).otherwise(0)
-    dealt = planned.select(*columns_of(rows), task.cast("int").alias("_task"))
-    return dealt.repartitionById(n_tasks, "_task").drop("_task")
+    hashable = [quoted(column) for column, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    own_task = F.col(name)["first"] + F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col(name)["count"])
+    task = F.coalesce(own_task, F.pmod(F.hash(*keys), F.lit(shared_tasks)))
+    dealt = attach(rows, F.broadcast(plan), keys).select(*columns_of(rows), task.cast("int").alias(name))
+    return dealt.repartitionById(n_tasks, name).drop(name)

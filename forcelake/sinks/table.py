@@ -1,13 +1,14 @@
 """A folder of partitioned Parquet that jobs can replace, append to and rewrite in part.
 
-Any Parquet reader can read it. Beside the data lie a few hidden entries:
+Any Parquet reader can read it, except between a change of type and :meth:`PartitionedTable.unify_types`.
+Beside the data lie a few hidden entries:
 
-``_schema.json``
-    The columns of all loads together, so that reading opens no file and an empty table has a shape.
+``_schemas/<number>.json``
+    The columns of all loads together, and which loads had other types; see ``sinks.schema_log``.
 ``_pending.json``
-    The append or rewrite in progress. The next writer rolls the one back or finishes the other.
-``_rewrite/rows``
-    The new content of the partitions being rewritten; empty at all other times.
+    The append or commit in progress. The next writer rolls the one back or finishes the other.
+``_rewrite/rows``, ``_rewrite/added``
+    The rows of that commit: the new content of folders, and files to be added. Both are empty at all other times.
 ``_next_id.json``
     The first row id that no load has claimed, so that a new load needn't scan the table for it.
 ``_loads/<id>``
@@ -23,16 +24,18 @@ import json
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from forcelake import storage
-from forcelake.schemas import changed_paths, common_schema, conform, quoted
+from forcelake.schemas import common_schema, conform
 from forcelake.session import batched_listing, sql_settings
+from forcelake.sinks.journal import Journal
 from forcelake.sinks.layout import DAY_KEYS, ROW_LIMIT, WRITE_SETTINGS, gather_by_keys
+from forcelake.sinks.schema_log import Schemas
 
 LOAD_COLUMN = "load_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -51,22 +54,16 @@ class PartitionedTable:
         self.partition_by = tuple(partition_by)
         self.row_limit = row_limit
         self._entry = partial(storage.join_path, self.path)
+        self._schema_log = Journal(spark, self._entry("_schemas"))
 
     def schema(self) -> StructType | None:
         """The table's columns, or ``None`` if it has never been written."""
-        stored = self._read_json("_schema.json")
-        if stored:
-            return StructType.fromJson(stored)
-        if not self.folders():
-            return None
-        with batched_listing(self.spark):
-            return self.spark.read.option("mergeSchema", True).parquet(storage.escape_glob(self.path)).schema
+        schemas = self._schemas()
+        return None if schemas is None else schemas.current
 
     def folders(self) -> list[str]:
         """The partition folders below the table's path, such as ``year=2019/date=2019-03-04``."""
-        pattern = storage.join_path(storage.escape_glob(self.path), *[f"{key}=*" for key in self.partition_by])
-        depth = len(self.partition_by)
-        return ["/".join(path.split("/")[-depth:]) for path in storage.glob_paths(self.spark, pattern)]
+        return self._paths_below(self.path)
 
     def folder(self) -> Column:
         """The folder in which a row belongs. The keys must be integers or dates, which need no escaping."""
@@ -82,18 +79,23 @@ class PartitionedTable:
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some folders; the other folders are then not even listed."""
-        schema = self.schema()
-        if schema is None:
+        schemas = self._schemas()
+        if schemas is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         if folders is None:
             paths = [self.path]
         else:
-            paths = [self._entry(name) for name in sorted(set(folders).intersection(self.folders()))]
+            wanted = set(folders)
+            paths = [self._entry(name) for name in sorted(wanted and wanted.intersection(self.folders()))]
         if not paths:
-            return storage.local_frame(self.spark, [], schema)
-        with batched_listing(self.spark):
+            return storage.local_frame(self.spark, [], schemas.current)
+
+        def scan(schema: StructType) -> DataFrame:
             reader = self.spark.read.schema(schema).option("basePath", self.path)
-            return reader.parquet(*map(storage.escape_glob, paths)).select(*map(quoted, schema.names))
+            return reader.parquet(*map(storage.escape_glob, paths))
+
+        with batched_listing(self.spark):
+            return schemas.read(scan)
 
     def files(self) -> DataFrame:
         """``folder``, ``file`` and ``n_bytes`` of each data file, from the listing alone."""
@@ -121,9 +123,14 @@ class PartitionedTable:
     def has_load(self, load_id: str) -> bool:
         return storage.exists(self.spark, self._load_marker(load_id))
 
+    def loads(self, prefix: str = "") -> list[str]:
+        """The ids of the finished loads that start with ``prefix``."""
+        pattern = storage.join_path(storage.escape_glob(self.path), "_loads", quote(prefix, safe="") + "*.done")
+        markers = storage.glob_paths(self.spark, pattern)
+        return [unquote(marker.rpartition("/")[2].removesuffix(".done")) for marker in markers]
+
     def n_loads(self) -> int:
-        pattern = storage.join_path(storage.escape_glob(self.path), "_loads", "*.done")
-        return len(storage.glob_paths(self.spark, pattern))
+        return len(self.loads())
 
     def abandoned_folders(self) -> list[str]:
         """The hidden working folders that killed writers have left. No reader sees them, but they hold whole rows."""
@@ -143,7 +150,7 @@ class PartitionedTable:
         Pass ``gather=False`` if the rows of each partition are together already.
         """
         self._write(rows, "overwrite", gather, partitionOverwriteMode="static")
-        self._save_schema(rows.schema)
+        self._log(Schemas(rows.schema))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and no others. After a stop, run it again."""
@@ -162,33 +169,59 @@ class PartitionedTable:
         self._write(fitted, "append")
         self._finish(load_id)
 
+    def add(self, rows: DataFrame) -> None:
+        """Add ``rows`` as they lie, without a shuffle: all of them or, if it stops before they are written, none."""
+        rows = self.fit(rows)
+        self.commit(rows.schema, added=rows)
+
     def rewrite(
+        self, rows: DataFrame, folders: Sequence[str], load_id: str | None = None, *, gather: bool = True
+    ) -> None:
+        """Make ``rows`` the whole content of ``folders``, by :meth:`save_aside` and :meth:`commit`."""
+        if folders:
+            self.save_aside(rows)
+        self.commit(rows.schema, folders, load_id=load_id, gather=gather)
+
+    def save_aside(self, rows: DataFrame, *more_rows: DataFrame) -> DataFrame:
+        """Save the new content of the folders that the next :meth:`commit` replaces, and return it as read back.
+
+        Spark replaces a folder by deleting it first, so this lets the rows be computed from the table itself.
+        Call :meth:`recover` before reading it for that. Each of the frames is computed by a job of its own.
+        """
+        with sql_settings(rows.sparkSession, WRITE_SETTINGS):
+            rows.write.mode("overwrite").parquet(self._entry("_rewrite", "rows"))
+            for part in more_rows:
+                part.write.mode("append").parquet(self._entry("_rewrite", "rows"))
+        return self._saved_rows(rows.schema)
+
+    def commit(
         self,
-        rows: DataFrame,
-        folders: Sequence[str],
-        load_id: str | None = None,
+        schema: StructType,
+        replaced: Sequence[str] = (),
         *,
+        added: DataFrame | None = None,
+        load_id: str | None = None,
         gather: bool = True,
-        more_rows: Iterable[DataFrame] = (),
     ) -> None:
-        """Make ``rows`` the whole content of ``folders``. They may be computed from the table itself.
+        """In one recoverable step, give the ``replaced`` folders the rows saved aside, and any folders ``added`` rows.
 
-        Spark replaces a folder by deleting it first, so the rows are saved aside before the table
-        is touched. A stop before that changes nothing, and :meth:`recover` completes a later one.
-        Call it before reading the table to compute ``rows``. If they come from its files without a
-        shuffle, ``gather=False`` keeps them as they lie and needs no shuffle either. ``more_rows``
-        are further parts of the content, each computed by a job of its own.
+        Added rows are written once, as they lie, and their files are then moved in beside those that a folder holds.
+        Until all is written a stop changes nothing; after that, :meth:`recover` completes the step. Both kinds of
+        rows must have the columns of ``schema``, which becomes the table's. If the saved rows came from the table's
+        files without a shuffle, ``gather=False`` keeps them as they lie and needs no shuffle either.
         """
-        if not folders:
+        n_added = 0
+        if added is not None:
+            staged = PartitionedTable(self.spark, self._entry("_rewrite", "added"), self.partition_by, self.row_limit)
+            staged._write(added, "overwrite", gather=False, partitionOverwriteMode="static")
+            n_added = len(self._staged_files())
+        if not replaced and not n_added:
             self._finish(load_id)
             return
-        with sql_settings(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.mode("overwrite").parquet(self._entry("_rewrite", "rows"))
-            for part in more_rows:
-                part.write.mode("append").parquet(self._entry("_rewrite", "rows"))
         plan = {
-            "rewrite": list(folders),
-            "schema": rows.schema.jsonValue(),
+            "rewrite": list(replaced),
+            "n_added": n_added,
+            "schema": schema.jsonValue(),
             "load_id": load_id,
             "gather": gather,
             "row_limit": self.row_limit,
@@ -197,22 +230,33 @@ class PartitionedTable:
         self._complete_rewrite(plan)
 
     def fit(self, rows: DataFrame) -> DataFrame:
-        """Widen the table's schema to take ``rows``, and return them in that schema.
-
-        New fields cost nothing. Parquet can't read an integer as a fraction or as text, so a
-        change of type rewrites the rows already held, once.
-        """
+        """Widen the table's schema to take ``rows``, and return them in that schema. No file is touched."""
         self.recover()
         held = self.schema()
+        schema = rows.schema if held is None else common_schema(held, self.read, rows)
+        self.adopt(schema)
+        return conform(rows, schema)
+
+    def adopt(self, schema: StructType) -> None:
+        """Make ``schema`` the table's. Files that have other types stay as they are, and are cast when read."""
+        schema = schema.toNullable()
+        held = self._schemas()
         if held is None:
-            self._save_schema(rows.schema)
-            return rows
-        merged = common_schema(held, self.read, rows)
-        if changed_paths(held, merged):
-            self.rewrite(conform(self.read(), merged), self.folders(), gather=False)
-        if merged != held:
-            self._save_schema(merged)
-        return conform(rows, merged)
+            self._log(Schemas(schema))
+        elif held.current != schema:
+            self._log(held.changed_to(schema, self.files))
+
+    def unify_types(self) -> list[str]:
+        """Rewrite the folders that hold files of earlier types, for readers that can't cast, and return them."""
+        self.recover()
+        schemas = self._schemas()
+        if schemas is None or not schemas.earlier:
+            return []
+        outdated = self.files().where(schemas.is_outdated(F.col("file")))
+        folders = sorted(row.folder for row in outdated.select("folder").distinct().collect())
+        self.rewrite(self.read(folders), folders, gather=False)
+        self._log(Schemas(schemas.current))
+        return folders
 
     def recover(self) -> None:
         """Finish the rewrite, or take back the append, that an earlier run stopped in."""
@@ -225,10 +269,11 @@ class PartitionedTable:
             self._roll_back(pending["append"])
 
     def clear_saved_rows(self) -> None:
-        """Empty the copy that a rewrite saves aside, also that of one which stopped before it began."""
-        saved = self._entry("_rewrite", "rows")
-        if storage.exists(self.spark, saved):
-            self.spark.range(0, 0, 1, 1).write.mode("overwrite").parquet(saved)
+        """Empty the copies that a commit works from, also those of one which stopped before it began."""
+        has_leftovers = self._staged_files() or storage.exists(self.spark, self._entry("_rewrite/added/_temporary"))
+        for name in ("rows", "added") if has_leftovers else ("rows",):
+            if storage.exists(self.spark, self._entry("_rewrite", name)):
+                self.spark.range(0, 0, 1, 1).write.mode("overwrite").parquet(self._entry("_rewrite", name))
 
     def _roll_back(self, load_id: str) -> None:
         if self.has_load(load_id):
@@ -242,7 +287,19 @@ class PartitionedTable:
 
     def _complete_rewrite(self, plan: dict) -> None:
         schema = StructType.fromJson(plan["schema"])
-        rows = self.spark.read.schema(schema).parquet(storage.escape_glob(self._entry("_rewrite", "rows")))
+        self.adopt(schema)
+        n_added = plan.get("n_added", 0)
+        staged = self._staged_files() if n_added else []
+        # Files are moved in last, so once one has gone, the folders are replaced and must not be again.
+        if plan["rewrite"] and len(staged) == n_added:
+            self._replace_folders(plan, schema)
+        if staged:
+            storage.move_files(self.spark, self._entry("_rewrite", "added"), self.path, staged)
+        self._finish(plan["load_id"])
+        self.clear_saved_rows()
+
+    def _replace_folders(self, plan: dict, schema: StructType) -> None:
+        rows = self._saved_rows(schema)
         as_planned = PartitionedTable(self.spark, self.path, self.partition_by, plan.get("row_limit", self.row_limit))
         as_planned._write(rows, "overwrite", plan["gather"], partitionOverwriteMode="dynamic")
         # A dynamic overwrite skips the folders that get no rows, so those are given a file without any.
@@ -250,9 +307,17 @@ class PartitionedTable:
         emptied = sorted(set(plan["rewrite"]).difference(self.folders_of(rows)))
         with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
             list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(self._entry(folder)), emptied))
-        self._save_schema(schema)
-        self._finish(plan["load_id"])
-        self.clear_saved_rows()
+
+    def _saved_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(storage.escape_glob(self._entry("_rewrite", "rows")))
+
+    def _staged_files(self) -> list[str]:
+        return self._paths_below(self._entry("_rewrite", "added"), "part-*")
+
+    def _paths_below(self, root: str, *names: str) -> list[str]:
+        steps = [*[f"{key}=*" for key in self.partition_by], *names]
+        paths = storage.glob_paths(self.spark, storage.join_path(storage.escape_glob(root), *steps))
+        return ["/".join(path.split("/")[-len(steps) :]) for path in paths]
 
     def _write(self, rows: DataFrame, mode: str, gather: bool = True, **options: str) -> None:
         options["maxRecordsPerFile"] = str(self.row_limit or 0)
@@ -273,12 +338,20 @@ class PartitionedTable:
     def _set_pending(self, plan: dict) -> None:
         storage.write_text(self.spark, self._entry("_pending.json"), json.dumps(plan))
 
-    def _save_schema(self, schema: StructType) -> None:
-        storage.write_text(self.spark, self._entry("_schema.json"), schema.toNullable().json())
+    def _schemas(self) -> Schemas | None:
+        """From the log, else from the single schema file of a table older than the log, else from the data."""
+        _, entry = self._schema_log.latest()
+        if entry:
+            return Schemas.from_json(entry)
+        if stored := self._read_json("_schema.json"):
+            return Schemas(StructType.fromJson(stored))
+        if not self.folders():
+            return None
+        with batched_listing(self.spark):
+            return Schemas(self.spark.read.option("mergeSchema", True).parquet(storage.escape_glob(self.path)).schema)
+
+    def _log(self, schemas: Schemas) -> None:
+        self._schema_log.append(schemas.to_json())
 
     def _read_json(self, name: str) -> dict | None:
-        """A file that a stop cut short counts as absent: it announced a step that never began."""
-        try:
-            return json.loads(storage.read_text(self.spark, self._entry(name)) or "")
-        except json.JSONDecodeError:
-            return None
+        return storage.read_json(self.spark, self._entry(name))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,6 +19,10 @@ from pyspark.sql.types import StructType
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Object stores rename by copying, but can refuse an upload whose key is taken. These options make them do so.
+_CONDITIONAL_UPLOAD = {"s3a": {"fs.option.create.conditional.overwrite": "true"}, "gs": {}}
+_MOVES_AT_ONCE = 16
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -68,26 +76,97 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The object in a small file. One that a stop cut short counts as absent: it announced a step that never began."""
+    try:
+        return json.loads(read_text(spark, path) or "")
+    except json.JSONDecodeError:
+        return None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
+    _fill(file_system.create(location, True), data)
+
+
+def _fill(stream, data: bytes) -> None:
     try:
         stream.write(bytearray(data))
     finally:
         stream.close()
 
 
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file, whole or not at all, and say whether this call did. Of rival callers exactly one does."""
+    file_system, location = _resolve(spark, path)
+    scheme, draft_name = file_system.getUri().getScheme(), f".{uuid.uuid4().hex}.draft"
+    if scheme == "file":
+        return _link_once(Path(file_system.makeQualified(location).toUri().getPath()), draft_name, text)
+    if file_system.exists(location):
+        return False
+    try:
+        if scheme in _CONDITIONAL_UPLOAD:
+            upload = file_system.createFile(location).recursive().overwrite(False)
+            for option, value in _CONDITIONAL_UPLOAD[scheme].items():
+                upload = upload.must(option, value)
+            _fill(upload.build(), text.encode())
+        else:
+            draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), draft_name)
+            _fill(file_system.create(draft, False), text.encode())
+            if not file_system.rename(draft, location):
+                file_system.delete(draft, False)
+                raise OSError(f"Failed to create {path}.")
+    except (OSError, Py4JJavaError):
+        if file_system.exists(location):
+            return False
+        raise
+    return True
+
+
+def _link_once(target: Path, draft_name: str, text: str) -> bool:
+    """On a local or mounted disk a rename would replace the target, but a hard link never does."""
+    draft = target.with_name(draft_name)
+    target.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_bytes(text.encode())
+    try:
+        target.hardlink_to(draft)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True
+
+
+def move_files(spark: SparkSession, source: str, target: str, files: Iterable[str]) -> None:
+    """Move ``files``, which are paths below ``source``, to the same paths below ``target``."""
+    file_system, _ = _resolve(spark, target)
+    location = spark._jvm.org.apache.hadoop.fs.Path
+
+    def move(file: str) -> None:
+        old, new = location(join_path(source, file)), location(join_path(target, file))
+        file_system.mkdirs(new.getParent())
+        # An object store that stopped in the middle of a move has the file in both places.
+        if not (file_system.exists(new) or file_system.rename(old, new)):
+            raise OSError(f"Failed to move {file} from {source} to {target}.")
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(move, files))
+
+
 def path_below(spark: SparkSession, folder: str, uri: Column | None = None) -> Column:
     """The path below ``folder`` of the file that a scanned row came from, or of an encoded ``uri``."""
     uri = F.col("_metadata.file_path") if uri is None else uri
     depth = qualified(spark, folder).rstrip("/").count("/") + 1
-    encoded = F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    return decoded(F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2))
+
+
+def decoded(uri: Column) -> Column:
+    """A part of a file's URI as it is spelled in the file system."""
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

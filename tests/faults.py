@@ -31,6 +31,8 @@ def stop_after(n_steps: int) -> Iterator[None]:
 
     with (
         mock.patch.object(storage, "write_text", counted(storage.write_text)),
+        mock.patch.object(storage, "create_once", counted(storage.create_once)),
+        mock.patch.object(storage, "move_files", counted(storage.move_files)),
         mock.patch.object(PartitionedTable, "_save", counted(PartitionedTable._save)),
     ):
         yield

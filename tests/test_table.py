@@ -203,11 +203,15 @@ def test_changed_type_loses_no_value(spark, table, first, second, expected_type,
         table.append(
             frame(spark, (part, {"x": value}), columns=f"part int, outer struct<x: {data_type}>"), f"load {part}"
         )
-    plain_reader = spark.read.option("mergeSchema", True).parquet(table.path.replace("[1]", "?1?"))
-    for result in (table.read(), plain_reader):
+
+    def assert_whole(result) -> None:
         assert result.select("outer.x").dtypes == [("x", expected_type)]
         assert [value for _, value in rows(result, "part", "outer.x")] == expected
 
+    assert_whole(table.read())
+    table.unify_types()
+    assert_whole(spark.read.option("mergeSchema", True).parquet(table.path.replace("[1]", "?1?")))
+
 
 def test_catalog_table_follows_partitions_and_columns(spark, tmp_path):
     table, name = PartitionedTable(spark, str(tmp_path / "it's here"), ["part"]), f"table_{uuid.uuid4().hex}"
