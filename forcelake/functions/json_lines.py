@@ -5,15 +5,22 @@ Every reader and audit goes through :func:`parse_records`, so they all agree on
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from forcelake.functions.binding import bind
 
 # Spark's parser accepts more than JSON unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Parsers stop after a line's first value. So a line is parsed inside an envelope that ends with this mark, which no
+# line can spell: the mark is found in its place only if the line holds one value and nothing else.
+END_MARK = uuid.uuid4().hex
+
 _BLANKS = " \t"
 _ANY_OBJECT = StructType().add("_", StringType())
 
@@ -27,30 +34,27 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(_BLANKS)) == ""
 
 
-def _is_array(line: Column) -> Column:
+def is_array(line: Column) -> Column:
     return F.ltrim(line, F.lit(_BLANKS)).startswith("[")
 
 
 def as_array(line: Column) -> Column:
     """The line as the text of a JSON array, also if it holds a single record or none."""
-    return F.when(_is_array(line), line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
+    return F.when(is_array(line), line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
 
 
 def _parse(line: Column, record_type: DataType, is_excused: Column) -> Column:
     """The line's records; null if the parser complains, unless ``is_excused``, which is only then evaluated."""
-    # The parser stops after a line's first value. Only a line that holds nothing else lets it reach "complete".
-    envelope = F.concat(F.lit('{"values":['), as_array(line), F.lit('],"complete":true}'))
-    envelope_type = (
-        StructType()
-        .add("values", ArrayType(ArrayType(record_type)))
-        .add("complete", BooleanType())
-        .add("unreadable", StringType())
-    )
+    envelope = F.concat(F.lit(f'{{"{END_MARK}":{{"line":'), as_array(line), F.lit(f',"{END_MARK}":[]}}}}'))
+    # As a map, so that a line which slips in further entries is found out.
+    content_type = MapType(StringType(), ArrayType(record_type))
+    envelope_type = StructType().add(END_MARK, content_type).add("unreadable", StringType())
 
     def unwrap(parsed: Column) -> Column:
-        records = F.get(parsed["values"], 0)
-        one_value = (F.array_size(parsed["values"]) == 1) & (_is_array(line) | (F.array_size(records) <= 1))
-        intact = parsed["complete"] & one_value & F.forall(records, lambda record: record.isNotNull())
+        records = F.get(F.map_values(parsed[END_MARK]), 0)
+        is_closed = F.get(F.map_keys(parsed[END_MARK]), 1) == END_MARK
+        one_value = is_closed & (is_array(line) | (F.array_size(records) <= 1))
+        intact = one_value & F.forall(records, lambda record: record.isNotNull())
         return F.when(parsed["unreadable"].isNull(), F.when(intact, records)).when(is_excused, records)
 
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
@@ -71,6 +75,16 @@ def parse_records(line: Column, record_type: DataType) -> Column:
     return _parse(line, record_type, ~is_malformed(line))
 
 
+def may_reach(line: Column, fields: Sequence[str], least: int) -> Column:
+    """False only if no record of the line has a number, quoted or not, of ``least`` or more in one of the ``fields``.
+
+    It looks at the text alone, so it can spare a line its parse. The fields' names must be plain words.
+    """
+    numbers = F.regexp_extract_all(line, F.lit(rf'"(?:{"|".join(fields)})"\s*:\s*"?([+-]?[0-9][0-9.eE+-]*)'))
+    hides_ascii = line.contains("\\u00") & line.rlike(r"\\u00[2-7]")
+    return (F.array_max(numbers.try_cast("array<double>")) >= least) | hides_ascii
+
+
 def _is_nested(data_type: DataType) -> bool:
     return isinstance(data_type, (StructType, ArrayType))
 

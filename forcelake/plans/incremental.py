@@ -12,13 +12,18 @@ from pyspark.sql.types import StructType
 
 from forcelake import storage
 from forcelake.plans.dataset import SOURCE_FILE, transform_for
-from forcelake.plans.transform import KEY, transform_measurements
-from forcelake.schemas import UPLOAD_SCHEMA, with_declared_types
-from forcelake.sinks.table import PartitionedTable
+from forcelake.plans.transform import ADDED_COLUMNS, KEY, MIN_YEAR, transform_measurements
+from forcelake.schemas import MISFITS, UPLOAD_SCHEMA, with_declared_types
+from forcelake.session import sql_settings
+from forcelake.sinks.table import LOAD_COLUMN, PartitionedTable
+from forcelake.sources.inference import REPEATED_KEYS
 from forcelake.sources.json_folder import list_input_files, read_inferred
 
 FILES_PER_STEP = 20_000
 
+# The columns that a load adds to the uploaded fields.
+_LOAD_COLUMNS = (SOURCE_FILE, MISFITS, LOAD_COLUMN)
+_RESERVED = (*_LOAD_COLUMNS, *ADDED_COLUMNS, "start_time")
 _LEDGER = "_ledger/files"
 _LEDGER_SCHEMA = "file_path string, run_no int, step_no int"
 
@@ -31,8 +36,8 @@ def append_delivery(dataset: PartitionedTable, records: DataFrame, load_id: str,
 def declare_columns(dataset: PartitionedTable) -> None:
     """Give a dataset that has never been written the known columns, so that it can be read before its first load."""
     if dataset.schema() is None:
-        no_records = storage.local_frame(dataset.spark, [], UPLOAD_SCHEMA).withColumn(SOURCE_FILE, F.lit(""))
-        dataset.fit(transform_measurements(no_records))
+        no_records = storage.local_frame(dataset.spark, [], UPLOAD_SCHEMA)
+        dataset.fit(transform_measurements(no_records).withColumns(dict.fromkeys(_LOAD_COLUMNS, F.lit(""))))
 
 
 def append_uploads(
@@ -40,13 +45,17 @@ def append_uploads(
 ) -> None:
     """Append the JSON files of a folder, or some of them. The dataset's schema grows with theirs.
 
-    Known fields keep their declared type, so neither early weights, which happen to be whole numbers,
-    nor a stray ``"heavy"`` ever make the dataset be rewritten. Values that don't fit go to ``_misfits``.
+    No value is lost, and no earlier file is rewritten. Known fields keep their declared type, and a stray
+    ``"heavy"`` or a quoted number goes to ``_misfits``. Other fields widen as their values demand. A field
+    named like one of the dataset's own columns, such as ``load_id``, becomes ``load_id_2``.
     """
-    records = read_inferred(dataset.spark, input_folder, files=files, file_column=SOURCE_FILE)
-    declared = StructType([field for field in UPLOAD_SCHEMA if field.name != KEY])
+    spark, declared = dataset.spark, StructType([field for field in UPLOAD_SCHEMA if field.name != KEY])
+    records = read_inferred(
+        spark, input_folder, files=files, file_column=SOURCE_FILE, reserved=_RESERVED, raw=declared, min_year=MIN_YEAR
+    )
     typed = with_declared_types(records.drop(KEY), declared).withColumn(KEY, F.lit(None))
-    append_delivery(dataset, typed, load_id)
+    with sql_settings(spark, REPEATED_KEYS):
+        append_delivery(dataset, typed, load_id)
 
 
 def load_new_files(dataset: PartitionedTable, input_folder: str, files_per_step: int = FILES_PER_STEP) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forcelake.plans.dataset import open_dataset
-from forcelake.plans.transform import transform_measurements
+from forcelake.plans.transform import MIN_YEAR, transform_measurements
 from forcelake.session import build_session
 from forcelake.sinks.layout import ONE_FILE
 from forcelake.sinks.table import PartitionedTable
@@ -41,13 +41,18 @@ def run_main_job(
     The schema is inferred, so new fields reach the dataset without a code change. Declaring a
     ``schema``, such as ``UPLOAD_SCHEMA``, saves that pass over the input and leaves other fields out.
     The job has one shuffle. It replaces the dataset as a whole, so after a failure it can simply be
-    run again. ``transform`` is the place for other cutoffs or a row function.
+    run again. ``transform`` is the place for other cutoffs or a row function; with the standard one,
+    lines whose year is before the cutoff are dropped at the scan.
 
     Each day is written by one task into one file. Where a day is too much for that, pass a
-    ``row_limit``; larger days are then shared among tasks, at the cost of a pass that counts them.
+    ``row_limit``; larger days are then shared among tasks, at the cost of saving the parsed rows to count them.
     """
     progress(f"{READING} input from {input_folder}")
-    records = read_inferred(spark, input_folder) if schema is None else read_declared(spark, input_folder, schema)
+    min_year = MIN_YEAR if transform is transform_measurements else None
+    if schema is None:
+        records = read_inferred(spark, input_folder, min_year=min_year)
+    else:
+        records = read_declared(spark, input_folder, schema, min_year=min_year)
     rows = transform(records)
     dataset = open_dataset(spark, output_folder, row_limit)
     progress(f"{WRITING} files")

@@ -21,6 +21,7 @@ from forcelake.operators.columns import (
 KEY = "measurement_id"
 ROW_ID = "exercise_id"
 MIN_YEAR = 2019
+ADDED_COLUMNS = ("date", ROW_ID, "attr0", "attr1")
 
 YearSource = Literal["input", "derived"]
 

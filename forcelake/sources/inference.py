@@ -1,32 +1,44 @@
-"""Inferring one type for all records of many JSON lines, in one aggregation."""
+"""Inferring one type for all records of many JSON lines, in one aggregation that parses each line once."""
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Collection
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
+    LongType,
     NullType,
     StringType,
     StructType,
     VariantType,
 )
 
-from forcelake.functions.json_lines import as_array, is_malformed
+from forcelake.functions.json_lines import END_MARK, as_array, is_array, is_blank, is_malformed
 from forcelake.schemas import field_type
 from forcelake.session import sql_settings
+from forcelake.sources.long_lines import shortened
+from forcelake.storage import local_frame
+
+# A variant holds 128 MiB at most, and takes up to four times the room of its JSON.
+LONGEST_VARIANT_LINE = 16 << 20
+# As in Spark's other JSON readers, the last of an object's repeated keys counts.
+REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _WIDEST_DECIMAL = 38
-_EXACT_NAMES = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
+_EXACT_NAMES = {"spark.sql.caseSensitive": "true", **REPEATED_KEYS}
 
-_FRACTION = r"-?[0-9]++[.eE][0-9.eE+-]++"
-_HUGE_INTEGER = rf"-?[0-9]{{{_WIDEST_DECIMAL},}}+(?![.eE])"
+_EXPONENT = r"[eE][+-]?[0-9]++"
+_FRACTION = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:{_EXPONENT})?+|{_EXPONENT})(?![.eE+-])"
+_HUGE_INTEGER = rf"-?[1-9][0-9]{{{_WIDEST_DECIMAL - 1},}}+(?![.eE+-])"
 _ZERO_FRACTION = r"\.0++[\s,\]}]"
 _MANY_DIGITS = rf"[0-9]{{{_WIDEST_DECIMAL}}}"
 
@@ -64,21 +76,57 @@ def _rebuilt(data_type: DataType, leaf, names=lambda struct: struct.names) -> Da
     return leaf(data_type)
 
 
-def infer_record_type(lines: DataFrame) -> tuple[StructType, bool]:
+def _example(data_type: DataType) -> str:
+    """JSON from which this type is inferred again."""
+    if isinstance(data_type, ArrayType):
+        return f"[{_example(data_type.elementType)}]"
+    if isinstance(data_type, StructType):
+        return "{" + ",".join(f"{json.dumps(field.name)}:{_example(field.dataType)}" for field in data_type) + "}"
+    if isinstance(data_type, DecimalType):
+        return "1e0" if data_type.scale else "9" * data_type.precision
+    return {NullType(): "null", BooleanType(): "true", LongType(): "0", DoubleType(): "1e0"}.get(data_type, '""')
+
+
+def _describe(lines: DataFrame, longest: int | None) -> tuple[DataType, bool, bool]:
+    """The type of the arrays of records in the lines of up to ``longest`` bytes, whether any line is malformed, and
+    whether any is longer. The variant that gives a line's type also tells whether the line is sound.
+    """
+    line, parsed = F.col("line"), F.col("parsed")
+    is_long = F.lit(False) if longest is None else F.octet_length(line) > longest
+    envelope = F.concat(F.lit("["), _with_plain_numbers(as_array(line)), F.lit(f',"{END_MARK}"]'))
+    objects = F.try_variant_get(parsed, "$[0]", f"array<struct<`{END_MARK}`: boolean>>")
+    is_closed = F.try_variant_get(parsed, "$[1]", "string") == END_MARK
+    one_value = is_closed & (is_array(line) | (F.array_size("objects") <= 1))
+    is_sound = F.when(is_long, ~is_malformed(line)).otherwise(one_value & F.forall("objects", F.isnotnull))
+    records = F.when(F.col("is_sound"), F.variant_get(parsed, "$[0]", "variant"))
+    with sql_settings(lines.sparkSession, _EXACT_NAMES):
+        judged = (
+            lines.select(line, F.when(~is_long, F.try_parse_json(envelope)).alias("parsed"))
+            .withColumn("objects", objects)
+            .select(parsed, is_long.alias("is_long"), F.coalesce(is_sound, F.lit(False)).alias("is_sound"))
+        )
+        findings = judged.agg(F.schema_of_variant_agg(records), F.bool_and("is_sound"), F.bool_or("is_long"))
+        described, all_sound, any_long = findings.first()
+    ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", described)
+    return DataType.fromDDL(ddl), all_sound is False, bool(any_long)
+
+
+def infer_record_type(lines: DataFrame, longest: int = LONGEST_VARIANT_LINE) -> tuple[StructType, bool]:
     """The type that covers all records in the column ``line``, and whether any line is malformed.
 
     Integers beyond 64 bits are decimals, and any fraction makes a field a double. Other mixtures,
     and fields that are only ever null, are text. Names that differ in case are different fields.
+    Lines of more than ``longest`` bytes count like all others, in a second pass that parses only them.
     """
-    line = F.col("line")
-    judged = lines.select(line, is_malformed(line).alias("is_malformed"))
-    records = F.when(~F.col("is_malformed"), F.try_parse_json(_with_plain_numbers(as_array(line))))
-    with sql_settings(lines.sparkSession, _EXACT_NAMES):
-        described, any_malformed = judged.agg(F.schema_of_variant_agg(records), F.bool_or("is_malformed")).first()
-    ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", described)
-    found = _rebuilt(DataType.fromDDL(ddl), _plain_type)
+    found, any_malformed, any_long = _describe(lines, longest)
+    if any_long:
+        line = F.col("line")
+        long = lines.where(F.when(F.octet_length(line) > longest, ~is_blank(line) & ~is_malformed(line)))
+        so_far = local_frame(lines.sparkSession, [(_example(found),)], "line string")
+        found, _, _ = _describe(shortened(long).union(so_far), None)
+    found = _rebuilt(found, _plain_type)
     record_type = found.elementType if isinstance(found, ArrayType) else found
-    return record_type if isinstance(record_type, StructType) else StructType(), bool(any_malformed)
+    return record_type if isinstance(record_type, StructType) else StructType(), any_malformed
 
 
 def storable(record_type: StructType) -> StructType:
@@ -90,18 +138,19 @@ def storable(record_type: StructType) -> StructType:
     return _rebuilt(record_type, leaf) if record_type.fields else record_type
 
 
-def with_distinct_names(record_type: StructType, known: StructType) -> StructType:
+def with_distinct_names(record_type: StructType, known: StructType, reserved: Collection[str] = ()) -> StructType:
     """The type with names that Spark can tell apart, at every depth.
 
     Of names that differ only in case, one keeps its own: the spelling in ``known``, else the one
-    nearest to lower case. The others get ``_2``, ``_3`` and so on.
+    nearest to lower case. The others get ``_2``, ``_3`` and so on, as do the outermost fields with a ``reserved`` name.
     """
 
     def names(struct: StructType) -> list[str]:
         renamed: dict[str, str] = {}
+        barred = ["", *reserved] if struct is record_type else [""]
         for name in sorted(struct.names, key=lambda name: (name in known.names, name), reverse=True):
             numbered = (f"{name}_{number}" for number in count(2) if field_type(struct, f"{name}_{number}") is None)
-            taken = {other.lower() for other in renamed.values()} | {""}
+            taken = {other.lower() for other in (*renamed.values(), *barred)}
             renamed[name] = name if name.lower() not in taken else next(n for n in numbered if n.lower() not in taken)
         return [renamed[name] for name in struct.names]
 

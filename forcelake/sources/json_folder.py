@@ -6,14 +6,14 @@ name. Names that start with ``_`` or a dot are skipped. A folder without a match
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from forcelake.functions.json_lines import is_malformed, parse_records, tolerant_schema, typed_field
-from forcelake.schemas import UPLOAD_SCHEMA, field_paths
+from forcelake.functions.json_lines import is_malformed, may_reach, parse_records, tolerant_schema, typed_field
+from forcelake.schemas import UPLOAD_SCHEMA, field_paths, with_raw_mixtures
 from forcelake.session import batched_listing
 from forcelake.sources.inference import infer_record_type, storable, with_distinct_names
 from forcelake.storage import escape_glob, join_path, local_frame, path_below
@@ -50,15 +50,26 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_malformed(F.col("line"))).select("file_path", F.col("line").alias("corrupt_record"))
 
 
+def _from_year(lines: DataFrame, record_type: StructType, min_year: int | None) -> DataFrame:
+    spellings = [name for name in record_type.names if name.lower() == "year"]
+    return lines if min_year is None or not spellings else lines.where(may_reach(F.col("line"), spellings, min_year))
+
+
 def read_declared(
-    spark: SparkSession, folder: str, schema: StructType = UPLOAD_SCHEMA, *, file_column: str | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType = UPLOAD_SCHEMA,
+    *,
+    file_column: str | None = None,
+    min_year: int | None = None,
 ) -> DataFrame:
     """One row per record, with the fields of ``schema``, in one pass over the files.
 
     A value of the wrong type becomes null and leaves the rest of its record alone. ``file_column``
     adds each record's path below the folder. Every declared field is parsed, so declare only those needed.
+    For a caller that will filter on ``year``, ``min_year`` drops the lines that can't pass before they are parsed.
     """
-    return declared_records(read_lines(spark, folder), schema, file_column)
+    return declared_records(_from_year(read_lines(spark, folder), schema, min_year), schema, file_column)
 
 
 def _records(lines: DataFrame, record_type: StructType, file_column: str | None) -> DataFrame:
@@ -74,22 +85,31 @@ def declared_records(lines: DataFrame, schema: StructType, file_column: str | No
 
 
 def read_inferred(
-    spark: SparkSession, folder: str, *, files: Sequence[str] | None = None, file_column: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    files: Sequence[str] | None = None,
+    file_column: str | None = None,
+    min_year: int | None = None,
+    reserved: Collection[str] = (),
+    raw: StructType | None = None,
 ) -> DataFrame:
     """One row per record, with one schema inferred over all input, so unknown fields come along.
 
-    Inference costs an extra pass over the files. A name that differs from another only in case gets
-    a suffix, as in ``note`` and ``Note_2``. ``files`` narrows the input to these paths below the
-    folder, and ``file_column`` adds each record's path, in place of a field of that name.
+    Inference costs an extra pass over the files. ``files`` narrows the input to these paths below the
+    folder; ``file_column`` and ``min_year`` are as for :func:`read_declared`. A field whose name differs
+    from another only in case gets a suffix, as in ``note`` and ``Note_2``, and so does one named like
+    ``file_column`` or a ``reserved`` column. Fields that ``raw`` declares with another type than text
+    come as variants if their values are mixed, for ``schemas.with_declared_types`` to sort out.
     """
     lines = read_lines(spark, folder, files)
     # As doubles, the year 2019 and the fraction 2019.0 could no longer be told apart.
-    fields = [field for field in storable(infer_record_type(lines)[0]) if field.name.lower() != file_column]
     as_double, as_text = StructField("year", DoubleType()), StructField("year", StringType())
-    record_type = StructType([as_text if field == as_double else field for field in fields])
-    records = _records(lines, record_type, file_column)
-    renamed = records.withColumn("_record", F.col("_record").cast(with_distinct_names(record_type, UPLOAD_SCHEMA)))
-    return renamed.select("_record.*", *records.columns[1:])
+    found = StructType([as_text if field == as_double else field for field in storable(infer_record_type(lines)[0])])
+    record_type = with_raw_mixtures(found, raw)
+    records = _records(_from_year(lines, record_type, min_year), record_type, file_column)
+    named = with_distinct_names(record_type, UPLOAD_SCHEMA, [*reserved, *records.columns[1:]])
+    return records.withColumn("_record", F.col("_record").cast(named)).select("_record.*", *records.columns[1:])
 
 
 def infer_schema(spark: SparkSession, folder: str) -> StructType:
