@@ -11,13 +11,19 @@ from forcelake.functions.dates import CLOCK_PATTERN, SECONDS_PER_DAY, clock_seco
 LOG_ROOT = "logs/applications"
 LOG_KEY_FORMAT = LOG_ROOT + "/%s/jobs/%s/SPARK_DRIVER/%s.gz"
 
+# The real days of 2000 to 2099 as yy/MM/dd: the days of all months, of all but February, of long months, of leap years.
+_MONTH_AND_DAY = "(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])/(?:29|30)|(?:0[13578]|1[02])/31"
+_DAY = f"(?:[0-9]{{2}}/(?:{_MONTH_AND_DAY})|(?:[02468][048]|[13579][26])/02/29)"
+ENTRY_HEADER = rf"\A{_DAY} {CLOCK_PATTERN} (?:INFO|WARN|ERROR) [A-Za-z]+: "
+
 _KEY_PATTERN = r"\A" + LOG_KEY_FORMAT.replace(".", r"\.").replace("%s", "[^/]+") + r"\z"
-_ENTRY_PATTERN = rf"\A[0-9]{{2}}/[0-9]{{2}}/[0-9]{{2}} {CLOCK_PATTERN} (?:INFO|WARN|ERROR) [A-Za-z]+: "
 _STAMP_LENGTH = len("yy/MM/dd HH:mm:ss ")
 
 
-def log_key(application_id: Column, job_run_id: Column, log_type: str) -> Column:
-    return F.format_string(LOG_KEY_FORMAT, application_id, job_run_id, F.lit(log_type))
+def log_key(application_id: Column, job_run_id: Column, log_type: Column | str) -> Column:
+    """The key of a run's driver log; null if the run or its application is."""
+    is_named = application_id.isNotNull() & job_run_id.isNotNull()
+    return F.when(is_named, F.format_string(LOG_KEY_FORMAT, application_id, job_run_id, F.lit(log_type)))
 
 
 def is_driver_log(key: Column) -> Column:
@@ -51,8 +57,8 @@ def has_line_starting(body: Column, words: str) -> Column:
 
 
 def has_entry_header(line: Column) -> Column:
-    """Whether a line starts ``yy/MM/dd HH:mm:ss LEVEL Logger: ``. It is an entry if its day is real too."""
-    return line.rlike(_ENTRY_PATTERN)
+    """Whether a line starts ``yy/MM/dd HH:mm:ss LEVEL Logger: ``, with a real day and time."""
+    return line.rlike(ENTRY_HEADER)
 
 
 def entry_time(line: Column) -> Column:

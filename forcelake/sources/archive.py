@@ -16,17 +16,19 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.operators.spread import spread
+from forcelake.sources.files import open_folder
 from forcelake.storage import make_folder, qualified, scratch_folder
 
 # The writer below travels with each task, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".lz4": "lz4", ".zst": "zstd"}
+
 
 def unpack_uploads(lines: DataFrame, folder: str | None = None) -> str:
     """Write ``(file_path, line_no, line)`` rows as files in ``folder``, by default a new one, and return it.
@@ -56,10 +58,7 @@ def _write_files(parts: DataFrame, folder: str) -> None:
 
 
 def _write_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if root_uri.startswith("file:"):
-        file_system, root = fs.LocalFileSystem(), root_uri.removeprefix("file:")
-    else:
-        file_system, root = fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
+    file_system, root = open_folder(root_uri)
     rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
     for path, file_rows in groupby(rows, key=itemgetter(0)):
         if path.startswith("/") or ".." in path.split("/"):
@@ -67,9 +66,10 @@ def _write_partition(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterat
         target = posixpath.join(root, path)
         parent, name = posixpath.split(target)
         # A hidden draft keeps readers and repeated task attempts from meeting half a file.
-        draft = posixpath.join(parent, f".{uuid.uuid4().hex}{posixpath.splitext(name)[1]}")
+        draft = posixpath.join(parent, f".{uuid.uuid4().hex}.draft")
+        compression = _COMPRESSIONS.get(posixpath.splitext(name)[1])
         file_system.create_dir(parent)
-        with file_system.open_output_stream(draft, compression="detect", buffer_size=1 << 16) as output:
+        with file_system.open_output_stream(draft, compression=compression, buffer_size=1 << 16) as output:
             for _, text in file_rows:
                 output.write(text.encode())
         file_system.move(draft, target)

@@ -70,3 +70,23 @@ SELECT job_run_id, application_id, state, coalesce(body, '') AS log_text
 FROM job_runs LEFT JOIN driver_logs
   ON object_key = 'logs/applications/' || application_id || '/jobs/' || job_run_id || '/SPARK_DRIVER/stdout.gz'
 """
+
+FINISHED_RUN_ENTRIES_SQL = rf"""
+WITH {LOG_LINES},
+parsed AS (
+    SELECT *, try_strptime('20' || p.stamp, '%Y/%m/%d %H:%M:%S') AT TIME ZONE 'UTC' AS logged_at
+    FROM (SELECT log_lines.*, regexp_extract(
+              line, '^((\d\d/\d\d/\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d) (INFO|WARN|ERROR) ([A-Za-z]+): )',
+              ['header', 'stamp', 'level', 'logger']) AS p
+          FROM log_lines JOIN job_runs USING (application_id, job_run_id)
+          WHERE log_type IN ('stdout', 'stderr') AND state IN ('SUCCESS', 'FAILED', 'CANCELLING', 'CANCELLED'))),
+numbered AS (
+    SELECT *, count(*) FILTER (logged_at IS NOT NULL OR n_headers = 0)
+                  OVER (PARTITION BY job_run_id, log_type ORDER BY line_no) AS entry_no
+    FROM (SELECT *, count(logged_at) OVER (PARTITION BY job_run_id, log_type ORDER BY line_no) AS n_headers
+          FROM parsed))
+SELECT application_id, job_run_id, log_type, entry_no, max(logged_at) AS logged_at,
+       max(p.level) FILTER (logged_at IS NOT NULL) AS level, max(p.logger) FILTER (logged_at IS NOT NULL) AS logger,
+       string_agg(if(logged_at IS NULL, line, substr(line, length(p.header) + 1)), chr(10) ORDER BY line_no) AS message
+FROM numbered GROUP BY application_id, job_run_id, log_type, entry_no
+"""

@@ -1,54 +1,49 @@
 """The store in which the cluster keeps each run's logs as gzipped UTF-8 files.
 
-A missing log is normal, since a run may have died before writing one. A log that can't be read
-is an error. Spark hides runs and log types whose names start with ``_`` or a dot; such applications are read.
+A missing log is normal, since a run may have died before writing one. A log that can't be read is an error.
+The executors list and read the store themselves, so any name will do for an application, a run or a log type.
 """
 
 from __future__ import annotations
 
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forcelake.functions.log_lines import LOG_ROOT, is_driver_log, key_parts, log_key, split_lines
+from forcelake.functions.log_lines import LOG_KEY_FORMAT, is_driver_log, key_parts, log_key, split_lines
 from forcelake.operators.spread import spread
-from forcelake.session import batched_listing
-from forcelake.storage import escape_glob, exists, join_path, local_frame, path_below
+from forcelake.sources.files import list_below, read_gzipped, runs_of_lines, whole_text
+from forcelake.storage import local_frame
 
 
-def listing_options(log_type: str | None) -> dict[str, str]:
-    """Walking the tree runs on the executors, while a glob over it would be expanded in one thread."""
-    name = "*" if log_type is None else escape_glob(log_type)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"{name}.gz"}
+def list_logs(spark: SparkSession, store: str, log_type: str | None = None) -> DataFrame:
+    """``object_key`` of every driver log, or of those of one type.
 
-
-def log_glob(store: str) -> str:
-    """The tree of logs, which may be missing, and the applications in it that a walk would skip as hidden."""
-    return join_path(escape_glob(store), f"{{{LOG_ROOT},{LOG_ROOT}/[_.]*}}")
-
-
-def _scan(spark: SparkSession, store: str, log_type: str | None, whole: bool) -> DataFrame:
-    if not exists(spark, join_path(store, LOG_ROOT)):
-        return local_frame(spark, [], "object_key string, value string")
-    options = {**listing_options(log_type), "ignoreCorruptFiles": "false"}
-    with batched_listing(spark):
-        text = spark.read.options(**options).text(log_glob(store), wholetext=whole)
-    return text.select(path_below(spark, store).alias("object_key"), "value")
+    The tree is walked a level at a time, each shared among all executors. The executors' own logs are never visited.
+    """
+    entries = local_frame(spark, [("",)], "path string")
+    for step, kind in zip(LOG_KEY_FORMAT.split("/%s"), (FileType.Directory, FileType.Directory, FileType.File)):
+        entries = list_below(store, entries, F.concat("path", F.lit(step)), kind)
+    key = F.col("object_key")
+    logs = entries.toDF("object_key").where(is_driver_log(key))
+    return logs if log_type is None else logs.where(key_parts(key)["log_type"] == log_type)
 
 
 def read_logs(spark: SparkSession, store: str, log_type: str | None = None) -> DataFrame:
-    """``object_key`` and whole ``body`` of every log, or of those of one type."""
-    return _scan(spark, store, log_type, whole=True).withColumnRenamed("value", "body")
+    """``object_key`` and whole ``body`` of every driver log, or of those of one type."""
+    return read_gzipped(store, list_logs(spark, store, log_type), F.col("object_key"), whole_text, "body")
 
 
 def read_log_lines(spark: SparkSession, store: str, log_type: str | None = None) -> DataFrame:
-    """One row per line of the driver logs. Files are streamed, so a log needn't fit in memory."""
-    return label_lines(_scan(spark, store, log_type, whole=False).withColumnRenamed("value", "line"))
+    """One row per line of the driver logs, with its application, run and log type."""
+    return lines_at(list_logs(spark, store, log_type), store)
 
 
-def label_lines(lines: DataFrame) -> DataFrame:
-    """Keep the driver log's rows of ``(object_key, line)`` and name their application, run and type."""
+def lines_at(logs: DataFrame, store: str) -> DataFrame:
+    """The labelled lines of the log at each ``object_key``. Files are streamed, so a log needn't fit in memory."""
     key = F.col("object_key")
-    return lines.where(is_driver_log(key)).select(*[part.alias(name) for name, part in key_parts(key).items()], "line")
+    texts = read_gzipped(store, logs.select(key), key, runs_of_lines, "text").withColumns(key_parts(key))
+    return texts.select(*key_parts(key), F.explode(split_lines(F.col("text"))).alias("line"))
 
 
 def lines_of_logs(logs: DataFrame) -> DataFrame:
@@ -66,8 +61,9 @@ def attach_logs(runs: DataFrame, logs: DataFrame, log_type: str) -> DataFrame:
 
 
 def fetch_logs(runs: DataFrame, store: str, log_type: str = "stdout") -> DataFrame:
-    """Add ``log_text``, each run's whole driver log, or the empty string if it has none."""
-    # Spark would judge the logs by their gzipped size, and could broadcast a thousand times more than it meant to.
-    logs = read_logs(runs.sparkSession, store, log_type).hint("merge")
-    joined = attach_logs(runs, logs, log_type)
-    return joined.withColumn("log_text", F.coalesce("body", F.lit(""))).drop("body")
+    """Add ``log_text``, each run's whole driver log, or the empty string if it has none.
+
+    Each run opens the one file at its key, so the cost doesn't depend on what else the store holds.
+    """
+    key = log_key(F.col("application_id"), F.col("job_run_id"), log_type)
+    return read_gzipped(store, runs, key, whole_text, "log_text")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forcelake.functions.dates import whole_number
+from forcelake.runs import log_archive
 from forcelake.schemas import UPLOAD_SCHEMA
 from forcelake.sources import json_folder, log_store
 from forcelake.sources.archive import unpack_logs, unpack_uploads
 from forcelake.sources.tables import read_table
+from forcelake.storage import scratch_folder
 
 CORE_FIELDS = ("measurement_id", "startTime", "exercise_type", "year", "user_id")
 
@@ -51,3 +53,11 @@ def fetch_driver_logs(spark: SparkSession, data_dir: str, log_type: str = "stdou
     """Every run with the whole text of its driver log."""
     runs = read_table(spark, data_dir, "job_runs").select("job_run_id", "application_id", "state")
     return log_store.fetch_logs(runs, restore_logs(spark, data_dir), log_type)
+
+
+def archive_finished_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of both driver logs of every finished run: their entries in order, each with its stack trace."""
+    archive = log_archive.open_archive(spark, scratch_folder(spark, "log-archive"))
+    runs = log_archive.finished(read_table(spark, data_dir, "job_runs"))
+    log_archive.archive_logs(archive, runs, restore_logs(spark, data_dir))
+    return archive.read()

@@ -4,16 +4,46 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forcelake.sinks.table import PartitionedTable
 from forcelake.storage import join_path, materialize, read_text
 
 
+@dataclass(frozen=True)
+class FileFeed:
+    """A stream of files that the executors list themselves, for folders that Spark's file source can't follow.
+
+    That source skips hidden names, and keeps all names that it has seen in one process. Here each trigger joins
+    ``list_files`` with a ledger in the checkpoint, and enters the new files there under the batch's number before it
+    calls ``read_files`` on them. So a replayed batch has the same files. ``no_rows`` has the columns of a batch.
+    """
+
+    list_files: Callable[[SparkSession], DataFrame]
+    read_files: Callable[[DataFrame], DataFrame]
+    no_rows: DataFrame
+
+    def triggers(self) -> DataFrame:
+        return self.no_rows.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def batch(self, spark: SparkSession, checkpoint: str, batch_no: int) -> DataFrame | None:
+        """The rows of the files that no earlier batch has had, or ``None`` if there are no such files."""
+        ledger, folder = PartitionedTable(spark, join_path(checkpoint, "files"), ["batch_no"]), f"batch_no={batch_no}"
+        ledger.recover()
+        if folder not in ledger.folders():
+            new = self.list_files(spark)
+            if ledger.schema() is not None:
+                new = new.join(ledger.read(), new.columns, "left_anti")
+            ledger.add(new.hint("rebalance").withColumn("batch_no", F.lit(batch_no).cast("long")))
+        return self.read_files(ledger.read([folder]).drop("batch_no")) if folder in ledger.folders() else None
+
+
 def start_batches(
-    stream: DataFrame,
+    stream: DataFrame | FileFeed,
     handle: Callable[[DataFrame, str], None],
     checkpoint: str,
     interval: str | None = None,
@@ -23,14 +53,17 @@ def start_batches(
 
     A replayed batch has the same ``load_id``, and the batches of another checkpoint never do.
     """
+    feed = stream if isinstance(stream, FileFeed) else None
 
     def handle_batch(batch: DataFrame, batch_no: int) -> None:
         query_id = json.loads(read_text(batch.sparkSession, join_path(checkpoint, "metadata")))["id"]
-        handle(batch, f"{query_id}-{batch_no}")
+        rows = feed.batch(batch.sparkSession, checkpoint, batch_no) if feed else batch
+        if rows is not None:
+            handle(rows, f"{query_id}-{batch_no}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(handle_batch).start()
+    writer = (feed.triggers() if feed else stream).writeStream.outputMode(output_mode).trigger(**trigger)
+    return writer.option("checkpointLocation", checkpoint).foreachBatch(handle_batch).start()
 
 
 def upsert(

@@ -14,12 +14,12 @@ from forcelake.session import batched_listing
 from forcelake.sources.queries import restore_logs, restore_uploads
 from forcelake.storage import scratch_folder
 from forcelake.streaming import ingest, summaries
+from forcelake.streaming.batches import FileFeed
 from forcelake.streaming.sources import stream_log_lines, stream_tables, stream_uploads
 
 
-def _work_off(start: Callable[[DataFrame, str, str], StreamingQuery], stream: DataFrame) -> str:
+def _work_off(spark: SparkSession, start: Callable[..., StreamingQuery], stream: DataFrame | FileFeed) -> str:
     """Run a stream into a new scratch folder until nothing is left to read, and return the folder."""
-    spark = stream.sparkSession
     output = scratch_folder(spark, "stream-output")
     with batched_listing(spark):
         start(stream, output, scratch_folder(spark, "stream-checkpoint")).awaitTermination()
@@ -28,14 +28,14 @@ def _work_off(start: Callable[[DataFrame, str, str], StreamingQuery], stream: Da
 
 def stream_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset that the continuous main job builds, for readers who can't wait for the next batch run."""
-    output = _work_off(ingest.start_main_job, stream_uploads(spark, restore_uploads(spark, data_dir)))
+    output = _work_off(spark, ingest.start_main_job, stream_uploads(spark, restore_uploads(spark, data_dir)))
     rows = open_dataset(spark, output).read()
     return rows.select("exercise_id", "start_time", "date", "year", "exercise_type", "user_id", "attr0", "attr1")
 
 
 def stream_route_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per day in the dataset, the backfill and the quarantine; late ones leave closed days as they are."""
-    output = _work_off(ingest.start_routing, stream_tables(spark, data_dir, "measurements"))
+    output = _work_off(spark, ingest.start_routing, stream_tables(spark, data_dir, "measurements"))
     written = [table.read().select("route", "date") for table in ingest.route_tables(spark, output).values()]
     return reduce(DataFrame.union, written).groupBy("route", "date").agg(F.count("*").alias("n_rows"))
 
@@ -43,28 +43,30 @@ def stream_route_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that are left once an app's retries are dropped and its corrections let through."""
     stream = stream_tables(spark, data_dir, "measurements")
-    return ingest.read_deduplicated(spark, _work_off(ingest.start_dedup, stream))
+    return ingest.read_deduplicated(spark, _work_off(spark, ingest.start_dedup, stream))
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts and best force per day and exercise type, which late uploads keep correcting."""
     stream = stream_tables(spark, data_dir, "measurements")
-    return summaries.read_summary(spark, _work_off(summaries.start_daily_counts, stream))
+    return summaries.read_summary(spark, _work_off(spark, summaries.start_daily_counts, stream))
 
 
 def stream_upsert_user_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's totals and latest measurement over both deliveries, ready to be looked up."""
     stream = stream_tables(spark, data_dir, "measurements", "measurement_resends")
-    return summaries.read_user_status(spark, _work_off(summaries.start_user_status, stream))
+    output = _work_off(spark, summaries.start_user_status, stream)
+    summaries.fold_user_status(spark, output)
+    return summaries.read_user_status(spark, output)
 
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's bursts of uploads, which show when it was online."""
     stream = stream_tables(spark, data_dir, "measurements")
-    return summaries.read_summary(spark, _work_off(summaries.start_upload_sessions, stream))
+    return summaries.read_summary(spark, _work_off(spark, summaries.start_upload_sessions, stream))
 
 
 def stream_log_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which an application's driver logs show errors, as a basis for alerts."""
     lines = stream_log_lines(spark, restore_logs(spark, data_dir), "stderr")
-    return summaries.hours_with_errors(spark, _work_off(summaries.start_log_watch, lines))
+    return summaries.hours_with_errors(spark, _work_off(spark, summaries.start_log_watch, lines))

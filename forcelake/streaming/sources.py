@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forcelake.schemas import UPLOAD_SCHEMA
 from forcelake.session import batched_listing
 from forcelake.sources import json_folder, log_store
 from forcelake.sources.tables import read_table
-from forcelake.storage import escape_glob, join_path, path_below
+from forcelake.storage import escape_glob, join_path, local_frame
+from forcelake.streaming.batches import FileFeed
 
 BATCH_BYTES = 64 * 1024**3
 
@@ -41,10 +43,8 @@ def stream_uploads(
     return json_folder.declared_records(text.withColumnRenamed("value", "line"), schema)
 
 
-def stream_log_lines(spark: SparkSession, store: str, log_type: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The lines of the driver logs of one type, as by ``log_store.read_log_lines``."""
-    root = log_store.log_glob(store)
-    with batched_listing(spark):
-        text = spark.readStream.options(**log_store.listing_options(log_type), **_pacing(batch_bytes)).text(root)
-    lines = text.select(path_below(spark, store).alias("object_key"), F.col("value").alias("line"))
-    return log_store.label_lines(lines)
+def stream_log_lines(spark: SparkSession, store: str, log_type: str) -> FileFeed:
+    """The lines of the driver logs of one type as they appear, read as by ``log_store.read_log_lines``."""
+    read = partial(log_store.lines_at, store=store)
+    no_lines = local_frame(spark, [], read(local_frame(spark, [], "object_key string")).schema)
+    return FileFeed(partial(log_store.list_logs, store=store, log_type=log_type), read, no_lines)

@@ -20,7 +20,7 @@ from forcelake.plans.transform import clean_measurements
 from forcelake.runs.entries import log_entries
 from forcelake.sinks.table import LOAD_COLUMN, PartitionedTable
 from forcelake.storage import local_frame, materialize
-from forcelake.streaming.batches import start_batches, upsert
+from forcelake.streaming.batches import FileFeed, start_batches, upsert
 
 # Each summary table has one integer or date column, of this name, that only partitions it.
 PART = "part"
@@ -40,10 +40,16 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _start_folding(
-    stream: DataFrame, summarize: Step, combine: Step, path: str, checkpoint: str, interval: str | None, **options
+    stream: DataFrame | FileFeed,
+    summarize: Step,
+    combine: Step,
+    path: str,
+    checkpoint: str,
+    interval: str | None,
+    **options,
 ) -> StreamingQuery:
-    spark = stream.sparkSession
-    summary_table(spark, path).fit(summarize(local_frame(spark, [], stream.schema)))
+    no_rows = stream.no_rows if isinstance(stream, FileFeed) else local_frame(stream.sparkSession, [], stream.schema)
+    summary_table(no_rows.sparkSession, path).fit(summarize(no_rows))
 
     def fold(batch: DataFrame, load_id: str) -> None:
         upsert(summary_table(batch.sparkSession, path), summarize(batch), combine, load_id, **options)
@@ -117,19 +123,29 @@ def start_user_status(
         table = summary_table(batch.sparkSession, path)
         table.append(materialize(summarize(batch), "changes"), load_id)
         if table.n_loads() % batches_per_fold == 0:
-            table.rewrite(_fold_user_status(table.read()).withColumn(LOAD_COLUMN, F.lit(load_id)), table.folders())
+            fold_user_status(batch.sparkSession, path)
 
     spark = measurements.sparkSession
     summary_table(spark, path).fit(summarize(local_frame(spark, [], measurements.schema)))
     return start_batches(measurements, store, checkpoint, interval)
 
 
+def fold_user_status(spark: SparkSession, path: str) -> None:
+    """Leave one row per user in the files, for plain Parquet readers. Run it while the stream is stopped."""
+    table = summary_table(spark, path)
+    table.recover()
+    if table.n_loads() > 1:
+        table.rewrite(_fold_user_status(table.read()).withColumn(LOAD_COLUMN, F.lit("folded")), table.folders())
+
+
 def read_user_status(spark: SparkSession, path: str) -> DataFrame:
     """One row per user. A filter on ``user_id`` is applied before the rows are folded."""
     return _fold_user_status(summary_table(spark, path).read()).drop(PART)
 
 
-def start_log_watch(lines: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_log_watch(
+    lines: DataFrame | FileFeed, path: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep errors and warnings per application and hour.
 
     Hours with warnings alone are kept too, as a late log can add an error; :func:`hours_with_errors` hides them.

@@ -46,6 +46,12 @@ def write_lines(path: Path, lines: Iterable[str | Mapping | list]) -> None:
     path.write_text("".join((line if isinstance(line, str) else json.dumps(line)) + "\n" for line in lines), "utf-8")
 
 
+def write_log(store: Path, run: str, log_type: str, content: bytes, application: str = "app") -> None:
+    path = store / f"logs/applications/{application}/jobs/{run}/SPARK_DRIVER/{log_type}.gz"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+
+
 def data_files(folder: str | Path) -> dict[str, int]:
     """The visible Parquet files below ``folder``, with the time at which each was written."""
     root = Path(str(folder).removeprefix("file:"))

@@ -16,7 +16,7 @@ from forcelake.sources import json_folder, log_store, queries
 from forcelake.sources.archive import unpack_uploads
 from forcelake.sources.tables import read_table
 from forcelake.storage import local_frame
-from tests.support import plan_of, rows, values, write_lines
+from tests.support import plan_of, rows, values, write_lines, write_log
 
 
 def test_only_json_names_and_their_folders_are_input(spark, tmp_path):
@@ -183,12 +183,6 @@ def test_archived_path_cannot_leave_its_folder(spark, tmp_path):
         unpack_uploads(archive, str(tmp_path / "in"))
 
 
-def write_log(store, run: str, log_type: str, content: bytes, application: str = "app"):
-    path = store / f"logs/applications/{application}/jobs/{run}/SPARK_DRIVER/{log_type}.gz"
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-
-
 @pytest.fixture
 def runs(spark):
     return local_frame(spark, [("app", "r1"), ("app", "r2")], "application_id string, job_run_id string")
@@ -209,7 +203,7 @@ def test_store_without_logs_is_empty_but_a_damaged_log_is_an_error(spark, tmp_pa
     no_lines = log_store.read_log_lines(spark, str(tmp_path))
     assert no_lines.columns == ["application_id", "job_run_id", "log_type", "line"] and no_lines.isEmpty()
     write_log(tmp_path, "r1", "stdout", b"not gzip")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="Failed to read .*r1/SPARK_DRIVER/stdout.gz"):
         log_store.fetch_logs(runs, str(tmp_path)).collect()
 
 
