@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 
 from forcelake.analytics import queries as analytics
 from forcelake.models import queries as models
-from forcelake.plans import export, incremental, maintenance
+from forcelake.plans import backfill, export, incremental, maintenance, restore_ids
 from forcelake.plans.dataset import open_dataset
 from forcelake.plans.main_job import run_main_job
 from forcelake.plans.releases import ReleasedDataset
+from forcelake.plans.shared_dataset import SharedDataset
 from forcelake.plans.validated_load import run_validated_load
 from forcelake.quality import queries as quality
+from forcelake.runs import log_archive
 from forcelake.runs import queries as runs
 from forcelake.session import build_session
 from forcelake.sinks import catalog
@@ -86,6 +89,37 @@ def compact(spark: SparkSession, output_folder: str, row_limit: str | None = Non
     print(f"compacted {len(folders)} folder(s)")
 
 
+def unify_types(spark: SparkSession, output_folder: str) -> None:
+    """Rewrite the days that hold files from before a change of type, so that any Parquet reader can read them all."""
+    print(f"rewrote {len(open_dataset(spark, output_folder).unify_types())} folder(s)")
+
+
+def backfill_columns(
+    spark: SparkSession, output_folder: str, function: str, columns: str, errors_folder: str, name: str | None = None
+) -> None:
+    """Recompute columns, given as 'a double, b long', in every row by a row function, given as module:name."""
+    dataset = open_dataset(spark, output_folder)
+    backfill.backfill(dataset, pkgutil.resolve_name(function), columns, errors_folder, name)
+    print(f"failed on {backfill.read_errors(spark, errors_folder).count()} row(s)")
+
+
+def restore_keys(spark: SparkSession, records: str, output_folder: str) -> None:
+    """Give the dataset's rows their measurement_id back where a Parquet table of raw records leaves no doubt."""
+    restore_ids.restore_ids(open_dataset(spark, output_folder), spark.read.parquet(records))
+
+
+def append_shared(spark: SparkSession, delivery: str, output_folder: str) -> None:
+    """Append a Parquet delivery, once, to a dataset that other writers may be appending to at the same time."""
+    version = SharedDataset(spark, output_folder).append(spark.read.parquet(delivery), name=delivery)
+    print(f"the delivery is in version {version.number}")
+
+
+def archive_logs(spark: SparkSession, job_runs: str, store: str, archive: str) -> None:
+    """Add the driver logs of the finished runs in a Parquet table to an archive of entries, unless it has them."""
+    finished = log_archive.finished(spark.read.parquet(job_runs))
+    log_archive.archive_logs(log_archive.open_archive(spark, archive), finished, store)
+
+
 def release(spark: SparkSession, delivery: str, output_folder: str) -> None:
     """Write a Parquet delivery as a new version of a released dataset, and make it live if it passes the check."""
     action = ReleasedDataset(spark, output_folder).load(spark.read.parquet(delivery))
@@ -114,6 +148,11 @@ DATASET_JOBS = (
     erase,
     repair,
     compact,
+    unify_types,
+    backfill_columns,
+    restore_keys,
+    append_shared,
+    archive_logs,
     release,
     roll_back,
     publish,

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from forcelake.operators.columns import has_column, require_columns
 from forcelake.operators.spread import spread
@@ -24,9 +24,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RowFunction = Callable[[pd.Series], pd.Series | Mapping[str, Any]]
 
+_MISFIT_ERRORS = (pa.ArrowException, OverflowError, TypeError, ValueError)
+
 
 def apply_to_rows(
-    frame: DataFrame, function: RowFunction, returns: StructType | str, key: str | None = "measurement_id"
+    frame: DataFrame,
+    function: RowFunction,
+    returns: StructType | str,
+    key: str | None = "measurement_id",
+    *,
+    error_column: str | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Call ``function`` on each row and add, or replace, the columns declared in ``returns``.
 
@@ -34,24 +42,27 @@ def apply_to_rows(
     the index: nulls are ``None``, structs are dicts and integers stay exact. It returns a Series
     or a mapping, of which only the declared columns are read; all other columns pass through
     untouched. Declaring them means that no rows are sampled to guess types and that empty input
-    has the same schema. An error in the function fails the job.
+    has the same schema. An error in the function, or a result that doesn't fit its type, fails the job.
+    With an ``error_column``, such a row gets nulls and that column says why. An input of few splits
+    is spread over all cores, unless the rows are to stay ``in_place``.
 
     This is the slow path, at one Python call per row; prefer column expressions where they will do.
     """
     require_columns(frame, [key] if key else [])
     declared = StructType.fromDDL(returns) if isinstance(returns, str) else returns
+    computed_schema = to_arrow_schema(declared)
+    if error_column:
+        declared = StructType([*declared, StructField(error_column, StringType())]).toNullable()
     kept = StructType([field for field in frame.schema if field_type(declared, field.name) is None])
     index = next((name for name in frame.columns if key and name.lower() == key.lower()), None)
-    computed_schema, kept_names = to_arrow_schema(declared), kept.names
+    call, kept_names, names = _try_per_row if error_column else _call_per_row, kept.names, declared.names
 
     def apply_to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            computed = _call_per_row(function, _as_object_frame(batch, index), computed_schema)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.select(kept_names).columns, *computed], [*kept_names, *computed_schema.names]
-            )
+            computed = call(function, _as_object_frame(batch, index), computed_schema)
+            yield pa.RecordBatch.from_arrays([*batch.select(kept_names).columns, *computed], [*kept_names, *names])
 
-    result = spread(frame).mapInArrow(apply_to_batches, StructType([*kept, *declared]))
+    result = (frame if in_place else spread(frame)).mapInArrow(apply_to_batches, StructType([*kept, *declared]))
     added = [name for name in declared.names if not has_column(frame, name)]
     return result.select(*map(quoted, [*frame.columns, *added]))
 
@@ -69,6 +80,39 @@ def _call_per_row(function: RowFunction, rows: pd.DataFrame, schema: pa.Schema)
     return [pa.array(found[field.name], field.type) for field in schema]
 
 
+def _try_per_row(function: RowFunction, rows: pd.DataFrame, schema: pa.Schema) -> list[pa.Array]:
+    """The declared columns, and one more with the error of each row that has no values."""
+    found, errors, names, nulls = [], [], schema.names, [None] * len(schema)
+
+    def described(failure: Exception) -> bytes:
+        return f"{type(failure).__name__}: {failure}".encode(errors="replace")
+
+    def as_columns(results: list[list]) -> list[pa.Array]:
+        return [pa.array([values[place] for values in results], field.type) for place, field in enumerate(schema)]
+
+    def take_result(row: pd.Series) -> None:
+        try:
+            result = function(row)
+            values, error = [result[name] for name in names], None
+        except Exception as failure:
+            values, error = nulls, described(failure)
+        found.append(values)
+        errors.append(error)
+
+    if len(rows):
+        rows.apply(take_result, axis=1)
+    try:
+        columns = as_columns(found)
+    except _MISFIT_ERRORS:
+        for row, values in enumerate(found):
+            try:
+                as_columns([values])
+            except _MISFIT_ERRORS as failure:
+                found[row], errors[row] = nulls, described(failure)
+        columns = as_columns(found)
+    return [*columns, pa.array(errors, pa.string())]
+
+
 def _as_object_frame(batch: pa.RecordBatch, index: str | None) -> pd.DataFrame:
     """Arrow's own conversion would turn integers into floats as soon as one of them is null."""
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +23,31 @@ def open_dataset(spark: SparkSession, output_folder: str, row_limit: int | None
     return PartitionedTable(spark, join_path(output_folder, DATASET_NAME), row_limit=row_limit)
 
 
-def transform_for(tables: Sequence[PartitionedTable], records: DataFrame, *, keep_key: bool = False) -> DataFrame:
-    """Transform ``records`` with exercise ids that none of the tables has used or will use again.
+def transform_with_ids(records: DataFrame, claim_ids: Callable[[int], int], *, keep_key: bool = False) -> DataFrame:
+    """Transform ``records`` with exercise ids from ``claim_ids``, which takes their number and returns the first.
 
     Each input split takes a block of ids, of which there are about a billion in a dataset's life.
     """
     n_splits = max(1, records.rdd.getNumPartitions())
-    first_id = max(table.next_id(ROW_ID) for table in tables)
-    end_id = first_id + (n_splits << ROW_ID_BITS)
-    if end_id > 2**63:
+    first_id = claim_ids(n_splits << ROW_ID_BITS)
+    if first_id + (n_splits << ROW_ID_BITS) > 2**63:
         raise OverflowError("The dataset has run out of exercise ids; rebuild it with the main job.")
-    for table in tables:
-        table.reserve_ids(ROW_ID, below=end_id)
     # Executors that join meanwhile could make Spark split the input further, beyond the reserved ids.
     return transform_measurements(records.coalesce(n_splits), keep_key=keep_key, first_id=first_id)
 
 
+def transform_for(tables: Sequence[PartitionedTable], records: DataFrame, *, keep_key: bool = False) -> DataFrame:
+    """Transform ``records`` with exercise ids that none of the tables has used or will use again."""
+
+    def claim_ids(n_ids: int) -> int:
+        first_id = max(table.next_id(ROW_ID) for table in tables)
+        for table in tables:
+            table.reserve_ids(ROW_ID, below=first_id + n_ids)
+        return first_id
+
+    return transform_with_ids(records, claim_ids, keep_key=keep_key)
+
+
 def read_days(dataset: PartitionedTable, first: dt.date, last: dt.date, label: str | None = None) -> DataFrame:
     """The rows from ``first`` through ``last``, optionally of one exercise type.
 

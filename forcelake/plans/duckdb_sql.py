@@ -57,7 +57,8 @@ WITH {KEPT_RECORDS}
 SELECT year(landed) || '-Q' || quarter(landed) AS load_quarter, count(*) AS n_rows,
        count(record ->> '$.battery_pct') AS n_battery, count(record ->> '$.tags') AS n_tags,
        count(record ->> '$.device.calibration.gain') AS n_gain,
-       sum(TRY_CAST(record ->> '$.weight_kg' AS DOUBLE)) AS sum_weight_kg
+       sum(TRY_CAST(record ->> '$.weight_kg' AS DOUBLE))
+           FILTER (json_type(record, '$.weight_kg') IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS sum_weight_kg
 FROM (SELECT *, {utc_clock_of('landed_at')} AS landed FROM kept) GROUP BY ALL
 """
 
@@ -141,3 +142,32 @@ FROM (SELECT DISTINCT user_id FROM erasure_requests WHERE user_id IS NOT NULL)
 LEFT JOIN (SELECT *, true AS is_record FROM (FROM measurements UNION ALL FROM measurement_resends)) USING (user_id)
 GROUP BY user_id
 """
+
+COMMIT_ATTEMPTS_SQL = f"""
+SELECT attempt_no, attempts.source, outcome, live_version, count(loaded.source) AS n_rows,
+       count(DISTINCT date) AS n_days, count(loaded.source) AS n_exercise_ids
+FROM (VALUES (1, 'measurement_resends', 'committed', 1), (2, 'measurements', 'conflict', 1),
+             (3, 'measurements', 'committed', 2)) attempts(attempt_no, source, outcome, live_version)
+LEFT JOIN {_BOTH_DELIVERIES} loaded ON live_version = 2 OR loaded.source = 'measurement_resends'
+GROUP BY ALL
+"""
+
+CURVE_ATTRIBUTES_SQL = f"""
+SELECT start_time, date, user_id, if(failed, NULL, list_avg(samples)) AS attr0,
+       if(failed, NULL, len(samples) / sample_rate_hz) AS attr1, failed
+FROM (SELECT *, peak IS NULL OR coalesce(sample_rate_hz, 0) <= 0 AS failed FROM {processed()})
+"""
+
+_UPLOADED = (
+    "start_time exercise_type user_id muscle side weight_kg device sample_rate_hz samples retest_of note received_at"
+).split()
+
+RESTORED_IDS_SQL = f"""
+WITH candidates AS (
+    SELECT {', '.join(_UPLOADED)}, count(DISTINCT measurement_id) AS n_ids, min(measurement_id) AS least_id
+    FROM {processed()} GROUP BY ALL)
+SELECT if(n_ids = 1, least_id, NULL) AS measurement_id, coalesce(n_ids, 0) AS n_candidates,
+       held.start_time, date, held.exercise_type, held.user_id, held.received_at
+FROM {_BOTH_DELIVERIES} held LEFT JOIN candidates
+  ON {' AND '.join(f'held.{name} IS NOT DISTINCT FROM candidates.{name}' for name in _UPLOADED)}
+"""

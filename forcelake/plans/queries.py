@@ -11,14 +11,18 @@ from pyspark.sql.types import StructType
 from forcelake.functions.dates import utc_day
 from forcelake.functions.json_lines import is_input_file
 from forcelake.functions.labels import METER
+from forcelake.operators.attributes import CURVE_ATTRIBUTES, curve_attributes
 from forcelake.operators.joins import attach
-from forcelake.plans import export, incremental, maintenance
+from forcelake.plans import backfill, export, incremental, maintenance
 from forcelake.plans.dataset import SOURCE_FILE, open_dataset, read_days
 from forcelake.plans.main_job import run_main_job
 from forcelake.plans.releases import Action, ReleasedDataset
+from forcelake.plans.restore_ids import N_CANDIDATES, restore_ids
+from forcelake.plans.shared_dataset import Draft, SharedDataset
 from forcelake.plans.transform import transform_measurements
 from forcelake.plans.validated_load import run_validated_load
-from forcelake.schemas import conform
+from forcelake.schemas import conform, was_uploaded
+from forcelake.sinks.journal import Conflict
 from forcelake.sinks.table import LOAD_COLUMN, PartitionedTable
 from forcelake.sources.archive import unpack_uploads
 from forcelake.sources.queries import restore_uploads
@@ -111,18 +115,14 @@ def append_with_schema_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     for quarter in sorted(row.quarter for row in lines.select("quarter").distinct().collect()):
         incremental.append_uploads(dataset, join_path(folder, quarter), quarter)
 
-    counted = StructType.fromDDL(
-        f"{LOAD_COLUMN} string, battery_pct string, tags string, weight_kg double, "
-        "device struct<calibration: struct<gain: string>>"
-    )
     return (
-        conform(dataset.read(), counted)
+        dataset.read()
         .groupBy(F.col(LOAD_COLUMN).alias("load_quarter"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.count("battery_pct").alias("n_battery"),
-            F.count("tags").alias("n_tags"),
-            F.count("device.calibration.gain").alias("n_gain"),
+            F.count_if(was_uploaded("battery_pct")).alias("n_battery"),
+            F.count_if(was_uploaded("tags")).alias("n_tags"),
+            F.count_if(was_uploaded("device.calibration.gain")).alias("n_gain"),
             F.sum("weight_kg").alias("sum_weight_kg"),
         )
     )
@@ -184,6 +184,49 @@ def etl_publish_and_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [*loads, described(dataset.roll_back())], columns)
 
 
+def etl_concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two writers load a delivery each from the empty dataset, and describe what is live after each commit."""
+    folder, sources = scratch_folder(spark, "shared"), ("measurement_resends", "measurements")
+    writers = {source: SharedDataset(spark, folder) for source in sources}
+    waiting: list[tuple[str, Draft]] = [
+        (source, writer.write(read_table(spark, data_dir, source))) for source, writer in writers.items()
+    ]
+    reader, attempts = SharedDataset(spark, folder), []
+    while waiting:
+        source, draft = waiting.pop(0)
+        try:
+            writers[source].commit(draft)
+            outcome = "committed"
+        except Conflict:
+            waiting.append((source, writers[source].rebase(draft)))
+            outcome = "conflict"
+        live = reader.live_version()
+        sizes = reader.read(live).agg(F.count("*"), F.count_distinct("date"), F.count_distinct("exercise_id")).first()
+        attempts.append((len(attempts) + 1, source, outcome, live.number, *sizes))
+    columns = "attempt_no int, source string, outcome string, live_version int, n_rows long, n_days long"
+    return local_frame(spark, attempts, f"{columns}, n_exercise_ids long")
+
+
+def backfill_row_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset after its two constant attributes are replaced by each curve's mean force and duration."""
+    dataset, errors_folder = _written_dataset(spark, data_dir, "backfilled"), scratch_folder(spark, "errors")
+    backfill.backfill(dataset, curve_attributes, CURVE_ATTRIBUTES, errors_folder)
+    rows = dataset.read().select("exercise_id", "start_time", "date", "user_id", "attr0", "attr1")
+    judged = rows.join(backfill.read_errors(spark, errors_folder), "exercise_id", "left")
+    return judged.select(*rows.columns, F.col("error").isNotNull().alias("failed"))
+
+
+def restore_measurement_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset of both deliveries, with the ids that can be restored from the first delivery's records alone."""
+    records = read_measurements(spark, data_dir)
+    dataset = open_dataset(spark, scratch_folder(spark, "restored"))
+    dataset.overwrite(transform_measurements(records.unionByName(read_resends(spark, data_dir))))
+    restore_ids(dataset, records)
+    return dataset.read().select(
+        "exercise_id", "measurement_id", N_CANDIDATES, "start_time", "date", "exercise_type", "user_id", "received_at"
+    )
+
+
 def export_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both deliveries' records of the users who asked to be erased, and measure each user's file."""
     records = read_measurements(spark, data_dir).unionByName(read_resends(spark, data_dir))

@@ -1,19 +1,21 @@
 """Replacing the dataset so that readers only ever get one whole, checked version of it.
 
-Each load writes a version in a folder of its own, ``versions/<number>``. What is live is decided by a log of small
-files, ``actions/<number>.json``, that are written once and last. So a load that stops or is rejected changes nothing
-for readers, and a rollback moves no data. Old versions are never removed. There must be one writer at a time.
+Each load writes a version in a folder of its own below ``versions``. What is live is decided by a log of small files,
+``actions/<number>.json``, that are written once and last. So a load that stops or is rejected changes nothing for
+readers, and a rollback moves no data. Old versions are never removed. Of two writers that start from the same entry,
+the second to finish gets a ``Conflict`` and changes nothing either.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass
+import uuid
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forcelake import storage
 from forcelake.plans.transform import transform_measurements
+from forcelake.sinks.journal import Journal
 from forcelake.sinks.layout import ONE_FILE
 from forcelake.sinks.table import PartitionedTable
 
@@ -26,6 +28,8 @@ class Action:
     outcome: str
     n_loaded: int | None
     history: list[int]
+    # The folder of each of those versions, unless it is named by its number alone.
+    folders: dict[str, str] = field(default_factory=dict)
 
     @property
     def live_version(self) -> int | None:
@@ -37,27 +41,19 @@ class ReleasedDataset:
 
     def __init__(self, spark: SparkSession, folder: str, row_limit: int | None = ONE_FILE):
         self.spark, self.folder, self.row_limit = spark, folder, row_limit
-
-    def version(self, number: int) -> PartitionedTable:
-        path = storage.join_path(self.folder, "versions", str(number))
-        return PartitionedTable(self.spark, path, row_limit=self.row_limit)
+        self._actions = Journal(spark, storage.join_path(folder, "actions"))
 
     def last_action(self) -> Action:
         """The newest entry of the log. One that a stop cut short never took place."""
-        pattern = storage.join_path(storage.escape_glob(self.folder), "actions", "*.json")
-        for entry in sorted(storage.glob_paths(self.spark, pattern), reverse=True):
-            try:
-                return Action(**json.loads(storage.read_text(self.spark, entry)))
-            except json.JSONDecodeError:
-                continue
-        return Action(0, "empty", None, [])
+        _, entry = self._actions.latest()
+        return Action(**entry) if entry else Action(0, "empty", None, [])
 
     def read(self) -> DataFrame:
         """The live version. The result stays on that version, whatever is published later."""
-        live = self.last_action().live_version
-        if live is None:
+        last = self.last_action()
+        if not last.history:
             raise FileNotFoundError(f"No version has been published in {self.folder}.")
-        return self.version(live).read()
+        return self._live_table(last).read()
 
     def load(self, records: DataFrame, min_share: float = 0.5) -> Action:
         """Write the transformed records as a new version, and publish it unless it is empty or suspiciously short.
@@ -66,21 +62,30 @@ class ReleasedDataset:
         """
         last = self.last_action()
         number = last.number + 1
-        self.version(number).overwrite(transform_measurements(records))
-        n_loaded = self.version(number).read().count()
-        n_live = self.version(last.live_version).read().count() if last.history else 0
+        folder = f"{number}-{uuid.uuid4().hex}"
+        self._table(folder).overwrite(transform_measurements(records))
+        n_loaded = self._table(folder).read().count()
+        n_live = self._live_table(last).read().count() if last.history else 0
         if n_loaded == 0 or n_loaded < min_share * n_live:
-            return self._record(Action(number, "rejected", n_loaded, last.history))
-        return self._record(Action(number, "published", n_loaded, [*last.history, number]))
+            return self._record(Action(number, "rejected", n_loaded, last.history, last.folders))
+        folders = {**last.folders, str(number): folder}
+        return self._record(Action(number, "published", n_loaded, [*last.history, number], folders))
 
     def roll_back(self) -> Action:
         """Make the version live again that was live before this one; that is refused if there is none."""
         last = self.last_action()
         if len(last.history) < 2:
-            return self._record(Action(last.number + 1, "refused", None, last.history))
-        return self._record(Action(last.number + 1, "rolled_back", None, last.history[:-1]))
+            return self._record(Action(last.number + 1, "refused", None, last.history, last.folders))
+        return self._record(Action(last.number + 1, "rolled_back", None, last.history[:-1], last.folders))
+
+    def _table(self, folder: str) -> PartitionedTable:
+        path = storage.join_path(self.folder, "versions", folder)
+        return PartitionedTable(self.spark, path, row_limit=self.row_limit)
+
+    def _live_table(self, action: Action) -> PartitionedTable:
+        number = str(action.live_version)
+        return self._table(action.folders.get(number, number))
 
     def _record(self, action: Action) -> Action:
-        entry = storage.join_path(self.folder, "actions", f"{action.number:09d}.json")
-        storage.write_text(self.spark, entry, json.dumps(asdict(action)))
+        self._actions.commit(action.number, asdict(action))
         return action

@@ -27,6 +27,7 @@ REPORTS = [
     (sources.scan_json_permissive, sources_sql.MALFORMED_LINES_SQL),
     (sources.scan_driver_logs, sources_sql.DRIVER_LOG_LINES_SQL),
     (sources.fetch_driver_logs, sources_sql.RUN_LOG_TEXTS_SQL),
+    (sources.archive_finished_run_logs, sources_sql.FINISHED_RUN_ENTRIES_SQL),
     (sinks.repartition_by_keys, sinks_sql.TASKS_PER_DAY_SQL),
     (operators.rename_column, operators_sql.RENAMED_START_TIMES_SQL),
     (operators.derive_columns, operators_sql.DAY_COLUMNS_SQL),
@@ -94,6 +95,7 @@ WRITERS = [
     (plans.read_date_range, plans_sql.DATE_RANGE_SQL),
     (plans.repair_undated_rows, plans_sql.REPAIRED_ROWS_PER_DAY_SQL),
     (plans.etl_publish_and_rollback, plans_sql.RELEASE_ACTIONS_SQL),
+    (plans.etl_concurrent_loads, plans_sql.COMMIT_ATTEMPTS_SQL),
     (plans.export_user_records, plans_sql.EXPORTED_RECORDS_SQL),
     (sinks.sink_parquet_partitioned, sinks_sql.DAY_FOLDERS_SQL),
     (sinks.sink_overwrite, sinks_sql.SECOND_DELIVERY_ROWS_SQL),
@@ -107,6 +109,8 @@ WITH_OPEN_IDS = [
     (plans.process_measurements, plans_sql.PROCESSED_ROWS_SQL),
     (plans.process_measurements_derived, plans_sql.ROWS_BY_DERIVED_YEAR_SQL),
     (plans.etl_json_to_parquet, plans_sql.LOADED_RECORDS_SQL),
+    (plans.backfill_row_attributes, plans_sql.CURVE_ATTRIBUTES_SQL),
+    (plans.restore_measurement_ids, plans_sql.RESTORED_IDS_SQL),
     (streaming.stream_json_to_parquet, streaming_sql.STREAMED_RECORDS_SQL),
 ]
 

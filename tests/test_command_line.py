@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.errors import AnalysisException
 
 from forcelake import jobs
 from forcelake.plans.dataset import open_dataset
-from tests.support import data_files, measurement, measurements, rows, utc, values, write_lines
+from forcelake.plans.shared_dataset import SharedDataset
+from tests.support import data_files, measurement, measurements, rows, utc, values, write_lines, write_log
 
 
 @pytest.fixture
@@ -85,3 +87,30 @@ def test_release_roll_back_and_export(spark, run, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines()[-1] == "rolled_back; version 1 is live"
     run("export-users", tmp_path / "delivery", tmp_path / "delivery", tmp_path / "export")
     assert len(list(tmp_path.glob("export/user_export/user=5/part-*"))) == 1
+
+
+def test_backfill_restored_keys_and_unified_types(spark, run, tmp_path, capsys):
+    records = [measurement(7, samples=[1, 2], sample_rate_hz=4), measurement(8, samples=[], sample_rate_hz=4)]
+    write_lines(tmp_path / "in/a.json", records)
+    measurements(spark, records).write.parquet(str(tmp_path / "raw"))
+    run("load-new", tmp_path / "in", tmp_path / "out")
+    function = "forcelake.operators.attributes:curve_attributes"
+    run("backfill-columns", tmp_path / "out", function, "attr0 double, attr1 double", tmp_path / "out")
+    run("restore-keys", tmp_path / "raw", tmp_path / "out")
+    run("unify-types", tmp_path / "out")
+    assert capsys.readouterr().out.splitlines()[-2:] == ["failed on 1 row(s)", "rewrote 0 folder(s)"]
+    written = spark.read.parquet(str(tmp_path / "out/measurements_data"))
+    assert rows(written, "measurement_id", "attr0", "attr1") == [(7, 1.5, 0.5), (8, None, None)]
+
+
+def test_shared_append_and_log_archive_can_be_repeated(spark, run, tmp_path):
+    measurements(spark, [measurement(user_id=5)]).write.parquet(str(tmp_path / "delivery"))
+    runs = "VALUES ('app', 'r1', 'FAILED'), ('app', 'r2', 'RUNNING') AS runs(application_id, job_run_id, state)"
+    spark.sql(runs).write.parquet(str(tmp_path / "runs"))
+    for name in ("r1", "r2"):
+        write_log(tmp_path / "store", name, "stdout", gzip.compress(name.encode()))
+    for _ in range(2):
+        run("append-shared", tmp_path / "delivery", tmp_path / "out")
+        run("archive-logs", tmp_path / "runs", tmp_path / "store", tmp_path / "archive")
+    assert values(SharedDataset(spark, str(tmp_path / "out")).read(), "user_id") == [5]
+    assert values(spark.read.parquet(str(tmp_path / "archive")), "message") == ["r1"]
