@@ -173,7 +173,7 @@ class EditGraph:
 
 
 def joined(runs: Sequence[Summary]) -> tuple[Summary, list[np.ndarray]]:
-    """The summary of consecutive runs, and for each but the last the state after it, by its entry and the final goal."""
+    """The summary of consecutive runs, and for each but the last the state after it, by entry and final goal."""
     entry, goal = np.indices((len(STATES), len(STATES)))
     (cost, rank), crossings = runs[-1], []
     for run in reversed(runs[:-1]):

@@ -4,27 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.llm.sparse import run_sums
-from forcelake.llm.tasks import as_text, prepare_workers, text_function, text_slices
-from forcelake.llm.text import code_points, hashed_ngrams
+from forcelake.llm.tasks import as_text, prepare_workers, text_function, text_slices, unused_name
+from forcelake.llm.text import BETWEEN_CHARACTERS, code_points, hashed_ngrams, is_long, windows
+from forcelake.storage import materialize
 
 UNDETERMINED = "und"
 ORDERS = range(1, 5)
 _BITS = 16
 _BUCKETS = 1 << _BITS
 _GAP = ord(" ")
+_LANGUAGES_IN_MEMORY = 128
+# The likeliest language so far, its log likelihood, and the sum of all languages' likelihoods as a multiple of its own.
+_STANDING = "struct<lang: string, best: double, total: double>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A written table of the ``count`` of each ``language`` and ``bucket``. The spare bucket counts the documents."""
+
+    counts: DataFrame
+    n_languages: int
+
+
+@dataclass(frozen=True)
+class _Block:
     """Log priors, and a line of log probabilities per language whose last entry, for the spare bucket, is 0."""
 
     languages: list[str]
@@ -43,8 +57,8 @@ def _folded() -> np.ndarray:
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text as lower-case letters with one gap around every word, so that marks and digits have no say."""
-    characters, offsets = code_points(pc.binary_join_element_wise("", texts, "", " "))
+    """Each text as lower-case letters with one gap for all else between them, so that marks and digits have no say."""
+    characters, offsets = code_points(texts)
     folded = _folded()[characters]
     is_gap = folded == _GAP
     surplus = is_gap & np.roll(is_gap, 1)
@@ -52,82 +66,114 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return folded[~surplus], offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
 
 
+def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The buckets of all n-grams of the texts, with a gap at both their ends, in runs with each text's offset."""
+    if not is_long(texts):
+        letters, offsets = _letters(pc.binary_join_element_wise("", texts, "", " "))
+        yield from ((buckets, offsets) for buckets in hashed_ngrams(letters, offsets, ORDERS, _BITS))
+        return
+    overlap = ""
+    for window in chain(" ", windows(texts, BETWEEN_CHARACTERS), " "):
+        letters, offsets = _letters(pa.array([overlap + window]))
+        for order, buckets in zip(ORDERS, hashed_ngrams(letters, offsets, ORDERS, _BITS)):
+            buckets[: max(0, len(overlap) - order + 1)] = _BUCKETS
+            yield buckets, offsets
+        overlap = "".join(map(chr, letters[1 - max(ORDERS) :]))
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts per language and bucket. The spare bucket carries the number of documents."""
-    counts: dict[int, np.ndarray] = {}
+    counts: dict[str, np.ndarray] = {}
+
+    def flushed() -> Iterator[pa.RecordBatch]:
+        while counts:
+            language, line = counts.popitem()
+            seen = np.flatnonzero(line)
+            yield pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen, "count": line[seen]})
+
     for batch in text_slices(batches):
         for language in pc.unique(batch["language"]).to_pylist():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             line = counts.setdefault(language, np.zeros(_BUCKETS + 1, np.int64))
-            for buckets in hashed_ngrams(*_letters(texts), ORDERS, _BITS):
+            for buckets, _ in _ngrams(texts):
                 line[:-1] += np.bincount(buckets, minlength=_BUCKETS + 1)[:-1]
             line[-1] += len(texts)
-    for language, line in counts.items():
-        seen = np.flatnonzero(line)
-        yield pa.record_batch({"language": np.full(len(seen), language), "bucket": seen, "count": line[seen]})
+            if len(counts) > _LANGUAGES_IN_MEMORY:
+                yield from flushed()
+    yield from flushed()
 
 
-def train_language_model(
-    docs: DataFrame,
-    text_column: str = "text",
-    label_column: str = "lang",
-    smoothing: float = 0.1,
-    max_languages: int = 256,
-) -> LanguageModel:
-    """Count the n-grams of all whole texts that have a label. Null texts are empty, and repeated rows count again.
+def train_language_model(docs: DataFrame, text_column: str = "text", label_column: str = "lang") -> LanguageModel:
+    """Count the n-grams of all whole texts that have a label, for any number of labels.
 
-    The model takes 256 KB per language. More than ``max_languages`` labels are refused, which bounds what is
-    collected and broadcast.
+    Null texts are empty, repeated rows count again, and very long texts are taken in overlapping windows.
     """
     prepare_workers(docs.sparkSession)
-    labelled = docs.select(F.col(label_column).cast("string").alias("label"), as_text(text_column).alias("text"))
-    labelled = labelled.where(F.col("label").isNotNull())
-    languages = sorted(row.label for row in labelled.select("label").distinct().limit(max_languages + 1).collect())
-    if len(languages) > max_languages:
-        raise ValueError(f"{label_column} has more than max_languages={max_languages} values.")
-
-    counts = np.zeros((len(languages), _BUCKETS + 1))
-    if languages:
-        totals = (
-            labelled.select((F.array_position(F.lit(languages), F.col("label")) - 1).alias("language"), "text")
-            .mapInArrow(_count_ngrams, "language long, bucket long, count long")
-            .groupBy("language", "bucket")
-            .agg(F.sum("count").alias("count"))
-            .toArrow()
+    labelled = docs.select(F.col(label_column).cast("string").alias("language"), as_text(text_column).alias("text"))
+    counted = labelled.dropna().mapInArrow(_count_ngrams, "language string, bucket long, count long")
+    counts = materialize(counted.groupBy("language", "bucket").agg(F.sum("count").alias("count")), "ngrams")
+    return LanguageModel(counts, counts.where(F.col("bucket") == _BUCKETS).count())
+
+
+def _blocks(model: LanguageModel, block_size: int, smoothing: float) -> Iterator[_Block]:
+    """The log-probability matrix in blocks of ``block_size`` languages, in their order and one at a time."""
+    is_seen = np.zeros(_BUCKETS + 1, bool)
+    is_seen[model.counts.select("bucket").distinct().toArrow()["bucket"].to_numpy()] = True
+    later = model.counts
+    for _ in range(0, model.n_languages, block_size):
+        names = later.where(F.col("bucket") == _BUCKETS).orderBy("language").limit(block_size)
+        languages = [row.language for row in names.collect()]
+        entries = later.where(F.col("language") <= languages[-1]).select(
+            F.array_position(F.lit(languages), F.col("language")).cast("short"), F.col("bucket").cast("int"), "count"
         )
-        counts[totals["language"].to_numpy(), totals["bucket"].to_numpy()] = totals["count"].to_numpy()
-
-    documents, ngrams = counts[:, -1], counts[:, :-1]
-    log_probabilities = np.zeros(counts.shape, np.float32)
-    log_probabilities[:, :-1] = np.log(ngrams + smoothing) - np.log((ngrams + smoothing).sum(axis=1, keepdims=True))
-    # An n-gram that no language has shown would otherwise speak for the one with the least training text.
-    log_probabilities[:, :-1] *= ngrams.any(axis=0)
-    return LanguageModel(languages, np.log(documents / documents.sum()), log_probabilities)
-
-
-def _identify(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    letters, offsets = _letters(texts)
-    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    if model.languages:
-        evidence = np.tile(model.log_priors[:, None], len(texts))
-        for buckets in hashed_ngrams(letters, offsets, ORDERS, _BITS):
-            evidence += [run_sums(line.take(buckets), offsets) for line in model.log_probabilities]
-        has_letter = np.diff(offsets) > 1
-        names[has_letter] = np.array(model.languages, object)[evidence.argmax(axis=0)[has_letter]]
-        scores[has_letter] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)[has_letter]
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
+        lines, buckets, values = (column.to_numpy() for column in entries.toArrow().columns)
+        matrix = np.zeros((len(languages), _BUCKETS + 1), np.float32)
+        matrix[lines - 1, buckets] = values
+        log_priors = np.log(matrix[:, -1], dtype=float)
+        for line in matrix:
+            smoothed = line[:-1].astype(float) + smoothing
+            # An n-gram that no language has shown would otherwise speak for the one with the least training text.
+            line[:-1], line[-1] = np.log(smoothed / smoothed.sum()) * is_seen[:-1], 0
+        yield _Block(languages, log_priors, matrix)
+        later = model.counts.where(F.col("language") > languages[-1])
+
+
+def _weigh(shared: Broadcast, texts: pa.Array, so_far: pa.StructArray) -> pa.Array:
+    """The standing of each text after one more block of languages. For a text without a letter the sum is 0."""
+    block: _Block = shared.value
+    evidence, has_letter = np.tile(block.log_priors[:, None], len(texts)), np.zeros(len(texts), bool)
+    for buckets, offsets in _ngrams(texts):
+        evidence += [run_sums(line.take(buckets), offsets) for line in block.log_probabilities]
+        has_letter |= np.diff(offsets) > 1
+    names, best, total = (field.to_numpy(zero_copy_only=False) for field in so_far.flatten())
+    highest = np.maximum(best, evidence.max(axis=0))
+    names = np.where(has_letter & (highest > best), np.array(block.languages, object)[evidence.argmax(axis=0)], names)
+    total = (total * np.exp(best - highest) + np.exp(evidence - highest).sum(axis=0)) * has_letter
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), highest, total], ["lang", "best", "total"])
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, text_column: str = "text", output: str = "language"
+    docs: DataFrame,
+    model: LanguageModel,
+    text_column: str = "text",
+    output: str = "language",
+    smoothing: float = 0.1,
+    block_size: int = 256,
 ) -> DataFrame:
     """Add ``output``, a struct of the likeliest ``lang`` and its posterior ``score``, replacing a column of that name.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was learned. Ties go
-    to the label that sorts first. No row is shuffled.
+    to the label that sorts first. Very long texts are taken in overlapping windows, and no row is shuffled.
+
+    The matrix is broadcast in blocks of ``block_size`` languages, at 256 KB a language. Every block but the last is a
+    written pass over the documents, so a task holds one block at a time. The result doesn't depend on the blocks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    identify = text_function(
-        docs.sparkSession, lambda texts: _identify(shared.value, texts), "struct<lang: string, score: double>"
-    )
-    return docs.withColumn(output, identify(text_column))
+    spark, name = docs.sparkSession, unused_name(docs, f"{output}_standing")
+    scored = docs.withColumn(name, F.struct(F.lit(UNDETERMINED), F.lit(-np.inf), F.lit(0.0)).cast(_STANDING))
+    for number, block in enumerate(_blocks(model, block_size, smoothing), 1):
+        shared = spark.sparkContext.broadcast(block)
+        scored = scored.withColumn(name, text_function(spark, partial(_weigh, shared), _STANDING)(text_column, name))
+        if number * block_size < model.n_languages:
+            scored = materialize(scored, "languages")
+            shared.destroy()
+    lang, score = F.col(name)["lang"], F.zeroifnull(F.try_divide(F.lit(1.0), F.col(name)["total"]))
+    return scored.withColumn(output, F.struct(lang.alias("lang"), score.alias("score"))).drop(name)

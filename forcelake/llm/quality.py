@@ -9,21 +9,25 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64, xxh3_64_intdigest
 
 from forcelake.llm.sparse import SparseRows, minimise, run_sums, sigmoid
 from forcelake.llm.tasks import as_lists, from_lists, owners_of, raw_bytes, text_function
-from forcelake.llm.text import hashed_words, non_empty
+from forcelake.llm.text import BETWEEN_WORDS, hashed_words, is_long, non_empty, windows
 
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,", "!?", "'\"():;-", "#$%&*+/<=>@[\\]^_`{|}~", "\n")
 _CLASS_OF_BYTE = np.array(
-    [next((n for n, members in enumerate(_CHARACTER_CLASSES, 1) if chr(byte) in members), 0) for byte in range(256)]
+    [next((n for n, members in enumerate(_CHARACTER_CLASSES, 1) if chr(byte) in members), 0) for byte in range(256)],
+    np.uint8,
 )
+_N_CLASSES = len(_CHARACTER_CLASSES) + 1
 
 # The feature columns: a constant, the statistics, hashed metadata values, hashed words.
 _STATISTICS = len(_CHARACTER_CLASSES) + 7
@@ -52,41 +56,99 @@ def _previous(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return before
 
 
-def _statistics(texts: pa.Array, words: np.ndarray, offsets: np.ndarray, counts: SparseRows) -> np.ndarray:
-    data, byte_offsets = raw_bytes(texts)
-    n_bytes, n_words = np.maximum(np.diff(byte_offsets), 1), np.maximum(np.diff(offsets), 1)
-    n_classes = len(_CHARACTER_CLASSES) + 1
-    classes = np.bincount(owners_of(byte_offsets) * n_classes + _CLASS_OF_BYTE[data], minlength=len(texts) * n_classes)
-    lines, line_offsets = non_empty(pc.split_pattern(texts, "\n"))
+def _triples(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each word with the two before it."""
     before = _previous(words, offsets)
-    triples = (words + np.uint64(3) * before + np.uint64(9) * _previous(before, offsets)) >> np.uint64(32)
+    return (words + np.uint64(3) * before + np.uint64(9) * _previous(before, offsets)) >> np.uint64(32)
+
+
+class _Measures(NamedTuple):
+    """For each text: its words by bucket, its bytes by class, its doubled words, and two shares of repeats."""
+
+    words: SparseRows
+    classes: np.ndarray
+    n_doubled: np.ndarray
+    repeated_triples: np.ndarray
+    repeated_lines: np.ndarray
+
+
+def _measure(texts: pa.Array) -> _Measures:
+    hashes, places, offsets = hashed_words(texts)
+    words, (data, byte_offsets) = hashes[places], raw_bytes(texts)
+    classes = owners_of(byte_offsets) * _N_CLASSES + _CLASS_OF_BYTE[data]
+    lines, line_offsets = non_empty(pc.split_pattern(texts, "\n"))
+    return _Measures(
+        _tally(words % np.uint64(_WORD_BUCKETS), offsets),
+        np.bincount(classes, minlength=len(texts) * _N_CLASSES).reshape(-1, _N_CLASSES),
+        run_sums(words == _previous(words, offsets), offsets),
+        _repeated_share(_triples(words, offsets), offsets),
+        _repeated_share(lines.dictionary_encode().indices.to_numpy(), line_offsets),
+    )
+
+
+def _measure_in_windows(texts: pa.Array) -> _Measures:
+    """The same for one long text. Beyond a window, it holds four bytes per word and eight per line."""
+    buckets, classes, n_doubled = np.zeros(_WORD_BUCKETS, np.int64), np.zeros(_N_CLASSES, np.int64), 0
+    triples, lines, words, open_line = [], [], np.zeros(2, np.uint64), xxh3_64()
+    for window in windows(texts, BETWEEN_WORDS):
+        hashes, places, _ = hashed_words(pa.array([window]))
+        words = np.append(words[-2:], hashes[places])
+        buckets += np.bincount((words[2:] % np.uint64(_WORD_BUCKETS)).astype(np.intp), minlength=_WORD_BUCKETS)
+        n_doubled += np.count_nonzero(words[2:] == words[1:-1])
+        triples.append(_triples(words, np.array([0, len(words)]))[2:].astype(np.uint32))
+
+        data = window.encode()
+        classes += list(map(data.translate(_CLASS_OF_BYTE).count, range(_N_CLASSES)))
+        first, *others = data.split(b"\n")
+        open_line.update(first)
+        if others:
+            lines.append(np.array([open_line.intdigest(), *map(xxh3_64_intdigest, others[:-1])], np.uint64))
+            open_line = xxh3_64(others[-1])
+    lines = np.concatenate([*lines, np.array([open_line.intdigest()], np.uint64)])
+
+    def repeated_share(codes: np.ndarray) -> np.ndarray:
+        codes.sort()
+        return np.array([np.count_nonzero(codes[1:] == codes[:-1]) / max(len(codes), 1)])
+
+    seen = np.flatnonzero(buckets)
+    return _Measures(
+        SparseRows(seen, buckets[seen], np.array([0, len(seen)])),
+        classes[None],
+        np.array([n_doubled]),
+        repeated_share(np.concatenate(triples)),
+        repeated_share(lines[lines != xxh3_64_intdigest(b"")]),
+    )
+
+
+def _statistics(measures: _Measures, n_words: np.ndarray) -> np.ndarray:
+    counts, n_bytes = measures.words, np.maximum(measures.classes.sum(axis=1), 1)
     return np.column_stack(
         [
-            np.sqrt(classes.reshape(-1, n_classes)[:, 1:] / n_bytes[:, None]),
+            np.sqrt(measures.classes[:, 1:] / n_bytes[:, None]),
             np.log(n_words),
             np.log(n_bytes / n_words),
             np.diff(counts.offsets) / n_words,
             run_sums(counts.values * (counts.values - 1), counts.offsets) / n_words**2,
-            run_sums(words == before, offsets) / n_words,
-            _repeated_share(triples, offsets),
-            _repeated_share(lines.dictionary_encode().indices.to_numpy(), line_offsets),
+            measures.n_doubled / n_words,
+            measures.repeated_triples,
+            measures.repeated_lines,
         ]
     )
 
 
 def features(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
     """One row per text. A word weighs the square root of its share, so the words of any text have norm 1."""
-    hashes, places, offsets = hashed_words(texts)
-    words = hashes[places]
-    counts = _tally(words % np.uint64(_WORD_BUCKETS), offsets)
-    dense = np.column_stack([np.ones(len(texts)), _statistics(texts, words, offsets, counts)])
+    measures = _measure_in_windows(texts) if is_long(texts) else _measure(texts)
+    counts = measures.words
+    n_words = np.maximum(run_sums(counts.values, counts.offsets), 1)
+    dense = np.column_stack([np.ones(len(texts)), _statistics(measures, n_words)])
     values, value_offsets = from_lists(metadata)
     word_rows = owners_of(counts.offsets)
     dense_rows, dense_columns = np.indices(dense.shape).reshape(2, -1)
     return SparseRows.summed(
         np.concatenate([dense_rows, owners_of(value_offsets), word_rows]),
         np.concatenate([dense_columns, _FIRST_METADATA + values % _METADATA_BUCKETS, _FIRST_WORD + counts.columns]),
-        np.concatenate([dense.ravel(), np.ones(len(values)), np.sqrt(counts.values / np.diff(offsets)[word_rows])]),
+        np.concatenate([dense.ravel(), np.ones(len(values)), np.sqrt(counts.values / n_words[word_rows])]),
         len(texts),
     )
 
@@ -194,7 +256,7 @@ def score_quality(
     """Add ``output``, the probability that the whole text is good, in place of any column of that name.
 
     ``metadata`` must be as in training; null is a category of its own. A null text scores as an empty one, equal rows
-    score alike, and no row is shuffled.
+    score alike, very long texts are taken in overlapping windows, and no row is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

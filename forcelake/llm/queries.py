@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forcelake.llm.bpe import encode_and_decode
 from forcelake.llm.collocations import rank_collocations
 from forcelake.llm.exact_duplicates import exact_groups
-from forcelake.llm.language import UNDETERMINED, identify_language, train_language_model
+from forcelake.llm.language import UNDETERMINED, LanguageModel, identify_language, train_language_model
 from forcelake.llm.mixing import plan_mix, rotating_weights
 from forcelake.llm.multi_index import embedding_groups
 from forcelake.llm.neighbour_graph import build_neighbour_index, search_neighbours
@@ -24,6 +24,7 @@ from forcelake.llm.tasks import from_lists
 from forcelake.llm.text import ascii_lower, word_count
 from forcelake.llm.token_files import read_token_files, write_token_files
 from forcelake.llm.tokenizer_files import tokenizer_path
+from forcelake.llm.url_labels import labelled_urls
 from forcelake.llm.urls import Rule, judge_urls, train_url_model
 from forcelake.operators.spread import spread
 from forcelake.sources.tables import read_table
@@ -59,9 +60,9 @@ def with_quality(docs: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     return score_quality(docs, model, metadata, output=output)
 
 
-def with_language(docs: DataFrame, output: str) -> DataFrame:
-    """Learn from the ``lang`` of three quarters of the documents, and identify the language of all."""
-    return identify_language(docs, train_language_model(docs.where(~_in_fold(4, 2))), output=output)
+def learn_languages(docs: DataFrame) -> LanguageModel:
+    """Learn from the ``lang`` of three quarters of the documents."""
+    return train_language_model(docs.where(~_in_fold(4, 2)))
 
 
 def with_mix(docs: DataFrame, size: Column, output: str) -> DataFrame:
@@ -138,7 +139,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, as its text alone suggests."""
-    return with_language(spread(_documents(spark, data_dir)), "language").select(
+    docs = spread(_documents(spark, data_dir))
+    return identify_language(docs, learn_languages(docs)).select(
         "doc_id", _in_fold(4, 2).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
     )
 
@@ -149,6 +151,11 @@ def page_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by the rules and by a model of the starter labels."""
+    return page_verdicts(read_table(spark, data_dir, "pages"), labelled_urls(spark))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings of each one whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")

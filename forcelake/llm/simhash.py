@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from forcelake.llm.components import EDGE_SCHEMA, stars, unite, with_component_ids
 from forcelake.llm.tasks import offsets_of, owners_of, raw_bytes, text_function, unused_name, whole_groups
-from forcelake.llm.text import split_words
+from forcelake.llm.text import BETWEEN_WORDS, is_long, split_words, windows
 from forcelake.storage import materialize
 
 SEED = 42
@@ -36,8 +36,8 @@ _COMPARISONS_PER_SHUFFLE = 100
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
-def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    words, offsets = split_words(pc.ascii_lower(texts))
+def _votes(words: pa.Array, offsets: np.ndarray, shingle_words: int) -> np.ndarray:
+    """For each text and bit, how many more of its shingles have the bit set than clear."""
     data, word_starts = raw_bytes(pc.binary_join_element_wise(words, "", " "))
     n_words = np.diff(offsets)
     n_shingles = np.where(n_words > 0, np.maximum(n_words - shingle_words + 1, 1), 0)
@@ -50,11 +50,28 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     digests = (xxh64_intdigest(spaced[start:end], SEED) for start, end in zip(memoryview(starts), memoryview(ends)))
     hash_bytes = np.fromiter(digests, "<u8", len(starts)).view(np.uint8).reshape(-1, 8)
     votes = [
-        np.bincount(text_of * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
+        np.bincount(text_of * 256 + byte, minlength=len(n_words) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hash_bytes.T
     ]
-    majority = 2 * np.hstack(votes) > n_shingles[:, None]
-    return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
+    return 2 * np.hstack(votes) - n_shingles[:, None]
+
+
+def _votes_in_windows(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    votes, words = [], pa.array([], pa.string())
+    for window in windows(texts, BETWEEN_WORDS):
+        overlap = words[max(0, len(words) - shingle_words + 1) :]
+        words = pa.concat_arrays([overlap, split_words(pc.ascii_lower(pa.array([window])))[0]])
+        if len(words) >= shingle_words:
+            votes.append(_votes(words, np.array([0, len(words)]), shingle_words))
+    return sum(votes) if votes else _votes(words, np.array([0, len(words)]), shingle_words)
+
+
+def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    if is_long(texts):
+        votes = _votes_in_windows(texts, shingle_words)
+    else:
+        votes = _votes(*split_words(pc.ascii_lower(texts)), shingle_words)
+    return pa.array(np.packbits(votes > 0, axis=1, bitorder="little").view("<i8").ravel())
 
 
 def embedding(fingerprint: Column) -> Column:
@@ -165,7 +182,7 @@ def simhash_groups(
     A fingerprint's bit is set if more than half of the text's shingles have it set in their XXH64, so a tie gives 0.
     Shingles are runs of ``shingle_words`` words with A-Z in lower case, or all words of a shorter text. Texts that
     are null or have no word get fingerprint 0 and are linked like any other. A repeated row is answered each time.
-    A null id is never the smallest. Other columns are ignored.
+    A null id is never the smallest. Very long texts are taken in overlapping windows. Other columns are ignored.
     """
     fingerprint = text_function(docs.sparkSession, partial(_fingerprints, shingle_words=shingle_words), "long")
     hashed = docs.select(F.col(id_column).alias("id"), fingerprint(text_column).alias("fingerprint"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 
@@ -12,9 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from forcelake.llm.tasks import offsets_of, raw_bytes
+from forcelake.llm.tasks import SLICE_BYTES, offsets_of, raw_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
+BETWEEN_WORDS = re.compile(rb"[\x20\x09-\x0D]")
+BETWEEN_CHARACTERS = re.compile(rb"[^\x80-\xBF]")
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 
@@ -29,6 +32,21 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
+def is_long(texts: pa.Array) -> bool:
+    """Whether a slice is one text that is too long for arrays per character, and is better taken in windows."""
+    return len(texts) == 1 and texts[0].as_buffer().size > SLICE_BYTES
+
+
+def windows(texts: pa.Array, cut: re.Pattern[bytes]) -> Iterator[str]:
+    """The one text of a slice in consecutive pieces, each of which ends at the first ``cut`` after a megabyte."""
+    data, start = memoryview(texts[0].as_buffer()), 0
+    while start < len(data):
+        found = cut.search(data, start + SLICE_BYTES // 2)
+        stop = found.start() if found else len(data)
+        yield str(data[start:stop], "utf-8")
+        start = stop
+
+
 def non_empty(parts: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The non-empty strings of all lists end to end, and each list's offset among them."""
     flat = parts.flatten()

@@ -14,6 +14,7 @@ from forcelake.llm import queries
 from forcelake.llm.language import identify_language, train_language_model
 from forcelake.llm.quality import margins, score_quality, train_quality_model
 from forcelake.llm.sparse import SparseRows
+from forcelake.llm.url_labels import labelled_urls
 from forcelake.llm.urls import judge_urls, train_url_model
 from forcelake.sources.tables import read_table
 from forcelake.storage import local_frame
@@ -100,8 +101,7 @@ def test_language_ties_and_missing_training_rows(spark):
     untrained = train_language_model(twins.limit(0))
     assert tuple(identify_language(docs, untrained).first().language) == ("und", 0.0)
     assert identify_language(docs.limit(0), untrained).collect() == []
-    with pytest.raises(ValueError, match="max_languages"):
-        train_language_model(twins, max_languages=1)
+    assert tuple(identify_language(docs, train_language_model(twins), block_size=1).first().language) == ("a", 0.5)
 
 
 def test_url_parts_and_longest_rule(spark):
@@ -152,3 +152,23 @@ def test_every_page_gets_a_verdict(spark, medium_dir):
     rows = by_id(queries.page_verdicts(pages, local_frame(spark, labels, "url string, blocked boolean")), "page_id")
     assert len(rows) == pages.count()
     assert {row.verdict for row in rows.values()} == {"allow", "block"}
+
+
+def test_starter_labels_carry_over_to_other_addresses(spark):
+    # Made-up addresses.
+    expected = {
+        "http://mega-casino-bonus.test/slots": "block",
+        "http://shop.test/cheap-pills-no-prescription": "block",
+        "http://www.town-library.test/en/history": "allow",
+        "http://blog.example.org/de/123": "allow",
+        None: "allow",
+    }
+    pages = local_frame(spark, [(url,) for url in expected], "url string")
+    judged = judge_urls(pages, train_url_model(labelled_urls(spark))).collect()
+    assert {row.url: row.verdict for row in judged} == expected
+
+
+def test_starter_labels_give_every_page_a_verdict(spark, small_dir):
+    rows = by_id(queries.url_verdicts(spark, small_dir), "page_id")
+    assert len(rows) == read_table(spark, small_dir, "pages").count()
+    assert {row.verdict for row in rows.values()} == {"allow", "block"}

@@ -32,7 +32,7 @@ def assert_as_searched(report, turns, costs: Costs = Costs()) -> None:
 def garbled(generator: random.Random, conv_id, n_rows: int) -> list[tuple]:
     def row(place: int) -> tuple:
         turn = generator.choice([place] * 8 + [place + 3, place - 1, None])
-        text = generator.choice([f"Line {place}.", f"Why {place}? \n", f"cut {place}"] * 3 + ["Again!", "", " \v", None])
+        text = generator.choice([f"Line {place}.", f"Why {place}? \n", f"cut {place}"] * 3 + ["Yes!", "", " \v", None])
         return conv_id, turn, generator.choice(ROLES), text
 
     return [row(place) for place in range(n_rows)]

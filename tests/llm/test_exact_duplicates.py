@@ -43,7 +43,8 @@ def test_dropping_keeps_the_same_rows_whole(spark, keep, keeper):
     assert rows(exact_groups(docs, keep=keep)) == plain_groups(TEXTS, keeper)
     kept = drop_exact_duplicates(docs, keep=keep, content_hash=BY_LENGTH)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "text") == [(one, TEXTS[one]) for one, *_, stays in plain_groups(TEXTS, keeper) if stays]
+    staying = [one for one, *_, stays in plain_groups(TEXTS, keeper) if stays]
+    assert rows(kept, "doc_id", "text") == [(one, TEXTS[one]) for one in staying]
 
 
 @pytest.mark.parametrize("keep", ["smallest", "largest"])

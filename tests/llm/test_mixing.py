@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from forcelake.llm import queries
+from forcelake.llm import mixing, queries
 from forcelake.llm.mixing import plan_mix, repeat_rows, rotating_weights
 from forcelake.llm.text import word_count
 from forcelake.sources.tables import read_table
-from forcelake.storage import local_frame
+from forcelake.storage import local_frame, materialize
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, documents, with_clashing_columns, words_of
+from tests.support import plan_of
 
 SIZES = "doc_id long, source string, words long"
 WEIGHTS = "source string, weight double"
@@ -90,11 +93,29 @@ def test_word_counts_of_odd_texts(spark):
 
 
 def test_the_mix_of_the_sample_corpus_runs_no_python(spark, medium_dir):
-    mix = queries.source_mix(spark, medium_dir)
+    written = mock.Mock(wraps=materialize)
+    with mock.patch.object(mixing, "materialize", written), mock.patch.object(queries, "materialize", written):
+        mix = queries.source_mix(spark, medium_dir)
     rows = by_id(mix)
     sizes = {row.doc_id: len(words_of(row.text)) for row in read_table(spark, medium_dir, "documents").collect()}
     assert {n: row.size for n, row in rows.items()} == sizes
     assert all(row.taken == row.size * row.copies for row in rows.values())
     assert_meets_targets(list(rows.values()))
-    plan = mix._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    plans = [plan_of(step) for step in (*[call.args[0] for call in written.call_args_list], mix)]
+    assert len(plans) > 3 and not any(word in plan for plan in plans for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_the_sample_is_that_of_sorting_each_source_whole(spark, medium_dir):
+    sources = defaultdict(list)
+    for row in queries.source_mix(spark, medium_dir).withColumn("bits", F.xxhash64(F.lit(0), "doc_id")).collect():
+        sources[row.source].append(row)
+
+    def pareto_rank(row) -> float:
+        uniform = (row.bits % 2**64) / 2**64
+        return uniform / (1 - uniform) / math.log2(row.size + 2)
+
+    for members in sources.values():
+        certain, room = divmod(members[0].target, members[0].source_size)
+        for row in sorted(members, key=pareto_rank):
+            assert row.copies == certain + (room > 0 and row.size / 2 <= room)
+            room -= row.size

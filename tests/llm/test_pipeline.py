@@ -57,3 +57,24 @@ def test_the_whole_run_on_the_sample_corpus(spark, small_dir):
     assert result.columns == ["doc_id", "n_tokens", "ids", "decoded"]
     assert result.where("n_tokens > 0").count() > 100
     assert result.join(poor, "doc_id").count() <= 2
+
+
+def test_corpus_without_any_language_is_kept(spark, tmp_path):
+    docs = local_frame(spark, [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)], DOCUMENTS)
+    assert corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path)).count() == len(ODD_TEXTS)
+
+
+def test_language_stage_on_a_thousand_languages(spark, tmp_path):
+    # Each made-up language is written in three letters of its own, and has documents enough for some to be learned.
+    texts = {f"l{n}": "".join(chr(0x4E00 + 3 * n + step) for step in (0, 1, 2, 1, 0)) for n in range(1000)}
+    rows = [(doc_id, text, lang, None, None) for lang, text in texts.items() for doc_id in (0, 1)]
+    docs = local_frame(spark, [*rows, (2, "123", "l0", None, None)], DOCUMENTS)
+    assert corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path)).count() == len(rows)
+
+
+def test_repeated_rows_share_their_fate_in_the_last_stages(spark, tmp_path):
+    rows = [(n, "word " * (n + 1), "en", "ab"[n % 2], None) for n in range(20)]
+    mixed = materialize(corpus_pipeline.mix_sources(spark, local_frame(spark, rows * 2, DOCUMENTS), str(tmp_path)))
+    copies = Counter(row.doc_id for row in corpus_pipeline.encode(spark, mixed, str(tmp_path)).collect())
+    assert copies == Counter(row.doc_id for row in mixed.collect()) and set(copies.values()) == {2, 4}
+    assert corpus_pipeline.encode(spark, mixed.limit(0), str(tmp_path)).collect() == []
