@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forcelake.llm import queries
-from forcelake.llm.language import UNDETERMINED
+from forcelake.llm.language import UNDETERMINED, identify_language
 from forcelake.llm.mixing import repeat_rows
 from forcelake.llm.simhash import drop_near_duplicates
 from forcelake.llm.tasks import unused_name
@@ -27,33 +27,49 @@ MIN_QUALITY_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those for which no language is likelier than all others together.
 
-    A null ``lang`` only keeps a document out of training. If no document has one, no language is known and all go.
+    A null ``lang`` only keeps a document out of training. If no training document has one, no language is known and
+    all stay. Repeated rows stay or go together, and very long texts are judged whole, a window at a time.
     """
-    name = unused_name(docs, "language")
+    docs, name = spread(docs), unused_name(docs, "language")
+    model = queries.learn_languages(docs)
+    if not model.n_languages:
+        return docs
     identified = (F.col(name)["lang"] != UNDETERMINED) & (F.col(name)["score"] >= MIN_LANGUAGE_SCORE)
-    return queries.with_language(spread(docs), name).where(identified).drop(name)
+    return identify_language(docs, model, output=name).where(identified).drop(name)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. If none of them has a label in ``labels``, all stay."""
+    """Drop the documents that the classifier rejects. If none of them has a label in ``labels``, all stay.
+
+    Repeated rows stay or go together, and very long texts are judged whole, a window at a time.
+    """
     name = unused_name(docs, "quality")
     scored = queries.with_quality(spread(docs), read_table(spark, sf_dir, "labels"), name)
     return scored.where(F.col(name) >= MIN_QUALITY_SCORE).drop(name)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of copies, near copies and repeated rows, keep the one with the smallest id; a null id counts as largest."""
+    """Of copies, near copies and repeated rows, keep the one with the smallest id; a null id counts as largest.
+
+    Very long texts are hashed whole, a window at a time.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source, null included, its share of the words: a document appears up to three times, or not at all."""
+    """Give each source, null included, its share of the words: a document appears up to three times, or not at all.
+
+    Repeated rows are taken equally often, and a text is never cut to meet a share, however long it is.
+    """
     name = unused_name(docs, "mix")
     return repeat_rows(queries.with_mix(docs, word_count("text"), name), name)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each row of the mix: ``doc_id``, ``n_tokens``, the token ``ids``, and the text ``decoded`` again."""
+    """One row for each row of the mix: ``doc_id``, ``n_tokens``, the token ``ids``, and the text ``decoded`` again.
+
+    Repeated rows each get their row. A very long text is encoded whole, so its ids must fit into a task's memory.
+    """
     return queries.encoded_and_decoded(spread(docs))
 
 
