@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forcelake.llm.phrase_counts import PhraseCounts
 from forcelake.operators.joins import attach
+from forcelake.operators.numbering import number_rows
 from forcelake.storage import materialize
 
-# The best phrases are picked in heats, so that no task sorts a whole scope.
-_HEATS = (4096, 64, 1)
-
 
 def _exact(name: str) -> Column:
     return F.col(name).cast("decimal(19, 0)")
@@ -53,9 +51,9 @@ def rank_collocations(counts: PhraseCounts, top: int = 2000, fragment_percent: i
     Ties in score go to the more frequent phrase, then to the first in byte order. A scope without phrases has no row.
     """
     candidates = counts.phrases.where(F.col("n_words") > 1).withColumnRenamed("occurrences", "a")
-    best = _scored(_without_fragments(candidates, fragment_percent), counts)
-    for n_heats in _HEATS:
-        heat = Window.partitionBy("scope", F.pmod(F.xxhash64("phrase"), F.lit(n_heats)))
-        rank = F.row_number().over(heat.orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        best = best.withColumn("rank", rank).where(F.col("rank") <= top)
-    return best.select("scope", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    scored = materialize(_scored(_without_fragments(candidates, fragment_percent), counts), "scores")
+    # One numbering of all scopes in range blocks, so that no task sorts a whole scope.
+    numbered = number_rows(scored, ["scope", F.desc("score"), F.desc("a"), "phrase"], "number")
+    firsts = materialize(numbered.groupBy("scope").agg(F.min("number").alias("first")), "firsts")
+    ranked = attach(numbered, firsts, ["scope"]).withColumn("rank", F.col("number") - F.col("first") + 1)
+    return ranked.where(F.col("rank") <= top).select("scope", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import re
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import count, islice
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from forcelake.llm.tasks import SLICE_ROWS, as_text, offsets_of, prepare_workers, raw_bytes, text_slices
+from forcelake.llm.tasks import SLICE_ROWS, as_text, prepare_workers, raw_bytes, text_slices
 from forcelake.storage import local_frame, materialize
 
 _PIECE_ENDS = ".,;:!?\n\v\f\r"
@@ -37,12 +38,16 @@ _FOLDING = bytes.maketrans(
 _WORD_END = re.compile(rb"[ \n]")
 
 _NEVER = 255
-_SLOTS_PER_PHRASE = 64
+_SLOTS_PER_PHRASE = 32
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
+# Counters hardly repeat a key, so a dictionary would be built only to be thrown away.
+_PLAIN_PARQUET = {"parquet.enable.dictionary#key": "false"}
 _BLOCKS = "scope string, text binary, n_words long, n_borrowed long, shard long"
-_COUNTERS = "scope string, n_words tinyint, last_scan short, phrase binary, occurrences long"
+# A counter's key is one byte for the last scan of its cycle, one for its number of words, the phrase, a line feed and
+# the scope. Spark adds up rows with one key column markedly faster than rows with four.
+_COUNTERS = "key binary, occurrences long"
 
 
 def _pieces(texts: list[bytes]) -> bytes:
@@ -103,12 +108,14 @@ class _Words:
             self.hashes = _mixed(self.hashes, eights[places] & masks)
 
     def phrases(self, firsts: np.ndarray, n_words: int) -> pa.Array:
-        starts = self.starts[firsts]
-        lengths = self.ends[firsts + n_words - 1] - starts
-        offsets = offsets_of(lengths)
-        data = self.data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
-        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+        words = [self._words_and_gaps.take(2 * (firsts + place)) for place in range(n_words)]
+        return pc.binary_join_element_wise(*words, b" ") if n_words > 1 else words[0]
+
+    @cached_property
+    def _words_and_gaps(self) -> pa.Array:
+        offsets = np.column_stack([self.starts, self.ends]).astype(np.int32).ravel()
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 @dataclass(frozen=True)
@@ -120,32 +127,40 @@ class Schedule:
     """
 
     scans: np.ndarray
+    n_entered: int = 0
 
     def first_scans(self, hashes: np.ndarray) -> np.ndarray:
         return self.scans[hashes.view(np.int64) & (len(self.scans) - 1)]
 
-    def with_phrases(self, phrases: DataFrame, scan: int, n_slots: int) -> Schedule:
-        """Enter ``phrases`` for ``scan``, in a table grown to ``n_slots``. One bit per slot is collected at most."""
-        scans = np.tile(self.scans, max(1, n_slots // len(self.scans)))
-        slot = F.pmod("hash", F.lit(len(scans)))
+    def with_frequent(self, counters: DataFrame, scan: int, max_slot_bits: int) -> Schedule:
+        """Enter the phrases of ``counters`` for ``scan``, growing the table. At most a bit per slot is collected."""
+        hashes = counters.select("key").hint("rebalance", "key").mapInArrow(_phrase_hashes, "hash long")
+        slot = F.pmod("hash", F.lit(1 << max_slot_bits))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-        hashes = phrases.select("scope", "phrase", "n_words").mapInArrow(_phrase_hashes, "hash long")
         masks = hashes.groupBy(F.shiftright(slot, 6).alias("line")).agg(F.bit_or(bit).alias("bits")).toArrow()
         lines, bits = masks["line"].to_numpy(), masks["bits"].to_numpy()
-        for place in range(64):
-            slots = lines[(bits >> place) & 1 == 1] * 64 + place
-            scans[slots] = np.minimum(scans[slots], scan)
-        return Schedule(scans)
+
+        def new_slots() -> Iterator[np.ndarray]:
+            for slots in (lines[(bits >> place) & 1 == 1] * 64 + place for place in range(64)):
+                yield slots[self.first_scans(slots) == _NEVER]
+
+        n_entered = self.n_entered + sum(map(len, new_slots()))
+        slot_bits = min((n_entered * _SLOTS_PER_PHRASE).bit_length(), max_slot_bits)
+        scans = np.tile(self.scans, max(1, (1 << slot_bits) // len(self.scans)))
+        for slots in new_slots():
+            scans[slots % len(scans)] = scan
+        return Schedule(scans, n_entered)
 
 
 def _phrase_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for alike in pa.table(batch).group_by(["scope", "n_words"]).aggregate([("phrase", "list")]).to_pylist():
-            words = _Words(alike["scope"], b"\n".join([*alike["phrase_list"], b""]))
-            hashes, *following = words.hashes.reshape(-1, alike["n_words"]).T
-            for word in following:
-                hashes = _mixed(hashes, word)
-            yield pa.record_batch({"hash": hashes.astype(np.int64)})
+        alike = defaultdict(list)
+        for key in batch["key"].to_pylist():
+            phrase, _, scope = key[2:].partition(b"\n")
+            alike[scope.decode(), key[1]].append(phrase)
+        for (scope, n_words), phrases in alike.items():
+            words = _Words(scope, b"\n".join([*phrases, b""])).hashes.reshape(-1, n_words)
+            yield pa.record_batch({"hash": reduce(_mixed, words.T).astype(np.int64)})
 
 
 def _activated(words: _Words, schedule: Schedule, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -174,9 +189,9 @@ def _count_active(
                 active = firsts[begins == begin]
                 if len(active := active[is_own[active]]):
                     phrases, occurrences = words.phrases(active, n_words).value_counts().flatten()
-                    shared = {"scope": scope, "n_words": np.int8(n_words), "last_scan": np.int16(begin + n_shards - 1)}
-                    columns = {name: pa.repeat(value, len(phrases)) for name, value in shared.items()}
-                    yield pa.record_batch({**columns, "phrase": phrases, "occurrences": occurrences})
+                    head, tail = bytes([begin + n_shards - 1, n_words]), f"\n{scope}".encode()
+                    keys = pc.binary_join_element_wise(head, phrases, tail, b"")
+                    yield pa.record_batch({"key": keys, "occurrences": occurrences})
 
 
 @dataclass(frozen=True)
@@ -208,7 +223,7 @@ def count_frequent_phrases(
 
     The schedule takes ``2 ** max_slot_bits`` bytes at most. Neither it, the blocks nor ``n_shards`` changes a count.
     """
-    if min(min_count, max_words, n_shards) < 1 or max_words * n_shards >= _NEVER or max_words > 127:
+    if min(min_count, max_words, n_shards) < 1 or max_words * n_shards >= _NEVER:
         raise ValueError(f"min_count, max_words and n_shards must be positive, and allow fewer than {_NEVER} scans.")
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -219,36 +234,37 @@ def count_frequent_phrases(
 
     schedule = Schedule(np.full(64, _NEVER, np.uint8))
     counters, finished = local_frame(spark, [], _COUNTERS), []
-    scan, n_scans, n_frequent = 0, n_shards, 0
+    last_scan, n_words = F.substring("key", 1, 1), F.substring("key", 2, 1)
+    is_frequent = F.col("occurrences") >= min_count
+    scan, n_scans = 0, n_shards
     while scan < n_scans:
-        shared = spark.sparkContext.broadcast(schedule)
+        shared, this_scan = spark.sparkContext.broadcast(schedule), F.lit(bytes([scan]))
         shard = blocks.where(F.col("shard") == scan % n_shards).drop("shard")
         seen = shard.mapInArrow(partial(_count_active, shared, scan, n_shards, max_words), _COUNTERS)
-        counters = materialize(_added(counters, seen, scan, min_count), "counters", compression="zstd")
+        summed = seen.union(counters).groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
+        counters = materialize(summed.where(is_frequent | (last_scan > this_scan)), "counters", **_PLAIN_PARQUET)
         shared.destroy()
 
-        reached = counters.where(F.col("has_reached") & (F.col("n_words") < max_words))
-        if n_reached := reached.count():
-            n_frequent += n_reached
-            slot_bits = min((n_frequent * _SLOTS_PER_PHRASE).bit_length(), max_slot_bits)
-            schedule = schedule.with_phrases(reached, scan + 1, 1 << slot_bits)
+        extensible = counters.where(is_frequent & (n_words < F.lit(bytes([max_words]))))
+        n_entered, schedule = schedule.n_entered, schedule.with_frequent(extensible, scan + 1, max_slot_bits)
+        if schedule.n_entered > n_entered:
             n_scans = scan + 1 + n_shards
-        finished.append(counters.where(F.col("last_scan") == scan))
-        counters = counters.where(F.col("last_scan") > scan).drop("has_reached")
+        finished.append(counters.where(is_frequent & (last_scan == this_scan)))
+        counters = counters.where(last_scan > this_scan)
         scan += 1
 
-    phrases = reduce(DataFrame.union, finished)
-    first_scan = (F.col("last_scan") - n_shards + 1).alias("first_scan")
-    phrases = phrases.select("scope", F.col("phrase").cast("string"), "n_words", "occurrences", first_scan)
-    return PhraseCounts(materialize(phrases, "phrases"), blocks.groupBy("scope").agg(F.sum("n_words").alias("n_words")))
+    text = F.substr("key", F.lit(3)).cast("string")
+    phrase = F.substring_index(text, "\n", 1)
+    phrases = reduce(DataFrame.union, finished).select(
+        F.substr(text, F.length(phrase) + 2).alias("scope"),
+        phrase.alias("phrase"),
+        _number(n_words).alias("n_words"),
+        "occurrences",
+        (_number(last_scan) - n_shards + 1).alias("first_scan"),
+    )
+    totals = blocks.groupBy("scope").agg(F.sum("n_words").alias("n_words"))
+    return PhraseCounts(materialize(phrases.hint("rebalance", "phrase"), "phrases"), totals)
 
 
-def _added(counters: DataFrame, seen: DataFrame, scan: int, min_count: int) -> DataFrame:
-    """The counters after a scan, less the rare ones whose cycle it ended. ``has_reached`` marks the newly frequent."""
-    both = counters.withColumn("before", F.col("occurrences")).unionByName(seen.withColumn("before", F.lit(0)))
-    summed = both.groupBy("scope", "phrase", "n_words", "last_scan").agg(
-        F.sum("occurrences").alias("occurrences"), F.max("before").alias("before")
-    )
-    is_frequent = F.col("occurrences") >= min_count
-    kept = summed.where(is_frequent | (F.col("last_scan") > scan))
-    return kept.withColumn("has_reached", is_frequent & (F.col("before") < min_count)).drop("before")
+def _number(byte: Column) -> Column:
+    return F.conv(F.hex(byte), 16, 10).cast("int")
