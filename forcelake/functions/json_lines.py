@@ -6,7 +6,6 @@ Every reader and audit goes through :func:`parse_records`, so they all agree on
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,11 +30,12 @@ def is_input_file(file_path: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    return F.ltrim(line, F.lit(_BLANKS)) == ""
+    return ~line.startswith("{") & ~line.startswith("[") & (F.ltrim(line, F.lit(_BLANKS)) == "")
 
 
 def is_array(line: Column) -> Column:
-    return F.ltrim(line, F.lit(_BLANKS)).startswith("[")
+    # Trimming takes time in proportion to the whole line, so the usual line is told by its first character.
+    return ~line.startswith("{") & (line.startswith("[") | F.ltrim(line, F.lit(_BLANKS)).startswith("["))
 
 
 def as_array(line: Column) -> Column:
@@ -75,14 +75,14 @@ def parse_records(line: Column, record_type: DataType) -> Column:
     return _parse(line, record_type, ~is_malformed(line))
 
 
-def may_reach(line: Column, fields: Sequence[str], least: int) -> Column:
-    """False only if no record of the line has a number, quoted or not, of ``least`` or more in one of the ``fields``.
+def may_reach(line: Column, field: str, least: int) -> Column:
+    """False only if no record of the line has a number, quoted or not, of ``least`` or more in ``field``.
 
-    It looks at the text alone, so it can spare a line its parse. The fields' names must be plain words.
+    It looks at the text alone, so it can spare a line its parse. The field's name must be a plain word.
     """
-    numbers = F.regexp_extract_all(line, F.lit(rf'"(?:{"|".join(fields)})"\s*:\s*"?([+-]?[0-9][0-9.eE+-]*)'))
+    numbers = F.regexp_extract_all(line, F.lit(rf'"{field}"\s*:\s*"?([+-]?[0-9][0-9.eE+-]*)'))
     hides_ascii = line.contains("\\u00") & line.rlike(r"\\u00[2-7]")
-    return (F.array_max(numbers.try_cast("array<double>")) >= least) | hides_ascii
+    return F.coalesce(F.array_max(numbers.try_cast("array<double>")) >= least, F.lit(False)) | hides_ascii
 
 
 def _is_nested(data_type: DataType) -> bool:

@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Collection
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,28 +88,33 @@ def _example(data_type: DataType) -> str:
     return {NullType(): "null", BooleanType(): "true", LongType(): "0", DoubleType(): "1e0"}.get(data_type, '""')
 
 
-def _describe(lines: DataFrame, longest: int | None) -> tuple[DataType, bool, bool]:
-    """The type of the arrays of records in the lines of up to ``longest`` bytes, whether any line is malformed, and
-    whether any is longer. The variant that gives a line's type also tells whether the line is sound.
-    """
-    line, parsed = F.col("line"), F.col("parsed")
+class _Findings(NamedTuple):
+    arrays_type: DataType
+    any_malformed: bool
+    any_long: bool
+
+
+def _describe(lines: DataFrame, longest: int | None) -> _Findings:
+    """Look at the lines of up to ``longest`` bytes. The variant that gives a line's type also tells if it is sound."""
+    line, parsed, n_objects = F.col("line"), F.col("parsed"), F.array_size("objects")
     is_long = F.lit(False) if longest is None else F.octet_length(line) > longest
     envelope = F.concat(F.lit("["), _with_plain_numbers(as_array(line)), F.lit(f',"{END_MARK}"]'))
-    objects = F.try_variant_get(parsed, "$[0]", f"array<struct<`{END_MARK}`: boolean>>")
-    is_closed = F.try_variant_get(parsed, "$[1]", "string") == END_MARK
-    one_value = is_closed & (is_array(line) | (F.array_size("objects") <= 1))
-    is_sound = F.when(is_long, ~is_malformed(line)).otherwise(one_value & F.forall("objects", F.isnotnull))
+    columns = {"is_long": is_long, "is_array": is_array(line), "parsed": F.when(~is_long, F.try_parse_json(envelope))}
+    # Elements that are no objects become null, and nulls sort first.
+    objects = F.sort_array(F.try_variant_get(parsed, "$[0]", f"array<struct<`{END_MARK}`: boolean>>"))
+    is_sound = (
+        (F.try_variant_get(parsed, "$[1]", "string") == END_MARK)
+        & (F.col("is_array") | (n_objects <= 1))
+        & ((n_objects == 0) | F.get("objects", 0).isNotNull())
+    )
     records = F.when(F.col("is_sound"), F.variant_get(parsed, "$[0]", "variant"))
+    is_broken = ~F.col("is_sound").eqNullSafe(True) & ~F.col("is_long")
     with sql_settings(lines.sparkSession, _EXACT_NAMES):
-        judged = (
-            lines.select(line, F.when(~is_long, F.try_parse_json(envelope)).alias("parsed"))
-            .withColumn("objects", objects)
-            .select(parsed, is_long.alias("is_long"), F.coalesce(is_sound, F.lit(False)).alias("is_sound"))
-        )
-        findings = judged.agg(F.schema_of_variant_agg(records), F.bool_and("is_sound"), F.bool_or("is_long"))
-        described, all_sound, any_long = findings.first()
+        judged = lines.withColumns(columns).withColumn("objects", objects).withColumn("is_sound", is_sound)
+        findings = judged.agg(F.schema_of_variant_agg(records), F.bool_or(is_broken), F.bool_or("is_long"))
+        described, any_malformed, any_long = findings.first()
     ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", described)
-    return DataType.fromDDL(ddl), all_sound is False, bool(any_long)
+    return _Findings(DataType.fromDDL(ddl), bool(any_malformed), bool(any_long))
 
 
 def infer_record_type(lines: DataFrame, longest: int = LONGEST_VARIANT_LINE) -> tuple[StructType, bool]:
@@ -121,9 +127,11 @@ def infer_record_type(lines: DataFrame, longest: int = LONGEST_VARIANT_LINE) ->
     found, any_malformed, any_long = _describe(lines, longest)
     if any_long:
         line = F.col("line")
-        long = lines.where(F.when(F.octet_length(line) > longest, ~is_blank(line) & ~is_malformed(line)))
-        so_far = local_frame(lines.sparkSession, [(_example(found),)], "line string")
-        found, _, _ = _describe(shortened(long).union(so_far), None)
+        long = lines.where((F.octet_length(line) > longest) & ~is_blank(line))
+        short = shortened(long.select(F.when(is_malformed(line), "null").otherwise(line).alias("line")))
+        so_far = local_frame(lines.sparkSession, [(_example(found) if found != NullType() else "",)], "line string")
+        found, any_long_malformed, _ = _describe(short.union(so_far), None)
+        any_malformed |= any_long_malformed
     found = _rebuilt(found, _plain_type)
     record_type = found.elementType if isinstance(found, ArrayType) else found
     return record_type if isinstance(record_type, StructType) else StructType(), any_malformed

@@ -7,6 +7,8 @@ name. Names that start with ``_`` or a dot are skipped. A folder without a match
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +54,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def _from_year(lines: DataFrame, record_type: StructType, min_year: int | None) -> DataFrame:
     spellings = [name for name in record_type.names if name.lower() == "year"]
-    return lines if min_year is None or not spellings else lines.where(may_reach(F.col("line"), spellings, min_year))
+    if min_year is None or not spellings:
+        return lines
+    return lines.where(reduce(or_, [may_reach(F.col("line"), name, min_year) for name in spellings]))
 
 
 def read_declared(

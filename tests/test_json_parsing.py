@@ -76,9 +76,8 @@ def test_field_that_only_a_line_beyond_the_variant_limit_has_is_loaded(spark, tm
 
 
 def test_inference_parses_an_ordinary_line_once_and_needs_no_python(spark):
-    second_parse = F.raise_error("parsed twice").cast("boolean")
     with (
-        mock.patch.object(inference, "is_malformed", return_value=second_parse),
+        mock.patch.object(inference, "is_malformed", side_effect=AssertionError),
         mock.patch.object(inference, "shortened", side_effect=AssertionError),
     ):
         assert infer_record_type(lines_of(spark, KINDS + CRAFTED).repartition(2))[1]
@@ -102,7 +101,7 @@ YEARS = {
 
 
 def test_lines_before_the_cutoff_are_known_without_parsing(spark):
-    kept = lines_of(spark, YEARS).where(may_reach(F.col("line"), ["year"], 2019))
+    kept = lines_of(spark, YEARS).where(may_reach(F.col("line"), "year", 2019))
     assert values(kept, "line") == sorted(line for line, may_pass in YEARS.items() if may_pass)
 
 

@@ -178,3 +178,6 @@ def test_batch_of_user_status_leaves_the_held_files_alone_until_they_are_folded(
     assert values(summaries.read_user_status(spark, replay.output), "n_rows") == [1] * 100 + [2] * 100
     deliver(100)
     assert values(summaries.summary_table(spark, replay.output).read(), "n_rows") == [1] * 100 + [3] * 100
+    deliver(200)
+    summaries.fold_user_status(spark, replay.output)
+    assert values(spark.read.parquet(replay.output), "n_rows") == [2] * 100 + [4] * 100
