@@ -1,27 +1,20 @@
-"""Letting tasks that work on whole texts look 64-bit keys up in a table of any size."""
+"""Two structures of bounded size that tell tasks about the 64-bit keys of a table of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from forcelake.llm.tasks import prepare_workers, text_slices
-from forcelake.storage import materialize
-
-_BLOCK_ROW_BITS = 10
+_BITS_PER_KEY = 64
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """Sorted keys with their columns. Each column has one more entry, NaN, that stands for every absent key."""
+    """Sorted keys with their columns. Each column has one more entry, 0, that stands for every absent key."""
 
     keys: np.ndarray
     columns: dict[str, np.ndarray]
@@ -31,7 +24,7 @@ class Lookup:
         keys = table["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         columns = {name: table[name].to_numpy()[order] for name in table.column_names if name != "key"}
-        return cls(keys[order], {name: np.append(values, values.dtype.type("nan")) for name, values in columns.items()})
+        return cls(keys[order], {name: np.append(values, 0) for name, values in columns.items()})
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key in the columns; -1 if it is absent."""
@@ -45,39 +38,23 @@ class Lookup:
         return places
 
 
-def map_with_lookup(
-    texts: DataFrame,
-    table: DataFrame,
-    keys_of: Callable[[pa.RecordBatch], np.ndarray],
-    work: Callable[[Iterable[pa.RecordBatch], Lookup], Iterator[pa.RecordBatch]],
-    schema: str,
-    max_broadcast_rows: int,
-) -> DataFrame:
-    """Run ``work`` on slices of ``texts`` with a lookup that holds at least the entries for ``keys_of`` each slice.
-
-    ``table`` has a unique ``key`` and floating-point columns. Up to ``max_broadcast_rows`` rows it is broadcast.
-    Beyond that, each 1,024 neighbouring texts make a block, however many are copies. A block asks for its distinct
-    keys, and a join brings it the answers. The result is the same.
-    """
-    spark = texts.sparkSession
-    prepare_workers(spark)
-    if table.count() <= max_broadcast_rows:
-        shared = spark.sparkContext.broadcast(Lookup.of(table.toArrow()))
-        return texts.mapInArrow(lambda batches: work(text_slices(batches), shared.value), schema)
-
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            for block in pc.unique(batch["block"]).to_pylist():
-                keys = keys_of(batch.filter(pc.equal(batch["block"], block)))
-                yield pa.record_batch({"asker": np.full(len(keys), block), "key": keys.view(np.int64)})
+@dataclass(frozen=True)
+class KeyFilter:
+    """One bit per slot of a hash table. It passes all keys that it was made of, and more others the fuller it is."""
 
-    def answer(rows: pa.Table, entries: pa.Table) -> pa.Table:
-        results = work(text_slices(rows.to_batches()), Lookup.of(entries.drop_columns("asker")))
-        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in results], arrow_schema)
+    words: np.ndarray
 
-    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_ROW_BITS)
-    blocks = materialize(texts.withColumn("block", block), "blocks")
-    answers = blocks.mapInArrow(ask, "asker long, key long").join(table, "key")
-    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(answer, schema)
+    @classmethod
+    def of(cls, table: DataFrame, max_bytes: int) -> KeyFilter:
+        """The filter of the column ``key``, whose values must be hashes. The executors set its bits."""
+        n_words = max(1, min(table.count() * _BITS_PER_KEY // 64, max_bytes // 8))
+        word = F.shiftrightunsigned("key", 6) % n_words
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("key").bitwiseAND(63).cast("int"))
+        filled = table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        words = np.zeros(n_words, np.int64)
+        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(words.view(np.uint64))
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        words = self.words[((keys >> 6) % len(self.words)).view(np.int64)]
+        return ((words >> (keys & 63)) & 1).astype(bool)

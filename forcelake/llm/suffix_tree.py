@@ -6,8 +6,12 @@ mass is spread as in the context's suffix. A context is retained only if that di
 suffix's. Each token is scored by the longest retained context before it.
 
 The tree is a table keyed by the 64-bit hash of a run of tokens. It has no size limit, and is grown a level per pass:
-a run is counted only where its two shorter runs are frequent, which loses none that is frequent itself. Rare words
-make up most of a vocabulary but are in no context, so they lie in a table of their own and are scored by a join.
+a run is counted only where a filter of bounded size says that its two shorter runs may be frequent, which loses none
+that is frequent itself.
+
+Backing off is a sum of logarithms, so each run has a weight: what it changes in the score of its last token, plus the
+backoff that it imposes on the next. A text's score is the sum of the weights of all its runs. The commonest runs are
+broadcast, and only the keys of the others are joined. So the plan is the same at every size, and moves no text.
 """
 
 from __future__ import annotations
@@ -19,31 +23,38 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from forcelake.llm.lookups import Lookup, map_with_lookup
+from forcelake.llm.lookups import KeyFilter, Lookup
 from forcelake.llm.sparse import run_sums
-from forcelake.llm.tasks import as_lists, as_text, offsets_of, owners_of, prepare_workers, text_slices
+from forcelake.llm.tasks import as_lists, as_text, from_lists, owners_of, prepare_workers, text_slices
 from forcelake.llm.text import hashed_words
 from forcelake.storage import materialize
 
 ROOT_SMOOTHING = 0.1
 DISCOUNT = 0.75
-MAX_BROADCAST_ROWS = 3_000_000
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_FILTER_BYTES = 64 << 20
 # No word is a space, so this cannot be taken for one.
 _END = np.uint64(xxh3_64_intdigest(b" "))
 _TURN = 7
 _RUNS_IN_MEMORY = 1 << 21
+_RUNS_PER_BATCH = 1 << 16
+_RUN_COUNTS = "context long, token long, count long"
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Per ``key`` of a run, ``log_p`` of its last token and, in ``entries``, ``log_backoff`` of it as a context."""
+    """``entries`` has the ``key``, ``count`` and ``weight`` of every word and frequent run.
+
+    A word's weight is measured from the probability of an unknown word. Its ``root_weight`` is that under the root
+    alone, which is above 0; that of a longer run is 0.
+    """
 
     entries: DataFrame
-    rare_words: DataFrame
     depth: int
     train_tokens: int
     vocabulary_size: int
@@ -78,23 +89,12 @@ class _Tokens:
         ends = np.flatnonzero(self._n_before >= length - 1)
         return ends, reduce(_extend, [self.keys[ends - back] for back in reversed(range(length))])
 
-    def find(self, lookup: Lookup, length: int) -> np.ndarray:
-        """For each position, the place in ``lookup`` of the run that ends there, or -1."""
-        if length == 1:
-            return lookup.find(self.distinct)[self.places]
+    def after_frequent_runs(self, frequent: KeyFilter, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts of ``length`` tokens and the next token, where the runs that end at both may be frequent."""
         ends, keys = self.runs(length)
-        found = np.full(len(self.keys), -1)
-        found[ends] = lookup.find(keys)
-        return found
-
-    def before(self, found: np.ndarray) -> np.ndarray:
-        """What was found one position earlier in the same text."""
-        return np.where(self._n_before > 0, np.roll(found, 1), -1)
-
-
-def _keys_of(batch: pa.RecordBatch, lengths: Iterable[int]) -> np.ndarray:
-    tokens = _Tokens(batch)
-    return np.concatenate([np.unique(tokens.runs(length)[1]) for length in lengths])
+        passes = frequent.passes(keys)
+        chosen = np.flatnonzero(passes[:-1] & passes[1:] & (self._n_before[ends[1:]] >= length))
+        return keys[chosen], self.keys[ends[chosen + 1]]
 
 
 def _add_up(runs: np.ndarray) -> np.ndarray:
@@ -130,35 +130,31 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _count_runs(
-    batches: Iterable[pa.RecordBatch], frequent: Lookup, depth: int, shards: int
+    batches: Iterator[pa.RecordBatch], frequent: Broadcast, depth: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Counts of the candidates with a context of ``depth`` tokens, as one compressed parcel per shard of keys."""
+    """Counts of the candidates with a context of ``depth`` tokens. Those of one shard of keys share a row."""
 
     def candidates(tokens: _Tokens) -> np.ndarray:
-        found = tokens.find(frequent, depth)
-        contexts = tokens.before(found)
-        chosen = (found >= 0) & (contexts >= 0)
-        return np.column_stack([frequent.keys[contexts[chosen]], tokens.keys[chosen], np.ones(chosen.sum(), np.uint64)])
+        contexts, following = tokens.after_frequent_runs(frequent.value, depth)
+        return np.column_stack([contexts, following, np.ones_like(contexts)])
 
-    for runs in _gathered(candidates(_Tokens(batch)) for batch in batches):
+    for runs in _gathered(candidates(_Tokens(batch)) for batch in text_slices(batches)):
         shard_of = (_extend(runs[:, 0], runs[:, 1]) % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard_of)
-        numbers, starts = np.unique(shard_of[order], return_index=True)
-        parcels = [pa.compress(runs[rows].tobytes(), "zstd", asbytes=True) for rows in np.split(order, starts[1:])]
-        yield pa.record_batch({"shard": numbers, "n_runs": np.diff(starts, append=len(runs)), "parcel": parcels})
-
-
-def _frequent_runs(parcels: pa.Table, min_count: int) -> pa.Table:
-    unpacked = [
-        np.frombuffer(pa.decompress(parcel.as_buffer(), n_runs * 24, "zstd"), np.uint64).reshape(-1, 3)
-        for parcel, n_runs in zip(parcels["parcel"], parcels["n_runs"].to_pylist())
-    ]
-    runs = _add_up(np.concatenate(unpacked))
+        # Runs with one context lie side by side, which the shuffle's compression makes use of.
+        order = np.argsort((shard_of << 24) | (runs[:, 0] >> 40).astype(np.int64))
+        for rows in np.array_split(order, len(runs) // _RUNS_PER_BATCH + 1):
+            numbers, starts = np.unique(shard_of[rows], return_index=True)
+            listed = as_lists(runs[rows].view(np.int64).ravel(), 3 * np.append(starts, len(rows)))
+            yield pa.record_batch({"shard": numbers, "runs": listed})
+
+
+def _frequent_runs(shard: pa.Table, min_count: int) -> pa.Table:
+    runs = _add_up(from_lists(shard["runs"])[0].view(np.uint64).reshape(-1, 3))
     return pa.table(list(runs[runs[:, 2] >= min_count].astype(np.int64).T), ["context", "token", "count"])
 
 
 def _test_contexts(runs: DataFrame, shorter: DataFrame, min_gain: float) -> tuple[DataFrame, DataFrame]:
-    """The new level's runs with the probability ``p`` that the tree gives them, and its retained contexts.
+    """The new level's runs with the probability ``p`` that the tree gives them and their ``weight``, and its contexts.
 
     A context is retained if its count times the Kullback-Leibler divergence from its suffix's distribution, which is
     the likelihood it gains, reaches ``min_gain`` nats for each token that it lists.
@@ -187,7 +183,7 @@ def _test_contexts(runs: DataFrame, shorter: DataFrame, min_gain: float) -> tupl
         "suffix",
         "count",
         F.when(is_retained, F.col("own")).otherwise(F.col("inherited")).alias("p"),
-        is_retained.alias("in_tree"),
+        F.zeroifnull(F.log10(F.col("own") / F.col("backoff") / F.col("inherited"))).alias("weight"),
     )
     return level, retained
 
@@ -198,12 +194,13 @@ def train_suffix_tree(
     max_depth: int = 3,
     min_count: int = 12,
     min_gain: float = 2.0,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> SuffixTree:
     """Learn from all whole texts. Tokens are the words, with A-Z in lower case, and one end token for each text.
 
     Contexts have up to ``max_depth`` tokens, and list the tokens that follow them ``min_count`` times or more. A null
-    text is empty, repeated rows count again, and an empty table gives a tree that knows no token.
+    text is empty, repeated rows count again, and an empty table gives a tree that knows no token. All that is
+    collected or broadcast is a filter of up to ``max_filter_bytes``, whose size doesn't change the tree.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select(as_text(text_column).alias("text"))
@@ -214,51 +211,58 @@ def train_suffix_tree(
     root = vocabulary.withColumn("p", (F.col("count") + ROOT_SMOOTHING) / root_total)
 
     level = root.where(F.col("count") >= min_count).withColumn("suffix", F.lit(0).cast("long"))
-    rare_words = root.where(F.col("count") < min_count).select("key", F.log10("p").alias("log_p"))
-    entries, backoffs, depth = level.select("key", F.log10("p").alias("log_p")), [], 0
+    root_weight = F.log10(1 + F.col("count") / ROOT_SMOOTHING)
+    words = vocabulary.select("key", "count", root_weight.alias("weight"), root_weight.alias("root_weight"))
+    parts, depth, shards = [words.where(F.col("count") >= min_count)], 0, n_tokens // _RUNS_IN_MEMORY + 1
     while depth < max_depth and not level.isEmpty():
         depth += 1
-        parcels = map_with_lookup(
-            texts,
-            level.select("key"),
-            partial(_keys_of, lengths=[depth]),
-            partial(_count_runs, depth=depth, shards=n_tokens // _RUNS_IN_MEMORY + 1),
-            "shard long, n_runs long, parcel binary",
-            max_broadcast_rows,
-        )
-        runs = parcels.groupBy("shard").applyInArrow(
-            lambda shard: _frequent_runs(shard, min_count), "context long, token long, count long"
-        )
+        frequent = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(level, max_filter_bytes))
+        counting = partial(_count_runs, frequent=frequent, depth=depth, shards=shards)
+        by_shard = texts.mapInArrow(counting, "shard long, runs array<long>").groupBy("shard")
+        runs = by_shard.applyInArrow(lambda shard: _frequent_runs(shard, min_count), _RUN_COUNTS)
         level, retained = _test_contexts(runs, level, min_gain)
-        entries = entries.union(level.where("in_tree").select("key", F.log10("p")))
-        backoffs.append(retained.select(F.col("context").alias("key"), F.log10("backoff").alias("log_backoff")))
+        frequent.destroy()
+        parts.append(level.select("key", "count", "weight", F.lit(0.0)))
+        parts.append(retained.select("context", F.lit(0), F.log10("backoff"), F.lit(0.0)))
+
+    merged = reduce(DataFrame.union, parts).groupBy("key").agg(*[F.sum(name).alias(name) for name in words.columns[1:]])
+    entries = materialize(merged.union(words.where(F.col("count") < min_count)), "tree")
+    return SuffixTree(entries, depth, n_tokens, n_distinct)
 
-    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), backoffs, entries)
-    log_backoff = F.max("log_backoff") if backoffs else F.lit(None)
-    merged = parts.groupBy("key").agg(F.max("log_p").alias("log_p"), log_backoff.cast("float").alias("log_backoff"))
-    return SuffixTree(materialize(merged, "tree"), rare_words, depth, n_tokens, n_distinct)
 
+def _least_count_of_head(entries: DataFrame, max_rows: int) -> int:
+    """The least power of two for which at most ``max_rows`` entries have that count or a higher one."""
+    n_rows = 0
+    for n_bits, n_entries in sorted(entries.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
+        if (n_rows := n_rows + n_entries) > max_rows:
+            return 1 << n_bits
+    return 1
 
-def _score(batches: Iterable[pa.RecordBatch], tree: Lookup, depth: int) -> Iterator[pa.RecordBatch]:
-    """Each text's sums, but for the root's probabilities of its ``other_words``, which are rare or unknown."""
-    log_p, log_backoff = tree.columns["log_p"], tree.columns["log_backoff"]
-    for batch in batches:
+
+def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast, depth: int) -> Iterator[pa.RecordBatch]:
+    """Each text's sums over the commonest runs, and the keys of its ``other_runs`` that may have a weight."""
+    head, tail = shared.value
+    for batch in text_slices(batches):
         tokens = _Tokens(batch)
-        found = tokens.find(tree, 1)
-        known = found >= 0
-        base = scores = np.where(known, log_p[found], 0)
+        found = head.find(tokens.distinct)[tokens.places]
+        root_weights, weights = head.columns["root_weight"][found], head.columns["weight"][found]
+        others = [(np.flatnonzero(found < 0), tokens.keys[found < 0])]
         for length in range(2, depth + 2):
-            passed_on = scores + np.nan_to_num(log_backoff[tokens.before(found)])
-            found = tokens.find(tree, length)
-            scores = np.where(np.isnan(log_p[found]), passed_on, log_p[found])
+            ends, keys = tokens.runs(length)
+            found = head.find(keys)
+            weights[ends] += head.columns["weight"][found]
+            is_asked = (found < 0) & tail.passes(keys)
+            others.append((ends[is_asked], keys[is_asked]))
+        ends, keys = map(np.concatenate, zip(*others))
+        order = np.argsort(ends, kind="stable")
         yield pa.record_batch(
             {
                 "id": batch["id"],
                 "n_tokens": np.diff(tokens.offsets),
-                "n_known": run_sums(known, tokens.offsets).astype(np.int64),
-                "base_score": run_sums(base, tokens.offsets),
-                "score": run_sums(scores, tokens.offsets),
-                "other_words": as_lists(tokens.keys[~known].view(np.int64), offsets_of(~known)[tokens.offsets]),
+                "n_known": run_sums(root_weights > 0, tokens.offsets).astype(np.int64),
+                "base_score": run_sums(root_weights, tokens.offsets),
+                "score": run_sums(weights, tokens.offsets),
+                "other_runs": as_lists(keys[order].view(np.int64), np.searchsorted(ends[order], tokens.offsets)),
             }
         )
 
@@ -269,33 +273,37 @@ def score_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """One row per row: the id, ``n_tokens``, ``n_known`` to the tree, and two log10 probabilities of the whole text.
 
     ``score`` is the tree's, and ``base_score`` that of its root alone. A text that is null or empty is the end token.
-    Ids are only carried, so they may be null or repeated. Other columns are ignored.
+    Ids are only carried, so they may be null or repeated. Other columns are ignored. The two limits bound what is
+    broadcast, and don't change the result.
     """
+    prepare_workers(docs.sparkSession)
+    is_common = F.col("count") >= _least_count_of_head(tree.entries, max_broadcast_rows)
+    head = Lookup.of(tree.entries.where(is_common).drop("count").toArrow())
+    tail = tree.entries.where(~is_common & ((F.col("weight") != 0) | (F.col("root_weight") > 0)))
+    longer_runs = KeyFilter.of(tail.where(F.col("root_weight") == 0), max_filter_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast((head, longer_runs))
+
     texts = docs.select(F.col(id_column).alias("id"), as_text(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    scored = map_with_lookup(
-        texts,
-        tree.entries,
-        partial(_keys_of, lengths=range(1, tree.depth + 2)),
-        partial(_score, depth=tree.depth),
-        f"id {id_type}, n_tokens long, n_known long, base_score double, score double, other_words array<long>",
-        max_broadcast_rows,
+    scored = texts.mapInArrow(
+        partial(_score, shared=shared, depth=tree.depth),
+        f"id {id_type}, n_tokens long, n_known long, base_score double, score double, other_runs array<long>",
     )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    unknown = math.log10(ROOT_SMOOTHING / tree.root_total)
-    others = (
-        scored.select("row", F.explode("other_words").alias("key"))
-        .join(tree.rare_words, "key", "left")
-        .groupBy("row")
-        .agg(F.count("log_p").alias("n_rare"), F.sum(F.coalesce("log_p", F.lit(unknown))).alias("rest"))
-    )
-    return scored.join(others, "row", "left").select(
+    is_word = F.col("root_weight") > 0
+    sums = {"n_known": F.count_if(is_word), "base_score": F.sum("root_weight"), "score": F.sum("weight")}
+    asked = scored.select("row", F.explode("other_runs").alias("key"))
+    rest = asked.join(tail, "key").groupBy("row").agg(*[total.alias(f"more_{name}") for name, total in sums.items()])
+    whole = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in sums}
+    if_unknown = F.col("n_tokens") * math.log10(ROOT_SMOOTHING / tree.root_total)
+    return scored.join(rest, "row", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
-        *[(F.col(name) + F.zeroifnull("rest")).alias(name) for name in ("base_score", "score")],
+        whole["n_known"].alias("n_known"),
+        *[(if_unknown + whole[name]).alias(name) for name in ("base_score", "score")],
     )
