@@ -50,8 +50,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For ``edges`` from a ``node`` to a smaller ``root``, each node with the smallest node it can reach, if another.
 
     Each pass replaces the edges that a task holds by stars, and then lets every node skip to its root's root. Tasks
-    are keyed by the larger end, which has few edges even in a giant component; the join on the smaller end is one
-    that Spark splits when it is skewed. Every pass is written out, so a lost executor costs one pass at most.
+    are keyed by the larger end. Give stars that are rooted at their smallest node: a key then has one edge per star
+    that it is in, even in a giant component. The join on the smaller end is one that Spark splits when it is skewed.
+    Every pass is written out, so a lost executor costs one pass at most.
     """
     prepare_workers(edges.sparkSession)
     while True:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forcelake.llm.components import unite, with_component_ids
 from forcelake.llm.tasks import as_lists, prepare_workers
-from forcelake.llm.vectors import as_matrix, has_direction, unit_rows
+from forcelake.llm.vectors import as_matrix, has_direction, k_means, squared_distances, unit_rows
 from forcelake.storage import materialize
 
 # Up to 64 neighbouring cells of one grid row make a strip. A vector travels once to each strip that it visits, with a
@@ -28,26 +28,6 @@ _ROWS_AT_ONCE = 1024
 _GROUP = ["scope", "width", "strip"]
 
 
-def _squared_distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
-    """From each point to each code, less the point's own squared length, which ranks nothing."""
-    return (codebook**2).sum(axis=1) - 2 * points @ codebook.T
-
-
-def _nearest_codes(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
-    parts = np.array_split(points, len(points) // _ROWS_AT_ONCE + 1)
-    return np.concatenate([_squared_distances(part, codebook).argmin(axis=1) for part in parts])
-
-
-def _k_means(points: np.ndarray, codes: int, generator: np.random.Generator, iterations: int = 10) -> np.ndarray:
-    codebook = points[generator.choice(len(points), codes, replace=False)]
-    for _ in range(iterations):
-        nearest = _nearest_codes(points, codebook)
-        sums, sizes = np.zeros_like(codebook), np.bincount(nearest, minlength=codes)[:, None]
-        np.add.at(sums, nearest, points)
-        codebook = np.where(sizes > 0, sums / np.maximum(sizes, 1), codebook)
-    return codebook
-
-
 @dataclass(frozen=True)
 class MultiIndex:
     """Two codebooks, and the ``margin`` of squared distance beyond its nearest cell at which a traversal stops."""
@@ -63,7 +43,7 @@ class MultiIndex:
     def excess(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For both halves, how much farther each code is than the nearest one."""
         halves = np.split(units, [self.first.shape[1]], axis=1)
-        first, second = (_squared_distances(half, book) for half, book in zip(halves, (self.first, self.second)))
+        first, second = (squared_distances(half, book) for half, book in zip(halves, (self.first, self.second)))
         return first - first.min(axis=1, keepdims=True), second - second.min(axis=1, keepdims=True)
 
     def traverse(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,7 +75,7 @@ def fit_multi_index(sample: np.ndarray, codes: int, threshold: float, target_rec
     """
     generator = np.random.default_rng(0)
     halves = np.split(sample, [sample.shape[1] // 2], axis=1)
-    index = MultiIndex(*[_k_means(half, min(codes, len(sample)), generator) for half in halves])
+    index = MultiIndex(*[k_means(half, min(codes, len(sample)), generator) for half in halves])
     needed = []
     for _ in range(16):
         start, towards = sample[generator.integers(len(sample), size=(2, _ROWS_AT_ONCE))]
@@ -143,7 +123,7 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
 
 
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:
-    """Each linked vector with its number of links in this tile, and its root in a spanning forest of them.
+    """Each linked vector with its number of links in this tile, and the smallest node that they connect it to.
 
     A pair is judged only where the one with the smaller id visits the other, so it is counted once.
     """
@@ -162,7 +142,9 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
                 left, right = np.nonzero(linked)
                 unite(roots, number[guests[left]], number[hosts[right]])
     nodes, touched = named[:, 1], links > 0
-    return pa.table({"node": nodes[touched], "root": nodes[roots[touched]], "links": links[touched]})
+    smallest = nodes.copy()
+    np.minimum.at(smallest, roots, nodes)
+    return pa.table({"node": nodes[touched], "root": smallest[roots[touched]], "links": links[touched]})
 
 
 def embedding_groups(
@@ -217,9 +199,7 @@ def embedding_groups(
         lambda tile: _verify(tile, threshold), "node long, root long, links long"
     )
     found = materialize(found, "links")
-    edges = found.where(F.col("node") != F.col("root")).select(
-        F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    )
+    edges = found.where(F.col("node") != F.col("root"))
     outcomes = (
         with_component_ids(distinct.select("node", "id"), edges)
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

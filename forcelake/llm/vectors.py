@@ -1,4 +1,4 @@
-"""Embeddings as matrices, and which of them have a direction at all."""
+"""Embeddings as matrices, which of them have a direction at all, and codebooks for them."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from forcelake.llm.tasks import from_lists
 
+_ROWS_AT_ONCE = 1024
+
 
 def has_direction(vector: Column) -> Column:
     """False for a vector that is null, empty or zero, or holds a null or non-finite component."""
@@ -32,3 +34,23 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows at length 1; zero rows stay. Scaling by a power of two first keeps the squares in range."""
     scaled = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 0.25)
+
+
+def squared_distances(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
+    """From each point to each code, less the point's own squared length, which ranks nothing."""
+    return (codebook**2).sum(axis=1) - 2 * points @ codebook.T
+
+
+def nearest_codes(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
+    parts = np.array_split(points, len(points) // _ROWS_AT_ONCE + 1)
+    return np.concatenate([squared_distances(part, codebook).argmin(axis=1) for part in parts])
+
+
+def k_means(points: np.ndarray, codes: int, generator: np.random.Generator, iterations: int = 10) -> np.ndarray:
+    codebook = points[generator.choice(len(points), codes, replace=False)]
+    for _ in range(iterations):
+        nearest = nearest_codes(points, codebook)
+        sums, sizes = np.zeros_like(codebook), np.bincount(nearest, minlength=codes)[:, None]
+        np.add.at(sums, nearest, points)
+        codebook = np.where(sizes > 0, sums / np.maximum(sizes, 1), codebook)
+    return codebook

@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from forcelake.llm import queries
+from forcelake.llm import components, queries
 from forcelake.llm.components import EDGE_SCHEMA, connected_components
 from forcelake.llm.multi_index import embedding_groups, fit_multi_index
 from forcelake.llm.simhash import (
@@ -194,3 +195,29 @@ def test_every_embedding_is_answered(spark, small_dir):
     rows = by_id(queries.embedding_duplicates(spark, small_dir), "vec_id")
     assert len(rows) == read_table(spark, small_dir, "embeddings").count()
     assert all(row.kept == (row.component_id == n) for n, row in rows.items())
+
+
+def test_no_key_gets_the_edges_of_a_crowd_with_shuffled_ids(spark):
+    generator = np.random.default_rng(5)
+    vectors = generator.normal(size=16) + 0.01 * generator.normal(size=(1500, 16))
+    frame = local_frame(spark, zip(generator.permutation(1500).tolist(), vectors.tolist(), [0] * 1500), VECTORS)
+    with mock.patch.object(components, "connected_components", wraps=connected_components) as contracted:
+        found = embedding_groups(frame).collect()
+    assert {row.component_id for row in found} == {0} and np.mean([row.n_links for row in found]) > 0.99 * 1499
+    edges_per_key = Counter(row.node for row in contracted.call_args.args[0].collect())
+    assert len(edges_per_key) == 1499 and max(edges_per_key.values()) <= 7
+
+
+def test_query_links_planted_pairs_from_the_threshold_on_and_within_one_label(spark, tmp_path):
+    axes = np.linalg.qr(np.random.default_rng(6).normal(size=(12, 12)))[0]
+    planted = [(0.9301, 1, 1), (0.9299, 1, 1), (0.99, 1, 2), (0.99, None, None), (0.99, 2, None), (0.97, 2, 2)]
+    rows = []
+    for pair, (cosine, *labels) in enumerate(planted):
+        along, across = axes[2 * pair : 2 * pair + 2]
+        rows += zip([along.tolist(), (3 * (cosine * along + np.sqrt(1 - cosine**2) * across)).tolist()], labels)
+    columns = "vec_id long, embedding array<float>, label int"
+    table = local_frame(spark, [(n, *row) for n, row in enumerate(rows)], columns)
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    linked = {0: (1, 0, True), 1: (1, 0, False), 10: (1, 10, True), 11: (1, 10, False)}
+    found = by_id(queries.embedding_duplicates(spark, str(tmp_path)), "vec_id")
+    assert {n: tuple(row)[1:] for n, row in found.items()} == {n: linked.get(n, (0, n, True)) for n in range(12)}
