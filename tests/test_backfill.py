@@ -82,7 +82,8 @@ def test_named_backfill_resumes_at_the_step_that_stopped(spark, tmp_path):
 
 def test_results_that_do_not_fit_are_errors_and_replaced_columns_are_not_shown(spark, tmp_path):
     def careless(row):
-        return {1: {"attr0": "text"}, 2: {}, 3: None}.get(row["user_id"], {"attr0": int("attr0" in row), "new": [1]})
+        sound = {"attr0": int("attr0" in row), "new": [1]}
+        return {1: {**sound, "attr0": "text"}, 2: {}, 3: None}.get(row["user_id"], sound)
 
     dataset = written(spark, tmp_path, CURVES)
     backfill(dataset, careless, "attr0 long, new array<int>", errors_folder(dataset))
