@@ -1,27 +1,83 @@
 """Approximate nearest neighbours by cosine, through a robust-pruned directed graph in each shard.
 
-Vectors are dealt into shards at random. In a shard, a greedy search of the graph so far proposes neighbours for each
-new vector, and pruning drops a proposal if a kept neighbour is nearer to it by the factor ``alpha``, which leaves
-edges in diverse directions. A query runs a beam search in every shard, and the shards' best are merged.
+A shard is a k-means cell, or part of a crowded one. In a shard, a greedy search of the graph so far proposes neighbours
+for each new vector, and pruning drops a proposal if a kept neighbour is nearer to it by the factor ``alpha``, which
+leaves edges in diverse directions. A query runs a beam search in each shard of as many near cells as a measured recall
+demands, and the shards' best are merged.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forcelake.llm.tasks import as_lists, from_lists, offsets_of, prepare_workers
-from forcelake.llm.vectors import as_matrix, has_direction, unit_rows
-from forcelake.storage import materialize
+from forcelake.llm.vectors import as_matrix, has_direction, k_means, nearest_codes, squared_distances, unit_rows
+from forcelake.operators.joins import attach
+from forcelake.storage import local_frame, materialize
 
 _ENTRY_POINTS = 32
 _AT_ONCE = 512
 _NO_NODE = -1
-_NODE_COLUMNS = "width int, shard long, node long, ids array<long>, edges array<int>, is_entry boolean"
+_NODE_COLUMNS = "width int, cell long, shard long, node long, ids array<long>, edges array<int>, is_entry boolean"
+_SHARD = ["width", "cell", "shard"]
+# The cell of all vectors that the centres don't cover, since there are none or they have another length.
+_UNROUTED = -1
+_SAMPLES_PER_CELL = 32
+_TRIALS = 2048
+
+
+@dataclass(frozen=True)
+class Router:
+    """The ``centres`` of the ``cells``, how many vectors each holds, and how many of them a query visits."""
+
+    centres: np.ndarray
+    cells: np.ndarray
+    sizes: np.ndarray
+    n_probes: int
+
+    def visits(self, vectors: pa.Array, n_wanted: int) -> pa.Array:
+        """For each vector its ``n_probes`` nearest cells, and further ones until they hold ``n_wanted`` vectors."""
+        width = self.centres.shape[1]
+        nearest = np.argsort(squared_distances(unit_rows(as_matrix(vectors, width)), self.centres), kind="stable")
+        n_before = self.sizes[nearest].cumsum(axis=1) - self.sizes[nearest]
+        place, is_routed = np.arange(len(self.cells)), (np.diff(from_lists(vectors)[1]) == width)[:, None]
+        visited = np.where(is_routed, (place < self.n_probes) | (n_before < n_wanted), place == 0)
+        return as_lists(np.where(is_routed, self.cells[nearest], _UNROUTED)[visited], offsets_of(visited.sum(axis=1)))
+
+
+def probes_needed(sample: np.ndarray, centres: np.ndarray, target_recall: float, k: int = 5) -> int:
+    """How many of its nearest cells a sample vector must visit to meet this share of its ``k`` nearest in the sample.
+
+    Neighbours among all vectors are nearer than those in a sample, so they are met at least as often.
+    """
+    cell_of, needed, k = nearest_codes(sample, centres), [], min(k, len(sample) - 1)
+    for trials in np.array_split(np.arange(min(len(sample), _TRIALS)), _TRIALS // 64):
+        cosines = sample[trials] @ sample.T
+        cosines[np.arange(len(trials)), trials] = -np.inf
+        distances = squared_distances(sample[trials], centres)
+        of_neighbours = np.take_along_axis(distances, cell_of[np.argpartition(cosines, -k)[:, -k:]], axis=1)
+        needed.append((distances[:, None, :] <= of_neighbours[:, :, None]).sum(axis=2))
+    return int(np.quantile(np.concatenate(needed), target_recall, method="higher"))
+
+
+def _routed(rows: DataFrame, router: Router | None, n_wanted: int = 0) -> DataFrame:
+    """Each row once for each ``cell`` that it visits."""
+    if router is None:
+        return rows.withColumn("cell", F.lit(_UNROUTED).cast("long"))
+    shared = rows.sparkSession.sparkContext.broadcast(router)
+
+    @F.arrow_udf("array<long>")
+    def visits(vectors: pa.Array) -> pa.Array:
+        parts = (vectors[start : start + _AT_ONCE] for start in range(0, len(vectors), _AT_ONCE))
+        return pa.concat_arrays([shared.value.visits(part, n_wanted) for part in parts])
+
+    return rows.withColumn("cell", F.explode_outer(visits("vector")))
 
 
 def _keep_best(nodes: np.ndarray, scores: np.ndarray, width: int, *carried: np.ndarray) -> list[np.ndarray]:
@@ -119,9 +175,7 @@ def _index_shard(rows: pa.Table, degree: int, beam: int, alpha: float) -> pa.Tab
     """One row per node. Equal vectors share a node, since pruning would cut all but one of them off."""
     ids = rows["id"].to_numpy()
     _, vector_of = np.unique(as_matrix(rows["vector"]), axis=0, return_inverse=True)
-    by_id = np.lexsort((vector_of, ids))
-    kept = by_id[np.unique(ids[by_id], return_index=True)[1]]
-    kept = kept[np.argsort(vector_of[kept], kind="stable")]
+    kept = np.lexsort((ids, vector_of))
     _, starts = np.unique(vector_of[kept], return_index=True)
     nodes = rows.take(kept[starts]).drop_columns("id")
     edges, entries = build_graph(unit_rows(as_matrix(nodes["vector"])).astype(np.float32), degree, beam, alpha)
@@ -136,7 +190,16 @@ def _index_shard(rows: pa.Table, degree: int, beam: int, alpha: float) -> pa.Tab
 
 def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = frame.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    return rows.where(F.col("id").isNotNull() & has_direction(F.col("vector"))).withColumn("width", F.size("vector"))
+    usable = rows.where(F.col("id").isNotNull() & has_direction(F.col("vector")))
+    distinct = usable.groupBy("id").agg(F.min("vector").alias("vector"))
+    return materialize(distinct.withColumn("width", F.size("vector")), "vectors")
+
+
+def _sample(rows: DataFrame, sample_size: int) -> np.ndarray:
+    """Of ``sample_size`` vectors picked by a hash of their ids, those of the commonest length."""
+    picked = rows.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()
+    widths = picked["width"].to_numpy()
+    return unit_rows(as_matrix(picked["vector"].filter(widths == np.bincount(widths).argmax()))).astype(np.float32)
 
 
 def build_neighbour_index(
@@ -147,19 +210,44 @@ def build_neighbour_index(
     degree: int = 32,
     beam: int = 48,
     alpha: float = 1.2,
+    target_recall: float = 0.98,
+    sample_size: int = 32_768,
 ) -> DataFrame:
     """Index every row, in shards of about ``shard_size``. The result is a written table that can be saved and reused.
 
     A row is left out if its integer id is null, or if its vector is null, empty or zero or has a null or non-finite
     component. Of rows with one id, the vector that sorts first counts. Other columns are ignored.
+
+    The cells are fitted on at most ``sample_size`` vectors, one for each 32 at most, so raise it with the corpus. The
+    same sample measures how many cells hold ``target_recall`` of a vector's nearest neighbours.
     """
     prepare_workers(embeddings.sparkSession)
     rows = _usable(embeddings, id_column, vector_column)
-    shards = max(math.ceil(embeddings.count() / shard_size), 1)
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).repartition(4 * shards, "width", "shard")
+    n_shards, router, n_probes = max(math.ceil(rows.count() / shard_size), 1), None, 1
+    if n_shards > 1 and len(sample := _sample(rows, sample_size)) >= _SAMPLES_PER_CELL:
+        centres = k_means(sample, min(n_shards, len(sample) // _SAMPLES_PER_CELL), np.random.default_rng(0))
+        n_probes = probes_needed(sample, centres, target_recall)
+        router = Router(centres, np.arange(len(centres)), np.ones(len(centres)), n_probes=1)
+    placed = materialize(_routed(rows, router), "cells") if router else _routed(rows, None)
+
+    n_parts = F.greatest(F.round(F.count("*") / shard_size), F.lit(1)).cast("long").alias("n_parts")
+    parts = materialize(placed.groupBy("width", "cell").agg(n_parts), "parts")
+    dealt = attach(placed, parts, ["width", "cell"]).withColumn("shard", F.pmod(F.xxhash64("id"), F.col("n_parts")))
+    shards = dealt.drop("n_parts").repartition(4 * n_shards, *_SHARD).groupBy(*_SHARD)
     schema = f"vector {rows.schema['vector'].dataType.simpleString()}, {_NODE_COLUMNS}"
-    nodes = dealt.groupBy("width", "shard").applyInArrow(lambda shard: _index_shard(shard, degree, beam, alpha), schema)
-    return materialize(nodes, "graph")
+    nodes = shards.applyInArrow(lambda shard: _index_shard(shard, degree, beam, alpha), schema)
+    # The first node of each shard carries what a search needs to be routed there.
+    routes = [(cell, 0, centre, n_probes) for cell, centre in enumerate(router.centres.tolist())] if router else []
+    routes = local_frame(rows.sparkSession, routes, "cell long, node long, centre array<float>, n_probes int")
+    return materialize(nodes.join(F.broadcast(routes), ["cell", "node"], "left"), "graph")
+
+
+def _router_of(shards: DataFrame) -> Router | None:
+    """The router of an index, from one row per cell."""
+    routed = shards.where(F.col("cell") != _UNROUTED).groupBy("cell")
+    cells = routed.agg(F.first("centre"), F.sum("size"), F.max("n_probes")).toArrow().sort_by("cell")
+    cell, centre, size, n_probes = cells.columns
+    return Router(as_matrix(centre), cell.to_numpy(), size.to_numpy(), n_probes[0].as_py()) if len(cells) else None
 
 
 def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int, skip_own_id: bool) -> pa.Table:
@@ -199,25 +287,24 @@ def search_neighbours(
     """The ``k`` nearest found for each query, or all if fewer: ``query_id``, ``rank``, the id and the exact ``score``.
 
     Ties go to the smaller id, and only vectors of the query's length are candidates. Queries are left out or merged
-    as rows are in the index. They are not broadcast: each block of about ``block_size`` meets each shard in a task.
+    as rows are in the index. Nothing is broadcast but the cells' centres. A task searches one shard for about
+    ``block_size`` of the queries that are routed to it, so only a shard with more than those is sent more than once.
     """
     prepare_workers(index.sparkSession)
-    asked = _usable(queries, id_column, vector_column).groupBy("id").agg(F.min("vector").alias("vector"))
-    asked = materialize(asked.withColumn("width", F.size("vector")), "queries")
-    blocks = max(math.ceil(asked.count() / block_size), 1)
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-
-    def each_up_to(last: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))
+    route = [F.first(name, ignorenulls=True).alias(name) for name in ("centre", "n_probes")]
+    shards = materialize(index.groupBy(_SHARD).agg(F.sum(F.size("ids")).alias("size"), *route), "shards")
+    visits = materialize(_routed(_usable(queries, id_column, vector_column), _router_of(shards), k + 1), "visits")
+    n_blocks = F.ceil(F.count("*") / block_size).alias("n_blocks")
+    tiles = shards.select(_SHARD).join(visits.groupBy("width", "cell").agg(n_blocks), ["width", "cell"])
+    tiles = materialize(tiles, "tiles")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, k, beam, skip_own_id)
 
-    tile = ["width", "shard", "block"]
-    nodes = index.withColumn("block", each_up_to(blocks - 1))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    asked = asked.withColumn("shard", each_up_to(last_shard))
-    tiles = nodes.groupBy(*tile).cogroup(asked.groupBy(*tile))
-    found = tiles.applyInArrow(search, "query_id long, id long, score double")
+    each_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
+    nodes = index.drop("centre", "n_probes").join(tiles, _SHARD).withColumn("block", each_block)
+    asked = visits.join(tiles, ["width", "cell"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
+    met = nodes.drop("n_blocks").groupBy(*_SHARD, "block").cogroup(asked.drop("n_blocks").groupBy(*_SHARD, "block"))
+    found = met.applyInArrow(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score").where(F.col("rank") <= k)

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from forcelake.llm import queries
-from forcelake.llm.neighbour_graph import build_neighbour_index, robust_prune, search_neighbours
-from forcelake.llm.vectors import unit_rows
+from forcelake.llm.neighbour_graph import build_neighbour_index, probes_needed, robust_prune, search_neighbours
+from forcelake.llm.vectors import k_means, unit_rows
 from forcelake.sources.tables import read_table
 from forcelake.storage import local_frame
 from tests.llm.corpus import with_clashing_columns
@@ -45,6 +45,30 @@ def test_recall_over_several_shards_and_blocks_with_crowds_of_copies(spark):
     assert recall(rows, vectors, range(0, 6000, 25)) >= 0.95
 
 
+def topical_vectors(n_vectors: int) -> np.ndarray:
+    generator = np.random.default_rng(2)
+    topics = generator.normal(size=(200, 32))
+    return topics[generator.integers(len(topics), size=n_vectors)] + 0.6 * generator.normal(size=(n_vectors, 32))
+
+
+def test_cells_to_visit_grow_far_more_slowly_than_the_cells():
+    sample = unit_rows(topical_vectors(10_000))
+    few, many = (probes_needed(sample, k_means(sample, n, np.random.default_rng(0)), 0.98) for n in (12, 120))
+    assert many <= 2 * few < 12
+
+
+def test_routed_queries_keep_their_recall_and_always_get_enough_candidates(spark):
+    vectors = topical_vectors(4000)
+    frame = local_frame(spark, [*enumerate(vectors.tolist()), (-1, [1.0, 0.0]), (-2, [0.0, 1.0])], VECTORS)
+    index = build_neighbour_index(frame, shard_size=200)
+    n_cells, n_probes = index.selectExpr("count(DISTINCT cell)", "max(n_probes)").first()
+    assert n_probes <= n_cells / 4
+    rows = search_neighbours(index, frame.where("vec_id % 25 = 0")).collect()
+    assert recall(rows, vectors, range(0, 4000, 25)) >= 0.95
+    far_reaching = search_neighbours(index, frame.where("vec_id IN (-1, 0)"), k=2000)
+    assert dict(far_reaching.groupBy("query_id").count().collect()) == {-1: 1, 0: 2000}
+
+
 def test_pruning_prefers_a_new_direction_to_a_nearer_node_behind_a_kept_one():
     angles = np.radians([0, 10, 12, -40])
     units = np.column_stack([np.cos(angles), np.sin(angles)])
