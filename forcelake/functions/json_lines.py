@@ -13,8 +13,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from forcelake.functions.binding import bind
 
-# Spark's parser accepts more than JSON unless told otherwise.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Unless told otherwise, Spark's parser accepts more than JSON, and refuses texts of over 20 million characters.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 # Parsers stop after a line's first value. So a line is parsed inside an envelope that ends with this mark, which no
 # line can spell: the mark is found in its place only if the line holds one value and nothing else.

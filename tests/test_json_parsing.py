@@ -68,8 +68,8 @@ def test_no_line_can_close_the_envelope(spark):
 
 
 def test_field_that_only_a_line_beyond_the_variant_limit_has_is_loaded(spark, tmp_path):
-    padded = json.dumps(measurement(year=2018, note="x" * (1 << 20)))
-    huge = f"[{','.join([padded] * 130)},{json.dumps(measurement(user_id=2, rare={'deep': [1.5]}))}]"
+    padded = json.dumps(measurement(year=2018, note="x" * (26 << 20)))
+    huge = f"[{','.join([padded] * 5)},{json.dumps(measurement(user_id=2, rare={'deep': [1.5]}))}]"
     write_lines(tmp_path / "in/a.json", [measurement(user_id=1), huge])
     dataset = run_main_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert rows(dataset.read(), "user_id", "rare.deep") == [(1, None), (2, [1.5])]
