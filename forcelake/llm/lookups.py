@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BITS_PER_KEY = 64
+_BITS_PER_KEY = 128
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class KeyFilter:
     @classmethod
     def of(cls, table: DataFrame, max_bytes: int) -> KeyFilter:
         """The filter of the column ``key``, whose values must be hashes. The executors set its bits."""
-        n_words = max(1, min(table.count() * _BITS_PER_KEY // 64, max_bytes // 8))
+        n_words = 1 << max(1, min(table.count() * _BITS_PER_KEY // 64, max_bytes // 8)).bit_length() - 1
         word = F.shiftrightunsigned("key", 6) % n_words
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("key").bitwiseAND(63).cast("int"))
         filled = table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
@@ -56,5 +56,5 @@ class KeyFilter:
         return cls(words.view(np.uint64))
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        words = self.words[((keys >> 6) % len(self.words)).view(np.int64)]
+        words = self.words[(keys >> 6).view(np.int64) & (len(self.words) - 1)]
         return ((words >> (keys & 63)) & 1).astype(bool)

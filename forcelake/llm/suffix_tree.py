@@ -36,7 +36,7 @@ from forcelake.storage import materialize
 
 ROOT_SMOOTHING = 0.1
 DISCOUNT = 0.75
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 3_000_000
 MAX_FILTER_BYTES = 64 << 20
 # No word is a space, so this cannot be taken for one.
 _END = np.uint64(xxh3_64_intdigest(b" "))
@@ -55,6 +55,7 @@ class SuffixTree:
     """
 
     entries: DataFrame
+    min_count: int
     depth: int
     train_tokens: int
     vocabulary_size: int
@@ -89,12 +90,11 @@ class _Tokens:
         ends = np.flatnonzero(self._n_before >= length - 1)
         return ends, reduce(_extend, [self.keys[ends - back] for back in reversed(range(length))])
 
-    def after_frequent_runs(self, frequent: KeyFilter, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The contexts of ``length`` tokens and the next token, where the runs that end at both may be frequent."""
-        ends, keys = self.runs(length)
-        passes = frequent.passes(keys)
-        chosen = np.flatnonzero(passes[:-1] & passes[1:] & (self._n_before[ends[1:]] >= length))
-        return keys[chosen], self.keys[ends[chosen + 1]]
+    def contexts(self, ends: np.ndarray, keys: np.ndarray, is_frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a frequent run ends right after another of its text, and the earlier one's key: the context there."""
+        chosen = np.flatnonzero(is_frequent[:-1] & is_frequent[1:] & (np.diff(ends) == 1))
+        chosen = chosen[self._n_before[ends[chosen + 1]] > 0]
+        return ends[chosen + 1], keys[chosen]
 
 
 def _add_up(runs: np.ndarray) -> np.ndarray:
@@ -135,8 +135,9 @@ def _count_runs(
     """Counts of the candidates with a context of ``depth`` tokens. Those of one shard of keys share a row."""
 
     def candidates(tokens: _Tokens) -> np.ndarray:
-        contexts, following = tokens.after_frequent_runs(frequent.value, depth)
-        return np.column_stack([contexts, following, np.ones_like(contexts)])
+        ends, keys = tokens.runs(depth)
+        ends, contexts = tokens.contexts(ends, keys, frequent.value.passes(keys))
+        return np.column_stack([contexts, tokens.keys[ends], np.ones_like(contexts)])
 
     for runs in _gathered(candidates(_Tokens(batch)) for batch in text_slices(batches)):
         shard_of = (_extend(runs[:, 0], runs[:, 1]) % np.uint64(shards)).astype(np.int64)
@@ -227,16 +228,16 @@ def train_suffix_tree(
 
     merged = reduce(DataFrame.union, parts).groupBy("key").agg(*[F.sum(name).alias(name) for name in words.columns[1:]])
     entries = materialize(merged.union(words.where(F.col("count") < min_count)), "tree")
-    return SuffixTree(entries, depth, n_tokens, n_distinct)
+    return SuffixTree(entries, min_count, depth, n_tokens, n_distinct)
 
 
-def _least_count_of_head(entries: DataFrame, max_rows: int) -> int:
-    """The least power of two for which at most ``max_rows`` entries have that count or a higher one."""
-    n_rows = 0
-    for n_bits, n_entries in sorted(entries.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
+def _least_count_of_head(tree: SuffixTree, max_rows: int) -> int:
+    """A count that at most ``max_rows`` entries reach. Rare words never do: they are many, and seldom looked up."""
+    n_rows, frequent = 0, tree.entries.where(F.col("count") >= tree.min_count)
+    for n_bits, n_entries in sorted(frequent.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
         if (n_rows := n_rows + n_entries) > max_rows:
             return 1 << n_bits
-    return 1
+    return tree.min_count
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast, depth: int) -> Iterator[pa.RecordBatch]:
@@ -247,8 +248,11 @@ def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast, depth: int) ->
         found = head.find(tokens.distinct)[tokens.places]
         root_weights, weights = head.columns["root_weight"][found], head.columns["weight"][found]
         others = [(np.flatnonzero(found < 0), tokens.keys[found < 0])]
-        for length in range(2, depth + 2):
-            ends, keys = tokens.runs(length)
+        ends, keys = np.arange(len(found)), tokens.keys
+        is_asked = tail.passes(tokens.distinct)[tokens.places]
+        for _ in range(depth):
+            ends, contexts = tokens.contexts(ends, keys, (found >= 0) | is_asked)
+            keys = _extend(contexts, tokens.keys[ends])
             found = head.find(keys)
             weights[ends] += head.columns["weight"][found]
             is_asked = (found < 0) & tail.passes(keys)
@@ -282,11 +286,11 @@ def score_texts(
     broadcast, and don't change the result.
     """
     prepare_workers(docs.sparkSession)
-    is_common = F.col("count") >= _least_count_of_head(tree.entries, max_broadcast_rows)
+    is_common = F.col("count") >= _least_count_of_head(tree, max_broadcast_rows)
     head = Lookup.of(tree.entries.where(is_common).drop("count").toArrow())
-    tail = tree.entries.where(~is_common & ((F.col("weight") != 0) | (F.col("root_weight") > 0)))
-    longer_runs = KeyFilter.of(tail.where(F.col("root_weight") == 0), max_filter_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast((head, longer_runs))
+    tail = tree.entries.where(~is_common)
+    frequent_tail = KeyFilter.of(tail.where(F.col("count") >= tree.min_count), max_filter_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast((head, frequent_tail))
 
     texts = docs.select(F.col(id_column).alias("id"), as_text(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
