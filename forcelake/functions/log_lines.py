@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from forcelake.functions.dates import CLOCK_PATTERN, SECONDS_PER_DAY, clock_seconds
 
 # Where the cluster stores a run's driver log, by application, run and log type.
-LOG_ROOT = "logs/applications"
-LOG_KEY_FORMAT = LOG_ROOT + "/%s/jobs/%s/SPARK_DRIVER/%s.gz"
+LOG_KEY_FORMAT = "logs/applications/%s/jobs/%s/SPARK_DRIVER/%s.gz"
 
 # The real days of 2000 to 2099 as yy/MM/dd: the days of all months, of all but February, of long months, of leap years.
 _MONTH_AND_DAY = "(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])/(?:29|30)|(?:0[13578]|1[02])/31"

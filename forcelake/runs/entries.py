@@ -13,8 +13,7 @@ def log_entries(lines: DataFrame) -> DataFrame:
     """Parse labelled log lines into ``logged_at``, ``level``, ``logger`` and ``message``; other lines are dropped."""
     line = F.col("line")
     headed = lines.where((F.col("log_type") == "stderr") & has_entry_header(line))
-    entries = headed.withColumns({"logged_at": entry_time(line), **entry_parts(line)})
-    return entries.where(F.col("logged_at").isNotNull()).drop("line")
+    return headed.withColumns({"logged_at": entry_time(line), **entry_parts(line)}).drop("line")
 
 
 def level_counts(lines: DataFrame) -> DataFrame:
