@@ -1,4 +1,4 @@
-"""Operators that turn a raw corpus into training data: filtering, deduplication, mixing, encoding and search.
+"""Operators that turn a raw corpus into training data: filters, deduplication, repair, mixing, encoding, search.
 
 Nothing else in the library imports this subpackage.
 """

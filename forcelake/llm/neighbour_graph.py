@@ -230,7 +230,7 @@ def build_neighbour_index(
         router = Router(centres, np.arange(len(centres)), np.ones(len(centres)), n_probes=1)
     placed = materialize(_routed(rows, router), "cells") if router else _routed(rows, None)
 
-    n_parts = F.greatest(F.round(F.count("*") / shard_size), F.lit(1)).cast("long").alias("n_parts")
+    n_parts = F.ceil(F.count("*") / shard_size).alias("n_parts")
     parts = materialize(placed.groupBy("width", "cell").agg(n_parts), "parts")
     dealt = attach(placed, parts, ["width", "cell"]).withColumn("shard", F.pmod(F.xxhash64("id"), F.col("n_parts")))
     shards = dealt.drop("n_parts").repartition(4 * n_shards, *_SHARD).groupBy(*_SHARD)
