@@ -12,30 +12,42 @@ from pyspark.sql import functions as F
 _BITS_PER_KEY = 128
 
 
+def ascending_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` for unsigned keys that differ in their high bits, by numpy's much faster sort of plain values."""
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort((keys & ~low_bits) | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+    return order.take(np.argsort(keys.take(order), kind="stable"))
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """Sorted keys with their columns. Each column has one more entry, 0, that stands for every absent key."""
+    """Sorted hashes with their columns, and where those with each prefix of ``64 - shift`` bits start.
+
+    Each column has one more entry, 0, that stands for every absent key.
+    """
 
     keys: np.ndarray
     columns: dict[str, np.ndarray]
+    starts: np.ndarray
+    shift: int
 
     @classmethod
     def of(cls, table: pa.Table) -> Lookup:
         keys = table["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        columns = {name: table[name].to_numpy()[order] for name in table.column_names if name != "key"}
-        return cls(keys[order], {name: np.append(values, 0) for name, values in columns.items()})
+        order, n_bits = ascending_order(keys), max(1, len(keys).bit_length() - 1)
+        keys = np.append(keys[order], ~np.uint64(0))
+        columns = {name: np.append(table[name].to_numpy()[order], 0) for name in table.column_names if name != "key"}
+        starts = np.searchsorted(keys, np.arange(1 << n_bits, dtype=np.uint64) << (64 - n_bits))
+        return cls(keys, columns, starts.astype(np.int32), 64 - n_bits)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key in the columns; -1 if it is absent."""
-        places = np.full(len(keys), -1)
-        if len(self.keys):
-            # Searching in ascending order keeps the table's reads close together.
-            order = np.argsort(keys)
-            ascending = keys[order]
-            nearest = np.minimum(np.searchsorted(self.keys, ascending), len(self.keys) - 1)
-            places[order] = np.where(self.keys[nearest] == ascending, nearest, -1)
-        return places
+        places = self.starts.take((keys >> self.shift).view(np.int64)).astype(np.intp)
+        behind = np.flatnonzero(self.keys.take(places) < keys)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self.keys.take(places[behind]) < keys[behind]]
+        return np.where(self.keys.take(places) == keys, places, -1)
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from forcelake.llm.lookups import KeyFilter, Lookup
+from forcelake.llm.lookups import KeyFilter, Lookup, ascending_order
 from forcelake.llm.sparse import run_sums
 from forcelake.llm.tasks import as_lists, as_text, from_lists, owners_of, prepare_workers, text_slices
 from forcelake.llm.text import hashed_words
@@ -100,11 +100,11 @@ class _Tokens:
 def _add_up(runs: np.ndarray) -> np.ndarray:
     """Merge the equal ones among rows of context, token and count."""
     keys = _extend(runs[:, 0], runs[:, 1])
-    order = np.argsort(keys)
-    keys = keys[order]
+    order = ascending_order(keys)
+    keys = keys.take(order)
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    merged = runs[order[starts]]
-    merged[:, 2] = np.add.reduceat(runs[:, 2][order], starts)
+    merged = runs.take(order.take(starts), axis=0)
+    merged[:, 2] = np.add.reduceat(runs[:, 2].take(order), starts)
     return merged
 
 
@@ -140,13 +140,13 @@ def _count_runs(
         return np.column_stack([contexts, tokens.keys[ends], np.ones_like(contexts)])
 
     for runs in _gathered(candidates(_Tokens(batch)) for batch in text_slices(batches)):
-        shard_of = (_extend(runs[:, 0], runs[:, 1]) % np.uint64(shards)).astype(np.int64)
+        shard_of = _extend(runs[:, 0], runs[:, 1]) % np.uint64(shards)
         # Runs with one context lie side by side, which the shuffle's compression makes use of.
-        order = np.argsort((shard_of << 24) | (runs[:, 0] >> 40).astype(np.int64))
+        order = ascending_order((shard_of << 64 - shards.bit_length()) | (runs[:, 0] >> shards.bit_length()))
         for rows in np.array_split(order, len(runs) // _RUNS_PER_BATCH + 1):
-            numbers, starts = np.unique(shard_of[rows], return_index=True)
-            listed = as_lists(runs[rows].view(np.int64).ravel(), 3 * np.append(starts, len(rows)))
-            yield pa.record_batch({"shard": numbers, "runs": listed})
+            numbers, starts = np.unique(shard_of.take(rows), return_index=True)
+            listed = as_lists(runs.take(rows, axis=0).view(np.int64).ravel(), 3 * np.append(starts, len(rows)))
+            yield pa.record_batch({"shard": numbers.view(np.int64), "runs": listed})
 
 
 def _frequent_runs(shard: pa.Table, min_count: int) -> pa.Table:
@@ -245,17 +245,18 @@ def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast, depth: int) ->
     head, tail = shared.value
     for batch in text_slices(batches):
         tokens = _Tokens(batch)
-        found = head.find(tokens.distinct)[tokens.places]
-        root_weights, weights = head.columns["root_weight"][found], head.columns["weight"][found]
-        others = [(np.flatnonzero(found < 0), tokens.keys[found < 0])]
-        ends, keys = np.arange(len(found)), tokens.keys
-        is_asked = tail.passes(tokens.distinct)[tokens.places]
+        found = head.find(tokens.distinct)
+        root_weights, weights = (head.columns[name][found].take(tokens.places) for name in ("root_weight", "weight"))
+        is_frequent = ((found >= 0) | tail.passes(tokens.distinct)).take(tokens.places)
+        ends, keys = np.arange(len(tokens.keys)), tokens.keys
+        others = [(ends[root_weights == 0], keys[root_weights == 0])]
         for _ in range(depth):
-            ends, contexts = tokens.contexts(ends, keys, (found >= 0) | is_asked)
-            keys = _extend(contexts, tokens.keys[ends])
+            ends, contexts = tokens.contexts(ends, keys, is_frequent)
+            keys = _extend(contexts, tokens.keys.take(ends))
             found = head.find(keys)
-            weights[ends] += head.columns["weight"][found]
+            weights[ends] += head.columns["weight"].take(found)
             is_asked = (found < 0) & tail.passes(keys)
+            is_frequent = (found >= 0) | is_asked
             others.append((ends[is_asked], keys[is_asked]))
         ends, keys = map(np.concatenate, zip(*others))
         order = np.argsort(ends, kind="stable")
