@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forcelake.analytics import queries as analytics
 from forcelake.models import queries as models
-from forcelake.plans import backfill, export, incremental, maintenance, restore_ids
+from forcelake.plans import backfill, export, incremental, maintenance, restore_ids, shared_upkeep
 from forcelake.plans.dataset import open_dataset
 from forcelake.plans.main_job import run_main_job
 from forcelake.plans.releases import ReleasedDataset
@@ -114,6 +114,28 @@ def append_shared(spark: SparkSession, delivery: str, output_folder: str) -> Non
     print(f"the delivery is in version {version.number}")
 
 
+def reload_shared(spark: SparkSession, delivery: str, output_folder: str) -> None:
+    """Replace, in one commit, the days of a shared dataset that a Parquet delivery has rows for."""
+    version = SharedDataset(spark, output_folder).append(spark.read.parquet(delivery), replace_days=True)
+    print(f"the delivery is in version {version.number}")
+
+
+def tidy_shared(spark: SparkSession, output_folder: str) -> None:
+    """Repair the undated rows of a shared dataset and merge its small files, while others may go on loading."""
+    dataset = SharedDataset(spark, output_folder)
+    shared_upkeep.repair_undated(dataset)
+    print(f"version {shared_upkeep.compact(dataset).number} is tidy")
+
+
+def remove_shared_users(spark: SparkSession, requests: str, output_folder: str) -> None:
+    """Commit a shared dataset without the users in a Parquet table, and list the folders that may still hold them."""
+    dataset = SharedDataset(spark, output_folder)
+    version = shared_upkeep.remove_users(dataset, spark.read.parquet(requests))
+    print(f"version {version.number} has none of the users")
+    if unused := dataset.unused_folders():
+        print("to complete the erasure, delete these folders while no writer is running:", *unused, sep="\n")
+
+
 def archive_logs(spark: SparkSession, job_runs: str, store: str, archive: str) -> None:
     """Add the driver logs of the finished runs in a Parquet table to an archive of entries, unless it has them."""
     finished = log_archive.finished(spark.read.parquet(job_runs))
@@ -152,6 +174,9 @@ DATASET_JOBS = (
     backfill_columns,
     restore_keys,
     append_shared,
+    reload_shared,
+    tidy_shared,
+    remove_shared_users,
     archive_logs,
     release,
     roll_back,

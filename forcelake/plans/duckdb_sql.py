@@ -89,6 +89,19 @@ FROM (SELECT date, EXISTS (SELECT 1 FROM erasure_requests r WHERE r.user_id = p.
 GROUP BY date
 """
 
+ROWS_AROUND_RELOAD_SQL = f"""
+SELECT date, count(*) FILTER (source = 'measurements') AS n_before,
+       coalesce(nullif(count(*) FILTER (source = 'measurement_resends'), 0), count(*)) AS n_after
+FROM {_BOTH_DELIVERIES} GROUP BY date
+"""
+
+ROWS_AROUND_REMOVAL_SQL = f"""
+SELECT date, count(*) AS n_before, count(*) FILTER (NOT removed) AS n_after
+FROM (SELECT date, EXISTS (SELECT 1 FROM erasure_requests r WHERE r.user_id = p.user_id) AS removed
+      FROM {_BOTH_DELIVERIES} p)
+GROUP BY date
+"""
+
 DATE_RANGE_SQL = f"""
 SELECT year, date, start_time, exercise_type, user_id
 FROM {processed()} WHERE date BETWEEN DATE '2019-12-15' AND DATE '2020-01-15' AND exercise_type = 'METER'

@@ -13,7 +13,7 @@ from forcelake.functions.json_lines import is_input_file
 from forcelake.functions.labels import METER
 from forcelake.operators.attributes import CURVE_ATTRIBUTES, curve_attributes
 from forcelake.operators.joins import attach
-from forcelake.plans import backfill, export, incremental, maintenance
+from forcelake.plans import backfill, export, incremental, maintenance, shared_upkeep
 from forcelake.plans.dataset import SOURCE_FILE, open_dataset, read_days
 from forcelake.plans.main_job import run_main_job
 from forcelake.plans.releases import Action, ReleasedDataset
@@ -207,6 +207,31 @@ def etl_concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, attempts, f"{columns}, n_exercise_ids long")
 
 
+def reload_shared_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows in two versions of a shared dataset: before and after the second delivery replaces its days.
+
+    Both writers start from the empty dataset, so the reload has to replace rows that it has never seen.
+    """
+    dataset = SharedDataset(spark, scratch_folder(spark, "reloaded"))
+    reload = dataset.write(read_resends(spark, data_dir), replace_days=True)
+    versions = dataset.append(read_measurements(spark, data_dir)), dataset.commit_on_live(reload)
+    return _rows_before_and_after(*map(dataset.read, versions))
+
+
+def remove_users_from_shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows of both deliveries in a shared dataset, before and after removing users and compacting."""
+    dataset = SharedDataset(spark, scratch_folder(spark, "removed"))
+    dataset.append(read_measurements(spark, data_dir))
+    loaded = dataset.append(read_resends(spark, data_dir))
+    shared_upkeep.remove_users(dataset, read_table(spark, data_dir, "erasure_requests"))
+    return _rows_before_and_after(dataset.read(loaded), dataset.read(shared_upkeep.compact(dataset)))
+
+
+def _rows_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    both = before.select("date", F.lit(True).alias("early")).union(after.select("date", F.lit(False)))
+    return both.groupBy("date").agg(F.count_if("early").alias("n_before"), F.count_if(~both.early).alias("n_after"))
+
+
 def backfill_row_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset after its two constant attributes are replaced by each curve's mean force and duration."""
     dataset, errors_folder = _written_dataset(spark, data_dir, "backfilled"), scratch_folder(spark, "errors")

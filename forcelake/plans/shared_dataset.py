@@ -4,44 +4,90 @@ Each load writes its rows to a folder of its own, ``loads/load_token=T/year=Y/da
 then commits: it creates the next entry in ``versions``, which lists the loads of that version. An entry can be created
 only once, so of two commits from one version exactly one succeeds. There is no lock, and a writer that stops leaves
 only a folder that no version names.
+
+No file ever changes. A *part* is one day of one load, and a commit can put new parts in the place of old ones, which is
+how days are reloaded and how ``plans.shared_upkeep`` works. Earlier versions stay readable while their folders exist.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forcelake import storage
 from forcelake.plans.dataset import transform_with_ids
-from forcelake.schemas import common_schema, conform, unused_name
+from forcelake.schemas import common_schema, conform, conformed_columns, unused_name
 from forcelake.session import batched_listing
 from forcelake.sinks.journal import Conflict, Journal
-from forcelake.sinks.layout import ROW_LIMIT
+from forcelake.sinks.layout import DAY_KEYS, ROW_LIMIT
 from forcelake.sinks.table import PartitionedTable
 
+MAX_ATTEMPTS = 20
+
+
+class Superseded(Conflict):
+    """Another writer has replaced rows that this draft was computed from, so it must be computed again."""
+
+
+def load_of(path: str) -> str:
+    return path.partition("/")[0]
+
+
+def day_of(part: str) -> str:
+    return part.partition("/")[2]
+
 
 @dataclass(frozen=True)
 class Version:
-    """``loads`` has the folders of the version's loads grouped by the schema that they were written with."""
+    """``loads`` has the version's folders, grouped by the schema that they were written with.
+
+    A load is named by its own folder while it is whole, and by its remaining parts once some are replaced.
+    """
 
     number: int
     schema: dict | None
     loads: dict[str, list[str]]
     names: list[str]
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    @property
+    def paths(self) -> set[str]:
+        return {path for paths in self.loads.values() for path in paths}
+
+    def only(self, parts: Iterable[str]) -> Version:
+        """This version narrowed to some of its parts, so that reading it lists no others."""
+        schemas = {load_of(path): written for written, paths in self.loads.items() for path in paths}
+        loads: dict[str, list[str]] = {}
+        for part in parts:
+            loads.setdefault(schemas[load_of(part)], []).append(part)
+        return replace(self, loads=loads)
+
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not committed, and the version that their writer started from."""
+    """Rows that are written but not committed, and the version that their writer started from.
+
+    They take the place of the parts that they were ``computed_from``, or with ``replaces_days`` of all in their days.
+    """
 
     base: Version
     folder: str
-    name: str | None
+    name: str | None = None
+    computed_from: frozenset[str] = frozenset()
+    replaces_days: bool = False
+
+
+_EMPTY = Version(0, None, {}, [])
 
 
 class SharedDataset:
@@ -55,56 +101,134 @@ class SharedDataset:
 
     def live_version(self) -> Version:
         _, entry = self._versions.latest()
-        return Version(**entry) if entry else Version(0, None, {}, [])
+        return Version(**entry) if entry else _EMPTY
 
-    def read(self, version: Version | None = None) -> DataFrame:
+    def version(self, number: int) -> Version:
+        """A version by its number, to read the dataset as it was then."""
+        entry = self._versions.entry(number)
+        if number and not entry:
+            raise FileNotFoundError(f"There is no version {number} of {self._loads}.")
+        return Version(**entry) if entry else _EMPTY
+
+    def read(self, version: Version | None = None, part_column: str | None = None) -> DataFrame:
         """The rows of a version, by default the live one. The result stays on it, whatever is committed later."""
         version = version or self.live_version()
         if version.schema is None:
             raise FileNotFoundError(f"No load in {self._loads} has been committed.")
-        schema = StructType.fromJson(version.schema)
-        parts = [conform(self._scan(folders), schema) for folders in version.loads.values()]
-        return reduce(DataFrame.union, parts)
+        schema = version.columns
+        if not version.loads:
+            return storage.local_frame(self.spark, [], schema.add(part_column, "string") if part_column else schema)
+        return reduce(DataFrame.union, [self._scan(paths, schema, part_column) for paths in version.loads.values()])
+
+    def parts_holding(self, version: Version, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The parts with a row that ``pick`` keeps. Only the columns and days that it needs are read."""
+        part = unused_name(self.read(version.only([])), "part")
+        return sorted(row[0] for row in pick(self.read(version, part)).select(part).distinct().collect())
+
+    def part_sizes(self, version: Version) -> dict[str, int]:
+        """The bytes of each part, from the listing alone."""
+        if not version.loads:
+            return {}
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        with batched_listing(self.spark):
+            files = reader.load(self._located(sorted(version.paths)))
+        part = F.substring_index(storage.path_below(self.spark, self._loads), "/", 1 + len(DAY_KEYS))
+        return dict(sorted(files.groupBy(part).sum("length").collect()))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the live version doesn't read: replaced parts, and loads that have not committed.
 
-    def write(self, records: DataFrame, name: str | None = None) -> Draft:
-        """Transform ``records`` and write them where no reader sees them. A ``name`` is committed once at most."""
+        Delete them only while no writer is running, and once nobody needs an earlier version.
+        """
+        paths = self.live_version().paths
+        in_use, unused = set(map(load_of, paths)), []
+        for found in storage.glob_paths(self.spark, storage.join_path(storage.escape_glob(self._loads), "*=*")):
+            if (load := found.rpartition("/")[2]) not in paths:
+                unused += [part for part in self._parts(load) if part not in paths] if load in in_use else [load]
+        return [storage.join_path(self._loads, path) for path in sorted(unused)]
+
+    def write(self, records: DataFrame, name: str | None = None, *, replace_days: bool = False) -> Draft:
+        """Transform ``records`` and write them where no reader sees them. A ``name`` is committed once at most.
+
+        With ``replace_days``, they replace whatever the days that they fall into hold at the moment of the commit.
+        """
         base, rows = self.live_version(), transform_with_ids(records, self._claim_ids)
-        # Spark scans several partitioned folders together only if they are themselves named like partitions.
-        folder = f"{unused_name(rows, 'load_token')}={uuid.uuid4().hex}"
-        self._table(folder).overwrite(rows)
-        return Draft(base, folder, name)
+        return Draft(base, self._new_load(rows), name, replaces_days=replace_days)
+
+    def rewrite(self, base: Version, parts: Iterable[str], rows: DataFrame, *, gather: bool = True) -> Draft:
+        """Write ``rows``, of any days, to replace these parts. ``gather=False`` writes them as they lie."""
+        return Draft(base, self._new_load(conform(rows, base.columns), gather), computed_from=frozenset(parts))
 
     def commit(self, draft: Draft) -> Version:
-        """Make the draft's base plus its rows the next version, or raise `Conflict` if that base is no longer live."""
+        """Make the draft's base with its rows the next version, or raise `Conflict` if that base is no longer live."""
         base, rows = draft.base, self._table(draft.folder).read()
-        if draft.name in base.names or any(draft.folder in folders for folders in base.loads.values()):
+        if draft.name in base.names or draft.folder in base.paths:
             return base
         schema, written = rows.schema.toNullable(), rows.schema.toNullable().toDDL()
         if base.schema is not None:
-            schema = common_schema(StructType.fromJson(base.schema), lambda: self.read(base), rows)
-        loads = {**base.loads, written: [*base.loads.get(written, []), draft.folder]}
+            schema = common_schema(base.columns, lambda: self.read(base), rows)
+        loads = self._remaining(draft)
+        loads[written] = [*loads.get(written, []), draft.folder]
         names = base.names if draft.name is None else [*base.names, draft.name]
         version = Version(base.number + 1, schema.jsonValue(), loads, names)
         self._versions.commit(version.number, asdict(version))
         return version
 
     def rebase(self, draft: Draft) -> Draft:
-        """The draft on top of the live version, for another try. Its ids are its own, so no row is written again."""
-        return replace(draft, base=self.live_version())
+        """The draft on top of the live version, for another try. Its ids are its own, so no row is written again.
 
-    def append(self, records: DataFrame, name: str | None = None, max_attempts: int = 20) -> Version:
-        """Write and commit, trying again after a conflict. With a ``name``, repeating the load adds nothing."""
-        if name in (live := self.live_version()).names:
-            return live
-        draft = self.write(records, name)
+        A draft that did commit goes back to that version, so it adds nothing even if its rows have moved since.
+        """
+        live = self.live_version()
+        passed = map(self.version, range(draft.base.number, live.number))
+        return replace(draft, base=next((version for version in passed if draft.folder in version.paths), live))
+
+    def commit_on_live(self, draft: Draft, max_attempts: int = MAX_ATTEMPTS) -> Version:
+        """Commit, and after a conflict try again on top of the winner, unless the draft is `Superseded`."""
         for attempt in count(1):
             try:
                 return self.commit(draft)
-            except Conflict:
-                if attempt >= max_attempts:
+            except Conflict as conflict:
+                if attempt >= max_attempts or isinstance(conflict, Superseded):
                     raise
                 draft = self.rebase(draft)
 
+    def append(
+        self,
+        records: DataFrame,
+        name: str | None = None,
+        max_attempts: int = MAX_ATTEMPTS,
+        *,
+        replace_days: bool = False,
+    ) -> Version:
+        """Write and commit, trying again after a conflict. With a ``name``, repeating the load adds nothing."""
+        if name in (live := self.live_version()).names:
+            return live
+        return self.commit_on_live(self.write(records, name, replace_days=replace_days), max_attempts)
+
+    def _new_load(self, rows: DataFrame, gather: bool = True) -> str:
+        # Spark scans several partitioned folders together only if they are themselves named like partitions.
+        folder = f"{unused_name(rows, 'load_token')}={uuid.uuid4().hex}"
+        self._table(folder).overwrite(rows, gather=gather)
+        return folder
+
+    def _remaining(self, draft: Draft) -> dict[str, list[str]]:
+        """The ``loads`` of the draft's base without the parts that it replaces."""
+        days = set(self._table(draft.folder).folders()) if draft.replaces_days else set()
+        touched, missing, loads = set(map(load_of, draft.computed_from)), set(draft.computed_from), {}
+        for written, paths in draft.base.loads.items():
+            for path in paths:
+                parts = self._parts(path) if days or load_of(path) in touched else []
+                missing.difference_update(parts)
+                left = [part for part in parts if part not in draft.computed_from and day_of(part) not in days]
+                loads.setdefault(written, []).extend([path] if left == parts else left)
+        if missing:
+            raise Superseded(f"Another writer has replaced {min(missing)} in {self._loads}.")
+        return {written: paths for written, paths in loads.items() if paths}
+
+    def _parts(self, path: str) -> list[str]:
+        return [path] if day_of(path) else [f"{path}/{day}" for day in self._table(path).folders()]
+
     def _claim_ids(self, n_ids: int) -> int:
         while True:
             number, claimed = self._id_claims.latest()
@@ -118,10 +242,15 @@ class SharedDataset:
     def _table(self, folder: str) -> PartitionedTable:
         return PartitionedTable(self.spark, storage.join_path(self._loads, folder), row_limit=self.row_limit)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """Loads of one schema as one scan, so that the plan doesn't grow with their number."""
-        paths = [storage.escape_glob(storage.join_path(self._loads, folder)) for folder in folders]
-        token = folders[0].partition("=")[0]
-        reader = self.spark.read.schema(self._table(folders[0]).schema().add(token, "string"))
+    def _located(self, paths: list[str]) -> list[str]:
+        return [storage.escape_glob(storage.join_path(self._loads, path)) for path in paths]
+
+    def _scan(self, paths: list[str], schema: StructType, part_column: str | None) -> DataFrame:
+        """Folders of one schema as one scan, so that the plan doesn't grow with their number."""
+        token, table = paths[0].partition("=")[0], self._table(load_of(paths[0]))
+        reader = self.spark.read.schema(table.schema().add(token, "string")).option("basePath", self._loads)
         with batched_listing(self.spark):
-            return reader.option("basePath", self._loads).parquet(*paths).drop(token)
+            rows = reader.parquet(*self._located(paths))
+        part = F.format_string(f"{token}=%s/%s", token, table.folder())
+        columns = conformed_columns(rows.drop(token), schema)
+        return rows.select([*columns, part.alias(part_column)] if part_column else columns)

@@ -22,7 +22,13 @@ class Journal:
 
     def latest(self) -> tuple[int, dict | None]:
         """The number and content of the newest entry, or 0 and ``None``."""
-        pattern = storage.join_path(storage.escape_glob(self.folder), "[0-9]*.json")
+        return self._newest("[0-9]*.json")
+
+    def entry(self, number: int) -> dict | None:
+        return self._newest(f"{number:09d}*.json")[1]
+
+    def _newest(self, names: str) -> tuple[int, dict | None]:
+        pattern = storage.join_path(storage.escape_glob(self.folder), names)
         for path in sorted(storage.glob_paths(self.spark, pattern), reverse=True):
             if (entry := storage.read_json(self.spark, path)) is not None:
                 return int(path.rpartition("/")[2].partition(".")[0]), entry

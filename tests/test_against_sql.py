@@ -96,6 +96,8 @@ WRITERS = [
     (plans.repair_undated_rows, plans_sql.REPAIRED_ROWS_PER_DAY_SQL),
     (plans.etl_publish_and_rollback, plans_sql.RELEASE_ACTIONS_SQL),
     (plans.etl_concurrent_loads, plans_sql.COMMIT_ATTEMPTS_SQL),
+    (plans.reload_shared_days, plans_sql.ROWS_AROUND_RELOAD_SQL),
+    (plans.remove_users_from_shared, plans_sql.ROWS_AROUND_REMOVAL_SQL),
     (plans.export_user_records, plans_sql.EXPORTED_RECORDS_SQL),
     (sinks.sink_parquet_partitioned, sinks_sql.DAY_FOLDERS_SQL),
     (sinks.sink_overwrite, sinks_sql.SECOND_DELIVERY_ROWS_SQL),
