@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from forcelake.llm.components import EDGE_SCHEMA, stars, unite, with_component_ids
 from forcelake.llm.tasks import offsets_of, owners_of, raw_bytes, text_function, unused_name, whole_groups
 from forcelake.llm.text import BETWEEN_WORDS, is_long, split_words, windows
+from forcelake.operators.joins import look_up
 from forcelake.storage import materialize
 
 SEED = 42
@@ -197,11 +198,24 @@ def drop_near_duplicates(
 
     Rows that share an id are judged each by its own text, and a tie within a group goes to the smaller hash of the
     text. Of rows that agree in both id and text, any one stays. An empty table gives an empty one.
+
+    No text is shuffled while the rows that go are few enough for their keys to be broadcast. Beyond that each text
+    is shuffled once, and a row that is repeated very often is spread over many tasks.
     """
     key, doc_id = unused_name(docs, "_key"), F.col(id_column)
-    # With nullable fields, as a written key has, the join needs no cast and its shuffle also serves the last step.
-    key_type = f"struct<unnamed: boolean, id: {docs.select(doc_id).dtypes[0][1]}, text: long>"
-    keyed = docs.withColumn(key, F.struct(doc_id.isNull(), doc_id, F.xxhash64(text_column)).cast(key_type))
-    groups = simhash_groups(keyed, shingle_words, max_distance, key, text_column)
-    keepers = groups.where(F.col(key) == F.col("component_id")).select(key)
-    return keyed.join(keepers, key, "semi").dropDuplicates([key]).drop(key)
+    rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text_column).alias("text"))
+    keyed, key_text = docs.withColumn(key, rank), F.col(key).cast("string")
+    fates = (
+        simhash_groups(keyed, shingle_words, max_distance, key, text_column)
+        .groupBy(key_text.alias(key), (F.col(key) == F.col("component_id")).alias("stays"))
+        .count()
+    )
+    surplus = materialize(fates.where(~F.col("stays") | (F.col("count") > 1)).drop("count"), "surplus")
+    n_surplus, n_repeated = surplus.agg(F.count("*"), F.count_if("stays")).first()
+
+    keyed = keyed.withColumn(key, key_text)
+    kept = look_up(keyed, surplus.select(key), key, "left_anti", n_surplus)
+    if n_repeated:
+        repeated = look_up(keyed, surplus.where("stays").select(key), key, "left_semi", n_repeated)
+        kept = kept.unionByName(repeated.dropDuplicates([key]))
+    return kept.drop(key)

@@ -22,6 +22,7 @@ from forcelake.llm.simhash import (
     simhash_groups,
 )
 from forcelake.llm.vectors import unit_rows
+from forcelake.operators.joins import BROADCAST_LIMIT_SETTING
 from forcelake.session import sql_settings
 from forcelake.sources.tables import read_table
 from forcelake.storage import local_frame
@@ -91,20 +92,30 @@ def test_simhash_of_odd_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark, broadcast_limit):
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "0"}
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark, settings):
     first, second, third, fourth, fifth = (prose(random.Random(seed), 50) for seed in range(5))
     rows = [(1, first), (2, first), (2, second), (2, third), (2, third.replace(" ", "  ")), (None, first)]
     rows += [(None, fourth), (None, fourth), (None, fifth), (None, None), (None, "")]
     docs = local_frame(spark, [(*row, "mine") for row in rows], "doc_id long, text string, _key string")
-    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+    with sql_settings(spark, settings):
         kept = [(row.doc_id, row.text or "", row["_key"]) for row in drop_near_duplicates(docs).collect()]
     expected = [(1, first), (2, second), (2, third), (None, fourth), (None, fifth), (None, "")]
     assert Counter((n, text.replace("  ", " "), mine) for n, text, mine in kept) == {(*e, "mine"): 1 for e in expected}
 
 
+def test_no_text_is_shuffled_while_few_rows_go(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    kept = drop_near_duplicates(docs)
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert set(by_id(kept)) == {row.component_id for row in simhash_groups(docs).collect()}
+
+
 def test_texts_are_not_shuffled_again_after_the_join(spark, small_dir):
-    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with sql_settings(spark, NO_BROADCAST):
         plan = plan_of(drop_near_duplicates(read_table(spark, small_dir, "documents")))
     above_the_join, join, _ = plan.partition("SortMergeJoin")
     assert join and "Exchange" not in above_the_join
