@@ -13,10 +13,17 @@ from forcelake.functions import curves
 from forcelake.functions.labels import KNOWN_LABELS
 from forcelake.operators.spread import spread
 from forcelake.schemas import columns_of
+from forcelake.session import sql_settings
 from forcelake.storage import materialize
 
 MIN_SAMPLES = 10
 
+# K-means caches each task's vectors, at several times their size on disk, and reads them again in every pass.
+SHAPES_PER_TASK = 100_000
+
+# A file that costs a whole split to open shares its task with no other, however well it is compressed.
+_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.openCostInBytes": "128m"}
+
 
 def has_usable_curve() -> Column:
     """Whether a row's curve is long and strong enough to have a shape."""
@@ -28,13 +35,16 @@ def cluster_curves(measurements: DataFrame, n_clusters: int = len(KNOWN_LABELS),
     usable = with_valid_samples(spread(measurements.select("measurement_id", "samples").where(has_usable_curve())))
     shape = curves.shape(F.col("valid"), F.col("peak"))
     shaped = usable.select("measurement_id", "n_valid", "peak", shape.alias("shape"))
-    shapes = materialize(shaped, "shapes").withColumn("features", array_to_vector(F.col("shape")))
+    saved = materialize(shaped, "shapes", maxRecordsPerFile=str(SHAPES_PER_TASK))
+    shapes = saved.withColumn("features", array_to_vector(F.col("shape")))
     if shapes.isEmpty():
         clustered = shapes.withColumn("cluster", F.lit(0))
     else:
         # Unlike the block solver, the row solver copes with fewer distinct shapes than clusters.
         means = KMeans(k=n_clusters, seed=seed, maxIter=200, tol=1e-3, solver="row", predictionCol="cluster")
-        clustered = means.fit(shapes).transform(shapes)
+        with sql_settings(shapes.sparkSession, _TASK_PER_FILE):
+            model = means.fit(shapes)
+        clustered = model.transform(shapes)
     return clustered.drop("shape", "features")
 
 

@@ -54,6 +54,21 @@ def test_equal_shapes_share_a_cluster_and_unusable_curves_are_left_out(spark, em
     assert queries.cluster_force_curves(spark, empty_dir).isEmpty()
 
 
+def test_clusters_are_learned_from_all_curves_in_tasks_of_limited_size(spark, monkeypatch):
+    task_sizes, fit = [], shapes.KMeans.fit
+
+    def watched_fit(means, given):
+        task_sizes.extend(values(given.groupBy(F.spark_partition_id()).count(), "count"))
+        return fit(means, given)
+
+    monkeypatch.setattr(shapes.KMeans, "fit", watched_fit)
+    monkeypatch.setitem(vars(shapes), "SHAPES_PER_TASK", 10)
+    n_curves = 30 * spark.sparkContext.defaultParallelism
+    curves = measurements(spark, [measurement(i, samples=[*range(1, 12), i]) for i in range(n_curves)])
+    assert values(shapes.cluster_curves(curves), "measurement_id") == list(range(n_curves))
+    assert sum(task_sizes) == n_curves and max(task_sizes) <= 10
+
+
 @SAMPLE_TABLES
 def test_types_of_later_curves_are_recognized(spark, request, tables):
     found = rows(queries.classify_exercise_type(spark, request.getfixturevalue(tables)), "given_type", "predicted_type")
