@@ -5,6 +5,7 @@
 a number of rows
     A partition within the limit gets one file. A larger one is shared among tasks, and gets less than twice the
     fewest files that could hold it. This needs the rows per key first, which are read from Parquet's key columns.
+    Only small partitions share a task, so a task's size follows that of a file and not that of the table.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ ONE_FILE = None
 # Files of a few hundred megabytes, at the usual size of a measurement.
 ROW_LIMIT = 2_000_000
 
+# The mean rows of a task that writes several partitions, all of which it has to sort first.
+TASK_ROWS_SETTING = "spark.forcelake.taskRows"
+# Hashing fills such tasks evenly only if several of the largest keys fit into one.
+_KEYS_PER_TASK = 4
+
 WRITE_SETTINGS = {
     # A write costs per file, so even few bytes are worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -52,20 +58,23 @@ def _countable(rows: DataFrame) -> DataFrame:
 def gather_by_keys(rows: DataFrame, keys: Sequence[str], row_limit: int | None) -> DataFrame:
     """Shuffle the rows of each key into one task, or those of a key with n rows into ``ceil(n / row_limit)`` tasks.
 
-    Under a limit, the tasks are planned from the counts, so no setting of the session can merge or split them. Only
-    the keys over the limit are collected and broadcast, and there are fewer of those than tasks.
+    Under a limit, the tasks are planned from the counts, so none of Spark's settings can merge or split them. Small
+    keys share tasks of about ``spark.forcelake.taskRows`` rows, and each of the others has its tasks to itself. Only
+    those others are collected and broadcast, and there are fewer of them than tasks.
     """
     if row_limit is ONE_FILE:
         return rows.repartition(*keys)
     spark, rows = rows.sparkSession, _countable(rows)
-    is_large = F.col("count") > row_limit
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
+    is_large = F.col("count") > min(row_limit, task_rows // _KEYS_PER_TASK)
     counted = rows.groupBy(F.struct(*keys).alias("key")).count()
     [(n_small, small_rows, large)] = counted.agg(
         F.count_if(~is_large),
         F.zeroifnull(F.sum(F.when(~is_large, F.col("count")))),
         F.sort_array(F.collect_list(F.when(is_large, F.struct("key", "count")))),
     ).collect()
-    shared_tasks = max(min(spark.sparkContext.defaultParallelism, n_small), math.ceil(small_rows / row_limit), 1)
+    fewest_tasks = math.ceil(small_rows / min(row_limit, task_rows))
+    shared_tasks = max(min(spark.sparkContext.defaultParallelism, n_small), fewest_tasks, 1)
     if not large:
         return rows.repartition(shared_tasks, *keys)
 
