@@ -58,6 +58,7 @@ def test_more_rows_take_more_tasks_and_no_more_files(spark, tmp_path, task_sizes
     "job",
     [
         plans.restore_measurement_ids,
+        plans.overwrite_touched_days,
     ],
     ids=lambda job: job.__name__,
 )
