@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forcelake.plans import queries as plans
 from forcelake.session import sql_settings
+from forcelake.sinks import queries as sinks
 from forcelake.sinks.table import PartitionedTable
 from forcelake.storage import local_frame
 from tests.support import data_files, measurement, measurements, rows, utc, values
@@ -59,6 +60,7 @@ def test_more_rows_take_more_tasks_and_no_more_files(spark, tmp_path, task_sizes
     [
         plans.restore_measurement_ids,
         plans.overwrite_touched_days,
+        sinks.sink_overwrite,
     ],
     ids=lambda job: job.__name__,
 )
