@@ -12,6 +12,7 @@ from forcelake.session import sql_settings
 from forcelake.sinks import queries as sinks
 from forcelake.sinks.table import PartitionedTable
 from forcelake.storage import local_frame
+from forcelake.streaming import queries as streaming
 from tests.support import data_files, measurement, measurements, rows, utc, values
 
 BUSY_ROWS = 60
@@ -61,6 +62,7 @@ def test_more_rows_take_more_tasks_and_no_more_files(spark, tmp_path, task_sizes
         plans.restore_measurement_ids,
         plans.overwrite_touched_days,
         sinks.sink_overwrite,
+        streaming.stream_route_late_rows,
     ],
     ids=lambda job: job.__name__,
 )
