@@ -65,6 +65,7 @@ def test_more_rows_take_more_tasks_and_no_more_files(spark, tmp_path, task_sizes
         streaming.stream_route_late_rows,
         sinks.publish_catalog_table,
         plans.upsert_resent_measurements,
+        plans.backfill_row_attributes,
     ],
     ids=lambda job: job.__name__,
 )
