@@ -69,6 +69,7 @@ def test_more_rows_take_more_tasks_and_no_more_files(spark, tmp_path, task_sizes
         plans.erase_users_from_dataset,
         plans.etl_concurrent_loads,
         plans.etl_rerun_overwrite,
+        plans.read_date_range,
     ],
     ids=lambda job: job.__name__,
 )
