@@ -71,6 +71,7 @@ def test_more_rows_take_more_tasks_and_no_more_files(spark, tmp_path, task_sizes
         plans.etl_rerun_overwrite,
         plans.read_date_range,
         plans.reload_shared_days,
+        plans.repair_undated_rows,
     ],
     ids=lambda job: job.__name__,
 )
