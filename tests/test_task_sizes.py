@@ -72,6 +72,7 @@ def test_more_rows_take_more_tasks_and_no_more_files(spark, tmp_path, task_sizes
         plans.read_date_range,
         plans.reload_shared_days,
         plans.repair_undated_rows,
+        plans.remove_users_from_shared,
     ],
     ids=lambda job: job.__name__,
 )
