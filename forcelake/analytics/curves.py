@@ -74,9 +74,12 @@ def sample_rows(rows: DataFrame) -> DataFrame:
 
 
 def write_sample_rows(rows: DataFrame, table: PartitionedTable) -> None:
-    """Replace ``table`` with :func:`sample_rows`. Whole curves are shuffled, not the many rows they become."""
+    """Replace ``table`` with :func:`sample_rows`. Whole curves are shuffled, not the many rows they become.
+
+    The tasks are planned by the number of samples, since those are what a task has to sort and write.
+    """
     needed = rows.select("measurement_id", *DAY_KEYS, "sample_rate_hz", "samples")
-    table.overwrite(sample_rows(table.gathered(needed)), gather=False)
+    table.overwrite(sample_rows(table.gathered(needed, expands_to=F.array_size("samples"))), gather=False)
 
 
 def mean_profiles(measurements: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import re
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,19 +55,24 @@ def _countable(rows: DataFrame) -> DataFrame:
     return rows if is_plain else materialize(rows, "rows")
 
 
-def gather_by_keys(rows: DataFrame, keys: Sequence[str], row_limit: int | None) -> DataFrame:
+def gather_by_keys(
+    rows: DataFrame, keys: Sequence[str], row_limit: int | None, expands_to: Column | None = None
+) -> DataFrame:
     """Shuffle the rows of each key into one task, or those of a key with n rows into ``ceil(n / row_limit)`` tasks.
 
     Under a limit, the tasks are planned from the counts, so none of Spark's settings can merge or split them. Small
     keys share tasks of about ``spark.forcelake.taskRows`` rows, and each of the others has its tasks to itself. Only
     those others are collected and broadcast, and there are fewer of them than tasks.
+
+    A row that will be exploded after the shuffle counts as the number of rows that it ``expands_to``, at least one.
     """
     if row_limit is ONE_FILE:
         return rows.repartition(*keys)
     spark, rows = rows.sparkSession, _countable(rows)
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
     is_large = F.col("count") > min(row_limit, task_rows // _KEYS_PER_TASK)
-    counted = rows.groupBy(F.struct(*keys).alias("key")).count()
+    size = F.count("*") if expands_to is None else F.sum(F.greatest(expands_to, F.lit(1)))
+    counted = rows.groupBy(F.struct(*keys).alias("key")).agg(size.alias("count"))
     [(n_small, small_rows, large)] = counted.agg(
         F.count_if(~is_large),
         F.zeroifnull(F.sum(F.when(~is_large, F.col("count")))),

@@ -137,9 +137,9 @@ class PartitionedTable:
         pattern = storage.join_path(storage.escape_glob(self.path), "{.spark-staging-*,_temporary}")
         return storage.glob_paths(self.spark, pattern)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the tasks in which this table would write them."""
-        return gather_by_keys(rows, self.partition_by, self.row_limit)
+    def gathered(self, rows: DataFrame, expands_to: Column | None = None) -> DataFrame:
+        """``rows`` in the tasks in which this table would write them, or as many rows as each ``expands_to``."""
+        return gather_by_keys(rows, self.partition_by, self.row_limit, expands_to)
 
     def mark_loaded(self, load_id: str) -> None:
         storage.write_text(self.spark, self._load_marker(load_id), "")

@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from forcelake.analytics import curves
 from forcelake.plans import queries as plans
+from forcelake.plans.transform import clean_measurements
 from forcelake.session import sql_settings
 from forcelake.sinks import queries as sinks
 from forcelake.sinks.table import PartitionedTable
@@ -88,3 +90,14 @@ def test_busy_day_has_a_task_to_itself(spark, busy_day_dir, monkeypatch, job):
     with sql_settings(spark, {"spark.forcelake.taskRows": "20"}):
         job(spark, busy_day_dir)
     assert max(sizes) == BUSY_ROWS
+
+
+def test_few_long_curves_are_shared_among_tasks_by_their_samples(spark, tmp_path, task_sizes):
+    given = [*[list(range(i, i + 50)) for i in range(200)], [], None]
+    cleaned = clean_measurements(measurements(spark, [measurement(i, samples=s) for i, s in enumerate(given)]))
+    table = PartitionedTable(spark, str(tmp_path), row_limit=2000)
+    curves.write_sample_rows(cleaned, table)
+    assert sum(task_sizes) == 10_000 and max(task_sizes) < 2 * table.row_limit
+    assert len(data_files(table.path)) < 10
+    expected = curves.sample_rows(cleaned)
+    assert rows(table.read(), *expected.columns) == rows(expected)
