@@ -5,7 +5,7 @@
 a number of rows
     A partition within the limit gets one file. A larger one is shared among tasks, and gets less than twice the
     fewest files that could hold it. This needs the rows per key first, which are read from Parquet's key columns.
-    Only small partitions share a task, so a task's size follows that of a file and not that of the table.
+    Only small partitions share a task, and only such a task sorts, so the rows that it holds don't grow with the table.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # At the default, many small files look so costly that all large ones are packed into one task.
     "spark.sql.files.openCostInBytes": "128k",
+    # A task starts to sort only when it meets a second partition, so a large one goes straight into its file.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
 }
 
 _PLAIN_STEP = re.compile(r"[ :+-]*(?:Project|Filter|Union|LocalRelation|Repartition \d+, false|Relation .* parquet$)")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +102,36 @@ def test_few_long_curves_are_shared_among_tasks_by_their_samples(spark, tmp_path
     assert len(data_files(table.path)) < 10
     expected = curves.sample_rows(cleaned)
     assert rows(table.read(), *expected.columns) == rows(expected)
+
+
+def test_task_with_one_day_writes_its_first_rows_before_it_has_read_its_last(spark, tmp_path):
+    read_at = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long")
+    given = spark.range(0, 20_000, 1, 1).select("id", (F.col("id") % 1).alias("part"), read_at.alias("read_at"))
+    table = PartitionedTable(spark, str(tmp_path), ["part"], row_limit=500)
+    table.overwrite(given, gather=False)
+    written_at = [file.stat().st_mtime * 1000 for file in tmp_path.glob("part=0/*.parquet")]
+    assert len(written_at) == 40 and values(table.read(), "id") == list(range(20_000))
+    assert sorted(written_at)[20] < max(values(table.read(), "read_at"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sinks.sink_overwrite,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_busy_day_is_not_sorted_on_its_way_to_its_file(spark, busy_day_dir, monkeypatch, job):
+    write_plans, save = [], PartitionedTable._save
+
+    def watched_save(table, given, mode, **options):
+        session, name = given.sparkSession, f"planned_{uuid.uuid4().hex}"
+        given.limit(0).write.partitionBy(*table.partition_by).saveAsTable(name)
+        explained = session.sql(f"EXPLAIN INSERT INTO {name} BY NAME SELECT * FROM {{given}}", given=given)
+        write_plans.append(explained.first().plan)
+        session.sql(f"DROP TABLE {name}")
+        save(table, given, mode, **options)
+
+    monkeypatch.setattr(PartitionedTable, "_save", watched_save)
+    job(spark, busy_day_dir)
+    assert write_plans and all("WriteFiles" in plan and "Sort [" not in plan for plan in write_plans)
