@@ -15,7 +15,7 @@ import re
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,8 @@ ROW_LIMIT = 2_000_000
 TASK_ROWS_SETTING = "spark.forcelake.taskRows"
 # Hashing fills such tasks evenly only if several of the largest keys fit into one.
 _KEYS_PER_TASK = 4
+# The bytes of files that one task takes when they are rewritten without a shuffle. The default is about as many rows.
+TASK_BYTES_SETTING = "spark.forcelake.taskBytes"
 
 WRITE_SETTINGS = {
     # A write costs per file, so even few bytes are worth spreading over all cores.
@@ -47,6 +49,15 @@ _PLAIN_STEP = re.compile(r"[ :+-]*(?:Project|Filter|Union|LocalRelation|Repartit
 _TASKS = "struct<first: int, count: int>"
 
 
+def rewrite_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for writing rows as they lie in their files, where a task sorts all the small files that it reads.
+
+    Small files share tasks of at most ``spark.forcelake.taskBytes``. A larger file, or each of its row groups, is read
+    by a task of its own.
+    """
+    return {**WRITE_SETTINGS, "spark.sql.files.maxPartitionBytes": spark.conf.get(TASK_BYTES_SETTING, "16m")}
+
+
 def _countable(rows: DataFrame) -> DataFrame:
     """``rows`` as a plain Parquet scan, of which a count reads only the key columns.
 

@@ -34,7 +34,7 @@ from forcelake import storage
 from forcelake.schemas import common_schema, conform
 from forcelake.session import batched_listing, sql_settings
 from forcelake.sinks.journal import Journal
-from forcelake.sinks.layout import DAY_KEYS, ROW_LIMIT, WRITE_SETTINGS, gather_by_keys
+from forcelake.sinks.layout import DAY_KEYS, ROW_LIMIT, WRITE_SETTINGS, gather_by_keys, rewrite_settings
 from forcelake.sinks.schema_log import Schemas
 
 LOAD_COLUMN = "load_id"
@@ -188,7 +188,7 @@ class PartitionedTable:
         Spark replaces a folder by deleting it first, so this lets the rows be computed from the table itself.
         Call :meth:`recover` before reading it for that. Each of the frames is computed by a job of its own.
         """
-        with sql_settings(rows.sparkSession, WRITE_SETTINGS):
+        with sql_settings(rows.sparkSession, rewrite_settings(rows.sparkSession)):
             rows.write.mode("overwrite").parquet(self._entry("_rewrite", "rows"))
             for part in more_rows:
                 part.write.mode("append").parquet(self._entry("_rewrite", "rows"))
@@ -321,7 +321,7 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, mode: str, gather: bool = True, **options: str) -> None:
         options["maxRecordsPerFile"] = str(self.row_limit or 0)
-        with sql_settings(rows.sparkSession, WRITE_SETTINGS):
+        with sql_settings(rows.sparkSession, WRITE_SETTINGS if gather else rewrite_settings(rows.sparkSession)):
             self._save(self.gathered(rows) if gather else rows, mode, **options)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:

@@ -138,3 +138,35 @@ def test_busy_day_is_not_sorted_on_its_way_to_its_file(spark, busy_day_dir, monk
     monkeypatch.setattr(PartitionedTable, "_save", watched_save)
     job(spark, busy_day_dir)
     assert write_plans and all("WriteFiles" in plan and "Sort [" not in plan for plan in write_plans)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        plans.backfill_row_attributes,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_rewriting_task_takes_few_files_however_large_a_cores_share_is(spark, tmp_path, monkeypatch, job):
+    for name in ("measurements", "measurement_resends"):
+        records = [
+            measurement(i, f"2019-03-0{i // 2 + 1}T10:00:00Z", user_id=i % 2, samples=[i, 2], sample_rate_hz=10)
+            for i in range(8)
+        ]
+        measurements(spark, records).write.parquet(str(tmp_path / f"{name}.parquet"))
+    local_frame(spark, [(1,)], "user_id long").write.parquet(str(tmp_path / "erasure_requests.parquet"))
+    n_days, write, save = [], PartitionedTable._write, PartitionedTable._save
+
+    def watched_save(table, given, mode, **options):
+        n_days.extend(values(given.groupBy(F.spark_partition_id()).agg(F.count_distinct("date").alias("n")), "n"))
+        save(table, given, mode, **options)
+
+    def watched_write(table, given, mode, gather=True, **options):
+        monkeypatch.setattr(PartitionedTable, "_save", save if gather else watched_save)
+        write(table, given, mode, gather, **options)
+
+    monkeypatch.setattr(PartitionedTable, "_write", watched_write)
+    # Spark counts 128 kB for opening a file, so this leaves room for one file in a task.
+    with sql_settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.forcelake.taskBytes": "128k"}):
+        job(spark, str(tmp_path))
+    assert max(n_days) == 1
